@@ -1,0 +1,136 @@
+"""A Parquet table that a stream upserts into, exactly once per micro-batch.
+
+A batch has to read the partitions that it replaces, and may be replayed after a stop, so they
+cannot be overwritten in place. Each batch writes the partitions that it changes to a new folder
+and then a small version file naming the current folder of every partition. Readers go by the
+newest version file and so never see half a batch.
+"""
+
+from __future__ import annotations
+
+import json
+from collections import deque
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.errors import FootfallError
+from footfall.runtime.actions import cached
+from footfall.schema import table_schema
+from footfall.runtime.location import Location, OwnFolder
+from footfall.sources.tables import (
+    KEEP_PREVIOUS_VERSIONS,
+    empty_table,
+    one_listing_task_per_core,
+)
+
+# The version that holds what a table started with, before the first micro-batch.
+SEED_VERSION = -1
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class LiveTable:
+    """Rows partitioned by a SQL expression with few values, such as a date or a month."""
+
+    def __init__(self, root: Location, columns: Sequence[str], partition: str) -> None:
+        self.root = root
+        self.columns = list(columns)
+        self._partition = F.expr(f"string({partition})")
+        self._own_folders: list[OwnFolder] = []
+        self._recent_versions: deque[dict[str, str]] = deque(maxlen=KEEP_PREVIOUS_VERSIONS + 1)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The newest complete version, or only some of its partitions."""
+        current = self._current_folders()
+        chosen = current if partitions is None else current.keys() & set(partitions)
+        if not chosen:
+            return empty_table(self.root.spark, self.columns)
+        paths = [(self.root / current[name] / f"part={name}").literal for name in sorted(chosen)]
+        with one_listing_task_per_core(self.root.spark):
+            return self.root.spark.read.schema(table_schema(self.columns)).parquet(*paths)
+
+    def version(self) -> int | None:
+        """The id of the last micro-batch that is in the table."""
+        return max((int(file.name) for file in self._versions.children()), default=None)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this micro-batch is a replay of the last one stored."""
+        version = self.version()
+        if version is not None and batch_id < version:
+            raise FootfallError(f"{self.root} is ahead of its stream; was the checkpoint lost?")
+        return batch_id == version
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give a table its first content. A table that has any version is left alone."""
+        if self.version() is None:
+            self.replace(rows, SEED_VERSION)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which these rows belong."""
+        return [row[0] for row in rows.select(self._partition).distinct().collect()]
+
+    def upsert_in_place(self, changes: DataFrame, batch_id: int, merge: Merge) -> None:
+        """Upsert rows whose key fixes their partition; no other partition is read.
+
+        ``merge`` takes stored rows and changes, and returns the rows that replace both.
+        """
+        if self.has_batch(batch_id):
+            return
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            self.replace(merge(self.read(touched), changes), batch_id, touched)
+
+    def upsert(self, changes: DataFrame, batch_id: int, keys: Sequence[str], merge: Merge) -> None:
+        """Upsert rows that may move between partitions.
+
+        The table is searched for the changed keys, and only the partitions in which a row
+        really comes, goes or differs are written again.
+        """
+        if self.has_batch(batch_id):
+            return
+        if not self._current_folders():
+            self.replace(merge(self.read(), changes), batch_id)
+            return
+        with (
+            cached(changes.select(*keys).distinct()) as changed_keys,
+            cached(self.read().join(changed_keys, list(keys), "left_semi")) as before,
+            cached(merge(before, changes).select(*before.columns)) as after,
+        ):
+            touched = self.partitions_of(after.exceptAll(before).union(before.exceptAll(after)))
+            untouched_rows = self.read(touched).join(changed_keys, list(keys), "left_anti")
+            rows = untouched_rows.unionByName(after.where(self._partition.isin(touched)))
+            self.replace(rows, batch_id, touched)
+
+    def replace(self, rows: DataFrame, batch_id: int, emptied: Collection[str] = ()) -> None:
+        """Replace the partitions that get rows, and the ``emptied`` ones even if they get none."""
+        if self.has_batch(batch_id):
+            return
+        folder = OwnFolder(self.root, f"batch{batch_id}")
+        self._own_folders.append(folder)
+        data = folder.location / "rows"
+        parts = rows.select(*self.columns, self._partition.alias("part"))
+        parts.hint("rebalance", "part").write.partitionBy("part").parquet(data.uri)
+
+        current = {name: at for name, at in self._current_folders().items() if name not in emptied}
+        for part in data.children():
+            current[part.name.removeprefix("part=")] = f"{folder.location.name}/rows"
+        (self._versions / str(batch_id)).write_text(json.dumps(current, sort_keys=True))
+        self._recent_versions.append(current)
+        self._remove_superseded_folders()
+
+    @property
+    def _versions(self) -> Location:
+        return self.root / "versions"
+
+    def _current_folders(self) -> dict[str, str]:
+        version = self.version()
+        return {} if version is None else json.loads((self._versions / str(version)).read_text())
+
+    def _remove_superseded_folders(self) -> None:
+        """Remove what this very process wrote and none of the recent versions names any more."""
+        named = {at for version in self._recent_versions for at in version.values()}
+        for folder in [f for f in self._own_folders if f"{f.location.name}/rows" not in named]:
+            folder.remove()
+            self._own_folders.remove(folder)
