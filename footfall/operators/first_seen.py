@@ -65,45 +65,66 @@ def usage_counts(state: DataFrame, day: date, target: Period, keep_months: int)
     return state.groupBy(status.alias("status")).agg(F.count("*").alias("row_count"))
 
 
-def replay_new_users(
-    state: DataFrame, events: DataFrame, keep_months: int = APP_STATE.keep_months
+def nightly_versions(
+    previous: DataFrame, events: DataFrame, kind: StateKind, days: Sequence[date]
 ) -> DataFrame:
-    """The new users that one merge per log date would have published, without running them.
+    """The state of each of these days, as ``snapshot_date``, if each day were merged in turn.
 
-    Users do not affect each other, so instead of one pass over the state per day, each user's
-    days are folded in order. A user has at most one entry per calendar day.
+    However many days there are, the previous state is shuffled only once. It must hold no key
+    twice, and the events must be those of exactly these days.
     """
-    log_dates = events.select("log_date").distinct()
-    active = events.groupBy(*USER, "log_date").agg(F.min("utc_ts").alias("utc_ts"))
-    visits = active.select(*USER, F.struct("log_date", "utc_ts").alias("visit"))
-    stored = state.select(*USER, F.struct("utc_ts", "first_date").alias("stored"))
-    histories = (
-        visits.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*USER)
-        .agg(F.min("stored").alias("stored"), F.sort_array(F.collect_list("visit")).alias("visits"))
+    daily = earliest(sightings(events, kind), [*kind.keys, "first_date"])
+    day = F.col("snapshot_date")
+    return (
+        _tenures(previous, daily, kind.keys, kind.keep_months)
+        .withColumn("snapshot_date", F.explode(F.lit(list(days))))
+        .where("stored OR first_date <= snapshot_date")
+        .where("replaced_on IS NULL OR replaced_on > snapshot_date")
+        .where(~is_expired(F.col("first_date"), day, kind.keep_months))
+        .select(*kind.columns, day)
     )
-    new_on = _days_counted_as_new(F.col("stored"), F.col("visits"), keep_months)
+
+
+def replay_new_users(
+    state: DataFrame, events: DataFrame, keep_months: int = APP_STATE.keep_months
+) -> DataFrame:
+    """The new users that one merge per log date would have published, without running them."""
+    first_date = F.col("log_date").alias("first_date")
+    daily = events.groupBy(*USER, first_date).agg(F.min("utc_ts").alias("utc_ts"))
     return (
-        histories.select("appkey", F.explode(new_on).alias("log_date"))
-        .groupBy("log_date", "appkey")
+        _tenures(state, daily, USER, keep_months)
+        .where("replaced_on IS NULL OR replaced_on > first_date")
+        .groupBy(F.col("first_date").alias("log_date"), "appkey")
         .agg(F.count("*").alias("new_users"))
-        .join(log_dates, "log_date", "left_semi")
+        .join(events.select("log_date").distinct(), "log_date", "left_semi")
     )
 
 
-def _days_counted_as_new(stored: Column, visits: Column, keep_months: int) -> Column:
-    """The days at whose end one user's state row carried that very day as ``first_date``."""
+def _tenures(
+    state: DataFrame, daily: DataFrame, keys: Sequence[str], keep_months: int
+) -> DataFrame:
+    """Every row that day-by-day merges would ever hold, and the day it is ``replaced_on``.
+
+    ``daily`` has each key's earliest sighting of each day, and ``stored`` marks the rows that
+    come from the state instead. Keys do not affect each other, so rather than passing over the
+    state once per day, each key's days are folded in order. The calendar bounds their number.
+    """
+    sighting = F.struct(*(name for name in SIGHTING_ORDER if name in daily.columns))
+    in_day_order = F.sort_array(F.collect_list(F.struct("first_date", sighting.alias("sighting"))))
+    visits = daily.groupBy(*keys).agg(in_day_order["sighting"].alias("visits"))
 
-    def merge_day(held_rows: Column, visit: Column) -> Column:
+    def merge_day(held_rows: Column, seen: Column) -> Column:
         held = F.element_at(held_rows, -1)
-        seen = F.struct(visit["utc_ts"].alias("utc_ts"), visit["log_date"].alias("first_date"))
-        expired = is_expired(held["first_date"], visit["log_date"], keep_months)
+        expired = is_expired(held["first_date"], seen["first_date"], keep_months)
         replaces = held.isNull() | expired | (seen < held)
         return F.when(replaces, F.array_append(held_rows, seen)).otherwise(held_rows)
 
-    def days_held(held_rows: Column) -> Column:
-        # A stored row counts on its own date only if nothing replaced it by then.
-        days = held_rows["first_date"]
-        return F.filter(days, lambda day, n: F.coalesce(F.get(days, n + 1) > day, F.lit(True)))
-
-    return F.array_compact(F.aggregate(visits, F.array(stored), merge_day, days_held))
+    start = F.array("start")
+    return (
+        state.select(*keys, sighting.alias("start"))
+        .join(visits, list(keys), "full")
+        .select(*keys, F.coalesce(F.aggregate("visits", start, merge_day), start).alias("held"))
+        .selectExpr(*keys, "held.first_date AS days", "posexplode(held) AS (turn, row)")
+        .where("row IS NOT NULL")
+        .selectExpr(*keys, "row.*", "turn = 0 AS stored", "get(days, turn + 1) AS replaced_on")
+    )

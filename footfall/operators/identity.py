@@ -47,7 +47,7 @@ def _session_links(events: DataFrame) -> DataFrame:
     totals = [F.min("token").alias("lesser"), F.count("*").alias("tokens")]
     return (
         with_group_totals(sessions, ["appkey", "session_id"], totals, ["token"])
-        .where("tokens > 1 AND token != lesser")
+        .where("tokens > 1 AND token IS DISTINCT FROM lesser")
         .select(*USER, "lesser")
         .distinct()
     )

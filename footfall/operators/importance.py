@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,23 +54,23 @@ def component_importance(
 
 
 def _solve_in_tasks(graphs: DataFrame, damping: float, iterations: int) -> DataFrame:
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        is_edge = graph["to_component"].notna()
-        nodes, edges = pd.Index(graph.loc[~is_edge, "from_component"]), graph[is_edge]
-        source = nodes.get_indexer(edges["from_component"])
-        target = nodes.get_indexer(edges["to_component"])
-        counts = edges["transitions"].to_numpy(dtype=float)
-        shares = counts / np.bincount(source, counts, len(nodes))[source]
+    def solve(graph: pa.Table) -> pa.Table:
+        is_edge = graph["to_component"].is_valid()
+        nodes, edges = graph.filter(pc.invert(is_edge)), graph.filter(is_edge)
+        source, target = (
+            pc.index_in(edges[end], nodes["from_component"]).to_numpy()
+            for end in ("from_component", "to_component")
+        )
+        counts = edges["transitions"].to_numpy()
+        passed_on = damping * counts / np.bincount(source, counts, len(nodes))[source]
         weights = np.ones(len(nodes))
         for _ in range(iterations):
-            weights = 1 + damping * np.bincount(target, shares * weights[source], len(nodes))
-        scores = weights / weights.sum()
-        return pd.DataFrame(
-            {"appkey": graph["appkey"].iloc[0], "componentkey": nodes, "score": scores}
-        )
+            weights = 1 + np.bincount(target, passed_on * weights[source], len(nodes))
+        columns = [nodes["appkey"], nodes["from_component"], weights / weights.sum()]
+        return pa.table(columns, names=["appkey", "componentkey", "score"])
 
     schema = "appkey STRING, componentkey STRING, score DOUBLE"
-    return graphs.groupBy("appkey").applyInPandas(solve, schema)
+    return graphs.groupBy("appkey").applyInArrow(solve, schema)
 
 
 def _solve_by_joins(graphs: DataFrame, damping: float, iterations: int) -> DataFrame:

@@ -9,15 +9,14 @@ from footfall.errors import BadRequestError
 from footfall.functions.calendar import delay_days, period_label
 from footfall.functions.records import is_page_view, sums
 from footfall.operators.bucketing import PERIOD_KEYS, assign_periods, label_periods
-from footfall.operators.usage import as_activity, users_sessions
+from footfall.operators.usage import as_activity, volumes
 from footfall.schema import SESSION, USER
 
 
 def hourly_usage(events: DataFrame) -> DataFrame:
     """Users, sessions and page views per UTC hour and app, from records that arrived on time."""
     activity = assign_periods(as_activity(events), ["hour"])
-    figures = users_sessions(activity, [*PERIOD_KEYS, "appkey"], totals=["page_views"])
-    return label_periods(figures, ["hour"]).drop("grain")
+    return label_periods(volumes(activity, [*PERIOD_KEYS, "appkey"]), ["hour"]).drop("grain")
 
 
 def hourly_new_users(events: DataFrame, state: DataFrame) -> DataFrame:

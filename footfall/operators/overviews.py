@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.calendar import period_label
 from footfall.functions.records import is_component_use
 from footfall.operators.skew import join_spread
-from footfall.operators.usage import as_activity, session_durations, users_sessions
+from footfall.operators.usage import as_activity, roll_up, session_durations, volumes
 from footfall.schema import COMPONENT_STATE, DIMENSIONS, USER
 from footfall.runtime.scratch import materialize
 
@@ -19,9 +19,8 @@ _APP_MONTH = ["month", "appkey"]
 def performance_snapshot(events: DataFrame, state: DataFrame) -> DataFrame:
     """Each app's main figures per week, and their relative change against the week before."""
     activity = as_activity(events).withColumn("week", F.trunc("log_date", "week"))
-    volumes = users_sessions(activity, _APP_WEEK, totals=["page_views"])
     lengths = (
-        session_durations(activity, _APP_WEEK)
+        session_durations(roll_up(activity, [*_APP_WEEK, "session_id"]), _APP_WEEK)
         .groupBy(*_APP_WEEK)
         .agg(F.avg("length_s").alias("avg_length_s"))
     )
@@ -33,7 +32,8 @@ def performance_snapshot(events: DataFrame, state: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("new_users"))
     )
     return (
-        volumes.join(lengths, _APP_WEEK, "left")
+        volumes(activity, _APP_WEEK)
+        .join(lengths, _APP_WEEK, "left")
         .join(newcomers, _APP_WEEK, "left")
         .select(
             period_label("week", F.col("week")).alias("period"),

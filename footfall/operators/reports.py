@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,16 +18,17 @@ from footfall.schema import APP_STATE, COMPONENT_STATE, DIMENSIONS, StateKind
 
 @dataclass(frozen=True)
 class Metric:
-    """An aggregation and the columns that it produces.
+    """An aggregation, the rows that it needs and the columns that it produces.
 
-    ``counts`` are its figures, ``adds`` the key columns it brings along, and ``tells_apart`` the
-    id columns that must survive any roll-up before it.
+    ``summarize`` takes one row per group and value of the ``ids`` columns, which ``by_period``
+    makes from events. ``counts`` are its figures and ``adds`` the key columns it brings along.
     """
 
-    aggregate: Callable[[DataFrame, Sequence[str]], DataFrame]
+    summarize: Callable[[DataFrame, Sequence[str]], DataFrame]
     counts: tuple[str, ...]
     adds: tuple[str, ...] = ()
-    tells_apart: tuple[str, ...] = ()
+    ids: tuple[str, ...] = ()
+    by_period: Callable[..., DataFrame] = usage.activity_by_period
 
 
 @dataclass(frozen=True)
@@ -49,40 +51,43 @@ class Report:
     @property
     def detail(self) -> tuple[str, ...]:
         """The columns that a roll-up must keep for this report."""
-        return ("appkey", *self.by, *self.metric.tells_apart)
+        return ("appkey", *self.by, *self.metric.ids)
 
     @property
     def per_component(self) -> bool:
         return "componentkey" in self.by
 
-    @property
-    def date_column(self) -> str:
-        return "first_date" if self.state else "log_date"
-
     def compute(self, rows: DataFrame, grains: Sequence[str] = CALENDAR_GRAINS) -> DataFrame:
         """The report for every period of these grains, in one scan of its input."""
         if self.state:
-            return self.aggregate(assign_periods(rows, grains, self.date_column), grains)
+            return self._summarize(assign_periods(rows, grains, "first_date"), grains)
         events = rows.where(is_component_use()) if self.per_component else rows
-        return self.aggregate(usage.activity_by_period(events, grains, self.detail), grains)
-
-    def aggregate(self, rows: DataFrame, grains: Sequence[str]) -> DataFrame:
-        """The report from activity or state rows that already have their periods."""
-        figures = self.metric.aggregate(rows, [*PERIOD_KEYS, "appkey", *self.by])
+        return self._summarize(self.metric.by_period(events, grains, self.detail), grains)
+
+    def from_roll_up(
+        self, activity: DataFrame, grains: Sequence[str], detail: Sequence[str]
+    ) -> DataFrame:
+        """The report from activity by period and ``detail``, which must include its own."""
+        if set(detail) != set(self.detail):
+            activity = usage.roll_up(activity, [*PERIOD_KEYS, *self.detail])
+        return self._summarize(activity, grains)
+
+    def _summarize(self, rows: DataFrame, grains: Sequence[str]) -> DataFrame:
+        figures = self.metric.summarize(rows, [*PERIOD_KEYS, "appkey", *self.by])
         return label_periods(figures, grains)
 
 
-_USER_SESSION = ("token", "session_id")
-_SESSION = ("session_id",)
+_counted = partial(Metric, ids=usage.USER_SESSION, by_period=usage.presence_by_period)
+_timed = partial(Metric, ids=usage.SESSION_ID)
 
-NEW_USERS = Metric(usage.new_users, ("new_users",))
-PAGE_VIEWS = Metric(usage.page_views, ("page_views",))
-USERS_SESSIONS = Metric(usage.users_sessions, ("users", "sessions"), (), _USER_SESSION)
-SESSIONS_PER_USER = Metric(usage.sessions_per_user, ("sessions",), ("token",), _USER_SESSION)
-FREQUENCY = Metric(usage.session_frequency, ("users",), ("sessions",), _USER_SESSION)
-START_HOURS = Metric(usage.sessions_by_hour, ("sessions",), ("local_hour",), _SESSION)
-DURATIONS = Metric(usage.session_durations, ("length_s",), ("session_id",), _SESSION)
-LENGTHS = Metric(usage.session_length_histogram, ("sessions",), ("length_s",), _SESSION)
+NEW_USERS = Metric(usage.new_users, counts=("new_users",))
+PAGE_VIEWS = Metric(usage.page_views, counts=("page_views",))
+USERS_SESSIONS = _counted(usage.users_sessions, counts=("users", "sessions"))
+SESSIONS_PER_USER = _counted(usage.sessions_per_user, counts=("sessions",), adds=("token",))
+FREQUENCY = _counted(usage.session_frequency, counts=("users",), adds=("sessions",))
+START_HOURS = _timed(usage.sessions_by_hour, counts=("sessions",), adds=("local_hour",))
+DURATIONS = _timed(usage.session_durations, counts=("length_s",), adds=("session_id",))
+LENGTHS = _timed(usage.session_length_histogram, counts=("sessions",), adds=("length_s",))
 
 _COUNTRY = ("country",)
 _COMPONENT = ("componentkey",)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.calendar import period_label
 from footfall.operators.bucketing import PERIOD_KEYS, assign_periods, label_periods
-from footfall.operators.usage import as_activity, session_durations
+from footfall.operators.usage import as_activity, roll_up, session_durations
 from footfall.periods import CALENDAR_GRAINS
 
 # At most 16 KB per app and day, for a standard error of 0.8%.
@@ -39,9 +39,10 @@ def session_length_quantiles(
 ) -> DataFrame:
     """Each app's exact number of sessions per month, and percentiles of their length."""
     activity = as_activity(events).withColumn("month", F.trunc("log_date", "month"))
+    sessions = roll_up(activity, ["month", "appkey", "session_id"])
     lengths = F.percentile_approx("length_s", [p / 100 for p in percentiles], QUANTILE_ACCURACY)
     return (
-        session_durations(activity, ["month", "appkey"])
+        session_durations(sessions, ["month", "appkey"])
         .groupBy("month", "appkey")
         .agg(F.count("*").alias("sessions"), lengths.alias("lengths"))
         .select(

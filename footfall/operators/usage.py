@@ -1,23 +1,28 @@
-"""The usage metrics from which all period reports are made.
+"""The roll-ups and metrics from which all period reports are made.
 
-Metrics read *activity*: rows that each stand for one or more records and carry their time span
-and counts. A single event is activity, and so is any roll-up of activity, so a metric gives the
-same answer on the log itself and on a much smaller table that several reports share.
+*Activity* is rows that each stand for one or more records and carry their time span and counts.
+A single event is activity, and so is any roll-up of activity, so a report comes out the same
+from the log itself and from a much smaller table that several reports share.
 
-Distinct counts are chains of plain aggregates, from session to user to group. Every link
-combines on the map side, so no app, token or session is ever gathered in one task.
+Metrics take activity that has been rolled up to one row per session and group. Distinct counts
+are thus chains of plain aggregates, from session to user to group. Every link combines on the
+map side, so no app, token or session is ever gathered in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import padded, seconds_between
 from footfall.functions.records import is_component_use, is_page_view, sums
-from footfall.operators.bucketing import assign_periods
+from footfall.operators.bucketing import PERIOD_KEYS, assign_periods
+
+# Counts tell sessions apart by token and id; start hours and lengths go by the id alone.
+USER_SESSION = ("token", "session_id")
+SESSION_ID = ("session_id",)
 
 
 def as_activity(events: DataFrame) -> DataFrame:
@@ -46,62 +51,79 @@ def roll_up(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def activity_by_period(events: DataFrame, grains: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Activity with its periods at these grains, in at least as much detail as ``keys``.
+    """One row of activity per key and period of these grains.
 
-    For several grains the log is first rolled up by day, so that it is the roll-up and not the
-    log that is repeated per grain.
+    For several grains the log is first rolled up by day. A key's days are then brought together,
+    so that all its periods are formed in place rather than shuffled once per grain.
     """
     activity = as_activity(events)
-    if len(grains) > 1 and "hour" not in grains:
-        activity = roll_up(activity, ["log_date", *keys])
-    return assign_periods(activity, grains)
+    if _can_start_from_days(grains):
+        activity = roll_up(activity, ["log_date", *keys]).repartition(*keys)
+    return roll_up(assign_periods(activity, grains), [*PERIOD_KEYS, *keys])
+
+
+def presence_by_period(events: DataFrame, grains: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The rows of ``activity_by_period`` without their measures, which is cheaper.
+
+    A key's day stands for its week or month if the key's previous day lies before that period.
+    """
+    if not _can_start_from_days(grains):
+        return assign_periods(events, grains).select(*PERIOD_KEYS, *keys).distinct()
+    previous_day = F.lag("log_date").over(Window.partitionBy(*keys).orderBy("log_date"))
+    days = events.select("log_date", *keys).distinct().withColumn("previous_day", previous_day)
+    return (
+        assign_periods(days, grains)
+        .where("previous_day IS NULL OR previous_day < period_start")
+        .drop("log_date", "previous_day")
+    )
+
+
+def _can_start_from_days(grains: Sequence[str]) -> bool:
+    return len(grains) > 1 and "hour" not in grains
 
 
 def sessions_per_user(
-    activity: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()
+    sessions: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()
 ) -> DataFrame:
-    """Each token's distinct ``sessions``, and the sums of the ``totals`` columns."""
-    sessions = roll_up(activity, [*keys, "token", "session_id"])
+    """Each token's number of ``sessions``, and its sums of the ``totals`` columns."""
     return sessions.groupBy(*keys, "token").agg(F.count("*").alias("sessions"), *sums(*totals))
 
 
 def users_sessions(
-    activity: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()
+    sessions: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()
 ) -> DataFrame:
-    """Distinct tokens as ``users`` and distinct pairs of token and session id as ``sessions``."""
-    users = sessions_per_user(activity, keys, totals)
+    """Each group's distinct tokens as ``users``, its ``sessions``, and its ``totals``."""
+    users = sessions_per_user(sessions, keys, totals)
     return users.groupBy(*keys).agg(F.count("*").alias("users"), *sums("sessions", *totals))
 
 
-def session_frequency(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+def session_frequency(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many ``users`` had each number of ``sessions``."""
-    users = sessions_per_user(activity, keys)
+    users = sessions_per_user(sessions, keys)
     return users.groupBy(*keys, "sessions").agg(F.count("*").alias("users"))
 
 
-def sessions_by_hour(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Session ids by the ``local_hour`` of their earliest wall-clock time."""
-    sessions = roll_up(activity, [*keys, "session_id"])
+def sessions_by_hour(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many ``sessions`` had their earliest wall-clock time in each ``local_hour``."""
     local_hour = padded(F.hour("first_local")).alias("local_hour")
     return sessions.groupBy(*keys, local_hour).agg(F.count("*").alias("sessions"))
 
 
-def session_durations(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Seconds from each session id's first to its last UTC time; zero lengths are left out."""
+def session_durations(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Seconds from each session's first to its last UTC time; zero lengths are left out."""
     length = seconds_between(F.col("first_utc"), F.col("last_utc"))
-    sessions = roll_up(activity, [*keys, "session_id"])
     return sessions.where(length > 0).select(*keys, "session_id", length.alias("length_s"))
 
 
-def session_length_histogram(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+def session_length_histogram(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many ``sessions`` lasted each number of seconds."""
-    durations = session_durations(activity, keys)
+    durations = session_durations(sessions, keys)
     return durations.groupBy(*keys, "length_s").agg(F.count("*").alias("sessions"))
 
 
-def page_views(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Page views, repeats included, for the groups that have any."""
-    return activity.where(F.col("page_views") > 0).groupBy(*keys).agg(*sums("page_views"))
+def page_views(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Page views, repeats included, from one row per group; groups without any are left out."""
+    return groups.where("page_views > 0").select(*keys, "page_views")
 
 
 def new_users(state: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -109,6 +131,11 @@ def new_users(state: DataFrame, keys: Sequence[str]) -> DataFrame:
     return state.groupBy(*keys).agg(F.count("*").alias("new_users"))
 
 
+def volumes(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Users, sessions and page views per group, from activity in any detail."""
+    return users_sessions(roll_up(activity, [*keys, *USER_SESSION]), keys, totals=["page_views"])
+
+
 def daily_keys(events: DataFrame) -> DataFrame:
     """Each day's distinct apps and components; ``componentkey`` is null for other records."""
     component = F.when(is_component_use(), F.col("componentkey")).alias("componentkey")

@@ -16,7 +16,7 @@ from footfall.operators.reports import SCHEDULED_REPORTS, long_form
 from footfall.periods import periods_covering, utc_now
 from footfall.plans.ingest import clean_logs, list_keys
 from footfall.plans.reporting import Scope, publish_reports, read_long_form
-from footfall.plans.state import roll_forward
+from footfall.plans.state import DAYS_PER_PASS, roll_forward
 from footfall.runtime.actions import side_by_side
 from footfall.schema import STATES, StateKind
 from footfall.sources.raw_logs import RawLogs
@@ -24,8 +24,6 @@ from footfall.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-DAYS_PER_PASS = 14
-
 
 def run_daily(
     warehouse: Warehouse,
@@ -39,7 +37,7 @@ def run_daily(
     Every unfinished day up to the target is cleaned, merged into the first-seen tables and
     reported. A day is marked finished only after all of that, so a stopped run is resumed by
     starting it again and a finished one is not repeated. When several days are due, up to
-    ``days_per_pass`` of them share each Spark job; only the merges go day by day.
+    ``days_per_pass`` of them share each Spark job.
 
     Raises ``NoInputError`` if the target day has no files, after catching up on earlier days.
     """

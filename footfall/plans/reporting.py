@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
 from typing import NamedTuple, Protocol
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from footfall.errors import BadRequestError, NoInputError
 from footfall.functions.records import is_component_use
 from footfall.operators import usage
-from footfall.operators.bucketing import PERIOD_KEYS, days_of, in_period
+from footfall.operators.bucketing import days_of, in_period
 from footfall.operators.reports import SCHEDULED_REPORTS, Report, long_form, report_named
 from footfall.periods import Period, check_grain, periods_covering, utc_now
-from footfall.runtime.actions import cached, side_by_side
+from footfall.runtime.actions import all_cached, side_by_side
 from footfall.schema import StateKind
 from footfall.sources.publishing import publish
 from footfall.sources.warehouse import Warehouse
@@ -152,19 +152,15 @@ def _computed(
 
     App reports share one roll-up by session, and component reports another.
     """
-    results = {}
-    with ExitStack() as stack:
-        for per_component in (False, True):
-            family = [r for r in reports if not r.state and r.per_component == per_component]
-            if len(family) > 1:
-                sessions = stack.enter_context(cached(_roll_up(inputs[None].rows, family, grains)))
-                results |= {report: report.aggregate(sessions, grains) for report in family}
-        alone = [report for report in reports if report not in results]
-        yield results | {r: r.compute(inputs[r.state].rows, grains) for r in alone}
-
-
-def _roll_up(events: DataFrame, family: Sequence[Report], grains: Sequence[str]) -> DataFrame:
-    if family[0].per_component:
-        events = events.where(is_component_use())
-    detail = list(dict.fromkeys(name for report in family for name in report.detail))
-    return usage.roll_up(usage.activity_by_period(events, grains, detail), [*PERIOD_KEYS, *detail])
+    results, shared = {}, []
+    for per_component in (False, True):
+        family = [r for r in reports if not r.state and r.per_component == per_component]
+        if len(family) > 1:
+            events = inputs[None].rows
+            events = events.where(is_component_use()) if per_component else events
+            detail = list(dict.fromkeys(name for report in family for name in report.detail))
+            shared.append(usage.activity_by_period(events, grains, detail))
+            results |= {r: r.from_roll_up(shared[-1], grains, detail) for r in family}
+    alone = {r: r.compute(inputs[r.state].rows, grains) for r in reports if r not in results}
+    with all_cached(shared):
+        yield results | alone

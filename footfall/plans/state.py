@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +16,15 @@ from footfall.sources.publishing import publish
 from footfall.sources.tables import Snapshots
 from footfall.sources.warehouse import Warehouse
 
+# When several days are due, this many share each Spark job.
+DAYS_PER_PASS = 14
+
 
 def adopt_states(warehouse: Warehouse, states: dict[StateKind, DataFrame], day: date) -> None:
-    """Start from existing state tables that stand at a day; nightly runs begin after that day."""
+    """Start from state tables, with one row per key, that stand at a day.
+
+    Nightly runs begin after that day.
+    """
     publish(*(warehouse.snapshots(kind).with_version(rows, day) for kind, rows in states.items()))
     warehouse.adopted_days.add([day])
 
@@ -37,10 +44,13 @@ def roll_forward(warehouse: Warehouse, kind: StateKind, days: Collection[date])
 
     Returns the days whose version was written.
     """
-    known = {*days, *warehouse.clean_log.days(), *warehouse.snapshots(kind).days()}
+    snapshots = warehouse.snapshots(kind)
+    known = {*days, *warehouse.clean_log.days(), *snapshots.days()}
     affected = sorted(day for day in known if days and day >= min(days))
-    for day in affected:
-        merge_state(warehouse, kind, warehouse.clean_log.read_days([day]), day)
+    for batch in batched(affected, DAYS_PER_PASS):
+        previous, events = snapshots.latest(before=batch[0]), warehouse.clean_log.read_days(batch)
+        versions = first_seen.nightly_versions(previous, events, kind, batch)
+        publish(snapshots.with_versions(versions, batch))
     return affected
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -24,9 +24,17 @@ def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the actions in the block. Lost blocks are rebuilt from lineage."""
-    rows.persist()
-    try:
-        rows.count()
+    with all_cached([rows]):
         yield rows
+
+
+@contextmanager
+def all_cached(tables: Sequence[DataFrame]) -> Iterator[None]:
+    """``cached`` for several independent tables, which are computed side by side."""
+    try:
+        if tables:
+            side_by_side(tables[0].sparkSession, [rows.persist().count for rows in tables])
+        yield
     finally:
-        rows.unpersist()
+        for rows in tables:
+            rows.unpersist()

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# On a mounted disk Hadoop pairs every file with a checksum file, which slows small writes by half.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class _Hadoop:
@@ -94,6 +100,13 @@ class Location:
             hadoop.fs, self._path, target._hadoop.fs, target._path, delete_source, hadoop.conf
         )
 
+    def save(
+        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> None:
+        """Write rows here, as a folder that must not exist yet."""
+        options = _NO_CHECKSUM_FILES if self._hadoop.fs.getUri().getScheme() == "file" else {}
+        rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(self.uri)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._hadoop.fs.open(self._path)

@@ -37,7 +37,7 @@ def work_folder(spark: SparkSession, purpose: str) -> Location:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage by writing rows to the shared space, which also gives Spark their real size."""
     table = work_folder(rows.sparkSession, purpose) / "rows"
-    rows.write.parquet(table.uri)
+    table.save(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.literal)
 
 

@@ -75,7 +75,7 @@ class DashboardTree:
             # One job writes all periods; its folders are then renamed into the expected layout.
             with temporary_folder(draft, "_periods") as scratch:
                 arranged = arranged_for_writing(lines, ["period"], len(periods))
-                arranged.write.partitionBy("period").text((scratch / "lines").uri)
+                (scratch / "lines").save(arranged, "text", ["period"])
                 for folder in (scratch / "lines").children():
                     period = Period.parse(*unquote(folder.name).partition("=")[2].split())
                     folder.move_to(draft / delivery_folder(name, period))

@@ -42,7 +42,7 @@ class FileName:
 
     def day_of(self, name: str) -> date | None:
         """The log date of a file name; none if it does not match or its date is not real."""
-        match = re.fullmatch(self._pattern, name)
+        match = re.fullmatch(self._pattern, name, re.DOTALL)
         try:
             return match and date(*map(int, match.group(*self._date_groups)))
         except ValueError:
@@ -50,16 +50,15 @@ class FileName:
 
     def day_column(self, name: Column) -> Column:
         """``day_of`` as a column expression."""
-        pattern = rf"{self._pattern}\z"
+        matching_or_any = rf"(?s)\A(?:{self._pattern}\z|.*)"
         iso_date = "-".join(f"${group}" for group in self._date_groups)
-        text = F.when(name.rlike(pattern), F.regexp_replace(name, pattern, iso_date))
-        return text.try_cast("date")
+        return F.regexp_replace(name, matching_or_any, iso_date).try_cast("date")
 
     @property
     def _pattern(self) -> str:
-        special = {"*": ".*", **_DATE_PATTERNS}
+        special = {"*": ".*?", **_DATE_PATTERNS}
         pieces = re.split(f"({'|'.join(map(re.escape, special))})", self.template)
-        return r"(?s)\A" + "".join(special.get(piece, re.escape(piece)) for piece in pieces)
+        return "".join(special.get(piece, re.escape(piece)) for piece in pieces)
 
     @property
     def _date_groups(self) -> list[int]:
@@ -141,6 +140,7 @@ class RawLogs:
 
 def _with_source_file(lines: DataFrame) -> DataFrame:
     # Spark reports file names percent-encoded, but with a plus sign standing for itself.
-    return lines.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file", "line"
-    )
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    source_file = F.when(name.contains("%"), decoded).otherwise(name)
+    return lines.select(source_file.alias("source_file"), "line")

@@ -88,8 +88,7 @@ class PartitionedTable:
         """
 
         def write(draft: Location) -> None:
-            writer = rows.selectExpr(*self.columns).write.format(self.file_format)
-            writer.partitionBy(*self.partition_by).save(draft.uri)
+            draft.save(rows.selectExpr(*self.columns), self.file_format, self.partition_by)
 
         return Replacement(self.root, write, [self._folder(values) for values in partitions])
 
@@ -180,8 +179,20 @@ class Snapshots:
         """Make these rows the version of a day."""
 
         def write(draft: Location) -> None:
-            writer = rows.selectExpr(*self.columns).write.format(self.file_format)
-            writer.save((draft / _snapshot_folder(day)).uri)
+            (draft / _snapshot_folder(day)).save(rows.selectExpr(*self.columns), self.file_format)
+
+        return Replacement(self.root, write)
+
+    def with_versions(self, rows: DataFrame, days: Sequence[date]) -> Replacement:
+        """Make the rows of each ``snapshot_date`` its version; a day without rows is empty."""
+        if len(days) == 1:
+            return self.with_version(rows, days[0])
+
+        def write(draft: Location) -> None:
+            dated = rows.selectExpr(*self.columns, "snapshot_date")
+            draft.save(dated, self.file_format, ["snapshot_date"])
+            for day in days:
+                (draft / _snapshot_folder(day)).make_folder()
 
         return Replacement(self.root, write)
 

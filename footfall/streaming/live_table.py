@@ -111,7 +111,7 @@ class LiveTable:
         self._own_folders.append(folder)
         data = folder.location / "rows"
         parts = rows.select(*self.columns, self._partition.alias("part"))
-        parts.hint("rebalance", "part").write.partitionBy("part").parquet(data.uri)
+        data.save(parts.hint("rebalance", "part"), partition_by=["part"])
 
         current = {name: at for name, at in self._current_folders().items() if name not in emptied}
         for part in data.children():
