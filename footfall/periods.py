@@ -50,8 +50,10 @@ class Period:
         return cls(grain, starts[grain])
 
     @classmethod
-    def latest(cls, grain: str, now: datetime) -> Period:
-        """A scheduler's default target: the previous hour, or the period holding yesterday."""
+    def resolve(cls, grain: str, target: str | None, now: datetime) -> Period:
+        """The target period; by default the previous hour, or the period holding yesterday."""
+        if target is not None:
+            return cls.parse(grain, target)
         step = timedelta(hours=1) if grain == "hour" else timedelta(days=1)
         return cls.holding(grain, now - step)
 

@@ -57,7 +57,7 @@ def run_report(
     """
     report = report_named(name)
     now = now or utc_now()
-    period = Period.latest(grain, now) if target is None else Period.parse(grain, target)
+    period = Period.resolve(grain, target, now)
     run_reports(warehouse, [grain], now.date(), period.label, [report], source)
     return period
 

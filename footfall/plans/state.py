@@ -13,6 +13,7 @@ from footfall.operators.state_lines import parse_state_lines, render_state_lines
 from footfall.schema import StateKind
 from footfall.runtime.location import Location
 from footfall.sources.publishing import publish
+from footfall.sources.raw_logs import read_text_lines
 from footfall.sources.tables import Snapshots
 from footfall.sources.warehouse import Warehouse
 
@@ -72,6 +73,16 @@ def import_state(
     return accepted.read(day), refused.read(day)
 
 
+def adopt_state_files(warehouse: Warehouse, paths: dict[StateKind, str], day: date) -> None:
+    """Import tab-separated state files and start from them; of repeated keys the earliest wins."""
+    states = {}
+    for kind, path in paths.items():
+        lines = read_text_lines(warehouse.spark, path)
+        accepted, _ = import_state(lines, kind, warehouse.root / "imports" / kind.name, day)
+        states[kind] = first_seen.earliest(accepted, kind.keys)
+    adopt_states(warehouse, states, day)
+
+
 def export_states(states: dict[StateKind, DataFrame], folder: Location, day: date) -> None:
     """Publish first-seen tables as tab-separated snapshots of a day."""
     publish(

@@ -93,6 +93,13 @@ class RawLogs:
         """The days that have at least one file, in order."""
         return sorted({self.file_name.day_of(file.name) for file in self._files(None)})
 
+    def days_of(self, period: Period, today: date | None = None) -> list[date]:
+        """A period's days before today that have at least one file; fails if there is none."""
+        days = [day for day in period.log_days(today) if self._files(day)]
+        if not days:
+            raise NoInputError(f"no file of {period} matches {self.template}")
+        return days
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The lines of these days, or of all days. Files of other days are not opened."""
         files = [f for day in ([None] if days is None else set(days)) for f in self._files(day)]
@@ -103,10 +110,7 @@ class RawLogs:
 
     def read_period(self, period: Period, today: date | None = None) -> DataFrame:
         """The lines of a period's days before today; fails if it has no file."""
-        days = [day for day in period.log_days(today) if self._files(day)]
-        if not days:
-            raise NoInputError(f"no file of {period} matches {self.template}")
-        return self.read(days)
+        return self.read(self.days_of(period, today))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The lines of files as they land. Files must appear whole and under a visible name."""
