@@ -6,7 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 
 from footfall.errors import FootfallError
 from footfall.operators.reports import SCHEDULED_REPORTS, Report, report_named
@@ -114,6 +114,12 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     job.start(stream, args.every).awaitTermination()
 
 
+def _disposable(warehouse: Warehouse, args: Namespace) -> None:
+    """List the folders that housekeeping may delete. The jobs themselves never do."""
+    for folder in warehouse.disposable():
+        print(folder)
+
+
 def _period(args: Namespace) -> Period:
     return Period.resolve(args.grain, args.target, args.now)
 
@@ -149,6 +155,7 @@ def _parser() -> ArgumentParser:
     export_log = command("export-log", _export_log, CALENDAR_GRAINS)
     export_state, adopt = command("export-state", _export_state), command("adopt", _adopt)
     stream = command("stream", _stream, grains=())
+    command("disposable", _disposable, grains=())
 
     for sub in (*nightly, clean):
         sub.add_argument("--logs", required=True, help="path template with {yyyy}, {MM} and {dd}")

@@ -14,8 +14,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.schema import USER
 from footfall.runtime.scratch import materialize
+from footfall.schema import USER
 
 # Training cut-offs lie this many weeks before the last one whose outcome is known.
 TRAINING_WEEKS_BACK = (0, 1)
@@ -39,7 +39,7 @@ def churn_scores(
     """A probability ``score`` for each user active in the ``history_days`` up to the cut-off.
 
     ``churned`` tells whether the user then stayed away for ``horizon_days``. It is there to
-    judge the score by; no record after the cut-off reaches the features or the training.
+    check the score against; no record after the cut-off reaches the features or the training.
     """
     earlier = [cut_off - timedelta(days=horizon_days, weeks=n) for n in TRAINING_WEEKS_BACK]
     cases = materialize(_cases(events, [cut_off, *earlier], history_days, horizon_days), "churn")

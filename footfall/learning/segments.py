@@ -1,40 +1,39 @@
-"""Groups of users who behave alike, found by k-means over all apps together."""
+"""Groups of users who behave alike, found by k-means over all apps together.
+
+The iterations start from equally large bands of overall activity rather than from random points,
+so the same log always gives the same segments and one extreme user cannot claim a segment.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.records import is_component_use, is_page_view
-from footfall.runtime.actions import cached, side_by_side
-from footfall.schema import SESSION, USER
+from footfall.runtime.actions import cached
 from footfall.runtime.scratch import materialize
+from footfall.schema import SESSION, USER
 
 COUNTS = ("active_days", "sessions", "page_views", "component_events")
 
+Centres = Sequence[Sequence[float]]
+
 
-def user_segments(events: DataFrame, segments: int = 4, attempts: int = 3) -> DataFrame:
+def user_segments(events: DataFrame, segments: int = 4, unsettled: float = 0.01) -> DataFrame:
     """Each user's usage ``COUNTS`` and ``segment``, numbered from the least to the most active.
 
     Users are compared by ``ln(1 + count)``. Those with equal counts are one weighted point, so
-    the iterations run over far fewer rows than there are users. The best of several starts wins.
+    the iterations run over far fewer rows than there are users. They stop when no more than the
+    share ``unsettled`` of users is nearer to another segment's mean than to their own.
     """
     users = materialize(_usage_counts(events), "usage-counts")
-    points = users.groupBy(*COUNTS).agg(F.count("*").alias("weight"))
-    with cached(points.sortWithinPartitions(*COUNTS)) as points:
-        few = points.select(_point()).take(segments + 1)
-        if len(few) <= segments:
-            centres = [row[0] for row in few]
-        else:
-            starts = [partial(_cluster, points, segments, seed) for seed in range(attempts)]
-            centres = min(side_by_side(events.sparkSession, starts))[-1]
-    centres = sorted(centres, key=lambda centre: (sum(centre), centre)) or [[0.0] * len(COUNTS)]
-    return users.withColumn("segment", _nearest(centres)["segment"])
+    with cached(users.groupBy(*COUNTS).agg(F.count("*").alias("weight"))) as points:
+        centres = [row[0] for row in points.select(_point()).take(segments + 1)]
+        if len(centres) > segments:
+            centres = _fit(points, segments, unsettled)
+    return users.withColumn("segment", _nearest(_in_order(centres)))
 
 
 def _usage_counts(events: DataFrame) -> DataFrame:
@@ -54,25 +53,61 @@ def _usage_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def _cluster(points: DataFrame, segments: int, seed: int) -> tuple[int, float, list[list[float]]]:
-    """One k-means run as (segments left empty, squared error, centres), so the least is best."""
-    vectors = points.select(array_to_vector(_point()).alias("features"), "weight")
-    model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=60, tol=5e-3).fit(vectors)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    assigned = points.select("weight", _nearest(centres).alias("nearest"))
-    errors = assigned.groupBy("nearest.segment").agg(F.expr("sum(weight * nearest.distance)"))
-    per_segment = [error for _, error in errors.collect()]
-    return segments - len(per_segment), sum(per_segment), centres
+def _fit(points: DataFrame, segments: int, unsettled: float) -> Centres:
+    """Lloyd's iterations. Each one lowers the squared error, so they come to an end."""
+    segment, centres = _activity_band(points, segments), []
+    means, _ = _regroup(points, segment, segment)
+    while True:
+        following = _in_order(_filled_up(points, means, segments))
+        all_used = len(centres) == len(means) == segments
+        means, moved = _regroup(points, segment, _nearest(following))
+        if all_used and moved <= unsettled:
+            return centres
+        segment, centres = _nearest(following), following
+
+
+def _activity_band(points: DataFrame, bands: int) -> Column:
+    # Rounding keeps the distinct values that an exact percentile has to hold to a few thousand.
+    activity = F.round(sum(map(F.log1p, COUNTS)), 2)
+    shares = [number / bands for number in range(1, bands + 1)]
+    limits = points.agg(F.percentile(activity, shares, F.col("weight"))).first()[0]
+    return sum((activity > limit).cast("int") for limit in limits)
+
+
+def _regroup(points: DataFrame, old: Column, new: Column) -> tuple[Centres, float]:
+    """The means of the new segments, and the share of users who were in another one before."""
+    weight = F.col("weight")
+    mean = F.array(*(F.expr(f"sum(weight * log1p({name})) / sum(weight)") for name in COUNTS))
+    moved = F.sum(weight * (old != new).cast("int"))
+    groups = points.groupBy(new).agg(mean, moved, F.sum(weight)).collect()
+    _, means, movers, members = zip(*groups)
+    return means, sum(movers) / sum(members)
+
+
+def _filled_up(points: DataFrame, centres: Centres, segments: int) -> Centres:
+    """Replace the centres of segments that ran empty by the points that fit worst."""
+    while len(centres) < segments:
+        misfit = F.struct(F.array_min(_distances(centres)), _point().alias("point"))
+        centres = [*centres, points.agg(F.max(misfit)["point"]).first()[0]]
+    return centres
+
+
+def _in_order(centres: Centres) -> Centres:
+    return sorted(centres, key=lambda centre: (sum(centre), centre))
 
 
 def _point() -> Column:
     return F.array(*map(F.log1p, COUNTS))
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    """The squared ``distance`` to the nearest centre, and that centre's number as ``segment``."""
-    options = []
-    for number, centre in enumerate(centres):
-        squares = [f"pow(log1p({name}) - {value!r}D, 2)" for name, value in zip(COUNTS, centre)]
-        options.append(f"struct({' + '.join(squares)} AS distance, {number} AS segment)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+def _distances(centres: Centres) -> Column:
+    squares = (
+        " + ".join(f"pow(log1p({name}) - {value!r}D, 2)" for name, value in zip(COUNTS, centre))
+        for centre in centres
+    )
+    return F.expr(f"array({', '.join(squares)})").cast("array<double>")
+
+
+def _nearest(centres: Centres) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import period_label
-from footfall.schema import SESSION, USER
+from footfall.schema import SESSION, UNKNOWN, USER
 
 _PROFILE_DIMENSIONS = ("country", "device", "appversion")
 
@@ -129,5 +129,24 @@ def rolling_active_users(events: DataFrame, windows: Sequence[int] = (1, 7, 30))
     )
 
 
+def version_changes(events: DataFrame) -> DataFrame:
+    """How many users moved from one app version to another on each day.
+
+    A user's version on a day is that of their latest record with a known version. It is compared
+    with their previous such day, so both the uptake of a release and moves back from it show.
+    """
+    latest = F.max(F.struct("utc_ts", "appversion"))["appversion"]
+    earlier = F.lag("to_version").over(Window.partitionBy(*USER).orderBy("log_date"))
+    return (
+        events.where(F.col("appversion") != UNKNOWN.lower())
+        .groupBy(*USER, "log_date")
+        .agg(latest.alias("to_version"))
+        .withColumn("from_version", earlier)
+        .where("from_version != to_version")
+        .groupBy("log_date", "appkey", "from_version", "to_version")
+        .agg(F.count("*").alias("users"))
+    )
+
+
 def _active_weeks(events: DataFrame) -> DataFrame:
     return events.select(*USER, F.trunc("log_date", "week").alias("week")).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.records import is_session_end
 from footfall.operators.log_lines import MISSING_VALUES, is_valid
-from footfall.schema import DIMENSIONS, EVENT_COLUMNS, SESSION
+from footfall.schema import DIMENSIONS, EVENT_COLUMNS, SESSION, UNKNOWN
 
 # Dimensions that are stored in upper case; the other three are stored in lower case.
 UPPER_CASE_DIMENSIONS = ("country", "device", "resolution")
@@ -28,9 +28,9 @@ def _normalized(name: str) -> Column:
     text = F.collate(F.replace(name, F.lit("|"), F.lit("/")), "UNICODE")
     if name in UPPER_CASE_DIMENSIONS:
         upper = F.upper(text).cast("string")
-        return F.when(upper.isin(*MISSING_VALUES), "UNKNOWN").otherwise(upper)
+        return F.when(upper.isin(*MISSING_VALUES), UNKNOWN).otherwise(upper)
     lower = F.lower(text).cast("string")
-    return F.when(F.col(name).isin(*MISSING_VALUES), "unknown").otherwise(lower)
+    return F.when(F.col(name).isin(*MISSING_VALUES), UNKNOWN.lower()).otherwise(lower)
 
 
 def valid_events(graded: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import delay_days
-from footfall.schema import USER
+from footfall.functions.records import is_page_view
+from footfall.schema import EVENT_COLUMNS, USER
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:
@@ -48,3 +49,22 @@ def usage_anomalies(events: DataFrame, baseline_days: int = 28) -> DataFrame:
             F.when(varies, z_score).alias("z_score"),
         )
     )
+
+
+def resent_records(events: DataFrame) -> DataFrame:
+    """How many of each day's records an app had already sent, on that day or an earlier one.
+
+    Apps resend what they believe was lost, and the reports count every copy. ``resent_views``
+    says by how much that inflates the page views. Copies are counted per day before they are
+    compared across days, so a record that is resent endlessly stays a handful of rows.
+    """
+    content = [name for name in EVENT_COLUMNS if name != "log_date"]
+    is_first_day = F.col("log_date") == F.min("log_date").over(Window.partitionBy(*content))
+    copies = events.groupBy(*EVENT_COLUMNS).count().withColumn("is_first_day", is_first_day)
+    resent = F.expr("count - int(is_first_day)")
+    return copies.groupBy("log_date", "appkey").agg(
+        F.expr("sum(count) AS records"),
+        F.expr("sum(if(is_first_day, count - 1, 0)) AS resent_same_day"),
+        F.expr("sum(if(is_first_day, 0, count)) AS resent_later"),
+        F.sum(F.when(is_page_view(), resent).otherwise(0)).alias("resent_views"),
+    )

@@ -135,10 +135,12 @@ def _whole_input(
 def _period_input(
     source: ReportInput, period: Period, today: date | None, kind: StateKind | None
 ) -> Scope:
-    days = period.log_days(today)
     if kind:
-        state = source.first_seen(kind, today or date.max)
+        # The state at the period's end, so that a later rerun gives the same figures.
+        day_after = period.log_days()[-1] + timedelta(days=1)
+        state = source.first_seen(kind, min(day_after, today or date.max))
         return Scope(state.where(in_period(period, date_column="first_date")), [period])
+    days = period.log_days(today)
     if not days or not source.event_days(days[0], days[-1]):
         raise NoInputError(f"the clean log has no finished day of {period}")
     return Scope(source.events(days[0], days[-1]).where(in_period(period, today)), [period])

@@ -62,6 +62,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.late_arrivals(Dataset(spark, data_dir).events())
 
 
+def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each app's daily records are copies, and how far they inflate its page views."""
+    return monitoring.resent_records(Dataset(spark, data_dir).events())
+
+
 def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's daily sessions scored against its last four weeks."""
     return monitoring.usage_anomalies(Dataset(spark, data_dir).events())
@@ -95,6 +100,11 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.rolling_active_users(Dataset(spark, data_dir).events())
 
 
+def appversion_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users moved from one app version to another on each day."""
+    return audience.version_changes(Dataset(spark, data_dir).events())
+
+
 def linked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens that changed during a session, joined into one identity."""
     return identity.linked_tokens(Dataset(spark, data_dir).events())

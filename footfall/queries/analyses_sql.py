@@ -90,6 +90,19 @@ LATE_ARRIVALS = """
                  count(DISTINCT token) AS users
           FROM app_events GROUP BY ALL)"""
 
+RESENT_RECORDS = f"""
+    SELECT log_date, appkey, count(*) AS records,
+           count(*) FILTER (copy > 1 AND log_date = first_day) AS resent_same_day,
+           count(*) FILTER (log_date > first_day) AS resent_later,
+           count(*) FILTER (copy > 1 AND {IS_PAGE_VIEW}) AS resent_views
+    FROM (SELECT *, row_number() OVER copies AS copy, first(log_date) OVER copies AS first_day
+          FROM app_events
+          WINDOW copies AS (
+              PARTITION BY cmd, appkey, componentkey, session_id, utc_ts, local_ts, token,
+                           {DIMENSION_LIST}
+              ORDER BY log_date))
+    GROUP BY ALL"""
+
 USAGE_ANOMALIES = """
     WITH daily AS (
         SELECT log_date, appkey, count(DISTINCT (token, session_id)) AS sessions
@@ -176,6 +189,17 @@ ROLLING_ACTIVE_USERS = """
             ON u.appkey = d.appkey AND d.log_date - u.log_date BETWEEN 0 AND 29
           GROUP BY d.log_date, d.appkey)"""
 
+APPVERSION_CHANGES = """
+    WITH daily AS (
+        SELECT * FROM app_events WHERE appversion != 'unknown'
+        QUALIFY row_number() OVER (
+            PARTITION BY appkey, token, log_date ORDER BY utc_ts DESC, appversion DESC) = 1)
+    SELECT d.log_date, d.appkey, earlier.appversion AS from_version, d.appversion AS to_version,
+           count(*) AS users
+    FROM daily d ASOF JOIN daily earlier
+      ON earlier.appkey = d.appkey AND earlier.token = d.token AND earlier.log_date < d.log_date
+    WHERE earlier.appversion != d.appversion GROUP BY ALL"""
+
 LINKED_TOKENS = """
     WITH RECURSIVE sessions AS (
         SELECT DISTINCT appkey, session_id, token FROM app_events WHERE session_id != '0'),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import first_seen
+from footfall.operators.state_lines import parse_state_lines
 from footfall.periods import Period
 from footfall.plans.state import adopt_states, export_states, exported_state, merge_state
 from footfall.runtime.scratch import work_folder
@@ -61,6 +62,18 @@ def export_first_seen(
     return both_states(lambda kind: exported_state(folder, kind).read(day))
 
 
+def combine_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tables after taking over another installation's state files; the earliest row wins."""
+    dataset = Dataset(spark, data_dir)
+
+    def combined(kind: StateKind) -> DataFrame:
+        theirs = parse_state_lines(dataset.state_lines(kind), kind).where("accepted")
+        rows = dataset.first_seen(kind).unionByName(theirs.select(*kind.columns))
+        return first_seen.earliest(rows, kind.keys)
+
+    return both_states(combined)
+
+
 def replay_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily new users that nightly merges with expiry would have published."""
     dataset = Dataset(spark, data_dir)

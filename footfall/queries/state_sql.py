@@ -1,6 +1,6 @@
 """The queries on the first-seen tables in DuckDB SQL."""
 
-from footfall.queries.logs_sql import DIMENSION_LIST
+from footfall.queries.logs_sql import DIMENSION_LIST, clock
 from footfall.queries.reports_sql import IS_COMPONENT_USE
 
 APP_KEYS = "appkey, token"
@@ -46,6 +46,44 @@ def nightly_states(state: str, events: str, days: str, keys: str) -> str:
         FROM states JOIN nights USING (night) WHERE appkey IS NOT NULL"""
 
 
+def parsed_lines(table: str, key_list: str) -> str:
+    """SQL for tab-separated state lines as typed rows, null where a line is not accepted."""
+    keys = key_list.split(", ")
+    n = len(keys)
+    head = r"\t".join(["[a-zA-Z0-9]*"] * (n - 1) + ["[a-zA-Z0-9_-]*"])
+    fields = {
+        "country": f"f[{n + 7}]",
+        "language": f"f[{n + 8}]",
+        "device": f"f[{n + 9}]",
+        "osversion": f"f[{n + 10}]",
+        "resolution": f"f[{n + 11}]",
+        "appversion": f"array_to_string(f[{n + 12}:], chr(9))",
+    }
+    values = {
+        **{key: f"f[{index}]" for index, key in enumerate(keys, 1)},
+        "first_date": "day_start::DATE",
+        "utc_ts": "utc",
+        "local_ts": "wall",
+        **{
+            name: rf"regexp_replace({field}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+            for name, field in fields.items()
+        },
+    }
+    columns = ", ".join(f"CASE WHEN accepted THEN {v} END AS {k}" for k, v in values.items())
+    return rf"""
+        SELECT line_id, accepted, {columns}
+        FROM (
+            SELECT *, coalesce(len(f) >= {n + 12}
+                AND regexp_matches(line, '^{head}\t[0-9]{{4}}(\t[0-9]{{2}}){{3}}\t')
+                AND len([x FOR x IN f[{n + 11}:-2] IF regexp_full_match(x, '[a-zA-Z0-9]*')]) > 0
+                AND day_start IS NOT NULL AND utc IS NOT NULL AND wall IS NOT NULL,
+                false) AS accepted
+            FROM (
+                SELECT *, {clock(f"f[{n + 5}]")} AS utc, {clock(f"f[{n + 6}]")} AS wall,
+                    {clock(f"(f[{n + 1}] || f[{n + 2}] || f[{n + 3}] || '000000')")} AS day_start
+                FROM (SELECT *, string_split(line, chr(9)) AS f FROM {table})))"""
+
+
 def stacked(app: str, component: str) -> str:
     """SQL for two first-seen tables in one result."""
     return f"""
@@ -58,6 +96,13 @@ def _unexpired(table: str) -> str:
     return f"(SELECT * FROM {table} WHERE first_date >= DATE '2022-03-09')"
 
 
+def _combined(state: str, keys: str) -> str:
+    theirs = parsed_lines(f"{state}_state_lines", keys)
+    return f"""(
+        SELECT * FROM (FROM {state}_first_seen UNION ALL BY NAME FROM ({theirs}) WHERE accepted)
+        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {EARLIEST_FIRST}) = 1)"""
+
+
 _BOTH_STATES = stacked("app_first_seen", "component_first_seen")
 
 MERGE_APP_FIRST_SEEN = merged(_unexpired("app_first_seen"), "app_events", APP_KEYS)
@@ -82,6 +127,8 @@ EXPORT_FIRST_SEEN = f"""
         {DIMENSION_LIST}) AS line
     FROM ({_BOTH_STATES})"""
 
+COMBINE_FIRST_SEEN = stacked(_combined("app", APP_KEYS), _combined("component", COMPONENT_KEYS))
+
 REPLAY_FIRST_SEEN = f"""
     SELECT as_of AS log_date, appkey, count(*) AS new_users
     FROM ({nightly_states("app_first_seen", "app_events", "app_events", APP_KEYS)})

@@ -26,6 +26,9 @@ COMMANDS = (SESSION_START, PAGE_VIEW, COMPONENT_USE, SESSION_END)
 # The session id that unrelated devices send when they have none of their own.
 PLACEHOLDER_SESSION = "0"
 
+# What stands in for a missing dimension, in that dimension's letter case.
+UNKNOWN = "UNKNOWN"
+
 DIMENSIONS = ("country", "language", "device", "osversion", "resolution", "appversion")
 USER = ("appkey", "token")
 SESSION = ("appkey", "token", "session_id")

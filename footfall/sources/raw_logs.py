@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from footfall.errors import BadRequestError, NoInputError
 from footfall.functions.records import computed_once
 from footfall.periods import Period
-from footfall.schema import table_schema
-from footfall.sources.landing import landing_reader
 from footfall.runtime.location import Location, is_hidden
 from footfall.runtime.scratch import work_folder
+from footfall.schema import table_schema
+from footfall.sources.landing import landing_reader
 from footfall.sources.tables import empty_table, one_listing_task_per_core
 
 # How collectors name their files.
@@ -134,7 +134,7 @@ class RawLogs:
         return _with_source_file(read_text_lines(self.spark, [file.literal for file in files]))
 
     def _read_hidden_files(self, files: Sequence[Location]) -> DataFrame:
-        """A collector without a name writes ``.sdk_...`` files, which Spark reads only as copies."""
+        """A nameless collector writes ``.sdk_...`` files, which Spark reads only as copies."""
         folder = work_folder(self.spark, "hidden-logs")
         copies = [folder / str(number) / f"v{file.name}" for number, file in enumerate(files)]
         for file, copy in zip(files, copies):

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from footfall.errors import NoInputError
 from footfall.operators.bucketing import in_period
 from footfall.periods import Period
-from footfall.schema import table_schema
 from footfall.runtime.location import Location
+from footfall.schema import table_schema
 from footfall.sources.publishing import Replacement
 
 KEEP_PREVIOUS_VERSIONS = 5
 
+_FOLDERS_PER_TASK = 24
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = threading.Lock()
 
@@ -64,7 +65,8 @@ def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str], folders:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if folders > cores:
-        return rows.repartitionByRange(cores, *partition_by, F.xxhash64(*rows.columns))
+        tasks = max(cores, folders // _FOLDERS_PER_TASK)
+        return rows.repartitionByRange(tasks, *partition_by, F.xxhash64(*rows.columns))
     return rows.hint("rebalance", *partition_by)
 
 
@@ -115,7 +117,7 @@ class DailyTable(PartitionedTable):
         return self._read([self.root / self._folder([day]) for day in stored])
 
     def read_period(self, period: Period, today: date | None = None) -> DataFrame:
-        """A period's rows, leaving out today, later days and missing days; fails if none is left."""
+        """A period's rows without today, later days and missing days; fails if no day is left."""
         days = set(period.log_days(today)).intersection(self.days())
         if not days:
             raise NoInputError(f"{self.root} has no finished day of {period}")

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.reports import Report
 from footfall.periods import utc_now
-from footfall.schema import EVENT_COLUMNS, QUARANTINE_COLUMNS, StateKind
 from footfall.runtime.location import Location
 from footfall.runtime.scratch import work_folder
+from footfall.schema import EVENT_COLUMNS, QUARANTINE_COLUMNS, STATES, StateKind
+from footfall.sources.publishing import REPLACED_FOLDER
 from footfall.sources.tables import DailyTable, ReportTable, Snapshots
 
 
@@ -68,8 +69,16 @@ class Warehouse:
         return self.clean_log.read_days(self.event_days(first, last))
 
     def first_seen(self, kind: StateKind, today: date = date.max) -> DataFrame:
-        """A first-seen table as it stood on the morning of a day."""
-        return self.snapshots(kind).latest(before=today)
+        """A first-seen table as it stood on the morning of a day, or else its oldest version."""
+        snapshots = self.snapshots(kind)
+        days = snapshots.days()
+        return snapshots.read(days[0]) if days and today <= days[0] else snapshots.latest(today)
+
+    def disposable(self) -> list[Location]:
+        """What housekeeping may delete: replaced output, and old versions of the states."""
+        replaced = [(self.root / tables / REPLACED_FOLDER).matches() for tables in ("*", "*/*")]
+        surplus = [self.snapshots(kind).surplus() for kind in STATES]
+        return [folder for folders in (*replaced, *surplus) for folder in folders]
 
     def _daily(self, name: str, *columns: str) -> DailyTable:
         return DailyTable(self.root / name, ("log_date", *columns))

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from footfall.errors import FootfallError
 from footfall.runtime.actions import cached
-from footfall.schema import table_schema
 from footfall.runtime.location import Location, OwnFolder
+from footfall.schema import table_schema
 from footfall.sources.tables import (
     KEEP_PREVIOUS_VERSIONS,
+    arranged_for_writing,
     empty_table,
     one_listing_task_per_core,
 )
@@ -83,7 +84,7 @@ class LiveTable:
             self.replace(merge(self.read(touched), changes), batch_id, touched)
 
     def upsert(self, changes: DataFrame, batch_id: int, keys: Sequence[str], merge: Merge) -> None:
-        """Upsert rows that may move between partitions.
+        """Upsert rows that may move between partitions, in a table without repeated rows.
 
         The table is searched for the changed keys, and only the partitions in which a row
         really comes, goes or differs are written again.
@@ -93,15 +94,14 @@ class LiveTable:
         if not self._current_folders():
             self.replace(merge(self.read(), changes), batch_id)
             return
-        with (
-            cached(changes.select(*keys).distinct()) as changed_keys,
-            cached(self.read().join(changed_keys, list(keys), "left_semi")) as before,
-            cached(merge(before, changes).select(*before.columns)) as after,
-        ):
-            touched = self.partitions_of(after.exceptAll(before).union(before.exceptAll(after)))
-            untouched_rows = self.read(touched).join(changed_keys, list(keys), "left_anti")
-            rows = untouched_rows.unionByName(after.where(self._partition.isin(touched)))
-            self.replace(rows, batch_id, touched)
+        before = self.read().join(changes.select(*keys).distinct(), list(keys), "left_semi")
+        with cached(_differences(before, merge(before, changes), self.columns)) as differences:
+            touched = self.partitions_of(differences)
+            row = F.struct(*self.columns).alias("row")
+            gone = differences.where("change < 0").select(row)
+            kept = self.read(touched).select(row).join(gone, "row", "left_anti").select("row.*")
+            added = differences.where("change > 0").drop("change")
+            self.replace(kept.unionByName(added), batch_id, touched)
 
     def replace(self, rows: DataFrame, batch_id: int, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that get rows, and the ``emptied`` ones even if they get none."""
@@ -111,7 +111,7 @@ class LiveTable:
         self._own_folders.append(folder)
         data = folder.location / "rows"
         parts = rows.select(*self.columns, self._partition.alias("part"))
-        data.save(parts.hint("rebalance", "part"), partition_by=["part"])
+        data.save(arranged_for_writing(parts, ["part"], len(emptied)), partition_by=["part"])
 
         current = {name: at for name, at in self._current_folders().items() if name not in emptied}
         for part in data.children():
@@ -134,3 +134,9 @@ class LiveTable:
         for folder in [f for f in self._own_folders if f"{f.location.name}/rows" not in named]:
             folder.remove()
             self._own_folders.remove(folder)
+
+
+def _differences(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that are in only one of two tables, with a ``change`` of -1 or 1."""
+    both = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
+    return both.groupBy(*columns).agg(F.sum("change").alias("change")).where("change != 0")

@@ -96,7 +96,7 @@ class UsersSessionsStream(StreamJob):
             .groupBy("log_date", "appkey")
             .agg(F.count("*").alias("users"), F.sum("sessions").alias("sessions"))
         )
-        self._counts.replace(counts, batch_id)
+        self._counts.replace(counts, batch_id, [str(day) for day in days])
 
 
 class SessionDurationStream(StreamJob):

@@ -120,7 +120,7 @@ def _damaged(rng: random.Random, line: str, separator: str) -> str:
     fields = line.split(separator)
     position = rng.randrange(len(fields))
     junk = ["", "NULL", " ", "|", "x" * 3000, "20241301000000", "20241215000060", "00001215000000"]
-    fields[position] = rng.choice([*junk, fields[position] + "X", fields[position] + " "])
+    fields[position] = rng.choice([*junk, fields[position] + "X", fields[position] + "\u2028"])
     changed = separator.join(fields)
     return rng.choice([changed] * 6 + ["", line[: len(line) // 2], f"{line}{separator}More|"])
 

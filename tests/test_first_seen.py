@@ -82,8 +82,9 @@ def test_merging_starts_from_nothing_and_keeps_earlier_versions(spark, warehouse
         merge_state(warehouse, APP_STATE, frame(spark, [event(night, token=str(night))]), night)
     snapshots = warehouse.snapshots(APP_STATE)
     assert [snapshots.read(night).count() for night in days] == [1, 2, 3, 4, 5, 6, 7, 8]
-    assert [folder.name for folder in snapshots.surplus()] == [
-        f"snapshot_date={night}" for night in days[:2]
+    assert [folder.name for folder in warehouse.disposable()] == [
+        "_replaced",
+        *(f"snapshot_date={night}" for night in days[:2]),
     ]
 
 
@@ -97,7 +98,7 @@ def test_state_lines_are_checked_for_shape(spark):
     # Made up for the test; "|" stands for the tab.
     head = "app|u1|2023|01|01|99|20230101020304|20230101020304"
     lines = {
-        f"{head}| kr | ko|\x01d|1|1x1|v": ("kr", " ko", "d", "v"),
+        f"{head}| kr |\xa0ko|\x01d|1|1x1|v": ("kr", "\xa0ko", "d", "v"),
         f"{head}|c|l|d|o|1.5|ok|v": ("c", "l", "d", "ok\tv"),
         f"{head}||||||": ("", "", "", ""),
         f"{head}|c|l|d|o|1.5|v": None,
@@ -117,7 +118,8 @@ def test_exported_states_can_be_adopted_by_another_installation(spark, warehouse
     rows = [first, first | {"token": "u2"}, first | {"token": "odd.token"}]
     repeated_key = sighting("2024-05-01", componentkey="home")
     folder = warehouse.root / "export"
-    export_states({k: frame(spark, [*rows, repeated_key], k.columns) for k in STATES}, folder, TODAY)
+    states = {kind: frame(spark, [*rows, repeated_key], kind.columns) for kind in STATES}
+    export_states(states, folder, TODAY)
 
     paths = {kind: f"{exported_state(folder, kind).root}/*" for kind in STATES}
     adopt_state_files(warehouse, paths, TODAY)

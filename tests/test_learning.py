@@ -103,7 +103,8 @@ def test_forecast_rows_are_exact(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     sql = f"""
         SELECT appkey, log_date, count(DISTINCT token) AS actual_users
-        FROM (SELECT DISTINCT appkey, DATE '{FORECAST_CUT_OFF}' + unnest(range(1, 8))::INT AS log_date
+        FROM (SELECT DISTINCT appkey,
+                     DATE '{FORECAST_CUT_OFF}' + unnest(range(1, 8))::INT AS log_date
               FROM app_events e WHERE e.log_date <= DATE '{FORECAST_CUT_OFF}')
         LEFT JOIN app_events USING (appkey, log_date) GROUP BY ALL"""
     days = estimates.active_user_forecast(spark, data_dir)

@@ -100,6 +100,11 @@ def test_longer_periods_are_recomputed_and_leave_other_periods_alone(copy, grain
     assert daily_files < published_files(copy.root)
 
 
+def test_a_past_day_is_reported_again_from_its_own_state(copy):
+    run_report(copy, "new_users", "day", "2014-08-20", now=LATER)
+    assert reports_of(copy, "day", "2014-08-20") == golden.FIRST_DAY_REPORTS
+
+
 def test_all_reports_work_by_the_hour(copy):
     run_reports(copy, ["hour"], today=SECOND_DAY, target="2014-08-20-01")
     reports = reports_of(copy, "hour", "2014-08-20-01")

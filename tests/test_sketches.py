@@ -16,7 +16,8 @@ def crowded_dir(spark, tmp_path_factory) -> str:
     spark.range(3_000_000, numPartitions=8).selectExpr(
         "concat('app', id % 3) AS appkey",
         """CASE WHEN id % 1000 < 20 THEN 'just heavy' WHEN id % 1000 < 29 THEN 'just light'
-                WHEN id % 1000 < 100 THEN '' ELSE string(pmod(xxhash64(id), 50000000)) END AS token""",
+                WHEN id % 1000 < 100 THEN ''
+                ELSE string(pmod(xxhash64(id), 50000000)) END AS token""",
         "string(id DIV 12) AS session_id",
         "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, pmod(hash(id), 9999)) AS utc_ts",
         "date_add(DATE '2025-01-30', int(id DIV 750000)) AS log_date",

@@ -13,7 +13,7 @@ from footfall.runtime import scratch
 from footfall.schema import APP_STATE
 from footfall.sources.dashboard import DashboardTree
 from footfall.sources.publishing import REPLACED_FOLDER, publish
-from footfall.sources.raw_logs import FileName, RawLogs, dated_lines
+from footfall.sources.raw_logs import FileName, dated_lines
 from tests.builders import (
     day,
     event,
