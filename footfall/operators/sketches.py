@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import period_label
@@ -19,6 +19,7 @@ USER_SKETCH_BITS = 14
 AUDIENCE_SKETCH_BITS = 18
 # Quantiles are within one ten-thousandth of the rank asked for.
 QUANTILE_ACCURACY = 10_000
+MERGE_BRANCHES = 256
 
 
 def user_sketches(events: DataFrame) -> DataFrame:
@@ -63,10 +64,13 @@ def heavy_tokens(events: DataFrame, share: float = 0.02, slack: float = 0.01) ->
     threshold = share - slack / 2
     candidates = math.ceil(1 / (share - slack))
     counters = max(candidates, math.ceil(10 / slack))
-    leaders = F.expr(f"approx_top_k(token, {candidates}, {counters}) AS leaders")
+    sketch = F.expr(f"approx_top_k_accumulate(token, {counters}) AS sketch")
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})"
     return (
-        events.groupBy("appkey")
-        .agg(F.count("*").alias("app_records"), leaders)
+        _by_app_and_branch(events)
+        .agg(F.count("*").alias("records"), sketch)
+        .groupBy("appkey")
+        .agg(F.sum("records").alias("app_records"), F.expr(leaders).alias("leaders"))
         .selectExpr("appkey", "app_records", "inline(leaders) AS (token, records_estimate)")
         .where(F.col("records_estimate") >= F.col("app_records") * threshold)
         .select("appkey", "token", "app_records", "records_estimate")
@@ -78,9 +82,10 @@ def audience_overlap(events: DataFrame, busiest: int = 20) -> DataFrame:
     ranking = events.groupBy("appkey").count().orderBy(F.desc("count"), "appkey")
     apps = [row.appkey for row in ranking.take(busiest)]
     audiences = (
-        events.where(F.col("appkey").isin(apps))
+        _by_app_and_branch(events.where(F.col("appkey").isin(apps)))
+        .agg(F.theta_sketch_agg(_token_hash(), AUDIENCE_SKETCH_BITS).alias("sketch"))
         .groupBy("appkey")
-        .agg(F.theta_sketch_agg(_token_hash(), AUDIENCE_SKETCH_BITS))
+        .agg(F.theta_union_agg("sketch", AUDIENCE_SKETCH_BITS))
     )
     shared = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     return (
@@ -92,6 +97,11 @@ def audience_overlap(events: DataFrame, busiest: int = 20) -> DataFrame:
     )
 
 
+def _by_app_and_branch(events: DataFrame) -> GroupedData:
+    """Merge an app's sketches as a tree; one task could not take one from every scan task."""
+    return events.groupBy("appkey", F.spark_partition_id() % MERGE_BRANCHES)
+
+
 def _token_hash() -> Column:
     """Sketches skip empty text, but an empty token is a user like any other."""
     return F.xxhash64("token")

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.runtime.session import adaptively_sized_caches
+
 
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster.
@@ -33,7 +35,10 @@ def all_cached(tables: Sequence[DataFrame]) -> Iterator[None]:
     """``cached`` for several independent tables, which are computed side by side."""
     try:
         if tables:
-            side_by_side(tables[0].sparkSession, [rows.persist().count for rows in tables])
+            spark = tables[0].sparkSession
+            with adaptively_sized_caches(spark):
+                fillings = [rows.persist().count for rows in tables]
+            side_by_side(spark, fillings)
         yield
     finally:
         for rows in tables:

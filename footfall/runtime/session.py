@@ -1,12 +1,14 @@
-"""Session settings that suit the jobs."""
+"""Session settings that suit the jobs. They affect speed only, never results."""
+
+from __future__ import annotations
+
+import threading
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets adaptive execution size the partitions of the roll-ups that several reports share.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A nightly run has more generated classes than Spark's default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression makes plans several times slower to build.
@@ -14,7 +16,34 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def session_builder(app_name: str = "footfall") -> SparkSession.Builder:
-    """A session builder with settings that suit these jobs. No result depends on them."""
+    """A session builder with the defaults above."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
+
+
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default Spark starts a task per folder to list, which dwarfs reading small folders."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return _unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
+def adaptively_sized_caches(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default a cached aggregate keeps every shuffle partition, however little it holds."""
+    return _unless_set(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting while a plan is being built, unless the session has chosen its own."""
+    with _SETTINGS_LOCK:
+        if spark.conf.get(key, None) is not None:
+            yield
+            return
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.unset(key)

@@ -15,9 +15,10 @@ from footfall.functions.records import computed_once
 from footfall.periods import Period
 from footfall.runtime.location import Location, is_hidden
 from footfall.runtime.scratch import work_folder
+from footfall.runtime.session import one_listing_task_per_core
 from footfall.schema import table_schema
 from footfall.sources.landing import landing_reader
-from footfall.sources.tables import empty_table, one_listing_task_per_core
+from footfall.sources.tables import empty_table
 
 # How collectors name their files.
 DEFAULT_FILE_NAME = "*.sdk_*_log.{yyyy}-{MM}-{dd}.txt"

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,14 +13,13 @@ from footfall.errors import NoInputError
 from footfall.operators.bucketing import in_period
 from footfall.periods import Period
 from footfall.runtime.location import Location
+from footfall.runtime.session import one_listing_task_per_core
 from footfall.schema import table_schema
 from footfall.sources.publishing import Replacement
 
 KEEP_PREVIOUS_VERSIONS = 5
 
 _FOLDERS_PER_TASK = 24
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING_LOCK = threading.Lock()
 
 
 def empty_table(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
@@ -43,28 +40,14 @@ def read_folders(
     return rows.selectExpr(*columns)
 
 
-@contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """By default Spark starts a task per folder to list, which dwarfs reading small folders."""
-    with _LISTING_LOCK:
-        configured = spark.conf.get(_LISTING_TASKS, None)
-        if configured is None:
-            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            yield
-        finally:
-            if configured is None:
-                spark.conf.unset(_LISTING_TASKS)
-
-
 def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str], folders: int) -> DataFrame:
-    """Group a summary's rows by folder, splitting large folders and sharing out small ones.
+    """Group aggregated rows by folder, splitting large folders and sharing out small ones.
 
     With more folders than cores, creating files is the cost, and adaptive execution would give
     them all to one task because they hold so few bytes. Ranges keep every core busy instead.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if folders > cores:
+    if folders > max(cores, _FOLDERS_PER_TASK):
         tasks = max(cores, folders // _FOLDERS_PER_TASK)
         return rows.repartitionByRange(tasks, *partition_by, F.xxhash64(*rows.columns))
     return rows.hint("rebalance", *partition_by)

@@ -18,13 +18,9 @@ from pyspark.sql import functions as F
 from footfall.errors import FootfallError
 from footfall.runtime.actions import cached
 from footfall.runtime.location import Location, OwnFolder
+from footfall.runtime.session import one_listing_task_per_core
 from footfall.schema import table_schema
-from footfall.sources.tables import (
-    KEEP_PREVIOUS_VERSIONS,
-    arranged_for_writing,
-    empty_table,
-    one_listing_task_per_core,
-)
+from footfall.sources.tables import KEEP_PREVIOUS_VERSIONS, arranged_for_writing, empty_table
 
 # The version that holds what a table started with, before the first micro-batch.
 SEED_VERSION = -1
@@ -39,6 +35,7 @@ class LiveTable:
         self.root = root
         self.columns = list(columns)
         self._partition = F.expr(f"string({partition})")
+        self._version: int | None = None
         self._own_folders: list[OwnFolder] = []
         self._recent_versions: deque[dict[str, str]] = deque(maxlen=KEEP_PREVIOUS_VERSIONS + 1)
 
@@ -53,14 +50,21 @@ class LiveTable:
             return self.root.spark.read.schema(table_schema(self.columns)).parquet(*paths)
 
     def version(self) -> int | None:
-        """The id of the last micro-batch that is in the table."""
-        return max((int(file.name) for file in self._versions.children()), default=None)
+        """The id of the last micro-batch that is in the table.
+
+        Ids have no gaps, so the ever longer list of versions has to be read only once.
+        """
+        if self._version is None:
+            self._version = max((int(f.name) for f in self._versions.children()), default=None)
+        while self._version is not None and (self._versions / str(self._version + 1)).exists():
+            self._version += 1
+        return self._version
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether this micro-batch is a replay of the last one stored."""
+        """Whether this micro-batch is a replay of the last one stored, and not the next one."""
         version = self.version()
-        if version is not None and batch_id < version:
-            raise FootfallError(f"{self.root} is ahead of its stream; was the checkpoint lost?")
+        if batch_id not in ((SEED_VERSION, 0) if version is None else (version, version + 1)):
+            raise FootfallError(f"{self.root} does not belong to this stream's checkpoint")
         return batch_id == version
 
     def seed(self, rows: DataFrame) -> None:

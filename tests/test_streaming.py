@@ -163,12 +163,14 @@ class TestLiveTable:
         [kept] = set(earlier.inputFiles()) & set(table.read().inputFiles())
         assert "2025-01-01" in kept
 
-    def test_a_replay_is_ignored_and_a_lost_checkpoint_is_noticed(self, table):
-        self.upsert(table, 4, u=1)
-        self.upsert(table, 4, u=2)
-        assert self.days(table.read()) == {"u": 1}
-        with pytest.raises(FootfallError, match="checkpoint"):
-            self.upsert(table, 0, u=2)
+    def test_a_replay_is_ignored_and_a_foreign_checkpoint_is_noticed(self, table):
+        self.upsert(table, 0, u=1)
+        self.upsert(table, 1, u=2)
+        self.upsert(table, 1, u=3)
+        for unexpected_batch in (0, 3):
+            with pytest.raises(FootfallError, match="checkpoint"):
+                self.upsert(table, unexpected_batch, u=4)
+        assert self.days(table.read()) == {"u": 2}
 
     def test_only_old_folders_of_the_same_run_are_removed(self, spark, table, tmp_path):
         rows = frame(spark, [event()], self.COLUMNS)
