@@ -44,7 +44,7 @@ def run_daily(
     day = day or utc_now().date() - timedelta(days=1)
     landed = raw_logs.days()
     finished = set(warehouse.finished_days.days())
-    start = _adopted_day(warehouse)
+    start = warehouse.adopted_day()
     due = [d for d in landed if start < d <= day and d not in finished]
     for days in batched(due, days_per_pass):
         _process(warehouse, raw_logs, days, states, reported=finished.union(days))
@@ -65,7 +65,7 @@ def backfill(
     """
     if day not in raw_logs.days():
         raise NoInputError(f"no file of {day} matches {raw_logs.template}")
-    if day <= _adopted_day(warehouse):
+    if day <= warehouse.adopted_day():
         raise BadRequestError(f"{day} is already part of the adopted state and cannot be redone")
     _process(warehouse, raw_logs, [day], states, reported=warehouse.finished_days.days())
 
@@ -78,10 +78,6 @@ def read_daily_figures(warehouse: Warehouse) -> DataFrame:
     return read_long_form(warehouse, "day").unionByName(log_counts)
 
 
-def _adopted_day(warehouse: Warehouse) -> date:
-    return max(warehouse.adopted_days.days(), default=date.min)
-
-
 def _process(
     warehouse: Warehouse,
     raw_logs: RawLogs,
@@ -91,7 +87,7 @@ def _process(
 ) -> None:
     """Clean and merge days, and refresh what that changes in the reports of ``reported`` days."""
     clean_logs(warehouse, raw_logs, days)
-    branches = [partial(_merge_and_report, warehouse, kind, days, reported) for kind in states]
+    branches = [partial(_merge_and_report, warehouse, states, days, reported)]
     if log_days := [day for day in days if day in reported]:
         events = warehouse.clean_log.read_days(log_days)
         reports = [report for report in SCHEDULED_REPORTS if not report.state]
@@ -102,14 +98,21 @@ def _process(
 
 
 def _merge_and_report(
-    warehouse: Warehouse, kind: StateKind, days: Sequence[date], reported: Collection[date]
+    warehouse: Warehouse,
+    states: Sequence[StateKind],
+    days: Sequence[date],
+    reported: Collection[date],
 ) -> None:
+    merged = [day for day in roll_forward(warehouse, states, days) if day in reported]
+    if merged:
+        names = {kind.name for kind in states}
+        reports = [r for r in SCHEDULED_REPORTS if r.state and r.state.name in names]
+        inputs = {r.state: _newcomers(warehouse, r.state, merged) for r in reports}
+        publish_reports(warehouse, reports, ["day"], inputs)
+
+
+def _newcomers(warehouse: Warehouse, kind: StateKind, days: Sequence[date]) -> Scope:
     """Each day's new users come from that day's own version, so later days never revise them."""
-    merged = [day for day in roll_forward(warehouse, kind, days) if day in reported]
-    if not merged:
-        return
     snapshots = warehouse.snapshots(kind)
-    newcomers = [snapshots.read(day).where(F.col("first_date") == day) for day in merged]
-    scope = Scope(reduce(DataFrame.unionByName, newcomers), periods_covering(merged, ["day"]))
-    reports = [r for r in SCHEDULED_REPORTS if r.state and r.state.name == kind.name]
-    publish_reports(warehouse, reports, ["day"], {report.state: scope for report in reports})
+    rows = [snapshots.read(day).where(F.col("first_date") == day) for day in days]
+    return Scope(reduce(DataFrame.unionByName, rows), periods_covering(days, ["day"]))

@@ -22,7 +22,7 @@ def export_log_lines(
 ) -> DailyTable:
     """Write events by day in the collectors' format, replacing their days and the listed ones."""
     table = DailyTable(folder, ("log_date", "line"), file_format="text")
-    publish(table.with_mixed_rows(render_lines(events), days))
+    publish(table.with_bulk(render_lines(events), days))
     return table
 
 

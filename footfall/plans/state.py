@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from footfall.errors import NoInputError
 from footfall.operators import first_seen
 from footfall.operators.state_lines import parse_state_lines, render_state_lines
 from footfall.runtime.location import Location
 from footfall.schema import StateKind
-from footfall.sources.publishing import publish
+from footfall.sources.publishing import Replacement, publish
 from footfall.sources.raw_logs import read_text_lines
 from footfall.sources.tables import Snapshots
 from footfall.sources.warehouse import Warehouse
@@ -40,21 +41,39 @@ def merge_state(warehouse: Warehouse, kind: StateKind, events: DataFrame, day: d
     publish(snapshots.with_version(merged, day))
 
 
-def roll_forward(warehouse: Warehouse, kind: StateKind, days: Collection[date]) -> list[date]:
-    """Merge these days of the clean log in order, then redo every later day that builds on them.
+def roll_forward(
+    warehouse: Warehouse, kinds: Collection[StateKind], days: Collection[date]
+) -> list[date]:
+    """Merge these days of the clean log in order, and publish the states of all kinds together.
 
-    Returns the days whose version was written.
+    Earlier days that were cleaned but never merged are made up for, and later days that build on
+    these are redone. Returns the days whose versions were written, and fails if the version to
+    start from is gone, as everyone would then look new.
     """
-    snapshots = warehouse.snapshots(kind)
-    known = {*days, *warehouse.clean_log.days(), *snapshots.days()}
-    affected = sorted(day for day in known if days and day >= min(days))
+    if not days or not kinds:
+        return []
+    versions = [set(warehouse.snapshots(kind).days()) for kind in kinds]
+    base = _last_before(set.intersection(*versions), min(days))
+    needed = _last_before([warehouse.adopted_day(), *warehouse.finished_days.days()], min(days))
+    if base < needed:
+        raise NoInputError(f"merging {min(days)} needs the first-seen versions of {needed}")
+    known = set(days).union(warehouse.clean_log.days(), *versions)
+    affected = sorted(day for day in known if day > base)
     for batch in batched(affected, DAYS_PER_PASS):
-        previous, events = snapshots.latest(before=batch[0]), warehouse.clean_log.read_days(batch)
-        versions = first_seen.nightly_versions(previous, events, kind, batch)
-        publish(snapshots.with_versions(versions, batch))
+        publish(*(_next_versions(warehouse, kind, batch) for kind in kinds))
     return affected
 
 
+def _last_before(days: Iterable[date], limit: date) -> date:
+    return max((day for day in days if day < limit), default=date.min)
+
+
+def _next_versions(warehouse: Warehouse, kind: StateKind, days: Sequence[date]) -> Replacement:
+    snapshots, events = warehouse.snapshots(kind), warehouse.clean_log.read_days(days)
+    versions = first_seen.nightly_versions(snapshots.latest(before=days[0]), events, kind, days)
+    return snapshots.with_versions(versions, days)
+
+
 def import_state(
     lines: DataFrame, kind: StateKind, folder: Location, day: date
 ) -> tuple[DataFrame, DataFrame]:

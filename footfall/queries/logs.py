@@ -42,7 +42,7 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     days = days_of(dated_lines(dataset.collected_lines().select("source_file").distinct()))
     quarantine = DailyTable(work_folder(spark, "quarantine"), ("line_id", *QUARANTINE_COLUMNS))
-    publish(quarantine.with_mixed_rows(cleaning.rejected_lines(_graded(spark, data_dir)), days))
+    publish(quarantine.with_result(cleaning.rejected_lines(_graded(spark, data_dir)), days))
     return quarantine.read()
 
 
@@ -69,7 +69,7 @@ def read_period_events(
 ) -> DataFrame:
     """Store the clean log by day, then read back the finished days of one week."""
     clean_log = Warehouse.temporary(spark).clean_log
-    publish(clean_log.with_mixed_rows(Dataset(spark, data_dir).events()))
+    publish(clean_log.with_bulk(Dataset(spark, data_dir).events()))
     return clean_log.read_period(Period.parse("week", week), today)
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from footfall.errors import BadRequestError
 from footfall.periods import Period
 from footfall.runtime.location import Location, temporary_folder
+from footfall.sources.layout import arranged_for_writing
 from footfall.sources.publishing import Replacement
 from footfall.sources.raw_logs import read_text_lines
-from footfall.sources.tables import arranged_for_writing, empty_table
+from footfall.sources.tables import empty_table
 
 # The folder names that the dashboard expects: one per grain, and below a period one per report.
 GRAIN_FOLDERS = {"hour": "hourly", "day": "daily", "week": "weekly", "month": "monthly"}

@@ -15,12 +15,11 @@ from footfall.periods import Period
 from footfall.runtime.location import Location
 from footfall.runtime.session import one_listing_task_per_core
 from footfall.schema import table_schema
+from footfall.sources.layout import arranged_for_writing, grouped_if_scattered
 from footfall.sources.publishing import Replacement
 
 KEEP_PREVIOUS_VERSIONS = 5
 
-_FOLDERS_PER_TASK = 24
-
 
 def empty_table(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     """No rows, with the declared types of these columns."""
@@ -40,19 +39,6 @@ def read_folders(
     return rows.selectExpr(*columns)
 
 
-def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str], folders: int) -> DataFrame:
-    """Group aggregated rows by folder, splitting large folders and sharing out small ones.
-
-    With more folders than cores, creating files is the cost, and adaptive execution would give
-    them all to one task because they hold so few bytes. Ranges keep every core busy instead.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if folders > max(cores, _FOLDERS_PER_TASK):
-        tasks = max(cores, folders // _FOLDERS_PER_TASK)
-        return rows.repartitionByRange(tasks, *partition_by, F.xxhash64(*rows.columns))
-    return rows.hint("rebalance", *partition_by)
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table whose partitions are replaced one by one. It takes one writer at a time."""
@@ -110,12 +96,12 @@ class DailyTable(PartitionedTable):
         """Replace days by rows that are already grouped by day, as after reading daily files."""
         return self.replacement(rows, [[day] for day in days])
 
-    def with_mixed_rows(self, rows: DataFrame, days: Collection[date] = ()) -> Replacement:
-        """Replace days by any amount of rows in any order; a large day is split over tasks."""
-        return self.with_rows(rows.hint("rebalance", "log_date"), days)
+    def with_bulk(self, rows: DataFrame, days: Collection[date] = ()) -> Replacement:
+        """Replace days by the rows of a large scan, in whatever order it has them."""
+        return self.with_rows(grouped_if_scattered(rows, "log_date"), days)
 
-    def with_summary(self, rows: DataFrame, days: Collection[date]) -> Replacement:
-        """Replace days by aggregated rows."""
+    def with_result(self, rows: DataFrame, days: Collection[date]) -> Replacement:
+        """Replace days by aggregated or filtered rows, which are gathered into few files."""
         return self.with_rows(arranged_for_writing(rows, self.partition_by, len(days)), days)
 
 

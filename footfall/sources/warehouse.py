@@ -52,6 +52,10 @@ class Warehouse:
         """An empty warehouse in the shared working space, which lasts as long as the process."""
         return cls(spark, work_folder(spark, "warehouse"))
 
+    def adopted_day(self) -> date:
+        """The day up to which the states were taken over from elsewhere, if they were."""
+        return max(self.adopted_days.days(), default=date.min)
+
     def snapshots(self, kind: StateKind) -> Snapshots:
         """The dated versions of a first-seen table."""
         return Snapshots(self.root / "first_seen" / kind.name, kind.columns)

@@ -20,7 +20,8 @@ from footfall.runtime.actions import cached
 from footfall.runtime.location import Location, OwnFolder
 from footfall.runtime.session import one_listing_task_per_core
 from footfall.schema import table_schema
-from footfall.sources.tables import KEEP_PREVIOUS_VERSIONS, arranged_for_writing, empty_table
+from footfall.sources.layout import arranged_for_writing
+from footfall.sources.tables import KEEP_PREVIOUS_VERSIONS, empty_table
 
 # The version that holds what a table started with, before the first micro-batch.
 SEED_VERSION = -1

@@ -89,7 +89,7 @@ class UsersSessionsStream(StreamJob):
             return
         with cached(batch.distinct().withColumn("batch_id", F.lit(batch_id))) as sessions:
             days = days_of(sessions)
-            publish(self._seen.with_mixed_rows(sessions))
+            publish(self._seen.with_result(sessions, days))
         users = self._seen.read_days(days).groupBy("log_date", *USER)
         counts = (
             users.agg(F.count_distinct("session_id").alias("sessions"))

@@ -9,6 +9,8 @@ from footfall.runtime.session import session_builder
 from footfall.sources.warehouse import Warehouse
 from tests import odd_tables
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

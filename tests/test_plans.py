@@ -15,6 +15,7 @@ from footfall.periods import Period
 from footfall.queries import analyses, logs
 from footfall.schema import APP_STATE
 from footfall.sources.dataset import Dataset
+from footfall.sources.layout import grouped_if_scattered
 from tests.builders import day
 
 
@@ -108,6 +109,18 @@ class TestHotKeys:
         result = skew.with_group_totals(rows, ["key"], [F.count("*").alias("size")], ["id"])
         self.assert_whole_and_balanced(result.where("size = if(key = 0, 20000, 1)"))
 
+    def test_bulk_rows_are_shuffled_only_if_scattered_and_then_evenly(self, rows):
+        spread = rows.sparkSession.range(40_000, numPartitions=32)
+        in_order = spread.selectExpr("greatest(id DIV 200, 99) AS key")
+        scattered = spread.selectExpr("greatest(id % 200, 99) AS key")
+        assert grouped_if_scattered(in_order, "key") is in_order
+
+        grouped = grouped_if_scattered(scattered, "key")
+        files = grouped.groupBy("key", F.spark_partition_id()).count().collect()
+        assert sum(file["count"] for file in files) == 40_000
+        assert sum(file.key != 99 for file in files) == 100
+        assert sum(file.key == 99 for file in files) > 1
+
     def test_a_lookup_is_broadcast_only_if_it_is_small(self, rows):
         lookup = rows.sparkSession.range(100).selectExpr("id AS key", "'known' AS label")
         small = skew.join_lookup(rows, lookup, ["key"], ["id"], "left")

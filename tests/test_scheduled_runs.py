@@ -14,9 +14,9 @@ from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS
 from footfall.periods import Period
 from footfall.plans import daily, ingest
 from footfall.plans.reporting import read_long_form, run_report, run_reports
-from footfall.plans.state import adopt_states
+from footfall.plans.state import adopt_states, roll_forward
 from footfall.runtime.location import Location
-from footfall.schema import APP_STATE, STATES
+from footfall.schema import APP_STATE, COMPONENT_STATE, STATES
 from footfall.sources.warehouse import Warehouse
 from tests import golden
 from tests.builders import (
@@ -147,13 +147,21 @@ def test_the_default_day_is_yesterday_and_having_no_files_is_a_failure(copy, raw
 
 def test_runs_begin_after_an_adopted_state(spark, warehouse, raw_logs):
     state = frame(spark, [sighting("2014-01-01", appkey="appA", token="u3")], APP_STATE.columns)
-    adopt_states(warehouse, {APP_STATE: state}, FIRST_DAY)
+    no_components = frame(spark, [], COMPONENT_STATE.columns)
+    adopt_states(warehouse, {APP_STATE: state, COMPONENT_STATE: no_components}, FIRST_DAY)
     assert daily.run_daily(warehouse, raw_logs, SECOND_DAY) == [SECOND_DAY]
     assert reports_of(warehouse, "day", "2014-08-21")["new_users"] == "appA,2"
     with pytest.raises(BadRequestError):
         daily.backfill(warehouse, raw_logs, FIRST_DAY)
 
 
+def test_days_that_were_only_cleaned_are_merged_by_the_next_night(finished, warehouse, raw_logs):
+    ingest.clean_logs(warehouse, raw_logs, [FIRST_DAY, SECOND_DAY])
+    assert roll_forward(warehouse, STATES, [SECOND_DAY]) == [FIRST_DAY, SECOND_DAY]
+    assert roll_forward(warehouse, STATES, [SECOND_DAY]) == [SECOND_DAY]
+    assert rows_of(warehouse.first_seen(APP_STATE)) == rows_of(finished.first_seen(APP_STATE))
+
+
 def test_a_backfill_equals_a_run_in_which_nothing_was_late(spark, copy, raw_logs, tmp_path):
     def line(at):
         return log_line(event(at, appkey="appA", token="u7", componentkey="c1"))
@@ -175,6 +183,14 @@ def test_a_backfill_equals_a_run_in_which_nothing_was_late(spark, copy, raw_logs
     assert not any(f"clean_log/log_date={THIRD_DAY}" in file for file in replaced)
 
 
+def test_a_backfill_refuses_to_start_from_a_state_that_is_gone(finished, warehouse, raw_logs):
+    without_first_state = shutil.ignore_patterns(f"snapshot_date={FIRST_DAY}")
+    shutil.copytree(finished.root.uri, warehouse.root.uri, ignore=without_first_state)
+    with pytest.raises(NoInputError, match=f"versions of {FIRST_DAY}"):
+        daily.backfill(warehouse, raw_logs, SECOND_DAY)
+    assert rows_of(warehouse.first_seen(APP_STATE)) == rows_of(finished.first_seen(APP_STATE))
+
+
 def test_cleaning_a_day_again_empties_it_if_no_line_is_valid(copy, raw_logs, tmp_path):
     file = write_log(tmp_path / "logs", SECOND_DAY, [""])
     ingest.count_logs(copy, raw_logs, [SECOND_DAY])

@@ -35,8 +35,8 @@ def events_on(spark, days, token):
 
 def test_a_rerun_replaces_its_own_days_even_without_rows(spark, warehouse):
     table = warehouse.clean_log
-    publish(table.with_mixed_rows(events_on(spark, [MON, TUE, WED], "old")))
-    publish(table.with_mixed_rows(events_on(spark, [TUE], "new"), [TUE, WED]))
+    publish(table.with_bulk(events_on(spark, [MON, TUE, WED], "old")))
+    publish(table.with_bulk(events_on(spark, [TUE], "new"), [TUE, WED]))
 
     assert rows_of(table.read(), "log_date", "token") == [(MON, "old"), (TUE, "new")]
     assert rows_of(spark.read.parquet(table.root.uri)) == rows_of(table.read())
@@ -45,14 +45,14 @@ def test_a_rerun_replaces_its_own_days_even_without_rows(spark, warehouse):
 
 
 def test_if_one_write_fails_nothing_is_published(spark, warehouse):
-    publish(warehouse.clean_log.with_mixed_rows(events_on(spark, [MON], "old")))
+    publish(warehouse.clean_log.with_bulk(events_on(spark, [MON], "old")))
     before = published_files(warehouse.root)
     broken = frame(spark, [sighting(MON)], APP_STATE.columns).repartition(2)
     broken = broken.withColumn("token", F.raise_error("disk on fire").cast("string"))
 
     with pytest.raises(Exception, match="disk on fire"):
         publish(
-            warehouse.clean_log.with_mixed_rows(events_on(spark, [MON, TUE], "new")),
+            warehouse.clean_log.with_bulk(events_on(spark, [MON, TUE], "new")),
             warehouse.snapshots(APP_STATE).with_version(broken, MON),
         )
 
@@ -62,7 +62,7 @@ def test_if_one_write_fails_nothing_is_published(spark, warehouse):
 
 def test_reading_a_period_opens_only_its_finished_days(spark, warehouse):
     table, week = warehouse.clean_log, Period.parse("week", "2025-02")
-    publish(table.with_mixed_rows(events_on(spark, [day("2025-01-05"), MON, WED], "u1")))
+    publish(table.with_bulk(events_on(spark, [day("2025-01-05"), MON, WED], "u1")))
 
     rows = table.read_period(week, today=WED)
     assert rows_of(rows, "log_date") == [(MON,)]
