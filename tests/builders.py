@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -86,6 +87,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_of_each[K](results: dict[K, DataFrame]) -> dict[K, list[tuple]]:
+    """``rows_of`` for several results, which are computed side by side."""
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(results, pool.map(rows_of, results.values())))
+
+
 def published_files(folder: object) -> set[Path]:
     """The files below a folder that readers see. Spark names every file it writes uniquely."""
     root = Path(str(folder))

@@ -1,8 +1,9 @@
-"""Every exact query against its plain statement in SQL."""
+"""Every exact query against its plain statement in SQL, on three sets of tables."""
 
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,34 +16,39 @@ EXACT_MODULES = ("logs", "state", "reports", "runs", "analyses", "streams")
 TESTED_BY_BRUTE_FORCE = {"component_importance"}
 
 
-def _queries_with_sql():
+def _queries():
     for module_name in EXACT_MODULES:
         module = import_module(f"footfall.queries.{module_name}")
-        statements = import_module(f"footfall.queries.{module_name}_sql")
         for name, query in inspect.getmembers(module, inspect.isfunction):
             is_query = "data_dir" in inspect.signature(query).parameters and name[0] != "_"
             if is_query and name not in TESTED_BY_BRUTE_FORCE:
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+                yield query
 
 
-every_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-
-
-@every_query
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
-
-
-@every_query
-def test_on_odd_tables(spark, odd_dir, query, sql):
-    assert run_sql(sql, odd_dir).num_rows > 0
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
-
-
-@every_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    if query is logs.read_period_events:
+def compare(spark, query, tables, data_dir):
+    sql = getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper())
+    assert (run_sql(sql, data_dir).num_rows == 0) == (tables == "empty_dir")
+    if query is logs.read_period_events and tables == "empty_dir":
         with pytest.raises(NoInputError, match="no finished day of week 2025-04"):
-            query(spark, empty_dir)
+            query(spark, data_dir)
     else:
-        assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, several at a time, as each alone leaves most cores idle."""
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (query, tables): pool.submit(compare, spark, query, tables, request.getfixturevalue(tables))
+        for query, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("query", list(_queries()))
+def test_query_matches_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

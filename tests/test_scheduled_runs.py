@@ -26,6 +26,7 @@ from tests.builders import (
     published_files,
     raw_logs_in,
     rows_of,
+    rows_of_each,
     sighting,
     write_log,
 )
@@ -59,17 +60,20 @@ def raw_logs(spark, tmp_path):
 def reports_of(warehouse, grain, label):
     period = Period.parse(grain, label)
     tables = {r.name: warehouse.report_table(r).read_periods([period]) for r in SCHEDULED_REPORTS}
-    return {n: golden.spelled(rows_of(t.drop("grain", "period"))) for n, t in tables.items()}
+    reports = rows_of_each({name: rows.drop("grain", "period") for name, rows in tables.items()})
+    return {name: golden.spelled(rows) for name, rows in reports.items()}
 
 
 def contents(warehouse):
     daily_tables = ("clean_log", "quarantine", "quality_counts", "app_keys", "component_keys")
-    states = [warehouse.snapshots(kind) for kind in STATES]
-    return {
-        "figures": rows_of(daily.read_daily_figures(warehouse)),
-        "states": [{d: rows_of(state.read(d)) for d in state.days()} for state in states],
-        **{name: rows_of(getattr(warehouse, name).read()) for name in daily_tables},
-    }
+    states = {kind.name: warehouse.snapshots(kind) for kind in STATES}
+    return rows_of_each(
+        {
+            "figures": daily.read_daily_figures(warehouse),
+            **{(name, d): state.read(d) for name, state in states.items() for d in state.days()},
+            **{name: getattr(warehouse, name).read() for name in daily_tables},
+        }
+    )
 
 
 def test_a_night_publishes_the_expected_tables(finished):
@@ -219,10 +223,10 @@ def test_bad_report_requests_fail_and_publish_nothing(finished, name, grain, tar
 def test_shared_roll_ups_give_what_each_report_gives_alone(finished, warehouse):
     reports = list(REPORTS.values())
     run_reports(warehouse, ["day", "week"], reports=reports, source=finished)
-    for report in reports:
-        rows = finished.first_seen(report.state) if report.state else finished.events()
-        alone = report.compute(rows, ["day", "week"])
-        assert rows_of(warehouse.report_table(report).read()) == rows_of(alone), report.name
+    inputs = {None: finished.events(), **{kind: finished.first_seen(kind) for kind in STATES}}
+    alone = {r.name: r.compute(inputs[r.state], ["day", "week"]) for r in reports}
+    published = {r.name: warehouse.report_table(r).read() for r in reports}
+    assert rows_of_each(published) == rows_of_each(alone)
 
 
 def test_the_command_line_from_logs_to_dashboard(warehouse, raw_logs, tmp_path):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -37,80 +36,80 @@ from tests.builders import (
 )
 from tests.sql_comparison import assert_matches_sql
 
+LINE_JOBS = (CleanLogStream, FirstSeenStream)
+EVENT_JOBS = (HourlyPageViewStream, UsersSessionsStream, SessionDurationStream)
 
-def feed_with_stops(new_job, stream, rows, landing: Path, monkeypatch):
-    """Land rows in three shuffled parts, with a fresh job for every start.
 
-    The second part is stopped before a version is recorded, and the third after everything is
-    stored but before Spark has noted that, so both are replayed.
-    """
-    rows = random.Random(5).sample(rows, len(rows))
-    job_class = type(new_job())
-    apply_batch = job_class.apply_batch
+def stop(*_):
+    raise OSError("stopped")
 
-    def stop(*_):
-        raise OSError("stopped")
 
-    stops = [
-        None,
-        (Location, "write_text", stop),
-        (job_class, "apply_batch", lambda *arguments: stop(apply_batch(*arguments))),
-    ]
-    landing.mkdir()
-    for part, patch in enumerate(stops):
-        table = arrow_table(rows[part::3], odd_tables.COLUMNS[landing.stem])
-        pq.write_table(table, landing / f"part{part}.parquet")
-        if patch:
-            with monkeypatch.context() as context:
-                context.setattr(*patch)
-                with pytest.raises(StreamingQueryException, match="stopped"):
-                    new_job().catch_up(stream())
-        new_job().catch_up(stream())
-    return new_job().catch_up(stream())
+def stop_before_a_version_is_recorded(patch):
+    patch.setattr(Location, "write_text", stop)
+
+
+def stop_before_spark_notes_the_batch(patch):
+    for job in (*LINE_JOBS, *EVENT_JOBS):
+        patch.setattr(job, "apply_batch", lambda *args, store=job.apply_batch: stop(store(*args)))
+
+
+@pytest.fixture(scope="module")
+def jobs(spark, odd_dir, tmp_path_factory):
+    """All jobs after the odd tables have landed in three shuffled parts.
+
+    Every start is a new job object. The second and third part are each stopped once, at
+    different points, and so are replayed.
+    """
+    folder, tables = tmp_path_factory.mktemp("streams"), odd_tables.build()
+    landed = Dataset(spark, folder)
+
+    def start_all():
+        jobs = {job: job(spark, folder / job.__name__) for job in (*LINE_JOBS, *EVENT_JOBS)}
+        jobs[FirstSeenStream].seed(*map(Dataset(spark, odd_dir).first_seen, STATES))
+        queries = [jobs[job].start(landed.log_line_stream()) for job in LINE_JOBS]
+        return jobs, queries + [jobs[job].start(landed.event_stream()) for job in EVENT_JOBS]
+
+    stops = [None, stop_before_a_version_is_recorded, stop_before_spark_notes_the_batch]
+    for part, arrange_stop in enumerate(stops):
+        for name in ("app_events", "sdk_log_lines"):
+            rows = random.Random(5).sample(tables[name], len(tables[name]))[part::3]
+            file = folder / f"{name}.parquet" / f"part{part}.parquet"
+            file.parent.mkdir(exist_ok=True)
+            pq.write_table(arrow_table(rows, odd_tables.COLUMNS[name]), file)
+        if arrange_stop:
+            with pytest.MonkeyPatch.context() as patch:
+                arrange_stop(patch)
+                for query in start_all()[1]:
+                    with pytest.raises(StreamingQueryException, match="stopped"):
+                        query.awaitTermination()
+        jobs, queries = start_all()
+        for query in queries:
+            query.awaitTermination()
+    return jobs
 
 
 @pytest.mark.parametrize(
-    ("job_class", "sql"),
+    ("job", "sql"),
     [
+        (CleanLogStream, streams_sql.STREAM_CLEAN_LOGS),
         (HourlyPageViewStream, streams_sql.STREAM_HOURLY_PAGE_VIEWS),
         (UsersSessionsStream, streams_sql.STREAM_USERS_SESSIONS),
         (SessionDurationStream, streams_sql.STREAM_SESSION_DURATIONS),
     ],
-    ids=["page views", "users and sessions", "durations"],
+    ids=["clean log", "page views", "users and sessions", "durations"],
 )
-def test_event_streams_survive_stops(spark, odd_dir, tmp_path, monkeypatch, job_class, sql):
-    job = feed_with_stops(
-        lambda: job_class(spark, tmp_path / "job"),
-        Dataset(spark, tmp_path).event_stream,
-        odd_tables.build()["app_events"],
-        tmp_path / "app_events.parquet",
-        monkeypatch,
-    )
-    assert_matches_sql(job.read(), sql, odd_dir)
-
-
-@pytest.fixture
-def feed_lines(spark, tmp_path, monkeypatch):
-    stream, rows = Dataset(spark, tmp_path).log_line_stream, odd_tables.build()["sdk_log_lines"]
-    landing = tmp_path / "sdk_log_lines.parquet"
-    return lambda new_job: feed_with_stops(new_job, stream, rows, landing, monkeypatch)
-
-
-def test_the_live_clean_log_survives_stops(spark, odd_dir, tmp_path, feed_lines):
-    job = feed_lines(lambda: CleanLogStream(spark, tmp_path / "job"))
-    assert_matches_sql(job.read(), streams_sql.STREAM_CLEAN_LOGS, odd_dir)
-    rejected = f"SELECT * EXCLUDE (line_id) FROM ({logs_sql.REJECTED_LINES})"
-    assert_matches_sql(job.read_quarantine(), rejected, odd_dir)
+def test_live_tables_survive_stops(jobs, odd_dir, job, sql):
+    assert_matches_sql(jobs[job].read(), sql, odd_dir)
+
 
+def test_the_live_quarantine_survives_stops(jobs, odd_dir):
+    rejected = f"SELECT * EXCLUDE (line_id) FROM ({logs_sql.REJECTED_LINES})"
+    assert_matches_sql(jobs[CleanLogStream].read_quarantine(), rejected, odd_dir)
 
-def test_the_live_first_seen_tables_survive_stops(spark, odd_dir, tmp_path, feed_lines):
-    def new_job():
-        job = FirstSeenStream(spark, tmp_path / "job")
-        job.seed(*map(Dataset(spark, odd_dir).first_seen, STATES))
-        return job
 
-    job = feed_lines(new_job)
-    assert_matches_sql(both_states(job.read), streams_sql.STREAM_FIRST_SEEN, odd_dir)
+def test_the_live_first_seen_tables_survive_stops(jobs, odd_dir):
+    states = both_states(jobs[FirstSeenStream].read)
+    assert_matches_sql(states, streams_sql.STREAM_FIRST_SEEN, odd_dir)
 
 
 def test_a_superseded_session_end_stops_being_the_first_sighting(spark, tmp_path):
