@@ -26,6 +26,7 @@ SIGNALS = (
 NORMAL_DEVIATIONS = 2.0
 # The least spread assumed on the log scale, for signals on which nearly all people agree.
 LEAST_SPREAD = 0.25
+# Imagined hours, as uneven as a person's, that keep a short history from looking regular.
 PRIOR_HOURS = 3
 # The share of users that is assumed to be normal, and how many deviations that quantile is.
 _UPPER_QUANTILE, _UPPER_DEVIATIONS = 0.9, 1.2816
@@ -57,8 +58,8 @@ def automated_traffic_scores(events: DataFrame, flag_excess: float = 3.0) -> Dat
 def behaviour(events: DataFrame) -> DataFrame:
     """Each user's ``records`` and ``SIGNALS``.
 
-    Time is measured in distinct active UTC hours, which a wrong clock or a late delivery cannot
-    inflate. ``pace_regularity`` is the mean of the records per active hour over their spread.
+    Time is measured in distinct active UTC hours, so one record with a wrong clock adds an hour
+    and not years. ``pace_regularity`` is the mean of the records per active hour over their spread.
     """
     hours = events.withColumn("hour", period_start("hour", F.col("utc_ts")))
     days = (
@@ -88,7 +89,6 @@ def behaviour(events: DataFrame) -> DataFrame:
             F.expr("count(device) AS devices"),
         )
     )
-    # A few imagined hours as uneven as a person's keep a short history from looking regular.
     mean = "(records / hours)"
     unevenness = f"squares - records * {mean} + {PRIOR_HOURS} * pow({mean}, 2)"
     return totals.selectExpr(
