@@ -110,7 +110,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
         job = _EVENT_STREAMS[args.table](spark, folder)
         stream = event_stream(spark, args.input, args.max_files)
     if isinstance(job, FirstSeenStream):
-        job.seed(*(warehouse.first_seen(kind) for kind in STATES))
+        job.seed(*(warehouse.snapshots(kind).latest() for kind in STATES))
     job.start(stream, args.every).awaitTermination()
 
 

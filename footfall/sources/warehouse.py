@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.errors import NoInputError
 from footfall.operators.reports import Report
 from footfall.periods import utc_now
 from footfall.runtime.location import Location
@@ -76,7 +77,9 @@ class Warehouse:
         """A first-seen table as it stood on the morning of a day, or else its oldest version."""
         snapshots = self.snapshots(kind)
         days = snapshots.days()
-        return snapshots.read(days[0]) if days and today <= days[0] else snapshots.latest(today)
+        if not days:
+            raise NoInputError(f"{snapshots.root} has no version yet")
+        return snapshots.read(max((day for day in days if day < today), default=days[0]))
 
     def disposable(self) -> list[Location]:
         """What housekeeping may delete: replaced output, and old versions of the states."""

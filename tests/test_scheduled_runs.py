@@ -220,6 +220,11 @@ def test_bad_report_requests_fail_and_publish_nothing(finished, name, grain, tar
     assert published_files(finished.root) == before
 
 
+def test_new_users_cannot_be_reported_before_any_merge(warehouse):
+    with pytest.raises(NoInputError, match="no version"):
+        run_report(warehouse, "new_users", "day", now=LATER)
+
+
 def test_shared_roll_ups_give_what_each_report_gives_alone(finished, warehouse):
     reports = list(REPORTS.values())
     run_reports(warehouse, ["day", "week"], reports=reports, source=finished)
