@@ -66,6 +66,10 @@ class Location:
     def _path(self) -> JavaObject:
         return self._hadoop.path(self.uri)
 
+    def qualified(self) -> Location:
+        """The same location with its scheme and host, so that it means the same everywhere."""
+        return replace(self, uri=self._hadoop.fs.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._hadoop.fs.exists(self._path)
 
