@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -93,6 +95,12 @@ def rows_of_each[K](results: dict[K, DataFrame]) -> dict[K, list[tuple]]:
         return dict(zip(results, pool.map(rows_of, results.values())))
 
 
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def published_files(folder: object) -> set[Path]:
     """The files below a folder that readers see. Spark names every file it writes uniquely."""
     root = Path(str(folder))

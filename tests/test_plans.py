@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from footfall.queries import analyses, logs
 from footfall.schema import APP_STATE
 from footfall.sources.dataset import Dataset
 from footfall.sources.layout import grouped_if_scattered
-from tests.builders import day
+from tests.builders import day, plan_of
 
 
 @pytest.fixture
@@ -24,12 +22,6 @@ def dataset(spark, odd_dir):
     return Dataset(spark, odd_dir)
 
 
-def plan_of(result, mode="formatted"):
-    with redirect_stdout(StringIO()) as text:
-        result.explain(mode)
-    return text.getvalue()
-
-
 def scanned_columns(result):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(result))
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
