@@ -50,7 +50,8 @@ def tied_suffixes(
     of a bucket must be adjacent.
     """
     digits_at = np.ndarray(max(len(data) - DIGIT_BYTES + 1, 0), ">u8", data, strides=1)
-    digits_at, starts, heads = digits_at.astype(np.uint64), starts.copy(), run_heads(buckets)
+    digits_at = digits_at.astype(np.uint64)
+    starts, heads = _without_loners(starts, run_heads(buckets))
     for skip in (*range(0, depth - DIGIT_BYTES, DIGIT_BYTES), depth - DIGIT_BYTES):
         digits = digits_at[skip:].take(starts)
         dividing = np.flatnonzero(run_heads(digits) & ~heads)
@@ -64,11 +65,15 @@ def tied_suffixes(
         ordered = rows[np.lexsort((digits[rows], np.repeat(groups, sizes)))]
         starts[rows] = starts[ordered]
         heads[rows] |= run_heads(digits[ordered])
-        tied = ~(heads & np.append(heads[1:], True))
-        starts, heads = starts[tied], heads[tied]
+        starts, heads = _without_loners(starts, heads)
     return starts
 
 
+def _without_loners(starts: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    tied = ~(heads & np.append(heads[1:], True))
+    return starts[tied], heads[tied]
+
+
 def _minimizer_changes(
     data: np.ndarray, window: int, seed_bytes: int
 ) -> tuple[np.ndarray, np.ndarray]:
