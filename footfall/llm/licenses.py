@@ -138,8 +138,11 @@ def _candidates(windows: DataFrame, bands: DataFrame) -> DataFrame:
 
     A single shared shingle, such as "of the", is too little to count as a collision.
     """
-    shared = sum(F.array_contains("template_window", F.col(name)).cast("int") for name in _SHINGLES)
-    first_word, room = F.col("place") - F.col("offset"), F.expr("size(template) DIV 4").cast("int")
+    in_template = [F.array_position("template_window", F.col(name)) for name in _SHINGLES]
+    shared = sum((place > 0).cast("int") for place in in_template)
+    shifts = (F.when(place > 0, own + 1 - place) for own, place in enumerate(in_template))
+    first_word = (F.col("place") - F.col("offset") + F.coalesce(*shifts)).cast("int")
+    room = F.expr("int(size(template) / 4)")
     excerpt = F.slice(
         "words", F.greatest(first_word - room, F.lit(0)) + 1, F.size("template") + 2 * room
     )
