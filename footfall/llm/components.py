@@ -1,7 +1,7 @@
 """Connected components by the star steps of Kiveris et al. (2014).
 
 The steps never add links, and take few rounds even on long chains. A node's least neighbour is a
-map-side aggregate, and adaptive execution splits the join that hands it back to a hub's links.
+map-side aggregate, and the join that hands it back is salted, so a hub's links stay spread out.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.workspace import Workspace
+from footfall.operators.skew import join_spread, with_group_totals
 
 
 def connect(links: DataFrame, space: Workspace) -> DataFrame:
@@ -30,7 +31,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
     least = links.groupBy(F.col("doc_id").alias("other")).agg(F.min("other").alias("least"))
     return (
-        links.join(least, "other", "left")
+        join_spread(links, least, ["other"], ["doc_id"], "left")
         .selectExpr("doc_id", "coalesce(least, other) AS other")
         .distinct()
     )
@@ -38,9 +39,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    least = links.groupBy("doc_id").agg(F.min("other").alias("least"))
     return (
-        links.join(least, "doc_id")
+        with_group_totals(links, ["doc_id"], [F.min("other").alias("least")], ["other"])
         .selectExpr("if(other = least, doc_id, other) AS doc_id", "least AS other")
         .distinct()
     )

@@ -23,7 +23,8 @@ from footfall.errors import BadRequestError
 from footfall.llm.arrays import Batches, portions, ranges, run_heads, utf8, whole_groups
 from footfall.llm.components import connect
 from footfall.llm.shingles import PARITY_WORDS, SUMMARY_SCHEMA, Banding, shingle_set, summarize
-from footfall.llm.workspace import shuffle_partitions, workspace
+from footfall.llm.workspace import Workspace, shuffle_partitions, workspace
+from footfall.operators.skew import with_group_totals
 
 _PAIR_SCHEMA = "doc_id long, other long"
 _PAIRS_PER_STEP = 1 << 16
@@ -64,7 +65,8 @@ def near_duplicate_groups(
         confirmed = partial(_confirmed, texts=candidates, size=shingle_words, percent=min_percent)
 
         groups = connect(confirmed(_plausible(stars, sets, min_percent)), space)
-        undecided = _pairs_across_groups(followers, groups, sets, min_percent, tile_side)
+        mixed = _in_mixed_buckets(followers, groups, space)
+        undecided = _pairs_across_groups(mixed, sets, min_percent, tile_side)
         equal_sets = linkable.join(sets.selectExpr("digest", "doc_id AS other"), "digest")
         links = groups.union(confirmed(undecided)).union(equal_sets.select("doc_id", "other"))
         labelled = summaries.join(connect(links, space), "doc_id", "left").selectExpr(
@@ -85,9 +87,9 @@ def without_near_duplicates(docs: DataFrame, **settings: object) -> DataFrame:
 def _table_keys(sets: DataFrame) -> DataFrame:
     """Pair up half keys. One that no other set has cannot be part of a shared key, so it goes."""
     halves = sets.select("doc_id", "n_shingles", F.explode("half_keys").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1")
     return (
-        halves.join(shared, "half", "left_semi")
+        with_group_totals(halves, ["half"], [F.count("*").alias("sets")], ["doc_id"])
+        .where("sets > 1")
         .groupBy("doc_id", "n_shingles")
         .agg(F.sort_array(F.collect_set("half")).alias("halves"))
         .select("*", F.posexplode("halves").alias("place", "first"))
@@ -101,13 +103,9 @@ def _followers(keys: DataFrame) -> DataFrame:
 
     The smallest set leads, as it is the closest to what the bucket's members have in common.
     """
-    leaders = (
-        keys.groupBy("bucket")
-        .agg(F.min_by("doc_id", "n_shingles").alias("other"), F.count("*").alias("size"))
-        .where("size > 1")
-    )
-    members = keys.join(leaders, "bucket")
-    return members.where("doc_id <> other").select("bucket", "doc_id", "other")
+    totals = [F.min_by("doc_id", "n_shingles").alias("other"), F.count("*").alias("size")]
+    members = with_group_totals(keys, ["bucket"], totals, ["doc_id"])
+    return members.where("size > 1 AND doc_id <> other").select("bucket", "doc_id", "other")
 
 
 def _within_reach[T](differing_bits: T, both_sizes: T, percent: int) -> T:
@@ -127,10 +125,8 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(_within_reach(differing, sizes, percent)).select("doc_id", "other")
 
 
-def _pairs_across_groups(
-    followers: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, tile_side: int
-) -> DataFrame:
-    """Plausible pairs of followers that share a bucket but are not connected yet."""
+def _in_mixed_buckets(followers: DataFrame, groups: DataFrame, space: Workspace) -> DataFrame:
+    """The followers of buckets that hold several groups, with ``size`` and ``largest`` group."""
     members = (
         followers.drop("other")
         .join(groups, "doc_id", "left")
@@ -143,9 +139,16 @@ def _pairs_across_groups(
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
         .where("size > largest.count")
     )
+    # Adaptive execution can split a large bucket only in a join with a table, not an aggregate.
+    return members.join(space.table(mixed), "bucket")
+
+
+def _pairs_across_groups(
+    members: DataFrame, sets: DataFrame, percent: int, tile_side: int
+) -> DataFrame:
+    """Plausible pairs of followers that share a bucket but are not connected yet."""
     return (
-        members.join(mixed, "bucket")
-        .join(sets.select("doc_id", "n_shingles", "parity"), "doc_id")
+        members.join(sets.select("doc_id", "n_shingles", "parity"), "doc_id")
         .select("doc_id", "component", "n_shingles", "parity", F.inline(_tiles(tile_side)))
         .repartition(shuffle_partitions(sets), "tile")
         .sortWithinPartitions("tile", "n_shingles")
