@@ -1,13 +1,13 @@
 """How likely each recently active user is to stay away.
 
 The model is a logistic regression on how recently and how regularly a user came. It is trained
-by posing the same question at earlier cut-offs, whose answers are known at the real one.
+by posing the same question for every earlier week whose answer is known at the real cut-off.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from footfall.runtime.scratch import materialize
 from footfall.schema import USER
 
-# Training cut-offs lie this many weeks before the last one whose outcome is known.
-TRAINING_WEEKS_BACK = (0, 1)
 HALF_LIFE_DAYS = 7
 RIDGE_PENALTY = 0.01
 
@@ -41,25 +39,34 @@ def churn_scores(
     ``churned`` tells whether the user then stayed away for ``horizon_days``. It is there to
     check the score against; no record after the cut-off reaches the features or the training.
     """
-    earlier = [cut_off - timedelta(days=horizon_days, weeks=n) for n in TRAINING_WEEKS_BACK]
-    cases = materialize(_cases(events, [cut_off, *earlier], history_days, horizon_days), "churn")
+    cases = materialize(_cases(events, cut_off, history_days, horizon_days), "churn")
     score = _learn(cases.where(F.col("cut_off") < cut_off))
     return cases.where(F.col("cut_off") == cut_off).select(
         *USER, "idle_days", "churned", score.alias("score")
     )
 
 
-def _cases(
-    events: DataFrame, cut_offs: Sequence[date], history_days: int, horizon_days: int
-) -> DataFrame:
-    """One row per cut-off and user active before it, with their history and their outcome."""
-    first = min(cut_offs) - timedelta(days=history_days - 1)
-    last = max(cut_offs) + timedelta(days=horizon_days)
-    days = events.where(F.col("log_date").between(first, last)).select(*USER, "log_date").distinct()
-    days_ago = F.datediff("cut_off", "log_date")
+def _cases(events: DataFrame, cut_off: date, history_days: int, horizon_days: int) -> DataFrame:
+    """One row per cut-off and user active before it, with their history and their outcome.
+
+    The training cut-offs go back week by week until their histories reach the log's first day.
+    """
+    log_date, last_known = F.col("log_date"), cut_off - timedelta(days=horizon_days)
+    events = events.where(log_date <= cut_off + timedelta(days=horizon_days))
+    first_day = events.agg(F.min(log_date)).first()[0] or cut_off
+    weeks = max(ceil(((last_known - first_day).days + 1 - history_days) / 7), 0)
+
+    # A day matters to only a few cut-offs, so it is not repeated for all of them.
+    nearest = F.floor((F.datediff(F.lit(last_known), log_date) - history_days) / 7).cast("int")
+    near = F.sequence(nearest, nearest + (history_days + horizon_days) // 7 + 1)
+    weeks_back = F.filter(near, lambda back: back.between(0, weeks))
+    training = F.transform(weeks_back, lambda back: F.date_sub(F.lit(last_known), 7 * back))
+    days_ago = F.datediff("cut_off", log_date)
     age = F.when(days_ago >= 0, days_ago)
     return (
-        days.withColumn("cut_off", F.explode(F.lit(list(cut_offs))))
+        events.select(*USER, log_date)
+        .distinct()
+        .withColumn("cut_off", F.explode(F.array_append(training, cut_off)))
         .where(days_ago.between(-horizon_days, history_days - 1))
         .groupBy("cut_off", *USER)
         .agg(

@@ -16,24 +16,22 @@ HALF_LIFE_DAYS = 10
 RHYTHM_PRIOR_USERS = 100
 # A day counts for at most this many times the app's typical day, plus chance variation.
 SPIKE_FACTOR = 1.5
+# The typical day is the median of this many days on either side, so that growth is no spike.
+TYPICAL_DAYS = 21
 
 
-def forecast_active_users(
-    events: DataFrame, cut_off: date, horizon_days: int = 7, history_weeks: int = 6
-) -> DataFrame:
+def forecast_active_users(events: DataFrame, cut_off: date, horizon_days: int = 7) -> DataFrame:
     """A ``forecast`` for each app and day after the cut-off, beside the ``actual_users``.
 
-    Only log dates up to the cut-off reach the model. Days on which no app has any record are
-    outages and are ignored, spikes are damped, and small apps borrow the rhythm of all apps.
+    All log dates up to the cut-off reach the model, and no later one. Days on which no app has any
+    record are outages and are ignored, spikes are damped, and small apps borrow the rhythm of all.
     """
-    first = cut_off - timedelta(weeks=history_weeks, days=-1)
     last = cut_off + timedelta(days=horizon_days)
     log_date = F.col("log_date")
-    # Earlier days only tell that an app exists, so their tokens need not be told apart.
     daily = materialize(
         events.where(log_date <= last)
         .groupBy("appkey", "log_date")
-        .agg(F.count_distinct(F.when(log_date >= first, F.col("token"))).alias("users")),
+        .agg(F.count_distinct("token").alias("users")),
         "daily-users",
     )
     coming = F.explode(F.sequence(F.lit(cut_off + timedelta(days=1)), F.lit(last)))
@@ -42,7 +40,7 @@ def forecast_active_users(
     return (
         apps.select("appkey", coming.alias("log_date"))
         .withColumn("weekday", F.weekday(log_date))
-        .join(_expected_users(apps, past.where(log_date >= first)), ["appkey", "weekday"], "left")
+        .join(_expected_users(apps, past), ["appkey", "weekday"], "left")
         .join(daily, ["appkey", "log_date"], "left")
         .selectExpr(
             "appkey",
@@ -59,13 +57,15 @@ def _expected_users(apps: DataFrame, history: DataFrame) -> DataFrame:
     rhythm = F.lit(_common_rhythm(totals))
     observed = F.explode(F.lit(sorted(totals)).cast("array<date>")).alias("log_date")
     app = Window.partitionBy("appkey")
+    around = app.orderBy("log_date").rowsBetween(-TYPICAL_DAYS, TYPICAL_DAYS)
+    typical = F.percentile(F.expr("users / common"), 0.5).over(around) * F.col("common")
     days = (
         apps.select("*", observed)
         .where("log_date >= launched")
         .join(history, ["appkey", "log_date"], "left")
         .fillna({"users": 0})
         .withColumn("common", F.get(rhythm, F.weekday("log_date")))
-        .withColumn("typical", F.median(F.expr("users / common")).over(app) * F.col("common"))
+        .withColumn("typical", typical)
         .withColumn("age", F.datediff(F.max("log_date").over(app), "log_date"))
         .selectExpr(
             "appkey",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import with_group_totals
-from footfall.runtime.scratch import materialize
+from footfall.runtime.scratch import Relay
 from footfall.schema import PLACEHOLDER_SESSION, SESSION, USER
 
 
@@ -35,9 +35,10 @@ def linked_tokens(events: DataFrame) -> DataFrame:
 
 def connect(links: DataFrame) -> DataFrame:
     """Rewire ``appkey, token, lesser`` links until each token points at its component's least."""
-    links = materialize(links, "links")
+    relay = Relay(links.sparkSession, "links")
+    links = relay.hand_on(links)
     while not _is_settled(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = relay.hand_on(_small_star(relay.hand_on(_large_star(links))))
     return links
 
 

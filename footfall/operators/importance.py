@@ -1,90 +1,111 @@
 """Weighted PageRank over each app's screen flow.
 
 Random jumps and dead ends both spread evenly over an app's components, so the scores are simply
-proportional to the solution of ``weight = 1 + damping * inflow``. Iterating that needs no total
-per app until the end.
+proportional to the solution of ``weight = 1 + damping * inflow``. That system is solved by blocks.
+An app's components are dealt into as many blocks as its size calls for. In each round a task solves
+one block, given what flows in from the others, and a join then brings those inflows up to date.
+The rounds end when the inflows no longer change, which for an app of one block is at once.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError
 from footfall.functions.records import is_component_use
 from footfall.operators.navigation import transition_counts, with_transition_shares
-from footfall.operators.skew import join_spread, with_group_totals
-from footfall.runtime.scratch import materialize
+from footfall.operators.skew import SALTS, with_group_totals
+from footfall.runtime.scratch import Relay, materialize
+
+# An app has a block for every so many components and distinct transitions.
+BLOCK_ROWS = 1_000_000
 
-# An app whose components and distinct transitions number at most this is solved within one task.
-ONE_TASK_GRAPH_ROWS = 1_000_000
+_NODE = ["appkey", "node"]
 
 
 def component_importance(
-    events: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    one_task_graph_rows: int = ONE_TASK_GRAPH_ROWS,
+    events: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Each component's ``score``; an app's scores sum to 1 and are within ``tolerance`` in total.
-
-    The log is reduced to one graph per app, and each graph is measured. Small ones are solved
-    side by side, one per task. Any larger one is solved to the same precision by joins.
-    """
-    if not (0 < damping < 1 and 0 < tolerance < 1):
-        raise BadRequestError("damping and tolerance must lie between 0 and 1")
-    iterations = math.ceil(math.log(tolerance / 2) / math.log(damping))
-    nodes = events.where(is_component_use()).selectExpr("appkey", "componentkey AS from_component")
-    rows = transition_counts(events).unionByName(nodes.distinct(), allowMissingColumns=True)
-    graphs = materialize(rows, "screen-flow")
-    sizes = graphs.groupBy("appkey").count()
-    large_apps = sizes.where(F.col("count") > one_task_graph_rows)
-    if large_apps.isEmpty():
-        return _solve_in_tasks(graphs, damping, iterations)
-    graphs = join_spread(graphs, large_apps, ["appkey"], ["from_component", "to_component"], "left")
-    small, large = graphs.where("count IS NULL"), graphs.where("count IS NOT NULL")
-    return _solve_in_tasks(small.drop("count"), damping, iterations).unionByName(
-        _solve_by_joins(large.drop("count"), damping, iterations)
+    """Each component's ``score``; an app's scores sum to 1 and are within ``tolerance`` in total."""
+    if not (0 < damping < 1 and 1e-14 <= tolerance * (1 - damping) < 1):
+        raise BadRequestError("damping must lie between 0 and 1, and the tolerance be reachable")
+    # An error in the inflows grows by at most 1 / (1 - damping), and normalizing may double it.
+    slack = tolerance * (1 - damping) / 4
+    graph = materialize(_graph(events, damping, block_rows), "screen-flow")
+    inner = graph.where("block = target_block").select(*_NODE, "block", "target", "share")
+    crossing = graph.where("block != target_block")
+
+    relay = Relay(events.sparkSession, "weights")
+    nodes = graph.groupBy(*_NODE, "block").agg(
+        F.collect_set(F.when(F.col("block") != F.col("target_block"), F.col("salt"))).alias("salts"),
+        F.lit(0.0).alias("inflow"),
     )
+    while True:
+        solved = relay.hand_on(_solve_blocks(nodes, inner, slack))
+        measured = relay.hand_on(_with_new_inflows(solved, crossing))
+        if measured.where(F.col("residual") > slack * F.col("total")).isEmpty():
+            return measured.selectExpr("appkey", "node AS componentkey", "weight / total AS score")
+        # Scaling the inflows so that no weight is lost spares the many rounds it takes to build up.
+        nodes = measured.selectExpr(*_NODE, "block", "salts", "arriving * scale AS inflow")
+
+
+def _graph(events: DataFrame, damping: float, block_rows: int) -> DataFrame:
+    """A row per ``node`` and one per edge to a ``target``, with blocks and a salt for busy nodes."""
+    nodes = events.where(is_component_use()).selectExpr("appkey", "componentkey AS node").distinct()
+    edges = with_transition_shares(transition_counts(events)).selectExpr(
+        "appkey", "from_component AS node", "to_component AS target", f"share * {damping}D AS share"
+    )
+    rows = materialize(edges.unionByName(nodes, allowMissingColumns=True), "transitions")
+    blocks = [F.ceil(F.count("*") / block_rows).alias("blocks")]
+
+    def place(name: str, among: Column) -> Column:
+        return F.when(F.col(name).isNotNull(), F.pmod(F.xxhash64(name), among))
+
+    return with_group_totals(rows, ["appkey"], blocks, ["node", "target"]).withColumns(
+        {
+            "block": place("node", F.col("blocks")),
+            "target_block": place("target", F.col("blocks")),
+            "salt": place("target", F.lit(SALTS)),
+        }
+    )
+
+
+def _solve_blocks(nodes: DataFrame, inner: DataFrame, slack: float) -> DataFrame:
+    """Add the ``weight`` that each node has if its ``inflow`` from other blocks is right."""
+    columns = nodes.columns
+
+    def solve(own: pa.Table, edges: pa.Table) -> pa.Table:
+        source, target = (pc.index_in(edges[end], own["node"]) for end in ("node", "target"))
+        source, target, shares = source.to_numpy(), target.to_numpy(), edges["share"].to_numpy()
+        weights = base = 1 + own["inflow"].to_numpy()
+        while True:
+            earlier = weights
+            weights = base + np.bincount(target, shares * earlier[source], len(own))
+            if np.abs(weights - earlier).sum() <= slack * weights.sum():
+                return own.select(columns).append_column("weight", pa.array(weights))
+
+    schema = "appkey string, node string, block long, salts array<long>, inflow double, weight double"
+    # Fresh names keep the two sides apart, as both come from the same table.
+    own_edges = inner.toDF(*inner.columns).groupBy("appkey", "block")
+    return nodes.groupBy("appkey", "block").cogroup(own_edges).applyInArrow(solve, schema)
 
 
-def _solve_in_tasks(graphs: DataFrame, damping: float, iterations: int) -> DataFrame:
-    def solve(graph: pa.Table) -> pa.Table:
-        is_edge = graph["to_component"].is_valid()
-        nodes, edges = graph.filter(pc.invert(is_edge)), graph.filter(is_edge)
-        source, target = (
-            pc.index_in(edges[end], nodes["from_component"]).to_numpy()
-            for end in ("from_component", "to_component")
-        )
-        counts = edges["transitions"].to_numpy()
-        passed_on = damping * counts / np.bincount(source, counts, len(nodes))[source]
-        weights = np.ones(len(nodes))
-        for _ in range(iterations):
-            weights = 1 + np.bincount(target, passed_on * weights[source], len(nodes))
-        columns = [nodes["appkey"], nodes["from_component"], weights / weights.sum()]
-        return pa.table(columns, names=["appkey", "componentkey", "score"])
-
-    schema = "appkey STRING, componentkey STRING, score DOUBLE"
-    return graphs.groupBy("appkey").applyInArrow(solve, schema)
-
-
-def _solve_by_joins(graphs: DataFrame, damping: float, iterations: int) -> DataFrame:
-    node = ["appkey", "from_component"]
-    edges = materialize(with_transition_shares(graphs.where("to_component IS NOT NULL")), "edges")
-    ones = graphs.where("to_component IS NULL").select(*node, F.lit(1.0).alias("weight"))
-    weights = ones = materialize(ones, "nodes")
-    for _ in range(iterations):
-        inflow = join_spread(edges, weights, node, ["to_component"]).select(
-            "appkey", "to_component", F.col("weight") * F.col("share") * damping
-        )
-        total = ones.union(inflow).groupBy(*node).agg(F.sum("weight").alias("weight"))
-        weights = materialize(total, "weights")
-    totals = [F.sum("weight").alias("total")]
-    return with_group_totals(weights, ["appkey"], totals, ["from_component"]).selectExpr(
-        "appkey", "from_component AS componentkey", "weight / total AS score"
+def _with_new_inflows(solved: DataFrame, crossing: DataFrame) -> DataFrame:
+    """Add what is now ``arriving`` at each node, and its app's ``total, residual, scale``."""
+    senders = solved.select(*_NODE, "weight", F.explode("salts").alias("salt"))
+    arriving = (
+        crossing.join(senders, [*_NODE, "salt"])
+        .groupBy("appkey", F.col("target").alias("node"))
+        .agg(F.expr("sum(weight * share) AS arriving"))
     )
+    totals = [
+        F.expr("sum(weight) AS total"),
+        F.expr("sum(abs(arriving - inflow)) AS residual"),
+        F.expr("count(*) / sum(1 + inflow - arriving) AS scale"),
+    ]
+    updated = solved.join(arriving, _NODE, "left").fillna({"arriving": 0.0})
+    return with_group_totals(updated, ["appkey"], totals, ["node"])

@@ -36,7 +36,28 @@ def work_folder(spark: SparkSession, purpose: str) -> Location:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage by writing rows to the shared space, which also gives Spark their real size."""
-    table = work_folder(rows.sparkSession, purpose) / "rows"
+    return _stored(rows, work_folder(rows.sparkSession, purpose))
+
+
+class Relay:
+    """The tables of an iteration, each of which is made from the one before and replaces it."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._root = work_folder(spark, purpose)
+        self._previous: OwnFolder | None = None
+
+    def hand_on(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the rows, and then remove the previous table."""
+        folder = OwnFolder(self._root, "step")
+        stored = _stored(rows, folder.location)
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
+        return stored
+
+
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    table = folder / "rows"
     table.save(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.literal)
 

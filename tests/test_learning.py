@@ -13,6 +13,7 @@ from footfall.learning.automation import automated_traffic_scores
 from footfall.learning.churn import churn_scores
 from footfall.learning.forecast import forecast_active_users
 from footfall.learning.segments import COUNTS, user_segments
+from footfall.operators.bucketing import days_of
 from footfall.queries import estimates
 from footfall.queries.reports_sql import IS_COMPONENT_USE, IS_PAGE_VIEW
 from footfall.sources.dataset import Dataset
@@ -61,6 +62,19 @@ def test_churn_scores_do_not_see_past_the_cut_off(events):
     np.testing.assert_allclose(whole, known, atol=1e-9)
 
 
+@pytest.mark.parametrize(
+    ("model", "cut_off", "output"),
+    [(churn_scores, CHURN_CUT_OFF, "score"), (forecast_active_users, FORECAST_CUT_OFF, "forecast")],
+)
+def test_the_oldest_day_reaches_the_model(events, model, cut_off, output):
+    oldest = events.where(F.col("log_date") == days_of(events)[0])
+    crowd = oldest.withColumn("token", F.explode(F.lit([f"early{n}" for n in range(50)])))
+    usual, changed = (
+        model(rows, cut_off).agg(F.sum(output)).first()[0] for rows in (events, events.union(crowd))
+    )
+    assert changed != pytest.approx(usual)
+
+
 def test_without_history_churn_is_a_coin_toss(spark):
     scores = churn_scores(frame(spark, [event(CHURN_CUT_OFF)]), CHURN_CUT_OFF)
     assert rows_of(scores, "idle_days", "churned", "score") == [(0, True, 0.5)]

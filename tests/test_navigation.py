@@ -97,10 +97,9 @@ def test_importance_is_the_stationary_distribution(spark, request, tables):
     assert scores_of(result) == pytest.approx(stationary_scores(data_dir, 0.85), abs=1e-12)
 
 
-def test_graphs_too_large_for_a_task_are_solved_by_joins(spark, sample_dir):
-    events = Dataset(spark, sample_dir).events()
-    result = component_importance(events, damping=0.2, tolerance=1e-5, one_task_graph_rows=50)
-    assert scores_of(result) == pytest.approx(stationary_scores(sample_dir, 0.2), abs=1e-5)
+def test_graphs_of_several_blocks_converge_too(spark, sample_dir):
+    result = component_importance(Dataset(spark, sample_dir).events(), tolerance=1e-4, block_rows=50)
+    assert scores_of(result) == pytest.approx(stationary_scores(sample_dir, 0.85), abs=1e-5)
 
 
 @pytest.mark.parametrize("shuffled", [False, True], ids=["ascending", "shuffled"])
