@@ -11,15 +11,16 @@ from datetime import datetime
 from footfall.errors import FootfallError
 from footfall.operators.reports import SCHEDULED_REPORTS, Report, report_named
 from footfall.periods import CALENDAR_GRAINS, GRAINS, Period, utc_now
-from footfall.plans import daily, exports, ingest, reporting, state
+from footfall.plans import daily, erasure, exports, hourly, ingest, preparation, reporting, state
 from footfall.runtime.location import Location
 from footfall.runtime.session import session_builder
 from footfall.schema import STATES, StateKind
 from footfall.sources.dashboard import DashboardTree
 from footfall.sources.landing import event_stream
-from footfall.sources.raw_logs import RawLogs
+from footfall.sources.raw_logs import RawLogs, read_text_lines
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.ingest import CleanLogStream, FirstSeenStream
+from footfall.streaming.log_feed import FILES_PER_BATCH, LogFeed
 from footfall.streaming.usage import (
     HourlyPageViewStream,
     SessionDurationStream,
@@ -52,14 +53,26 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """Clean, merge and report every unfinished day up to the target."""
-    day = _period(args).start.date()
-    daily.run_daily(warehouse, RawLogs(warehouse.spark, args.logs), day, _states(args))
+    day, raw_logs = _period(args).start.date(), RawLogs(warehouse.spark, args.logs)
+    daily.run_daily(warehouse, raw_logs, day, _states(args), dashboard=_dashboard(warehouse, args))
+
+
+def _hourly(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish the reports of one hour straight from the log files."""
+    raw_logs = RawLogs(warehouse.spark, args.logs)
+    hourly.run_hourly(warehouse, raw_logs, [_period(args)], dashboard=_dashboard(warehouse, args))
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Repair the warehouse after more files of the target day have arrived."""
-    day = _period(args).start.date()
-    daily.backfill(warehouse, RawLogs(warehouse.spark, args.logs), day, _states(args))
+    day, raw_logs = _period(args).start.date(), RawLogs(warehouse.spark, args.logs)
+    daily.backfill(warehouse, raw_logs, day, _states(args), _dashboard(warehouse, args))
+
+
+def _prepare(warehouse: Warehouse, args: Namespace) -> None:
+    """Run one step of the night alone: a count, the cleaning, a merge or the key lists."""
+    raw_logs = RawLogs(warehouse.spark, args.logs) if args.logs else None
+    preparation.run_preparation(warehouse, args.job, args.target, raw_logs, args.now, _states(args))
 
 
 def _clean(warehouse: Warehouse, args: Namespace) -> None:
@@ -70,14 +83,17 @@ def _clean(warehouse: Warehouse, args: Namespace) -> None:
 
 def _report(warehouse: Warehouse, args: Namespace) -> None:
     """Recompute and publish reports for one period; this is the weekly and the monthly run."""
-    period = _period(args)
-    reporting.run_reports(warehouse, [period.grain], args.now.date(), period.label, _reports(args))
+    periods, dashboard = [_period(args)], _dashboard(warehouse, args)
+    reporting.run_periods(warehouse, periods, args.now.date(), _reports(args), dashboard=dashboard)
 
 
 def _deliver(warehouse: Warehouse, args: Namespace) -> None:
     """Write the published reports of one period into the dashboard's folders."""
-    tree = DashboardTree(warehouse.spark, args.to)
-    exports.deliver_reports(warehouse, tree, [_period(args)], _reports(args))
+    period, tree = _period(args), DashboardTree(warehouse.spark, args.to)
+    if period.grain == "day" and not args.names:
+        exports.deliver_days(warehouse, tree, [period.start.date()])
+    else:
+        exports.deliver_reports(warehouse, tree, [period], _reports(args))
 
 
 def _export_log(warehouse: Warehouse, args: Namespace) -> None:
@@ -95,23 +111,27 @@ def _export_state(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _adopt(warehouse: Warehouse, args: Namespace) -> None:
-    """Start a warehouse from tab-separated first-seen files that stand at the target day."""
-    paths = {kind: getattr(args, f"{kind.name}_state") for kind in STATES}
-    state.adopt_state_files(warehouse, paths, _period(args).start.date())
+    """Merge tab-separated first-seen files into the states, or start from them, at the target."""
+    lines = {k: read_text_lines(warehouse.spark, getattr(args, f"{k.name}_state")) for k in STATES}
+    state.take_over_states(warehouse, lines, _period(args).start.date())
+
+
+def _erase(warehouse: Warehouse, args: Namespace) -> None:
+    """Remove users from the clean log and from all versions of the first-seen tables."""
+    erasure.erase_users(warehouse, warehouse.spark.read.parquet(args.requests))
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a live table current from log files or from a folder of clean events."""
     spark, folder = warehouse.spark, warehouse.root / "live" / args.table
-    if args.table in _LINE_STREAMS:
-        job = _LINE_STREAMS[args.table](spark, folder)
-        stream = RawLogs(spark, args.input).stream(args.max_files)
-    else:
-        job = _EVENT_STREAMS[args.table](spark, folder)
-        stream = event_stream(spark, args.input, args.max_files)
+    if args.table in _EVENT_STREAMS:
+        events = event_stream(spark, args.input, args.max_files)
+        _EVENT_STREAMS[args.table](spark, folder).start(events, args.every).awaitTermination()
+        return
+    job = _LINE_STREAMS[args.table](spark, folder)
     if isinstance(job, FirstSeenStream):
         job.seed(*(warehouse.snapshots(kind).latest() for kind in STATES))
-    job.start(stream, args.every).awaitTermination()
+    LogFeed(job, RawLogs(spark, args.input), args.max_files).run(args.every)
 
 
 def _disposable(warehouse: Warehouse, args: Namespace) -> None:
@@ -124,6 +144,10 @@ def _period(args: Namespace) -> Period:
     return Period.resolve(args.grain, args.target, args.now)
 
 
+def _dashboard(warehouse: Warehouse, args: Namespace) -> DashboardTree | None:
+    return DashboardTree(warehouse.spark, args.deliver_to) if args.deliver_to else None
+
+
 def _states(args: Namespace) -> list[StateKind]:
     return [replace(k, keep_months=getattr(args, f"{k.name}_keep_months")) for k in STATES]
 
@@ -138,7 +162,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable, grains: Sequence[str] = ("day",)) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run, grain="day")
+        sub.set_defaults(run=run, grain=grains[0] if len(grains) == 1 else "day")
         sub.add_argument("--warehouse", required=True, help="folder that holds all tables")
         if len(grains) > 1:
             sub.add_argument("--grain", choices=grains, default="day")
@@ -150,25 +174,35 @@ def _parser() -> ArgumentParser:
         return sub
 
     nightly = [command("daily", _daily), command("backfill", _backfill)]
+    by_hour, prepare = command("hourly", _hourly, ["hour"]), command("prepare", _prepare)
     clean = command("clean", _clean, CALENDAR_GRAINS)
     report, deliver = command("report", _report, GRAINS), command("deliver", _deliver, GRAINS)
     export_log = command("export-log", _export_log, CALENDAR_GRAINS)
     export_state, adopt = command("export-state", _export_state), command("adopt", _adopt)
     stream = command("stream", _stream, grains=())
+    erase = command("erase", _erase, grains=())
     command("disposable", _disposable, grains=())
 
-    for sub in (*nightly, clean):
-        sub.add_argument("--logs", required=True, help="path template with {yyyy}, {MM} and {dd}")
+    for sub in (*nightly, by_hour, clean, prepare):
+        sub.add_argument(
+            "--logs", required=sub is not prepare, help="path template with {yyyy}, {MM} and {dd}"
+        )
+    for sub in (*nightly, by_hour, report):
+        sub.add_argument("--deliver-to", help="the dashboard's folder, to end by delivering there")
     for sub in (report, deliver):
         sub.add_argument("names", nargs="*", help="reports; by default the twelve scheduled ones")
     for sub in (deliver, export_log, export_state):
         sub.add_argument("--to", required=True, help="folder to write below")
     for kind in STATES:
         adopt.add_argument(f"--{kind.name}-state", required=True, help="text file or folder")
-        for sub in nightly:
+        for sub in (*nightly, prepare):
             sub.add_argument(f"--{kind.name}-keep-months", type=int, default=kind.keep_months)
+    prepare.add_argument("job", choices=preparation.JOB_NAMES)
+    erase.add_argument("--requests", required=True, help="Parquet table of appkey and token")
     stream.add_argument("table", choices=[*_LINE_STREAMS, *_EVENT_STREAMS])
     stream.add_argument("--input", required=True, help="log template, or folder of clean events")
-    stream.add_argument("--every", help='such as "5 minutes"; by default stop once caught up')
-    stream.add_argument("--max-files", type=int, help="most files per micro-batch")
+    stream.add_argument("--every", type=int, help="seconds between batches; by default catch up once")
+    stream.add_argument(
+        "--max-files", type=int, default=FILES_PER_BATCH, help="most files per micro-batch"
+    )
     return parser

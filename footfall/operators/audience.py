@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.calendar import period_label
-from footfall.schema import SESSION, UNKNOWN, USER
+from footfall.functions.calendar import delay_days, period_label
+from footfall.periods import ON_TIME_DAYS
+from footfall.schema import PLACEHOLDER_TOKEN, SESSION, UNKNOWN, USER
 
 _PROFILE_DIMENSIONS = ("country", "device", "appversion")
 
@@ -134,13 +135,23 @@ def version_changes(events: DataFrame) -> DataFrame:
 
     A user's version on a day is that of their latest record with a known version. It is compared
     with their previous such day, so both the uptake of a release and moves back from it show.
+    A day that brings only records no newer than earlier ones shows no move. Nor do records from the
+    future, or those of the token that unrelated devices share.
     """
-    latest = F.max(F.struct("utc_ts", "appversion"))["appversion"]
-    earlier = F.lag("to_version").over(Window.partitionBy(*USER).orderBy("log_date"))
+    usable = (
+        (F.col("appversion") != UNKNOWN.lower())
+        & (F.col("token") != PLACEHOLDER_TOKEN)
+        & (delay_days() >= -ON_TIME_DAYS)
+    )
+    by_day = Window.partitionBy(*USER).orderBy("log_date")
+    newest_before = F.max("latest.utc_ts").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.lag("to_version").over(by_day)
     return (
-        events.where(F.col("appversion") != UNKNOWN.lower())
+        events.where(usable)
         .groupBy(*USER, "log_date")
-        .agg(latest.alias("to_version"))
+        .agg(F.max(F.struct("utc_ts", "appversion")).alias("latest"))
+        .withColumns({"newest_before": newest_before, "to_version": F.col("latest.appversion")})
+        .where("newest_before IS NULL OR latest.utc_ts > newest_before")
         .withColumn("from_version", earlier)
         .where("from_version != to_version")
         .groupBy("log_date", "appkey", "from_version", "to_version")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import is_on_time, period_label, period_start
-from footfall.periods import Period
+from footfall.periods import Period, log_days_of
 
 PERIOD_KEYS = ("grain", "period_start")
 
@@ -31,6 +31,17 @@ def in_period(period: Period, today: date | None = None, date_column: str = "log
     return arrived & (utc_ts >= start) & (utc_ts < start + F.expr("INTERVAL 1 HOUR"))
 
 
+def in_periods(
+    periods: Sequence[Period], today: date | None = None, date_column: str = "log_date"
+) -> Column:
+    """``in_period`` for any number of periods of one grain."""
+    days, grain = log_days_of(periods, today), periods[0].grain
+    if len(periods) == 1 or not days:
+        return in_period(periods[0], today, date_column)
+    label = period_label(grain, F.col("utc_ts" if grain == "hour" else date_column))
+    return F.col(date_column).between(days[0], days[-1]) & label.isin([p.label for p in periods])
+
+
 def assign_periods(
     rows: DataFrame, grains: Sequence[str], date_column: str = "log_date"
 ) -> DataFrame:

@@ -9,8 +9,9 @@ from footfall.errors import BadRequestError
 from footfall.functions.calendar import delay_days, period_label
 from footfall.functions.records import is_page_view, sums
 from footfall.operators.bucketing import PERIOD_KEYS, assign_periods, label_periods
+from footfall.operators.first_seen import sightings
 from footfall.operators.usage import as_activity, volumes
-from footfall.schema import SESSION, USER
+from footfall.schema import APP_STATE, SESSION, USER, StateKind
 
 
 def hourly_usage(events: DataFrame) -> DataFrame:
@@ -19,13 +20,20 @@ def hourly_usage(events: DataFrame) -> DataFrame:
     return label_periods(volumes(activity, [*PERIOD_KEYS, "appkey"]), ["hour"]).drop("grain")
 
 
+def arrivals(events: DataFrame, state: DataFrame, kind: StateKind) -> DataFrame:
+    """The keys that a state lacks, with their ``first_date`` and their first ``utc_ts`` in it."""
+    first = F.min(F.struct("first_date", "utc_ts")).alias("first")
+    daily = sightings(events, kind).groupBy(*kind.keys, "first_date")
+    seen = daily.agg(F.min("utc_ts").alias("utc_ts")).groupBy(*kind.keys).agg(first)
+    return seen.join(state, list(kind.keys), "left_anti").select(*kind.keys, "first.*")
+
+
 def hourly_new_users(events: DataFrame, state: DataFrame) -> DataFrame:
     """Users that the state lacks, by their first log date and their first UTC hour in it."""
-    arrivals = events.groupBy(*USER).agg(F.min(F.struct("log_date", "utc_ts")).alias("first"))
-    hour = period_label("hour", F.col("first.utc_ts")).alias("period")
+    hour = period_label("hour", F.col("utc_ts")).alias("period")
     return (
-        arrivals.join(state, list(USER), "left_anti")
-        .groupBy("first.log_date", hour, "appkey")
+        arrivals(events, state, APP_STATE)
+        .groupBy(F.col("first_date").alias("log_date"), hour, "appkey")
         .agg(F.count("*").alias("new_users"))
     )
 

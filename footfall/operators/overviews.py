@@ -10,7 +10,7 @@ from footfall.functions.records import is_component_use
 from footfall.operators.skew import join_spread
 from footfall.operators.usage import as_activity, roll_up, session_durations, volumes
 from footfall.runtime.scratch import materialize
-from footfall.schema import COMPONENT_STATE, DIMENSIONS, USER
+from footfall.schema import COMPONENT_STATE, DIMENSIONS, SESSION, USER
 
 _APP_WEEK = ["week", "appkey"]
 _APP_MONTH = ["month", "appkey"]
@@ -18,7 +18,8 @@ _APP_MONTH = ["month", "appkey"]
 
 def performance_snapshot(events: DataFrame, state: DataFrame) -> DataFrame:
     """Each app's main figures per week, and their relative change against the week before."""
-    activity = as_activity(events).withColumn("week", F.trunc("log_date", "week"))
+    weekly = as_activity(events).withColumn("week", F.trunc("log_date", "week"))
+    activity = materialize(roll_up(weekly, ["week", *SESSION]), "weekly-sessions")
     lengths = (
         session_durations(roll_up(activity, [*_APP_WEEK, "session_id"]), _APP_WEEK)
         .groupBy(*_APP_WEEK)

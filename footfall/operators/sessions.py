@@ -1,13 +1,18 @@
-"""Whole sessions, not cut at the edges of periods."""
+"""Sessions as spans of time: whole sessions, visits between pauses, and how many are open."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.calendar import is_on_time
 from footfall.functions.clock import seconds_between
-from footfall.functions.records import is_component_use, is_page_view, is_session_end
-from footfall.schema import SESSION, SESSION_START
+from footfall.functions.records import is_component_use, is_page_view, is_session_end, sums
+from footfall.operators.skew import join_spread
+from footfall.operators.usage import as_activity, roll_up
+from footfall.schema import SESSION, SESSION_START, USER
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def session_facts(events: DataFrame) -> DataFrame:
@@ -25,3 +30,53 @@ def session_facts(events: DataFrame) -> DataFrame:
         F.bool_or(F.col("cmd") == SESSION_START).alias("has_start"),
         F.bool_or(is_session_end()).alias("has_end"),
     )
+
+
+def visits(events: DataFrame, max_pause_s: int = 1800) -> DataFrame:
+    """Each user's stretches of activity without a longer pause, whatever their session ids say.
+
+    Time is cut into slots as long as the pause, so no visit can begin inside one. Only a user's
+    slots are put in order, and the calendar bounds their number however busy that user is.
+    """
+    slot = F.floor(seconds_between(F.expr(_EPOCH), F.col("utc_ts")) / max_pause_s)
+    pieces = roll_up(as_activity(events).withColumn("slot", slot), [*SESSION, "slot"])
+    in_order = Window.partitionBy(*USER).orderBy("slot")
+    pause = seconds_between(F.lag("last_utc").over(in_order), F.col("first_utc"))
+    begun = F.expr(f"if(pause_s <= {max_pause_s}, NULL, struct(first_utc, pause_s))")
+    slots = (
+        roll_up(pieces, [*USER, "slot"])
+        .withColumn("pause_s", pause)
+        .select(*USER, "slot", F.max(begun).over(in_order).alias("visit"))
+    )
+    placed = join_spread(pieces, slots, [*USER, "slot"], ["session_id"])
+    return (
+        roll_up(placed, [*SESSION, "visit"])
+        .groupBy(*USER, "visit")
+        .agg(F.expr("max(last_utc) AS end_ts"), *sums("records"), F.count("*").alias("sessions"))
+        .selectExpr(
+            *USER, "visit.first_utc AS start_ts", "end_ts", "records", "sessions", "visit.pause_s"
+        )
+    )
+
+
+def peak_concurrency(events: DataFrame) -> DataFrame:
+    """The most sessions that each app had open in one second of a UTC day, and the first such second.
+
+    A session is open from its first to its last on-time record of the day. Openings and closings
+    are summed per second first, so the running total has at most a day's seconds to go through.
+    """
+    app_day = ["utc_date", "appkey"]
+    on_time = events.where(is_on_time()).withColumn("utc_date", F.col("utc_ts").cast("date"))
+    edges = "stack(2, first_utc, 1, last_utc + INTERVAL 1 SECOND, -1) AS (second, change)"
+    so_far = Window.partitionBy(*app_day).orderBy("second")
+    highest_first = Window.partitionBy(*app_day).orderBy(F.desc("open"), "second")
+    return (
+        roll_up(as_activity(on_time), ["utc_date", *SESSION])
+        .selectExpr(*app_day, edges)
+        .groupBy(*app_day, "second")
+        .agg(*sums("change"))
+        .withColumn("open", F.sum("change").over(so_far))
+        .withColumn("rank", F.row_number().over(highest_first))
+        .where("rank = 1")
+        .selectExpr(*app_day, "open AS peak_sessions", "second AS peak_ts")
+    )

@@ -113,3 +113,8 @@ def periods_covering(days: Iterable[date], grains: Iterable[str]) -> list[Period
         for hour in range(24 if grain == "hour" else 1)
     }
     return sorted(periods)
+
+
+def log_days_of(periods: Iterable[Period], today: date | None = None) -> list[date]:
+    """The log dates that can hold records of any of these periods, in order."""
+    return sorted({day for period in periods for day in period.log_days(today)})

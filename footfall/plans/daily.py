@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from functools import partial, reduce
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError, NoInputError
-from footfall.operators.reports import SCHEDULED_REPORTS, long_form
-from footfall.periods import periods_covering, utc_now
-from footfall.plans.ingest import clean_logs, list_keys
-from footfall.plans.reporting import Scope, publish_reports, read_long_form
-from footfall.plans.state import DAYS_PER_PASS, roll_forward
+from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS, Report, long_form
+from footfall.periods import CALENDAR_GRAINS, Period, periods_covering, utc_now
+from footfall.plans.exports import deliver_days
+from footfall.plans.ingest import clean_logs, list_keys, summarize_users
+from footfall.plans.reporting import Scope, publish_reports, read_long_form, run_periods
+from footfall.plans.state import DAYS_PER_PASS, roll_forward, starting_version
 from footfall.runtime.actions import side_by_side
 from footfall.schema import STATES, StateKind
+from footfall.sources.dashboard import DashboardTree
 from footfall.sources.raw_logs import RawLogs
 from footfall.sources.warehouse import Warehouse
 
@@ -31,43 +34,51 @@ def run_daily(
     day: date | None = None,
     states: Sequence[StateKind] = STATES,
     days_per_pass: int = DAYS_PER_PASS,
+    dashboard: DashboardTree | None = None,
 ) -> list[date]:
     """Bring the warehouse up to a day, by default yesterday, and return the days that were run.
 
-    Every unfinished day up to the target is cleaned, merged into the first-seen tables and
-    reported. A day is marked finished only after all of that, so a stopped run is resumed by
-    starting it again and a finished one is not repeated. When several days are due, up to
-    ``days_per_pass`` of them share each Spark job.
+    A repair that was stopped is finished first. Then every unfinished day up to the target is
+    cleaned, merged into the first-seen tables, reported and, given a ``dashboard``, delivered. A
+    day is marked finished only after all of that, so a stopped run is resumed by starting it again
+    and a finished one is not repeated. Up to ``days_per_pass`` due days share each Spark job.
 
     Raises ``NoInputError`` if the target day has no files, after catching up on earlier days.
     """
     day = day or utc_now().date() - timedelta(days=1)
-    landed = raw_logs.days()
+    _finish_repairs(warehouse, raw_logs, states, dashboard)
     finished = set(warehouse.finished_days.days())
-    start = warehouse.adopted_day()
-    due = [d for d in landed if start < d <= day and d not in finished]
+    start = max(warehouse.adopted_days.days(), default=min(finished, default=date.min))
+    due = raw_logs.days_between(start, day, skipped=finished)
     for days in batched(due, days_per_pass):
-        _process(warehouse, raw_logs, days, states, reported=finished.union(days))
+        _process(warehouse, raw_logs, days, states, finished.union(days), dashboard)
         warehouse.finished_days.add(days)
         log.info("finished %s to %s", days[0], days[-1])
-    if day not in landed and day not in finished:
-        raise NoInputError(f"no file of {day} matches {raw_logs.template}")
+    if day not in (*due, *finished) and day > warehouse.adopted_day():
+        raise NoInputError(f"no due file of {day} matches {raw_logs.template}")
     return due
 
 
 def backfill(
-    warehouse: Warehouse, raw_logs: RawLogs, day: date, states: Sequence[StateKind] = STATES
+    warehouse: Warehouse,
+    raw_logs: RawLogs,
+    day: date,
+    states: Sequence[StateKind] = STATES,
+    dashboard: DashboardTree | None = None,
 ) -> None:
     """Repair the warehouse after more files of a past day have arrived.
 
-    Only that day is cleaned again. The states are redone from that day on, and so are the daily
-    reports that were published from them. The result is that of a run in which nothing was late.
+    Only that day is cleaned again. The states are redone from that day on, and so are the daily,
+    weekly and monthly reports that were published from either. The result is that of a run in
+    which nothing was late. The repair is noted first, so the next night finishes a stopped one.
     """
-    if day not in raw_logs.days():
+    if not raw_logs.days([day]):
         raise NoInputError(f"no file of {day} matches {raw_logs.template}")
     if day <= warehouse.adopted_day():
         raise BadRequestError(f"{day} is already part of the adopted state and cannot be redone")
-    _process(warehouse, raw_logs, [day], states, reported=warehouse.finished_days.days())
+    starting_version(warehouse, states, day)
+    warehouse.days_to_repair.add([day])
+    _finish_repairs(warehouse, raw_logs, states, dashboard)
 
 
 def read_daily_figures(warehouse: Warehouse) -> DataFrame:
@@ -78,12 +89,64 @@ def read_daily_figures(warehouse: Warehouse) -> DataFrame:
     return read_long_form(warehouse, "day").unionByName(log_counts)
 
 
+def read_all_figures(warehouse: Warehouse) -> DataFrame:
+    """``read_daily_figures`` and the weekly and monthly reports, each with its ``grain``."""
+    figures = {grain: read_long_form(warehouse, grain) for grain in ("week", "month")}
+    figures["day"] = read_daily_figures(warehouse)
+    parts = (rows.select(F.lit(grain).alias("grain"), "*") for grain, rows in figures.items())
+    return reduce(DataFrame.union, parts)
+
+
+def compare_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two readings of the figures side by side; a figure that one of them lacks is 0 there."""
+    keys = [name for name in after.columns if name != "amount"]
+    both = before.withColumnRenamed("amount", "amount_before").join(after, keys, "full")
+    return both.fillna(0, ["amount_before", "amount"])
+
+
+def _finish_repairs(
+    warehouse: Warehouse,
+    raw_logs: RawLogs,
+    states: Sequence[StateKind],
+    dashboard: DashboardTree | None,
+) -> None:
+    if not (days := warehouse.days_to_repair.days()):
+        return
+    # A day that had no files at all when the nights passed it gets its reports now.
+    finished = warehouse.finished_days.days()
+    passed = [day for day in days if day <= max(finished, default=date.min)]
+    _process(warehouse, raw_logs, days, states, {*finished, *passed}, dashboard)
+    warehouse.finished_days.add(passed)
+    stale = defaultdict(list)
+    for report in REPORTS.values():
+        if not report.state or report.state.name in {kind.name for kind in states}:
+            stale[_stale_periods(warehouse, report, days)].append(report)
+    for periods, reports in stale.items():
+        run_periods(warehouse, periods, reports=reports, dashboard=dashboard)
+    warehouse.days_to_repair.tick_off(days)
+
+
+def _stale_periods(warehouse: Warehouse, report: Report, days: list[date]) -> tuple[Period, ...]:
+    """The published periods that these days can change, except those that ``_process`` redoes."""
+    finished = periods_covering(warehouse.finished_days.days(), ["day"])
+    redone = set(finished if report in SCHEDULED_REPORTS else ())
+
+    def is_stale(period: Period) -> bool:
+        own = period.log_days()
+        return own[-1] >= min(days) if report.state else not set(own).isdisjoint(days)
+
+    table = warehouse.report_table(report)
+    published = (period for grain in CALENDAR_GRAINS for period in table.periods(grain))
+    return tuple(period for period in published if is_stale(period) and period not in redone)
+
+
 def _process(
     warehouse: Warehouse,
     raw_logs: RawLogs,
     days: Sequence[date],
     states: Sequence[StateKind],
     reported: Collection[date],
+    dashboard: DashboardTree | None,
 ) -> None:
     """Clean and merge days, and refresh what that changes in the reports of ``reported`` days."""
     clean_logs(warehouse, raw_logs, days)
@@ -93,8 +156,10 @@ def _process(
         reports = [report for report in SCHEDULED_REPORTS if not report.state]
         inputs = {None: Scope(events, periods_covering(log_days, ["day"]))}
         branches.append(partial(publish_reports, warehouse, reports, ["day"], inputs))
-        branches.append(partial(list_keys, warehouse, events, log_days))
-    side_by_side(warehouse.spark, branches)
+        branches += [partial(job, warehouse, events, log_days) for job in (list_keys, summarize_users)]
+    changed_days, *_ = side_by_side(warehouse.spark, branches)
+    if dashboard and changed_days:
+        deliver_days(warehouse, dashboard, changed_days)
 
 
 def _merge_and_report(
@@ -102,17 +167,17 @@ def _merge_and_report(
     states: Sequence[StateKind],
     days: Sequence[date],
     reported: Collection[date],
-) -> None:
+) -> list[date]:
     merged = [day for day in roll_forward(warehouse, states, days) if day in reported]
     if merged:
         names = {kind.name for kind in states}
         reports = [r for r in SCHEDULED_REPORTS if r.state and r.state.name in names]
         inputs = {r.state: _newcomers(warehouse, r.state, merged) for r in reports}
         publish_reports(warehouse, reports, ["day"], inputs)
+    return merged
 
 
 def _newcomers(warehouse: Warehouse, kind: StateKind, days: Sequence[date]) -> Scope:
     """Each day's new users come from that day's own version, so later days never revise them."""
-    snapshots = warehouse.snapshots(kind)
-    rows = [snapshots.read(day).where(F.col("first_date") == day) for day in days]
-    return Scope(reduce(DataFrame.unionByName, rows), periods_covering(days, ["day"]))
+    recent = warehouse.snapshots(kind).read_versions(days).where(F.col("first_date") >= min(days))
+    return Scope(recent.where("first_date = snapshot_date"), periods_covering(days, ["day"]))

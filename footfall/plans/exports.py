@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from footfall.errors import NoInputError
 from footfall.operators.log_lines import render_lines
 from footfall.operators.reports import SCHEDULED_REPORTS, Report
-from footfall.periods import Period
+from footfall.periods import Period, periods_covering
 from footfall.runtime.location import Location
 from footfall.sources.dashboard import DashboardTree
 from footfall.sources.publishing import publish
@@ -32,14 +33,27 @@ def deliver_reports(
     periods: Collection[Period],
     reports: Sequence[Report] = SCHEDULED_REPORTS,
 ) -> None:
-    """Hand published reports to the dashboard; days also get their log counts and key lists."""
-    deliveries = [
-        tree.with_report(r.name, warehouse.report_table(r).read_periods(periods), periods)
-        for r in reports
-    ]
-    if daily := [period for period in periods if period.grain == "day"]:
-        for table in (warehouse.log_counts, warehouse.app_keys, warehouse.component_keys):
-            rows = table.read_days(period.start.date() for period in daily)
-            labelled = rows.selectExpr("'day' AS grain", "string(log_date) AS period", "*")
-            deliveries.append(tree.with_report(table.root.name, labelled.drop("log_date"), daily))
+    """Hand published reports to the dashboard. Fails, and delivers none, if one was not computed."""
+    deliveries = []
+    for report in reports:
+        table = warehouse.report_table(report)
+        computed = [p for grain in {p.grain for p in periods} for p in table.periods(grain)]
+        _check_computed(report.name, periods, computed)
+        deliveries.append(tree.with_report(report.name, table.read_periods(periods), periods))
     publish(*deliveries)
+
+
+def deliver_days(warehouse: Warehouse, tree: DashboardTree, days: Collection[date]) -> None:
+    """``deliver_reports`` for whole days, which also have their log counts and key lists."""
+    periods, deliveries = periods_covering(days, ["day"]), []
+    for table in (warehouse.log_counts, warehouse.app_keys, warehouse.component_keys):
+        _check_computed(table.root.name, periods, periods_covering(table.days(), ["day"]))
+        rows = table.read_days(days).selectExpr("'day' AS grain", "string(log_date) AS period", "*")
+        deliveries.append(tree.with_report(table.root.name, rows.drop("log_date"), periods))
+    deliver_reports(warehouse, tree, periods)
+    publish(*deliveries)
+
+
+def _check_computed(name: str, wanted: Collection[Period], computed: Collection[Period]) -> None:
+    if missing := sorted(set(wanted).difference(computed)):
+        raise NoInputError(f"{name} was never computed for {missing[0]}")

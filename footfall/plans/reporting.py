@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -15,11 +17,14 @@ from pyspark.sql import functions as F
 from footfall.errors import BadRequestError, NoInputError
 from footfall.functions.records import is_component_use
 from footfall.operators import usage
-from footfall.operators.bucketing import days_of, in_period
+from footfall.operators.bucketing import days_of, in_period, in_periods
+from footfall.operators.intraday import arrivals
 from footfall.operators.reports import SCHEDULED_REPORTS, Report, long_form, report_named
-from footfall.periods import Period, check_grain, periods_covering, utc_now
+from footfall.periods import Period, check_grain, log_days_of, periods_covering, utc_now
+from footfall.plans.exports import deliver_reports
 from footfall.runtime.actions import all_cached, side_by_side
 from footfall.schema import StateKind
+from footfall.sources.dashboard import REPORT_FOLDERS, DashboardTree
 from footfall.sources.publishing import publish
 from footfall.sources.warehouse import Warehouse
 
@@ -33,7 +38,9 @@ class ReportInput(Protocol):
 
     def events(self, first: date = ..., last: date = ...) -> DataFrame: ...
 
-    def first_seen(self, kind: StateKind, today: date = ...) -> DataFrame: ...
+    def first_seen(self, kind: StateKind, today: date = ..., since: date = ...) -> DataFrame: ...
+
+    def state_before(self, kind: StateKind, day: date) -> tuple[date, DataFrame]: ...
 
 
 class Scope(NamedTuple):
@@ -69,25 +76,39 @@ def run_reports(
     target: str | None = None,
     reports: Sequence[Report] = SCHEDULED_REPORTS,
     source: ReportInput | None = None,
+    dashboard: DashboardTree | None = None,
 ) -> None:
     """Recompute reports from the clean log and the first-seen tables, and publish them together.
 
     This is the weekly and the monthly run. It replaces the ``target`` period, or without one
     every period that the input covers, and leaves other periods alone. Events from ``today`` on
-    are left out and missing days are skipped; a target without any day left is an error. Input
-    comes from the warehouse itself unless another ``source`` is given.
+    are left out and missing days are skipped; a target without any day left is an error, and so
+    is one that the first-seen tables do not cover. Input comes from the warehouse itself unless
+    another ``source`` is given. With a ``dashboard``, the run ends by delivering its periods.
     """
     for grain in grains:
         check_grain(grain)
     if target is None:
         scope = partial(_whole_input, source or warehouse, grains, today)
+        publish_reports(warehouse, reports, grains, _inputs(warehouse, reports, scope), dashboard)
     elif len(grains) == 1:
-        scope = partial(_period_input, source or warehouse, Period.parse(grains[0], target), today)
+        run_periods(warehouse, [Period.parse(grains[0], target)], today, reports, source, dashboard)
     else:
         raise BadRequestError("a target period needs exactly one grain")
-    kinds = list(dict.fromkeys(report.state for report in reports))
-    inputs = side_by_side(warehouse.spark, [partial(scope, kind) for kind in kinds])
-    publish_reports(warehouse, reports, grains, dict(zip(kinds, inputs)))
+
+
+def run_periods(
+    warehouse: Warehouse,
+    periods: Collection[Period],
+    today: date | None = None,
+    reports: Sequence[Report] = SCHEDULED_REPORTS,
+    source: ReportInput | None = None,
+    dashboard: DashboardTree | None = None,
+) -> None:
+    """``run_reports`` for several targets, of which those of one grain share their scans."""
+    for grain, own in groupby(sorted(periods), key=attrgetter("grain")):
+        scope = partial(_period_input, source or warehouse, list(own), today)
+        publish_reports(warehouse, reports, [grain], _inputs(warehouse, reports, scope), dashboard)
 
 
 def publish_reports(
@@ -95,6 +116,7 @@ def publish_reports(
     reports: Sequence[Report],
     grains: Sequence[str],
     inputs: dict[StateKind | None, Scope],
+    dashboard: DashboardTree | None = None,
 ) -> None:
     """Compute reports from their inputs, keyed by ``Report.state``, and publish all or none."""
     with _computed(reports, grains, inputs) as results:
@@ -105,6 +127,10 @@ def publish_reports(
             )
         )
     log.info("published %s by %s", ", ".join(r.name for r in reports), ", ".join(grains))
+    if dashboard:
+        for kind, scope in inputs.items():
+            shown = [r for r in reports if r.state == kind and r.name in REPORT_FOLDERS]
+            deliver_reports(warehouse, dashboard, scope.periods, shown)
 
 
 def read_long_form(
@@ -122,6 +148,13 @@ def read_long_form(
     return reduce(DataFrame.unionByName, parts)
 
 
+def _inputs(
+    warehouse: Warehouse, reports: Sequence[Report], scope: Callable[[StateKind | None], Scope]
+) -> dict[StateKind | None, Scope]:
+    kinds = list(dict.fromkeys(report.state for report in reports))
+    return dict(zip(kinds, side_by_side(warehouse.spark, [partial(scope, kind) for kind in kinds])))
+
+
 def _whole_input(
     source: ReportInput, grains: Sequence[str], today: date | None, kind: StateKind | None
 ) -> Scope:
@@ -133,17 +166,32 @@ def _whole_input(
 
 
 def _period_input(
-    source: ReportInput, period: Period, today: date | None, kind: StateKind | None
+    source: ReportInput, periods: Sequence[Period], today: date | None, kind: StateKind | None
 ) -> Scope:
-    if kind:
-        # The state at the period's end, so that a later rerun gives the same figures.
-        day_after = period.log_days()[-1] + timedelta(days=1)
-        state = source.first_seen(kind, min(day_after, today or date.max))
-        return Scope(state.where(in_period(period, date_column="first_date")), [period])
-    days = period.log_days(today)
-    if not days or not source.event_days(days[0], days[-1]):
-        raise NoInputError(f"the clean log has no finished day of {period}")
-    return Scope(source.events(days[0], days[-1]).where(in_period(period, today)), [period])
+    if kind and periods[0].grain != "hour":
+        newcomers = (_newcomers(source, period, today, kind) for period in periods)
+        return Scope(reduce(DataFrame.union, newcomers), periods)
+    days = log_days_of(periods, today)
+    stored = set(source.event_days(days[0], days[-1]) if days else ())
+    for period in periods:
+        if stored.isdisjoint(period.log_days(today)):
+            raise NoInputError(f"the clean log has no finished day of {period}")
+    if not kind:
+        return Scope(source.events(days[0], days[-1]).where(in_periods(periods, today)), periods)
+    # Hours do not wait for the nightly merge: whoever the state before them lacks is new.
+    as_of, state = source.state_before(kind, days[0])
+    new = arrivals(source.events(as_of, days[-1]), state, kind)
+    return Scope(new.where(in_periods(periods, date_column="first_date")), periods)
+
+
+def _newcomers(
+    source: ReportInput, period: Period, today: date | None, kind: StateKind
+) -> DataFrame:
+    """From the state at the period's end, so that a later rerun gives the same figures."""
+    if not (days := period.log_days(today)):
+        raise NoInputError(f"{period} has no finished day")
+    state = source.first_seen(kind, days[-1] + timedelta(days=1), since=days[0])
+    return state.where(in_period(period, date_column="first_date"))
 
 
 @contextmanager

@@ -8,13 +8,13 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from footfall.errors import NoInputError
+from footfall.errors import BadRequestError, NoInputError
 from footfall.operators import first_seen
 from footfall.operators.state_lines import parse_state_lines, render_state_lines
+from footfall.runtime.actions import cached
 from footfall.runtime.location import Location
 from footfall.schema import StateKind
-from footfall.sources.publishing import Replacement, publish
-from footfall.sources.raw_logs import read_text_lines
+from footfall.sources.publishing import Replacement, publish, restore_interrupted
 from footfall.sources.tables import Snapshots
 from footfall.sources.warehouse import Warehouse
 
@@ -52,11 +52,8 @@ def roll_forward(
     """
     if not days or not kinds:
         return []
-    versions = [set(warehouse.snapshots(kind).days()) for kind in kinds]
-    base = _last_before(set.intersection(*versions), min(days))
-    needed = _last_before([warehouse.adopted_day(), *warehouse.finished_days.days()], min(days))
-    if base < needed:
-        raise NoInputError(f"merging {min(days)} needs the first-seen versions of {needed}")
+    base = starting_version(warehouse, kinds, min(days))
+    versions = [warehouse.snapshots(kind).days() for kind in kinds]
     known = set(days).union(warehouse.clean_log.days(), *versions)
     affected = sorted(day for day in known if day > base)
     for batch in batched(affected, DAYS_PER_PASS):
@@ -64,6 +61,15 @@ def roll_forward(
     return affected
 
 
+def starting_version(warehouse: Warehouse, kinds: Collection[StateKind], day: date) -> date:
+    """The date of the states from which merging a day starts; fails if they are gone."""
+    base = _last_before(set.intersection(*(set(warehouse.snapshots(k).days()) for k in kinds)), day)
+    needed = _last_before([warehouse.adopted_day(), *warehouse.finished_days.days()], day)
+    if base < needed:
+        raise NoInputError(f"merging {day} needs the first-seen versions of {needed}")
+    return base
+
+
 def _last_before(days: Iterable[date], limit: date) -> date:
     return max((day for day in days if day < limit), default=date.min)
 
@@ -71,7 +77,8 @@ def _last_before(days: Iterable[date], limit: date) -> date:
 def _next_versions(warehouse: Warehouse, kind: StateKind, days: Sequence[date]) -> Replacement:
     snapshots, events = warehouse.snapshots(kind), warehouse.clean_log.read_days(days)
     versions = first_seen.nightly_versions(snapshots.latest(before=days[0]), events, kind, days)
-    return snapshots.with_versions(versions, days)
+    # In this order a day's newcomers lie together, and the reports on them skip everyone else.
+    return snapshots.with_versions(versions.sortWithinPartitions("snapshot_date", "first_date"), days)
 
 
 def import_state(
@@ -84,21 +91,30 @@ def import_state(
     origin = [name for name in lines.columns if name != "line"]
     accepted = Snapshots(folder / "accepted", (*origin, *kind.columns))
     refused = Snapshots(folder / "refused", lines.columns)
-    parsed = parse_state_lines(lines, kind)
-    publish(
-        accepted.with_version(parsed.where("accepted"), day),
-        refused.with_version(parsed.where("NOT accepted"), day),
-    )
+    with cached(parse_state_lines(lines, kind)) as parsed:
+        publish(
+            accepted.with_version(parsed.where("accepted"), day),
+            refused.with_version(parsed.where("NOT accepted"), day),
+        )
     return accepted.read(day), refused.read(day)
 
 
-def adopt_state_files(warehouse: Warehouse, paths: dict[StateKind, str], day: date) -> None:
-    """Import tab-separated state files and start from them; of repeated keys the earliest wins."""
+def take_over_states(warehouse: Warehouse, lines: dict[StateKind, DataFrame], day: date) -> None:
+    """Merge another installation's tab-separated state lines into ours, as of a day.
+
+    Of a key that both have, or that the lines repeat, the earliest row wins. Refused lines are kept
+    below ``imports``. A warehouse that has a state already must stand at that very day, or else
+    its nights up to then would be skipped or those after it lost.
+    """
+    for kind in lines:
+        restore_interrupted(warehouse.snapshots(kind).root)
+        if (versions := warehouse.snapshots(kind).days()) and versions[-1] != day:
+            raise BadRequestError(f"the {kind.name} state stands at {versions[-1]}, not at {day}")
     states = {}
-    for kind, path in paths.items():
-        lines = read_text_lines(warehouse.spark, path)
-        accepted, _ = import_state(lines, kind, warehouse.root / "imports" / kind.name, day)
-        states[kind] = first_seen.earliest(accepted, kind.keys)
+    for kind, own in lines.items():
+        theirs, _ = import_state(own, kind, warehouse.root / "imports" / kind.name, day)
+        both = warehouse.snapshots(kind).latest().unionByName(theirs.select(*kind.columns))
+        states[kind] = first_seen.earliest(both, kind.keys)
     adopt_states(warehouse, states, day)
 
 

@@ -77,6 +77,16 @@ def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_facts(Dataset(spark, data_dir).events())
 
 
+def inactivity_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, cut at pauses of over 30 minutes, as devices reuse session ids."""
+    return sessions.visits(Dataset(spark, data_dir).events())
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most sessions that each app had open at the same moment of a day, and when."""
+    return sessions.peak_concurrency(Dataset(spark, data_dir).events())
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per known user with first and last appearance, activity and latest set-up."""
     dataset = Dataset(spark, data_dir)

@@ -189,11 +189,41 @@ ROLLING_ACTIVE_USERS = """
             ON u.appkey = d.appkey AND d.log_date - u.log_date BETWEEN 0 AND 29
           GROUP BY d.log_date, d.appkey)"""
 
+INACTIVITY_VISITS = """
+    WITH moments AS (
+        SELECT *, date_diff('second', lag(utc_ts) OVER (PARTITION BY appkey, token ORDER BY utc_ts),
+                            utc_ts) AS pause_s
+        FROM (SELECT DISTINCT appkey, token, utc_ts FROM app_events)),
+    starts AS (SELECT * FROM moments WHERE pause_s IS NULL OR pause_s > 1800)
+    SELECT e.appkey, e.token, s.utc_ts AS start_ts, max(e.utc_ts) AS end_ts, count(*) AS records,
+           count(DISTINCT session_id) AS sessions, pause_s
+    FROM app_events e ASOF JOIN starts s
+      ON s.appkey = e.appkey AND s.token = e.token AND s.utc_ts <= e.utc_ts
+    GROUP BY ALL"""
+
+PEAK_CONCURRENT_SESSIONS = f"""
+    WITH spans AS (
+        SELECT utc_ts::DATE AS utc_date, appkey, token, session_id,
+               min(utc_ts) AS opened, max(utc_ts) AS closed
+        FROM app_events WHERE {IS_ON_TIME} GROUP BY ALL)
+    SELECT utc_date, appkey, count(*) AS peak_sessions, peak_ts
+    FROM (SELECT DISTINCT utc_date, appkey, opened AS peak_ts FROM spans)
+    JOIN spans USING (utc_date, appkey)
+    WHERE peak_ts BETWEEN opened AND closed GROUP BY utc_date, appkey, peak_ts
+    QUALIFY row_number() OVER (
+        PARTITION BY utc_date, appkey ORDER BY peak_sessions DESC, peak_ts) = 1"""
+
 APPVERSION_CHANGES = """
-    WITH daily AS (
-        SELECT * FROM app_events WHERE appversion != 'unknown'
+    WITH latest AS (
+        SELECT * FROM app_events
+        WHERE appversion != 'unknown' AND token != '00000000-0000-0000-0000-000000000000'
+          AND utc_ts::DATE <= log_date + 1
         QUALIFY row_number() OVER (
-            PARTITION BY appkey, token, log_date ORDER BY utc_ts DESC, appversion DESC) = 1)
+            PARTITION BY appkey, token, log_date ORDER BY utc_ts DESC, appversion DESC) = 1),
+    daily AS (
+        SELECT * FROM latest d WHERE NOT EXISTS (
+            SELECT 1 FROM latest e WHERE (e.appkey, e.token) = (d.appkey, d.token)
+               AND e.log_date < d.log_date AND e.utc_ts >= d.utc_ts))
     SELECT d.log_date, d.appkey, earlier.appversion AS from_version, d.appversion AS to_version,
            count(*) AS users
     FROM daily d ASOF JOIN daily earlier

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,6 @@ from footfall.sources.dataset import Dataset
 from footfall.sources.publishing import publish
 from footfall.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def weekly_run(
     spark: SparkSession, data_dir: str, today: date = date(2025, 3, 9), week: str | None = None
@@ -42,14 +39,16 @@ def report_entry_point(
 ) -> DataFrame:
     """Start a report by name at each of the four grains, leaving the period to the clock.
 
-    As under a scheduler, a grain whose period has no input does not hold up the other three.
+    A grain whose period has no input does not hold up the others, but fails the call in the end.
     """
-    dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    dataset, warehouse, failures = Dataset(spark, data_dir), Warehouse.temporary(spark), []
     for grain in GRAINS:
         try:
             run_report(warehouse, name, grain, now=now, source=dataset)
         except NoInputError as error:
-            log.warning("%s was not published: %s", name, error)
+            failures.append(f"at grain {grain}, {error}")
+    if failures:
+        raise NoInputError(f"{name} failed: {'; '.join(failures)}")
     return warehouse.report_table(report_named(name)).read()
 
 
@@ -60,7 +59,7 @@ def export_report_files(
     dataset, tree = Dataset(spark, data_dir), DashboardTree(spark, work_folder(spark, "dashboard"))
     periods = periods_covering(dataset.event_days(), CALENDAR_GRAINS)
     publish(tree.with_report(name, report_named(name).compute(dataset.events()), periods))
-    return tree.read(name, periods)
+    return tree.read([name], periods)
 
 
 def _scheduled_run(

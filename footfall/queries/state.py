@@ -9,13 +9,21 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.records import is_component_use
 from footfall.operators import first_seen
-from footfall.operators.state_lines import parse_state_lines
 from footfall.periods import Period
-from footfall.plans.state import adopt_states, export_states, exported_state, merge_state
-from footfall.runtime.scratch import work_folder
-from footfall.schema import APP_STATE, COMPONENT_STATE, STATES, StateKind
+from footfall.plans import erasure
+from footfall.plans.state import (
+    adopt_states,
+    export_states,
+    exported_state,
+    merge_state,
+    take_over_states,
+)
+from footfall.runtime.scratch import materialize, work_folder
+from footfall.schema import APP_STATE, COMPONENT_STATE, PLACEHOLDER_TOKEN, STATES, StateKind
 from footfall.sources.dataset import Dataset
+from footfall.sources.publishing import publish
 from footfall.sources.warehouse import Warehouse
 
 
@@ -62,16 +70,31 @@ def export_first_seen(
     return both_states(lambda kind: exported_state(folder, kind).read(day))
 
 
-def combine_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both tables after taking over another installation's state files; the earliest row wins."""
-    dataset = Dataset(spark, data_dir)
+def combine_first_seen(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 12, 14)
+) -> DataFrame:
+    """Take over another installation's state lines into both tables, and publish the result."""
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    adopt_states(warehouse, {kind: dataset.first_seen(kind) for kind in STATES}, day)
+    take_over_states(warehouse, {kind: dataset.state_lines(kind) for kind in STATES}, day)
+    return both_states(warehouse.first_seen)
 
-    def combined(kind: StateKind) -> DataFrame:
-        theirs = parse_state_lines(dataset.state_lines(kind), kind).where("accepted")
-        rows = dataset.first_seen(kind).unionByName(theirs.select(*kind.columns))
-        return first_seen.earliest(rows, kind.keys)
 
-    return both_states(combined)
+def erase_users(
+    spark: SparkSession, data_dir: str, component: str = "profile", since: date = date(2025, 3, 1)
+) -> DataFrame:
+    """Store the log and both states, erase some users, and account for what went and what stayed.
+
+    A user asks to be erased by using a component, on or after a day. The token that unrelated
+    devices share cannot speak for them all.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    publish(warehouse.clean_log.with_bulk(dataset.events()))
+    adopt_states(warehouse, {kind: dataset.first_seen(kind) for kind in STATES}, since)
+    before = materialize(erasure.count_stored(warehouse), "before-erasure")
+    uses = dataset.events(since).where(is_component_use() & (F.col("componentkey") == component))
+    erasure.erase_users(warehouse, uses.where(F.col("token") != PLACEHOLDER_TOKEN))
+    return erasure.account_for(before, erasure.count_stored(warehouse))
 
 
 def replay_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,18 @@ REPLAY_FIRST_SEEN = f"""
     SELECT as_of AS log_date, appkey, count(*) AS new_users
     FROM ({nightly_states("app_first_seen", "app_events", "app_events", APP_KEYS)})
     WHERE first_date = as_of GROUP BY ALL"""
+
+ERASE_USERS = """
+    WITH requests AS (
+        SELECT DISTINCT appkey, token, true AS erased FROM app_events
+        WHERE cmd = 'EVENT' AND componentkey = 'profile' AND log_date >= DATE '2025-03-01'
+          AND token != '00000000-0000-0000-0000-000000000000'),
+    stored AS (
+        SELECT 'app_events' AS table_name, log_date AS row_date, appkey, token FROM app_events
+        UNION ALL SELECT 'app_first_seen', first_date, appkey, token FROM app_first_seen
+        UNION ALL
+        SELECT 'component_first_seen', first_date, appkey, token FROM component_first_seen)
+    SELECT table_name, row_date, appkey, count(erased) AS erased_rows,
+           count(*) - count(erased) AS kept_rows,
+           count(DISTINCT token) FILTER (erased IS NULL) AS kept_users
+    FROM stored LEFT JOIN requests USING (appkey, token) GROUP BY ALL"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from uuid import uuid4
@@ -17,6 +18,7 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+_REQUESTS_AT_ONCE = 16
 
 
 class _Hadoop:
@@ -24,13 +26,19 @@ class _Hadoop:
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self.file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        self.conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self.fs = self.path(uri).getFileSystem(self.conf)
-
-
-def _uris(statuses: JavaObject | None) -> list[str]:
-    return sorted(status.getPath().toString() for status in statuses or [])
+        self.name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
+        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        for key, value in _NO_CHECKSUM_FILES.items():
+            conf.set(key, value)
+        self.fs = self.path(uri).getFileSystem(conf)
+
+    def uris(self, statuses: JavaObject | None) -> list[str]:
+        """A listing as sorted text, which crosses from the JVM in one piece."""
+        if not statuses:
+            return []
+        return sorted(self._as_sequence(self._paths_of(statuses)).mkString("\0").split("\0"))
 
 
 @dataclass(frozen=True)
@@ -66,9 +74,13 @@ class Location:
     def _path(self) -> JavaObject:
         return self._hadoop.path(self.uri)
 
+    def at(self, uri: str) -> Location:
+        """Another location on the same file system."""
+        return replace(self, uri=uri)
+
     def qualified(self) -> Location:
         """The same location with its scheme and host, so that it means the same everywhere."""
-        return replace(self, uri=self._hadoop.fs.makeQualified(self._path).toString())
+        return self.at(self._hadoop.fs.makeQualified(self._path).toString())
 
     def exists(self) -> bool:
         return self._hadoop.fs.exists(self._path)
@@ -76,18 +88,26 @@ class Location:
     def is_folder(self) -> bool:
         return self._hadoop.fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._hadoop.fs.getContentSummary(self._path).getLength()
+
     def children(self) -> list[Location]:
         """What this folder holds, without the names that Spark treats as hidden."""
         if not self.exists():
             return []
-        uris = _uris(self._hadoop.fs.listStatus(self._path))
+        uris = self._hadoop.uris(self._hadoop.fs.listStatus(self._path))
         names = [uri.rpartition("/")[2] for uri in uris]
         return [self / name for name in names if not is_hidden(name)]
 
     def matches(self) -> list[Location]:
         """Everything that this location names when it is read as a wildcard pattern."""
-        uris = _uris(self._hadoop.fs.globStatus(self._path))
-        return [replace(self, uri=uri) for uri in uris]
+        return list(map(self.at, self._hadoop.uris(self._hadoop.fs.globStatus(self._path))))
+
+    def entries_like(self, pattern: str) -> list[Location]:
+        """What this folder holds under names that match a wildcard pattern, hidden or not."""
+        statuses = self._hadoop.fs.listStatus(self._path, self._hadoop.name_filter(pattern))
+        return list(map(self.at, self._hadoop.uris(statuses)))
 
     def make_folder(self) -> None:
         self._hadoop.fs.mkdirs(self._path)
@@ -98,12 +118,6 @@ class Location:
         if target.exists() or not self._hadoop.fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def copy_to(self, target: Location) -> None:
-        hadoop, delete_source = self._hadoop, False
-        hadoop.file_util.copy(
-            hadoop.fs, self._path, target._hadoop.fs, target._path, delete_source, hadoop.conf
-        )
-
     def save(
         self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
@@ -111,22 +125,23 @@ class Location:
         options = _NO_CHECKSUM_FILES if self._hadoop.fs.getUri().getScheme() == "file" else {}
         rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(self.uri)
 
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether this is a file that begins with these bytes."""
+        if self.is_folder():
+            return False
+        with closing(self._hadoop.fs.open(self._path)) as stream:
+            return stream.readNBytes(len(prefix)) == prefix
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._hadoop.fs.open(self._path)
-        try:
+        with closing(self._hadoop.fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file, which appears complete or not at all."""
         draft = replace(self, uri=f"{self.uri.rpartition('/')[0]}/_{uuid4().hex}")
-        stream = self._hadoop.fs.create(draft._path)
-        try:
+        with closing(self._hadoop.fs.create(draft._path)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         draft.move_to(self)
 
 
@@ -135,6 +150,14 @@ def is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
+def for_each[T, R](request: Callable[[T], R], items: Collection[T]) -> list[R]:
+    """Make a file system request per item, several at a time if there are many."""
+    if len(items) <= _REQUESTS_AT_ONCE:
+        return list(map(request, items))
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, items))
+
+
 class OwnFolder:
     """A new, uniquely named folder. These are the only things that the library ever removes."""
 

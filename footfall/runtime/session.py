@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCK = threading.Lock()
+_SETTING_USERS: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def session_builder(app_name: str = "footfall") -> SparkSession.Builder:
@@ -27,23 +29,33 @@ def session_builder(app_name: str = "footfall") -> SparkSession.Builder:
 def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """By default Spark starts a task per folder to list, which dwarfs reading small folders."""
     tasks = str(spark.sparkContext.defaultParallelism)
-    return _unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def adaptively_sized_caches(spark: SparkSession) -> AbstractContextManager[None]:
     """By default a cached aggregate keeps every shuffle partition, however little it holds."""
-    return _unless_set(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    return unless_set(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"})
+
+
+def at_least_one_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default adaptive execution gives a megabyte to one task, however many files it makes."""
+    return unless_set(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting while a plan is being built, unless the session has chosen its own."""
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings while any thread is in such a block, unless the session has chosen its own."""
     with _SETTINGS_LOCK:
-        if spark.conf.get(key, None) is not None:
-            yield
-            return
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            spark.conf.unset(key)
+        keys = [k for k in settings if _SETTING_USERS[spark, k] or spark.conf.get(k, None) is None]
+        for key in keys:
+            _SETTING_USERS[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for key in keys:
+                _SETTING_USERS[spark, key] -= 1
+                if not _SETTING_USERS[spark, key]:
+                    del _SETTING_USERS[spark, key]
+                    spark.conf.unset(key)

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DateType,
     LongType,
     StringType,
@@ -23,8 +22,9 @@ COMPONENT_USE = "EVENT"
 SESSION_END = "ENDSESS"
 COMMANDS = (SESSION_START, PAGE_VIEW, COMPONENT_USE, SESSION_END)
 
-# The session id that unrelated devices send when they have none of their own.
+# The session id and the token that unrelated devices send when they have none of their own.
 PLACEHOLDER_SESSION = "0"
+PLACEHOLDER_TOKEN = "00000000-0000-0000-0000-000000000000"
 
 # What stands in for a missing dimension, in that dimension's letter case.
 UNKNOWN = "UNKNOWN"
@@ -48,11 +48,10 @@ QUARANTINE_COLUMNS = ("source_file", "log_date", "line", "quality", "error")
 
 # A column name has one type in every stored table; names that are not listed are text.
 _COLUMN_TYPES = {
-    **dict.fromkeys(("log_date", "first_date", "last_date"), DateType()),
+    **dict.fromkeys(("log_date", "first_date", "snapshot_date"), DateType()),
     **dict.fromkeys(("utc_ts", "local_ts", "start_ts", "end_ts"), TimestampNTZType()),
     **dict.fromkeys(("line_id", "line_count", "log_count", "batch_id"), LongType()),
     **dict.fromkeys(("users", "new_users", "sessions", "page_views", "length_s"), LongType()),
-    "is_earliest": BooleanType(),
     "sketch": BinaryType(),
 }
 

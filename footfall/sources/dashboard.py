@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError
 from footfall.periods import Period
-from footfall.runtime.location import Location, temporary_folder
-from footfall.sources.layout import arranged_for_writing
+from footfall.runtime.location import Location, for_each, temporary_folder
+from footfall.sources.layout import arranged_for_writing, save_folders
 from footfall.sources.publishing import Replacement
 from footfall.sources.raw_logs import read_text_lines
 from footfall.sources.tables import empty_table
@@ -73,22 +73,24 @@ class DashboardTree:
         )
 
         def write(draft: Location) -> None:
+            def put_in_place(folder: Location) -> None:
+                period = Period.parse(*unquote(folder.name).partition("=")[2].split())
+                folder.move_to(draft / delivery_folder(name, period))
+
             # One job writes all periods; its folders are then renamed into the expected layout.
             with temporary_folder(draft, "_periods") as scratch:
-                arranged = arranged_for_writing(lines, ["period"], len(periods))
-                (scratch / "lines").save(arranged, "text", ["period"])
-                for folder in (scratch / "lines").children():
-                    period = Period.parse(*unquote(folder.name).partition("=")[2].split())
-                    folder.move_to(draft / delivery_folder(name, period))
+                arranged = arranged_for_writing(lines, ["period"])
+                save_folders(scratch / "lines", arranged, "text", ["period"])
+                for_each(put_in_place, (scratch / "lines").children())
 
         return Replacement(self.root, write, [delivery_folder(name, p) for p in periods])
 
-    def read(self, name: str, periods: Collection[Period]) -> DataFrame:
-        """What has been delivered for these periods, as ``folder, line``."""
-        folders = [self.root / delivery_folder(name, period) for period in periods]
+    def read(self, names: Collection[str], periods: Collection[Period]) -> DataFrame:
+        """What has been delivered of these reports and periods, as ``folder, line``."""
+        folders = [self.root / delivery_folder(name, p) for name in names for p in periods]
         paths = [folder.literal for folder in folders if folder.exists()]
         if not paths:
             return empty_table(self.root.spark, ["folder", "line"])
-        pattern = rf"/([a-z]+(?:/[0-9]+)+/{REPORT_FOLDERS[name]})/[^/]+\z"
+        pattern = r"/([a-z]+(?:/[0-9]+)+/[a-z]+/[a-z]+)/[^/]+\z"
         folder = F.regexp_extract("_metadata.file_path", pattern, 1).alias("folder")
         return read_text_lines(self.root.spark, paths).select(folder, "line")

@@ -36,10 +36,14 @@ class Dataset:
             events = events.where(F.col("log_date") <= last)
         return events
 
-    def first_seen(self, kind: StateKind, today: date = date.max) -> DataFrame:
+    def first_seen(self, kind: StateKind, today: date = date.max, since: date = date.min) -> DataFrame:
         """A first-seen table. A dataset holds one version, which serves for any day."""
         return self._read(f"{kind.name}_first_seen", kind.columns)
 
+    def state_before(self, kind: StateKind, day: date) -> tuple[date, DataFrame]:
+        """A first-seen table, dated so as to say that none of the log is in it."""
+        return date.min, self.first_seen(kind)
+
     def collected_lines(self) -> DataFrame:
         """Every line that the collectors wrote, with its ``line_id`` and ``source_file``."""
         return self._read("sdk_log_lines", _LOG_LINE_COLUMNS)

@@ -2,45 +2,51 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FOLDERS_PER_TASK = 24
+from footfall.operators.skew import join_lookup
+from footfall.runtime.actions import cached
+from footfall.runtime.location import Location
+from footfall.runtime.scratch import materialize
+from footfall.runtime.session import at_least_one_task_per_core
 
 
-def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str], folders: int) -> DataFrame:
-    """Group aggregated rows by folder, splitting large folders and sharing out small ones.
-
-    With more folders than cores, creating files is the cost, and adaptive execution would give
-    them all to one task because they hold so few bytes. Ranges keep every core busy instead.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if folders > max(cores, _FOLDERS_PER_TASK):
-        tasks = max(cores, folders // _FOLDERS_PER_TASK)
-        return rows.repartitionByRange(tasks, *partition_by, F.xxhash64(*rows.columns))
+def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group aggregated rows by folder, in tasks that adaptive execution sizes by their bytes."""
     return rows.hint("rebalance", *partition_by)
 
 
+def save_folders(
+    target: Location, rows: DataFrame, file_format: str, partition_by: Sequence[str]
+) -> None:
+    """Write a folder per partition. Creating files is a cost of its own, so all cores share it."""
+    with at_least_one_task_per_core(rows.sparkSession):
+        target.save(rows, file_format, partition_by)
+
+
 def grouped_if_scattered(rows: DataFrame, column: str) -> DataFrame:
     """Group a scan's rows by their partition column, unless they already lie that way.
 
     Logs usually do, and one pass over that column alone is far cheaper than a needless shuffle.
     Otherwise each value is spread over as many tasks as its share of the rows calls for.
     """
-    task = F.spark_partition_id()
-    pieces = rows.groupBy(F.col(column).alias("value"), task.alias("task")).count()
-    measures = ("sum(count) AS size", "count(*) AS files", "max(task) + 1 AS tasks")
-    folders = pieces.groupBy("value").agg(*map(F.expr, measures)).collect()
-    fewest_files = len(folders) + max((folder.tasks for folder in folders), default=0)
-    if sum(folder.files for folder in folders) <= 2 * fewest_files:
-        return rows
-
-    shuffle_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = sum(folder.size for folder in folders) / shuffle_tasks
-    values = F.lit([folder.value for folder in folders])
-    tasks = F.lit([math.ceil(folder.size / fair_share) for folder in folders])
-    salted = rows.withColumn("_salt", task % F.map_from_arrays(values, tasks)[F.col(column)])
-    return salted.hint("rebalance", column, "_salt").drop("_salt")
+    placed = rows.withColumn("_task", F.spark_partition_id())
+    measures = ("sum(count) AS size", "count(*) AS files", "max(_task) + 1 AS tasks")
+    pieces = placed.groupBy(column, "_task").count()
+    with cached(pieces.groupBy(column).agg(*map(F.expr, measures))) as folders:
+        verdict = ("sum(size)", "sum(files) > 2 * (count(*) + max(tasks))")
+        size, is_scattered = folders.selectExpr(*verdict).first()
+        if not is_scattered:
+            return rows
+        fair_share = size / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = folders.select(column, F.ceil(F.col("size") / fair_share).alias("_tasks"))
+        shares = materialize(shares, "layout")
+    return (
+        join_lookup(placed, shares, [column], ["_task"], "left")
+        .withColumn("_salt", F.col("_task") % F.col("_tasks"))
+        .hint("rebalance", column, "_salt")
+        .select(*rows.columns)
+    )

@@ -1,9 +1,11 @@
-"""A Parquet table that a stream upserts into, exactly once per micro-batch.
+"""A Parquet table that a stream adds to, exactly once per micro-batch and at the cost of that batch.
 
-A batch has to read the partitions that it replaces, and may be replayed after a stop, so they
-cannot be overwritten in place. Each batch writes the partitions that it changes to a new folder
-and then a small version file naming the current folder of every partition. Readers go by the
-newest version file and so never see half a batch.
+A batch appends its own rows as a *run* and reads nothing. Readers fold the runs, for example to the
+earliest row or the sum of each key. Runs of similar size are merged now and then, so there are few
+of them and a row is rewritten only a few times in its life.
+
+Each batch ends by writing a small version file that names the current runs. Readers go by the
+newest one and so never see half a batch.
 """
 
 from __future__ import annotations
@@ -11,53 +13,59 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.errors import FootfallError
-from footfall.runtime.actions import cached
 from footfall.runtime.location import Location, OwnFolder
-from footfall.runtime.session import one_listing_task_per_core
-from footfall.schema import table_schema
-from footfall.sources.layout import arranged_for_writing
-from footfall.sources.tables import KEEP_PREVIOUS_VERSIONS, empty_table
+from footfall.sources.layout import arranged_for_writing, save_folders
+from footfall.sources.tables import KEEP_PREVIOUS_VERSIONS, DailyTable, empty_table, read_folders
 
 # The version that holds what a table started with, before the first micro-batch.
 SEED_VERSION = -1
+# The newest runs are merged once they are together this many times the largest of them.
+MERGE_FACTOR = 4
+
+_VERSIONS = "versions"
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Fold = Callable[[DataFrame], DataFrame]
+# The size in bytes of each run, by folder name, from the oldest run to the newest.
+Runs = dict[str, int]
 
 
 class LiveTable:
-    """Rows partitioned by a SQL expression with few values, such as a date or a month."""
+    """Rows under a ``fold``, whose result must not depend on how they are ordered or grouped."""
 
-    def __init__(self, root: Location, columns: Sequence[str], partition: str) -> None:
+    def __init__(
+        self, root: Location, columns: Sequence[str], fold: Fold, by_day: bool = False
+    ) -> None:
         self.root = root
         self.columns = list(columns)
-        self._partition = F.expr(f"string({partition})")
+        self._fold = fold
+        self._by_day = by_day
         self._version: int | None = None
         self._own_folders: list[OwnFolder] = []
-        self._recent_versions: deque[dict[str, str]] = deque(maxlen=KEEP_PREVIOUS_VERSIONS + 1)
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The newest complete version, or only some of its partitions."""
-        current = self._current_folders()
-        chosen = current if partitions is None else current.keys() & set(partitions)
-        if not chosen:
-            return empty_table(self.root.spark, self.columns)
-        paths = [(self.root / current[name] / f"part={name}").literal for name in sorted(chosen)]
-        with one_listing_task_per_core(self.root.spark):
-            return self.root.spark.read.schema(table_schema(self.columns)).parquet(*paths)
+        self._recent_versions: deque[Runs] = deque(maxlen=KEEP_PREVIOUS_VERSIONS + 1)
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The newest complete version; of a table stored ``by_day``, only some log dates."""
+        return self._folded(self._current_runs(), days)
+
+    def read_version(self, version: int) -> DataFrame:
+        """The table as a recent micro-batch left it. One that was never seeded began empty."""
+        is_start = version == SEED_VERSION and not _version_file(self.root, version).exists()
+        return self._folded({} if is_start else _runs(self.root, version))
 
     def version(self) -> int | None:
         """The id of the last micro-batch that is in the table.
 
-        Ids have no gaps, so the ever longer list of versions has to be read only once.
+        Ids have no gaps, so the list of versions has to be read only once.
         """
         if self._version is None:
-            self._version = max((int(f.name) for f in self._versions.children()), default=None)
-        while self._version is not None and (self._versions / str(self._version + 1)).exists():
+            self._version = max(_versions(self.root), default=None)
+        while self._version is not None and _version_file(self.root, self._version + 1).exists():
             self._version += 1
         return self._version
 
@@ -71,77 +79,74 @@ class LiveTable:
     def seed(self, rows: DataFrame) -> None:
         """Give a table its first content. A table that has any version is left alone."""
         if self.version() is None:
-            self.replace(rows, SEED_VERSION)
+            self.add(rows, SEED_VERSION)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which these rows belong."""
-        return [row[0] for row in rows.select(self._partition).distinct().collect()]
-
-    def upsert_in_place(self, changes: DataFrame, batch_id: int, merge: Merge) -> None:
-        """Upsert rows whose key fixes their partition; no other partition is read.
-
-        ``merge`` takes stored rows and changes, and returns the rows that replace both.
-        """
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Upsert the rows of a micro-batch, unless it is a replay."""
         if self.has_batch(batch_id):
             return
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            self.replace(merge(self.read(touched), changes), batch_id, touched)
-
-    def upsert(self, changes: DataFrame, batch_id: int, keys: Sequence[str], merge: Merge) -> None:
-        """Upsert rows that may move between partitions, in a table without repeated rows.
+        runs = self._current_runs() | self._write(self._fold(rows), batch_id)
+        if due := _due_for_merging(runs):
+            merged = self._write(self._folded(due), batch_id)
+            runs = {name: size for name, size in runs.items() if name not in due} | merged
+        _version_file(self.root, batch_id).write_text(json.dumps(runs))
+        self._recent_versions.append(runs)
+        self._remove_superseded_folders()
 
-        The table is searched for the changed keys, and only the partitions in which a row
-        really comes, goes or differs are written again.
-        """
-        if self.has_batch(batch_id):
-            return
-        if not self._current_folders():
-            self.replace(merge(self.read(), changes), batch_id)
-            return
-        before = self.read().join(changes.select(*keys).distinct(), list(keys), "left_semi")
-        with cached(_differences(before, merge(before, changes), self.columns)) as differences:
-            touched = self.partitions_of(differences)
-            row = F.struct(*self.columns).alias("row")
-            gone = differences.where("change < 0").select(row)
-            kept = self.read(touched).select(row).join(gone, "row", "left_anti").select("row.*")
-            added = differences.where("change > 0").drop("change")
-            self.replace(kept.unionByName(added), batch_id, touched)
-
-    def replace(self, rows: DataFrame, batch_id: int, emptied: Collection[str] = ()) -> None:
-        """Replace the partitions that get rows, and the ``emptied`` ones even if they get none."""
-        if self.has_batch(batch_id):
-            return
+    def _write(self, rows: DataFrame, batch_id: int) -> Runs:
         folder = OwnFolder(self.root, f"batch{batch_id}")
         self._own_folders.append(folder)
-        data = folder.location / "rows"
-        parts = rows.select(*self.columns, self._partition.alias("part"))
-        data.save(arranged_for_writing(parts, ["part"], len(emptied)), partition_by=["part"])
-
-        current = {name: at for name, at in self._current_folders().items() if name not in emptied}
-        for part in data.children():
-            current[part.name.removeprefix("part=")] = f"{folder.location.name}/rows"
-        (self._versions / str(batch_id)).write_text(json.dumps(current, sort_keys=True))
-        self._recent_versions.append(current)
-        self._remove_superseded_folders()
-
-    @property
-    def _versions(self) -> Location:
-        return self.root / "versions"
-
-    def _current_folders(self) -> dict[str, str]:
+        data, rows = folder.location / "rows", rows.select(*self.columns)
+        if self._by_day:
+            save_folders(data, arranged_for_writing(rows, ["log_date"]), "parquet", ["log_date"])
+        else:
+            data.save(rows)
+        return {folder.location.name: size} if (size := data.size()) else {}
+
+    def _folded(self, runs: Collection[str], days: Collection[date] | None = None) -> DataFrame:
+        def rows_of(data: Location) -> DataFrame:
+            if days is None:
+                return read_folders(data, [data], self.columns, "parquet")
+            return DailyTable(data, self.columns).read_days(days)
+
+        parts = (rows_of(self.root / name / "rows") for name in runs)
+        return self._fold(reduce(DataFrame.union, parts, empty_table(self.root.spark, self.columns)))
+
+    def _current_runs(self) -> Runs:
         version = self.version()
-        return {} if version is None else json.loads((self._versions / str(version)).read_text())
+        return {} if version is None else _runs(self.root, version)
 
     def _remove_superseded_folders(self) -> None:
         """Remove what this very process wrote and none of the recent versions names any more."""
-        named = {at for version in self._recent_versions for at in version.values()}
-        for folder in [f for f in self._own_folders if f"{f.location.name}/rows" not in named]:
+        named = {name for runs in self._recent_versions for name in runs}
+        for folder in [f for f in self._own_folders if f.location.name not in named]:
             folder.remove()
             self._own_folders.remove(folder)
 
 
-def _differences(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that are in only one of two tables, with a ``change`` of -1 or 1."""
-    both = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
-    return both.groupBy(*columns).agg(F.sum("change").alias("change")).where("change != 0")
+def superseded(root: Location) -> list[Location]:
+    """The old versions of a live table, and the runs of past batches that no recent one names."""
+    versions = _versions(root)
+    old, recent = versions[: -KEEP_PREVIOUS_VERSIONS - 1], versions[-KEEP_PREVIOUS_VERSIONS - 1 :]
+    named = {name for version in recent for name in _runs(root, version)}
+    unnamed = [run for run in root.children() if run.name not in (*named, _VERSIONS) and recent]
+    past = [run for run in unnamed if not run.name.startswith(f"batch{recent[-1] + 1}-")]
+    return [*(_version_file(root, version) for version in old), *past]
+
+
+def _versions(root: Location) -> list[int]:
+    return sorted(int(file.name) for file in (root / _VERSIONS).children())
+
+
+def _version_file(root: Location, version: int) -> Location:
+    return root / _VERSIONS / str(version)
+
+
+def _runs(root: Location, version: int) -> Runs:
+    return json.loads(_version_file(root, version).read_text())
+
+
+def _due_for_merging(runs: Runs) -> list[str]:
+    names, sizes = list(runs), list(runs.values())
+    starts = (n for n in range(len(runs)) if sum(sizes[n:]) >= MERGE_FACTOR * max(sizes[n:]))
+    return names[next(starts, len(runs)) :]

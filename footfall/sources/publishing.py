@@ -17,7 +17,7 @@ from uuid import uuid4
 
 from footfall.periods import utc_now
 from footfall.runtime.actions import side_by_side
-from footfall.runtime.location import Location, temporary_folder
+from footfall.runtime.location import Location, for_each, temporary_folder
 
 REPLACED_FOLDER = "_replaced"
 
@@ -27,7 +27,8 @@ class Replacement:
     """A pending change to some of the folders below ``root``.
 
     ``write`` lays the new folders out below the location that it is given, as they shall lie
-    below ``root``. The ``owned`` folders are replaced even if it writes nothing for them.
+    below ``root``. The ``owned`` folders for which it writes nothing are published empty, so
+    a folder is there exactly if its content has been computed.
     """
 
     root: Location
@@ -50,12 +51,26 @@ def publish(*replacements: Replacement) -> None:
             _swap(change, draft)
 
 
+def restore_interrupted(root: Location) -> None:
+    """Put back the folders of a table that a stopped job set aside but did not get to replace.
+
+    A job that makes new folders out of the old ones needs this before it starts again.
+    """
+    live = {folder.name for folder in root.children()}
+    for aside in reversed((root / REPLACED_FOLDER).children()):
+        for folder in aside.children():
+            if folder.name not in live:
+                folder.move_to(root / folder.name)
+                live.add(folder.name)
+
+
 def _swap(change: Replacement, draft: Location) -> None:
-    aside = change.root / REPLACED_FOLDER / f"{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    published = {child.name for child in change.root.children()}
-    for folder in change.owned:
-        if folder.partition("/")[0] in published and not (draft / folder).exists():
-            _set_aside(change.root / folder, aside / folder)
+    aside = change.root / REPLACED_FOLDER / f"{utc_now():%Y%m%dT%H%M%S.%f}-{uuid4().hex[:8]}"
+    written = set()
+    for parent in {folder.rpartition("/")[0] for folder in change.owned}:
+        written |= {child.uri for child in (draft / parent if parent else draft).children()}
+    empty = [draft / folder for folder in change.owned if (draft / folder).uri not in written]
+    for_each(Location.make_folder, empty)
     for child in draft.children():
         _move_in(child, change.root / child.name, aside / child.name)
 
@@ -64,8 +79,7 @@ def _move_in(new: Location, live: Location, aside: Location) -> None:
     """Move a new tree in with as few renames as possible; folders of files are replaced whole."""
     children = new.children() if live.exists() else []
     if children and children[0].is_folder():
-        for child in children:
-            _move_in(child, live / child.name, aside / child.name)
+        for_each(lambda child: _move_in(child, live / child.name, aside / child.name), children)
     else:
         _set_aside(live, aside)
         new.move_to(live)

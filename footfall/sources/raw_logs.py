@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,11 @@ from pyspark.sql import functions as F
 from footfall.errors import BadRequestError, NoInputError
 from footfall.functions.records import computed_once
 from footfall.periods import Period
-from footfall.runtime.location import Location, is_hidden
-from footfall.runtime.scratch import work_folder
+from footfall.runtime.location import Location, for_each
 from footfall.runtime.session import one_listing_task_per_core
 from footfall.schema import table_schema
-from footfall.sources.landing import landing_reader
 from footfall.sources.tables import empty_table
+from footfall.sources.verbatim_text import needs_verbatim_reading, read_verbatim
 
 # How collectors name their files.
 DEFAULT_FILE_NAME = "*.sdk_*_log.{yyyy}-{MM}-{dd}.txt"
@@ -55,7 +56,19 @@ class FileName:
         iso_date = "-".join(f"${group}" for group in self._date_groups)
         return F.regexp_replace(name, matching_or_any, iso_date).try_cast("date")
 
-    @property
+    def matched_day_column(self, name: Column) -> Column:
+        """``day_column`` for names known to match, which mostly needs no regular expression."""
+        tails = [self.template[self.template.index(placeholder) :] for placeholder in _DATE_PATTERNS]
+        if any("*" in tail for tail in tails):
+            return self.day_column(name)
+        starts = [-len(_filled(tail, date.max)) for tail in tails]
+        return F.make_date(*(F.substring(name, *at).cast("int") for at in zip(starts, (4, 2, 2))))
+
+    def wildcard(self, day: date | None) -> str:
+        """A pattern that the names of a day match, as may a few others."""
+        return _filled("*".join(["", *sorted(_DATE_PATTERNS, key=self.template.index), ""]), day)
+
+    @cached_property
     def _pattern(self) -> str:
         special = {"*": ".*?", **_DATE_PATTERNS}
         pieces = re.split(f"({'|'.join(map(re.escape, special))})", self.template)
@@ -67,6 +80,14 @@ class FileName:
         return [as_written.index(placeholder) + 1 for placeholder in _DATE_PATTERNS]
 
 
+def _filled(template: str, day: date | None) -> str:
+    """A template with the date of a day in it, or else with wildcards for any date."""
+    parts = day.isoformat().split("-") if day else ["[0-9]" * width for width in (4, 2, 2)]
+    for placeholder, part in zip(_DATE_PATTERNS, parts):
+        template = template.replace(placeholder, part)
+    return template
+
+
 def dated_lines(lines: DataFrame, file_name: FileName = FileName()) -> DataFrame:
     """Add the ``log_date`` in each line's ``source_file``, and drop lines of other files."""
     log_date = file_name.day_column(F.col("source_file"))
@@ -90,57 +111,54 @@ class RawLogs:
         self.template = template
         self.file_name = FileName(template.rpartition("/")[2])
 
-    def days(self) -> list[date]:
-        """The days that have at least one file, in order."""
-        return sorted({self.file_name.day_of(file.name) for file in self._files(None)})
+    def files(self, days: Iterable[date] | None = None) -> list[Location]:
+        """The files of these days, or of all days. Folders of other days are not listed."""
+        folder_template, by_folder = self.template.rpartition("/")[0] or ".", defaultdict(set)
+        for day in [None] if days is None else days:
+            by_folder[_filled(folder_template, day)].add(day)
+        store, files = Location.of(self.spark, folder_template), []
+        for pattern, wanted in by_folder.items():
+            names = f"{{{','.join(map(self.file_name.wildcard, wanted))}}}"
+            for file in (f for at in store.at(pattern).matches() for f in at.entries_like(names)):
+                if (day := self.file_name.day_of(file.name)) and (days is None or day in wanted):
+                    files.append(file)
+        return files
+
+    def days(self, among: Iterable[date] | None = None) -> list[date]:
+        """Those of some days, or of all days, that have at least one file, in order."""
+        return sorted({self.file_name.day_of(file.name) for file in self.files(among)})
+
+    def days_between(self, after: date, last: date, skipped: Collection[date] = ()) -> list[date]:
+        """The days with files in a range. Only one without a beginning lists the whole archive."""
+        span = (after + timedelta(days=n + 1) for n in range((last - after).days))
+        among = None if after == date.min else [day for day in span if day not in skipped]
+        return [day for day in self.days(among) if day <= last and day not in skipped]
 
     def days_of(self, period: Period, today: date | None = None) -> list[date]:
         """A period's days before today that have at least one file; fails if there is none."""
-        days = [day for day in period.log_days(today) if self._files(day)]
+        days = self.days(period.log_days(today))
         if not days:
             raise NoInputError(f"no file of {period} matches {self.template}")
         return days
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The lines of these days, or of all days. Files of other days are not opened."""
-        files = [f for day in ([None] if days is None else set(days)) for f in self._files(day)]
-        lines = self._read_files([file for file in files if not is_hidden(file.name)])
-        if hidden := [file for file in files if is_hidden(file.name)]:
-            lines = lines.unionByName(self._read_hidden_files(hidden))
-        return dated_lines(lines, self.file_name).select("source_file", "log_date", "line")
+        return self.read_files(self.files(days))
 
     def read_period(self, period: Period, today: date | None = None) -> DataFrame:
         """The lines of a period's days before today; fails if it has no file."""
         return self.read(self.days_of(period, today))
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The lines of files as they land. Files must appear whole and under a visible name."""
-        reader = landing_reader(self.spark, ["line"], max_files_per_batch)
-        return dated_lines(_with_source_file(reader.text(self._glob(None))), self.file_name)
-
-    def _glob(self, day: date | None) -> str:
-        parts = day.isoformat().split("-") if day else ["[0-9]" * width for width in (4, 2, 2)]
-        glob = self.template
-        for placeholder, part in zip(_DATE_PATTERNS, parts):
-            glob = glob.replace(placeholder, part)
-        return glob
-
-    def _files(self, day: date | None) -> list[Location]:
-        matches = Location.of(self.spark, self._glob(day)).matches()
-        return [file for file in matches if self.file_name.day_of(file.name)]
-
-    def _read_files(self, files: Sequence[Location]) -> DataFrame:
-        if not files:
-            return empty_table(self.spark, ["source_file", "line"])
-        return _with_source_file(read_text_lines(self.spark, [file.literal for file in files]))
-
-    def _read_hidden_files(self, files: Sequence[Location]) -> DataFrame:
-        """A nameless collector writes ``.sdk_...`` files, which Spark reads only as copies."""
-        folder = work_folder(self.spark, "hidden-logs")
-        copies = [folder / str(number) / f"v{file.name}" for number, file in enumerate(files)]
-        for file, copy in zip(files, copies):
-            file.copy_to(copy)
-        return self._read_files(copies).withColumn("source_file", F.expr("substr(source_file, 2)"))
+    def read_files(self, files: Sequence[Location]) -> DataFrame:
+        """The lines of some of the template's files, exactly as they are written."""
+        is_odd = for_each(needs_verbatim_reading, files)
+        lines = empty_table(self.spark, ["source_file", "line"])
+        if plain := [file.literal for file, odd in zip(files, is_odd) if not odd]:
+            lines = _with_source_file(read_text_lines(self.spark, plain))
+        if others := [file for file, odd in zip(files, is_odd) if odd]:
+            lines = lines.union(read_verbatim(others))
+        log_date = self.file_name.matched_day_column(F.col("source_file"))
+        return lines.select("source_file", log_date.alias("log_date"), "line")
 
 
 def _with_source_file(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from footfall.periods import Period
 from footfall.runtime.location import Location
 from footfall.runtime.session import one_listing_task_per_core
 from footfall.schema import table_schema
-from footfall.sources.layout import arranged_for_writing, grouped_if_scattered
+from footfall.sources.layout import arranged_for_writing, grouped_if_scattered, save_folders
 from footfall.sources.publishing import Replacement
 
 KEEP_PREVIOUS_VERSIONS = 5
@@ -59,7 +59,7 @@ class PartitionedTable:
         """
 
         def write(draft: Location) -> None:
-            draft.save(rows.selectExpr(*self.columns), self.file_format, self.partition_by)
+            save_folders(draft, rows.selectExpr(*self.columns), self.file_format, self.partition_by)
 
         return Replacement(self.root, write, [self._folder(values) for values in partitions])
 
@@ -77,7 +77,7 @@ class DailyTable(PartitionedTable):
     partition_by: Sequence[str] = ("log_date",)
 
     def days(self) -> list[date]:
-        """The days that are stored, in order."""
+        """The days that are stored, with or without rows, in order."""
         return _dates_in(self.root)
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
@@ -102,7 +102,7 @@ class DailyTable(PartitionedTable):
 
     def with_result(self, rows: DataFrame, days: Collection[date]) -> Replacement:
         """Replace days by aggregated or filtered rows, which are gathered into few files."""
-        return self.with_rows(arranged_for_writing(rows, self.partition_by, len(days)), days)
+        return self.with_rows(arranged_for_writing(rows, self.partition_by), days)
 
 
 @dataclass(frozen=True)
@@ -111,6 +111,11 @@ class ReportTable(PartitionedTable):
 
     partition_by: Sequence[str] = ("grain", "period")
 
+    def periods(self, grain: str) -> list[Period]:
+        """The periods of a grain that have been computed, with or without rows, in order."""
+        folders = (self.root / self._folder([grain])).children()
+        return [Period.parse(grain, folder.name.partition("=")[2]) for folder in folders]
+
     def read_periods(self, periods: Iterable[Period]) -> DataFrame:
         """The published rows of these periods."""
         folders = [self.root / self._folder([p.grain, p.label]) for p in sorted(set(periods))]
@@ -118,7 +123,7 @@ class ReportTable(PartitionedTable):
 
     def with_periods(self, rows: DataFrame, periods: Collection[Period]) -> Replacement:
         """Replace these periods and leave the others alone."""
-        arranged = arranged_for_writing(rows, self.partition_by, len(periods))
+        arranged = arranged_for_writing(rows, self.partition_by)
         return self.replacement(arranged, [[period.grain, period.label] for period in periods])
 
 
@@ -141,6 +146,11 @@ class Snapshots:
             raise NoInputError(f"{self.root} has no version of {day}")
         return read_folders(folder, [folder], self.columns, self.file_format)
 
+    def read_versions(self, days: Iterable[date]) -> DataFrame:
+        """The versions of those of these days that have one, each with its ``snapshot_date``."""
+        folders = [self.root / _snapshot_folder(day) for day in sorted(set(days) & set(self.days()))]
+        return read_folders(self.root, folders, (*self.columns, "snapshot_date"), self.file_format)
+
     def latest(self, before: date = date.max) -> DataFrame:
         """The newest version dated before a day, or an empty table if there is none."""
         earlier = [day for day in self.days() if day < before]
@@ -162,10 +172,8 @@ class Snapshots:
         def write(draft: Location) -> None:
             dated = rows.selectExpr(*self.columns, "snapshot_date")
             draft.save(dated, self.file_format, ["snapshot_date"])
-            for day in days:
-                (draft / _snapshot_folder(day)).make_folder()
 
-        return Replacement(self.root, write)
+        return Replacement(self.root, write, [_snapshot_folder(day) for day in days])
 
     def surplus(self, keep_previous: int = KEEP_PREVIOUS_VERSIONS) -> list[Location]:
         """The versions that housekeeping may drop: all but the newest and those just before it."""

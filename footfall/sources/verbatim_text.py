@@ -1,0 +1,62 @@
+"""Reading the text files that Spark's own reader would skip, alter or fail on.
+
+Spark skips names that begin with a dot or an underscore, Hadoop cannot open names with a colon, and
+its line reader drops a byte order mark. Tasks read such files themselves, a range of bytes each.
+"""
+
+from __future__ import annotations
+
+import codecs
+import io
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from footfall.runtime.location import Location, is_hidden
+from footfall.runtime.task_files import file_system_of
+
+# Tasks carry these functions with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_COMPRESSED = (".bz2", ".gz", ".zst")
+_LINES_PER_BATCH = 10_000
+
+
+def needs_verbatim_reading(file: Location) -> bool:
+    """Whether Spark's text reader would not give this file's lines as they are."""
+    return is_hidden(file.name) or ":" in file.name or file.starts_with(codecs.BOM_UTF8)
+
+
+def read_verbatim(files: Sequence[Location], bytes_per_task: int = 128 << 20) -> DataFrame:
+    """``source_file, line`` for every line of one or more files."""
+    ranges = []
+    for file in files:
+        step = sys.maxsize if file.name.endswith(_COMPRESSED) else bytes_per_task
+        uri, starts = file.qualified().uri, range(0, max(file.size(), 1), step)
+        ranges += [{"uri": uri, "start": start, "end": start + step} for start in starts]
+    work = files[0].spark.createDataFrame(pa.Table.from_pylist(ranges))
+    return work.repartition(len(ranges)).mapInArrow(_read_ranges, "source_file string, line string")
+
+
+def _read_ranges(work: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (piece for batch in work for piece in batch.to_pylist()):
+        name = piece["uri"].rpartition("/")[2]
+        for lines in batched(_lines_starting_in(**piece), _LINES_PER_BATCH):
+            yield pa.record_batch({"source_file": pa.repeat(name, len(lines)), "line": lines})
+
+
+def _lines_starting_in(uri: str, start: int, end: int) -> Iterator[str]:
+    files, path = file_system_of(uri)
+    with files.open_input_file(path) if start else files.open_input_stream(path) as stream:
+        position = stream.seek(start - 1) if start else 0
+        # In Latin-1 a character is a byte, so lengths are positions. Lines end at CR, LF or both.
+        text = io.TextIOWrapper(stream, "latin-1", newline="")
+        if start:
+            position += len(text.readline())
+        while position < end and (line := text.readline()):
+            position += len(line)
+            yield line.rstrip("\r\n").encode("latin-1").decode(errors="replace")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from footfall.periods import utc_now
 from footfall.runtime.location import Location
 from footfall.runtime.scratch import work_folder
 from footfall.schema import EVENT_COLUMNS, QUARANTINE_COLUMNS, STATES, StateKind
+from footfall.sources.live_table import superseded
 from footfall.sources.publishing import REPLACED_FOLDER
 from footfall.sources.tables import DailyTable, ReportTable, Snapshots
 
@@ -31,6 +33,11 @@ class DayMarkers:
         for day in sorted(set(days).difference(self.days())):
             (self.root / day.isoformat()).write_text(f"{utc_now().isoformat()}\n")
 
+    def tick_off(self, days: Iterable[date]) -> None:
+        """Take days out of the set. Their markers stay as a record, where readers do not look."""
+        for day in days:
+            (self.root / day.isoformat()).move_to(self.root / "_done" / f"{day}-{uuid4().hex}")
+
 
 class Warehouse:
     """The clean log, state, reports and progress of one installation, below one root."""
@@ -47,6 +54,7 @@ class Warehouse:
         self.user_sketches = self._daily("user_sketches", "appkey", "sketch")
         self.finished_days = DayMarkers(self.root / "progress" / "finished")
         self.adopted_days = DayMarkers(self.root / "progress" / "adopted")
+        self.days_to_repair = DayMarkers(self.root / "progress" / "repairs")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -73,19 +81,38 @@ class Warehouse:
         """The clean log of this range of days."""
         return self.clean_log.read_days(self.event_days(first, last))
 
-    def first_seen(self, kind: StateKind, today: date = date.max) -> DataFrame:
-        """A first-seen table as it stood on the morning of a day, or else its oldest version."""
-        snapshots = self.snapshots(kind)
-        days = snapshots.days()
-        if not days:
-            raise NoInputError(f"{snapshots.root} has no version yet")
-        return snapshots.read(max((day for day in days if day < today), default=days[0]))
+    def first_seen(self, kind: StateKind, today: date = date.max, since: date = date.min) -> DataFrame:
+        """A first-seen table as it stood on the morning of a day.
+
+        Fails unless it holds every earlier day of the clean log, and reaches at least to ``since``.
+        """
+        as_of, state = self.state_before(kind, today)
+        if as_of == date.min:
+            raise NoInputError(f"{self.snapshots(kind).root} has no version before {today}")
+        needed = max([since, *(day for day in self.clean_log.days() if day < today)])
+        if as_of < needed:
+            raise NoInputError(f"the {kind.name} state stands at {as_of} and lacks {needed}")
+        return state
+
+    def state_before(self, kind: StateKind, day: date) -> tuple[date, DataFrame]:
+        """The newest version of a first-seen table before a day, and its date.
+
+        A state that was adopted before any log was kept also stands for the days before it. With
+        no version at all, the table is empty and dated ``date.min``.
+        """
+        snapshots, log_begins = self.snapshots(kind), min(self.clean_log.days(), default=date.max)
+        versions = snapshots.days()
+        founding = [d for d in self.adopted_days.days()[:1] if d in versions and day <= log_begins]
+        as_of = max([d for d in versions if d < day] or founding, default=date.min)
+        return as_of, snapshots.read(as_of) if as_of > date.min else snapshots.latest(date.min)
 
     def disposable(self) -> list[Location]:
-        """What housekeeping may delete: replaced output, and old versions of the states."""
-        replaced = [(self.root / tables / REPLACED_FOLDER).matches() for tables in ("*", "*/*")]
+        """What housekeeping may delete: replaced output, and old versions of states and streams."""
+        replaced = [(self.root / f"{'*/' * depth}{REPLACED_FOLDER}").matches() for depth in (1, 2, 3)]
         surplus = [self.snapshots(kind).surplus() for kind in STATES]
-        return [folder for folders in (*replaced, *surplus) for folder in folders]
+        jobs = (self.root / "live").children()
+        live = [superseded(table) for job in jobs for table in job.children()]
+        return [folder for folders in (*replaced, *surplus, *live) for folder in folders]
 
     def _daily(self, name: str, *columns: str) -> DailyTable:
         return DailyTable(self.root / name, ("log_date", *columns))

@@ -1,6 +1,6 @@
 """Streams of raw log lines: the live clean log and the live first-seen tables.
 
-Both take lines as ``source_file, log_date, line``, for example from ``RawLogs.stream``.
+Both take lines as ``source_file, log_date, line``, for example from a ``LogFeed``.
 """
 
 from __future__ import annotations
@@ -12,41 +12,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.records import is_session_end
 from footfall.operators.cleaning import last_session_ends, rejected_lines, valid_events
-from footfall.operators.first_seen import SIGHTING_ORDER, earliest, sightings
+from footfall.operators.first_seen import earliest, sightings
 from footfall.operators.log_lines import grade_lines
-from footfall.operators.skew import with_group_totals
 from footfall.runtime.actions import cached, side_by_side
 from footfall.runtime.location import Location
-from footfall.schema import (
-    APP_STATE,
-    COMPONENT_STATE,
-    EVENT_COLUMNS,
-    QUARANTINE_COLUMNS,
-    SESSION,
-    USER,
-    StateKind,
-)
+from footfall.schema import EVENT_COLUMNS, QUARANTINE_COLUMNS, STATES, StateKind
+from footfall.sources.live_table import LiveTable
 from footfall.sources.publishing import publish
 from footfall.sources.tables import PartitionedTable
 from footfall.streaming.job import StreamJob
-from footfall.streaming.live_table import LiveTable
-
-_FIRST_MONTH = "trunc(first_date, 'month')"
-
-
-class SessionEnds(LiveTable):
-    """Each session's last end record of each log date so far."""
-
-    def __init__(self, root: Location) -> None:
-        super().__init__(root, EVENT_COLUMNS, "log_date")
-
-    def add(self, events: DataFrame, batch_id: int) -> None:
-        """Store the ends among these events that come later than the stored ones."""
-        self.upsert_in_place(
-            last_session_ends(events),
-            batch_id,
-            lambda stored, arrived: last_session_ends(stored.unionByName(arrived)),
-        )
 
 
 class CleanLogStream(StreamJob):
@@ -58,7 +32,7 @@ class CleanLogStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         super().__init__(spark, path)
-        self._ends = SessionEnds(self.root / "session_ends")
+        self._ends = _session_ends(self.root)
         self._records = self._appended("records", EVENT_COLUMNS)
         self._quarantine = self._appended("quarantine", QUARANTINE_COLUMNS)
 
@@ -94,82 +68,42 @@ class FirstSeenStream(StreamJob):
     """Keeps both first-seen tables current. Nothing expires; that is left to the nightly merge.
 
     A user's earliest record can be a session end that a later end supersedes, and then the
-    runner-up becomes the earliest. So the app table holds each user's earliest final record and,
-    marked by ``ended_session``, the few session ends that are earlier still.
+    runner-up becomes the earliest. So session ends are kept apart, and join in on reading.
     """
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         super().__init__(spark, path)
-        contender_columns = (*APP_STATE.columns, "ended_session", "is_earliest")
-        self._ends = SessionEnds(self.root / "session_ends")
-        self._users = LiveTable(self.root / "app", contender_columns, _FIRST_MONTH)
-        self._components = LiveTable(self.root / "component", COMPONENT_STATE.columns, _FIRST_MONTH)
+        self._ends = _session_ends(self.root)
+        self._states = {
+            kind: LiveTable(self.root / kind.name, kind.columns, partial(earliest, keys=kind.keys))
+            for kind in STATES
+        }
 
     def seed(self, app_state: DataFrame, component_state: DataFrame) -> None:
         """Start from existing tables. Has no effect on a job that has been seeded or has run."""
-        users = _as_final(app_state).withColumn("is_earliest", F.lit(True))
-        seeds = [partial(self._users.seed, users), partial(self._components.seed, component_state)]
-        side_by_side(self.spark, seeds)
+        seeds = zip(self._states.values(), (app_state, component_state))
+        side_by_side(self.spark, [partial(table.seed, rows) for table, rows in seeds])
 
     def read(self, kind: StateKind) -> DataFrame:
         """The newest complete version of a first-seen table."""
-        if kind.per_component:
-            return self._components.read()
-        return self._users.read().where("is_earliest").select(*kind.columns)
+        table = self._states[kind]
+        if kind.per_component or (version := table.version()) is None:
+            return table.read()
+        ends = sightings(self._ends.read_version(version), kind)
+        return earliest(table.read_version(version).unionByName(ends), kind.keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_events(grade_lines(stream))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            steps = (self._upsert_users, self._upsert_components)
-            side_by_side(self.spark, [partial(step, batch, batch_id) for step in steps])
-
-    def _upsert_components(self, events: DataFrame, batch_id: int) -> None:
-        keys = COMPONENT_STATE.keys
-        self._components.upsert(
-            sightings(events, COMPONENT_STATE),
-            batch_id,
-            keys,
-            lambda stored, arrived: earliest(stored.unionByName(arrived), keys),
-        )
-
-    def _upsert_users(self, events: DataFrame, batch_id: int) -> None:
-        self._ends.add(events, batch_id)
-        ended = events.where(is_session_end()).select("log_date", *SESSION).distinct()
-        last_ends = (
-            self._ends.read(self._ends.partitions_of(ended))
-            .join(ended, ended.columns, "left_semi")
-            .withColumnsRenamed({"log_date": "first_date", "session_id": "ended_session"})
-        )
-        final = _as_final(sightings(events.where(~is_session_end()), APP_STATE))
-        arrived = final.unionByName(last_ends.select(*final.columns))
-        self._users.upsert(arrived, batch_id, USER, _contenders)
-
-
-def _as_final(state: DataFrame) -> DataFrame:
-    return state.withColumn("ended_session", F.lit(None).cast("string"))
-
-
-def _contenders(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each user's earliest final record and the session ends before it, with the winner marked.
-
-    An end that has lost to a final record cannot win again, as ends only ever move later.
-    """
-    is_end = F.col("ended_session").isNotNull()
-    record = F.struct(*SIGHTING_ORDER, "ended_session")
-    records = (
-        stored.drop("is_earliest")
-        .unionByName(arrived)
-        .groupBy(*USER, "ended_session", F.when(is_end, F.col("first_date")).alias("end_date"))
-        .agg(F.when(is_end, F.max(record)).otherwise(F.min(record)).alias("record"))
-    )
-    totals = [
-        F.min("record").alias("winner"),
-        F.min(F.when(~is_end, F.col("record"))).alias("final"),
-    ]
-    return (
-        with_group_totals(records, USER, totals, ["ended_session"])
-        .where("final IS NULL OR record <= final")
-        .selectExpr(*USER, "record.*", "record <=> winner AS is_earliest")
-    )
+            # The ends go first, so that they have every version that a state has.
+            self._ends.add(batch, batch_id)
+            final = batch.where(~is_session_end())
+            steps = [partial(t.add, sightings(final, k), batch_id) for k, t in self._states.items()]
+            side_by_side(self.spark, steps)
+
+
+def _session_ends(root: Location) -> LiveTable:
+    """Each session's last end record of each log date so far."""
+    return LiveTable(root / "session_ends", EVENT_COLUMNS, last_session_ends, by_day=True)

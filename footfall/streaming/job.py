@@ -14,20 +14,17 @@ from footfall.runtime.location import Location
 class StreamJob(ABC):
     """Keeps tables below one folder current. Starting it again on that folder resumes it."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: object) -> None:
         self.spark = spark
         self.root = Location.of(spark, path)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Take in input at an interval such as ``"5 minutes"``, or only what has landed so far."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
+    def start(self, stream: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+        """Take in input at an interval, or else only what has landed so far."""
+        periodic = {"processingTime": f"{every_seconds} seconds"}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.root / "_checkpoint").uri)
-            .trigger(**trigger)
+            .writeStream.option("checkpointLocation", (self.root / "_checkpoint").uri)
+            .trigger(**periodic if every_seconds else {"availableNow": True})
             .foreachBatch(self.apply_batch)
             .start()
         )
@@ -38,7 +35,7 @@ class StreamJob(ABC):
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that is declared on the stream itself."""
+        """The part of the work that is declared on the stream itself. It keeps no state."""
         return stream
 
     @abstractmethod

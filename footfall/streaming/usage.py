@@ -1,4 +1,8 @@
-"""Streams of clean events: live page views, users, sessions and session lengths."""
+"""Streams of clean events: live page views, users, sessions and session lengths.
+
+No record is dropped for the time at which it comes, so nothing could ever leave Spark's state
+store. The jobs keep none; each adds what a batch brings to its stored table.
+"""
 
 from __future__ import annotations
 
@@ -7,75 +11,54 @@ from pyspark.sql import functions as F
 
 from footfall.functions.calendar import is_on_time, period_label
 from footfall.functions.clock import seconds_between
-from footfall.functions.records import is_page_view
+from footfall.functions.records import is_page_view, sums
 from footfall.operators.bucketing import days_of
 from footfall.runtime.actions import cached
 from footfall.schema import SESSION, USER
-from footfall.sources.publishing import publish
-from footfall.sources.tables import DailyTable
+from footfall.sources.live_table import LiveTable
 from footfall.streaming.job import StreamJob
-from footfall.streaming.live_table import LiveTable
-
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 class HourlyPageViewStream(StreamJob):
-    """Keeps page views per UTC hour and app current, from records that arrived on time.
-
-    Lateness is judged by log date alone, so every hour stays open in Spark's state store. Where
-    files are known to land in order, a ``watermark`` such as ``"4 days"`` closes older hours and
-    frees their state; records for a closed hour are then dropped.
-    """
-
-    output_mode = "update"
+    """Keeps page views per UTC hour and app current, from records whose log date is on time."""
 
-    def __init__(self, spark: SparkSession, path: object, watermark: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: object) -> None:
         super().__init__(spark, path)
-        self.watermark = watermark
-        columns = ("period", "appkey", "page_views")
-        self._counts = LiveTable(self.root / "page_views", columns, "left(period, 10)")
+        self._counts = LiveTable(
+            self.root / "page_views",
+            ("period", "appkey", "page_views"),
+            lambda rows: rows.groupBy("period", "appkey").agg(*sums("page_views")),
+        )
 
     def read(self) -> DataFrame:
         """The counts so far, the newest hours included."""
         return self._counts.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Event time must be an instant. Counting from the epoch keeps the session's zone out.
-        instant = F.timestamp_seconds(seconds_between(F.expr(_EPOCH), F.col("utc_ts")))
-        views = stream.where(is_page_view() & is_on_time()).select("appkey", instant.alias("at"))
-        if self.watermark:
-            views = views.withWatermark("at", self.watermark)
-        hour = F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, unix_seconds(window.start))")
-        return (
-            views.groupBy(F.window("at", "1 hour"), "appkey")
-            .agg(F.count("*").alias("page_views"))
-            .select(period_label("hour", hour).alias("period"), "appkey", "page_views")
-        )
+        hour = period_label("hour", F.col("utc_ts")).alias("period")
+        return stream.where(is_page_view() & is_on_time()).select(hour, "appkey")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._counts.has_batch(batch_id):
-            # The state store advances only when the batch is computed, also on a replay.
-            batch.write.format("noop").mode("append").save()
-        self._counts.upsert_in_place(
-            batch,
-            batch_id,
-            lambda stored, new: stored.join(new, ["period", "appkey"], "left_anti").union(new),
-        )
+        self._counts.add(batch.withColumn("page_views", F.lit(1)), batch_id)
 
 
 class UsersSessionsStream(StreamJob):
     """Keeps exact users and sessions per log date and app current.
 
-    No record is ever too late, so the sessions seen are stored by day and not in the state
-    store, which could never let go of them. A batch recounts only the days that it touches.
+    A batch looks its users up in the days that it touches. It stores only the sessions that are
+    new there, and adds their number, and that of the new users, to the counts.
     """
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         super().__init__(spark, path)
-        by_batch = ("log_date", "batch_id")
-        self._seen = DailyTable(self.root / "sessions_seen", (*by_batch, *SESSION), by_batch)
-        columns = ("log_date", "appkey", "users", "sessions")
-        self._counts = LiveTable(self.root / "users_sessions", columns, "log_date")
+        self._seen = LiveTable(
+            self.root / "sessions_seen", ("log_date", *SESSION), lambda rows: rows, by_day=True
+        )
+        self._counts = LiveTable(
+            self.root / "users_sessions",
+            ("log_date", "appkey", "users", "sessions"),
+            lambda rows: rows.groupBy("log_date", "appkey").agg(*sums("users", "sessions")),
+        )
 
     def read(self) -> DataFrame:
         """The counts so far."""
@@ -85,55 +68,49 @@ class UsersSessionsStream(StreamJob):
         return stream.select("log_date", *SESSION)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._counts.has_batch(batch_id):
+        if self._seen.has_batch(batch_id):
             return
-        with cached(batch.distinct().withColumn("batch_id", F.lit(batch_id))) as sessions:
-            days = days_of(sessions)
-            publish(self._seen.with_result(sessions, days))
-        users = self._seen.read_days(days).groupBy("log_date", *USER)
-        counts = (
-            users.agg(F.count_distinct("session_id").alias("sessions"))
-            .groupBy("log_date", "appkey")
-            .agg(F.count("*").alias("users"), F.sum("sessions").alias("sessions"))
+        with cached(batch.distinct()) as arrived, cached(self._marked(arrived)) as sessions:
+            gains = sessions.groupBy("log_date", *USER).agg(
+                F.expr("int(bool_and(is_new)) AS users"), F.expr("count_if(is_new) AS sessions")
+            )
+            # The counts go first, so that a replay after a stop finds the same sessions new.
+            self._counts.add(gains.where("sessions > 0"), batch_id)
+            self._seen.add(sessions.where("is_new"), batch_id)
+
+    def _marked(self, arrived: DataFrame) -> DataFrame:
+        """All sessions that the batch's users have on its days, and whether each ``is_new``."""
+        users = arrived.select("log_date", *USER).distinct()
+        known = self._seen.read(days_of(arrived)).join(users, users.columns, "left_semi")
+        return (
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(known.withColumn("is_new", F.lit(False)))
+            .groupBy(*arrived.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
         )
-        self._counts.replace(counts, batch_id, [str(day) for day in days])
 
 
 class SessionDurationStream(StreamJob):
-    """Keeps every session id's start and end current, however late its records come.
-
-    Sessions are stored under the last log date on which they had a record. The ones that still
-    change therefore gather in the newest partitions, and old partitions are rarely rewritten.
-    """
+    """Keeps every session id's start and end current, however late its records come."""
 
     _KEYS = ("appkey", "session_id")
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         super().__init__(spark, path)
-        columns = (*self._KEYS, "start_ts", "end_ts", "last_date")
-        self._sessions = LiveTable(self.root / "sessions", columns, "last_date")
+        span = (F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
+        self._sessions = LiveTable(
+            self.root / "sessions",
+            (*self._KEYS, "start_ts", "end_ts"),
+            lambda rows: rows.groupBy(*self._KEYS).agg(*span),
+        )
 
     def read(self) -> DataFrame:
         """The sessions so far that have a length."""
         length = seconds_between(F.col("start_ts"), F.col("end_ts"))
-        sessions = self._sessions.read().drop("last_date")
-        return sessions.withColumn("length_s", length).where("length_s > 0")
+        return self._sessions.read().withColumn("length_s", length).where("length_s > 0")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr(
-            *self._KEYS, "utc_ts AS start_ts", "utc_ts AS end_ts", "log_date AS last_date"
-        )
+        return stream.selectExpr(*self._KEYS, "utc_ts AS start_ts", "utc_ts AS end_ts")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._sessions.upsert(batch, batch_id, self._KEYS, self._widest_spans)
-
-    def _widest_spans(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(arrived)
-            .groupBy(*self._KEYS)
-            .agg(
-                F.min("start_ts").alias("start_ts"),
-                F.max("end_ts").alias("end_ts"),
-                F.max("last_date").alias("last_date"),
-            )
-        )
+        self._sessions.add(batch, batch_id)

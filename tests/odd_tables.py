@@ -47,6 +47,7 @@ FILE_NAMES = [
     "web1.sdk_ios_log.{}.txt",
     "a b+c%41[1].sdk_é_log.2020-01-01.txt.sdk_x_log.{}.txt",
     ".sdk__log.{}.txt",
+    "host:80.sdk_ios_log.{}.txt",
 ]
 STRAY_FILES = [
     "web1.sdk_ios_log.2024-12-15.txt.tmp",

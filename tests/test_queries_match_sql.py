@@ -9,11 +9,15 @@ from importlib import import_module
 import pytest
 
 from footfall.errors import NoInputError
-from footfall.queries import logs
+from footfall.queries import logs, runs
 from tests.sql_comparison import assert_matches_sql, run_sql
 
 EXACT_MODULES = ("logs", "state", "reports", "runs", "analyses", "streams")
 TESTED_BY_BRUTE_FORCE = {"component_importance"}
+FAILURES_WITHOUT_INPUT = {
+    logs.read_period_events: "no finished day of week 2025-04",
+    runs.report_entry_point: "grain hour.*grain day.*grain week.*grain month",
+}
 
 
 def _queries():
@@ -28,8 +32,8 @@ def _queries():
 def compare(spark, query, tables, data_dir):
     sql = getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper())
     assert (run_sql(sql, data_dir).num_rows == 0) == (tables == "empty_dir")
-    if query is logs.read_period_events and tables == "empty_dir":
-        with pytest.raises(NoInputError, match="no finished day of week 2025-04"):
+    if query in FAILURES_WITHOUT_INPUT and tables == "empty_dir":
+        with pytest.raises(NoInputError, match=FAILURES_WITHOUT_INPUT[query]):
             query(spark, data_dir)
     else:
         assert_matches_sql(query(spark, data_dir), sql, data_dir)

@@ -10,13 +10,18 @@ import pytest
 
 from footfall import cli
 from footfall.errors import BadRequestError, NoInputError
+from footfall.operators.bucketing import days_of
 from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS
+from footfall.operators.sketches import estimate_users
 from footfall.periods import Period
-from footfall.plans import daily, ingest
+from footfall.plans import daily, erasure, exports, ingest
+from footfall.plans.hourly import run_hourly
+from footfall.plans.preparation import run_preparation
 from footfall.plans.reporting import read_long_form, run_report, run_reports
-from footfall.plans.state import adopt_states, roll_forward
+from footfall.plans.state import adopt_states, roll_forward, take_over_states
 from footfall.runtime.location import Location
 from footfall.schema import APP_STATE, COMPONENT_STATE, STATES
+from footfall.sources.dashboard import REPORT_FOLDERS, DashboardTree
 from footfall.sources.warehouse import Warehouse
 from tests import golden
 from tests.builders import (
@@ -69,7 +74,7 @@ def contents(warehouse):
     states = {kind.name: warehouse.snapshots(kind) for kind in STATES}
     return rows_of_each(
         {
-            "figures": daily.read_daily_figures(warehouse),
+            "figures": daily.read_all_figures(warehouse),
             **{(name, d): state.read(d) for name, state in states.items() for d in state.days()},
             **{name: getattr(warehouse, name).read() for name in daily_tables},
         }
@@ -88,6 +93,8 @@ def test_a_night_publishes_the_expected_tables(finished):
     assert golden.spelled(rows_of(levels)) == "CLEAN,12; MALFORMED,7; WASTE,2; WELLFORMED,1"
     rejected = [line for (line,) in rows_of(finished.quarantine.read(), "line")]
     assert rejected == sorted(golden.FIRST_LINES[10:])
+    weekly_users = estimate_users(finished.user_sketches.read(), ["week"]).drop("grain", "period")
+    assert golden.spelled(rows_of(weekly_users)) == "appA,3; appB,1"
 
 
 def test_a_late_earlier_record_makes_its_user_new_a_second_time(finished):
@@ -166,21 +173,30 @@ def test_days_that_were_only_cleaned_are_merged_by_the_next_night(finished, ware
     assert rows_of(warehouse.first_seen(APP_STATE)) == rows_of(finished.first_seen(APP_STATE))
 
 
-def test_a_backfill_equals_a_run_in_which_nothing_was_late(spark, copy, raw_logs, tmp_path):
+def test_a_stopped_backfill_ends_as_if_nothing_had_been_late(spark, copy, raw_logs, tmp_path):
     def line(at):
         return log_line(event(at, appkey="appA", token="u7", componentkey="c1"))
 
+    def stop(*_):
+        raise OSError("stopped")
+
     write_log(tmp_path / "logs", THIRD_DAY, [line(THIRD_DAY)])
     daily.run_daily(copy, raw_logs, THIRD_DAY)
+    run_reports(copy, ["week", "month"])
     before = published_files(copy.root)
     write_log(tmp_path / "logs", SECOND_DAY, [line(SECOND_DAY)], name="late")
     on_time = Warehouse(spark, tmp_path / "on-time")
     daily.run_daily(on_time, raw_logs, THIRD_DAY, days_per_pass=2)
-
+    run_reports(on_time, ["week", "month"])
     expected = contents(on_time)
-    for _ in range(2):
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(daily, "roll_forward", stop)
         daily.backfill(copy, raw_logs, SECOND_DAY)
-        assert contents(copy) == expected
+    assert daily.run_daily(copy, raw_logs, THIRD_DAY) == []
+    assert contents(copy) == expected
+    daily.backfill(copy, raw_logs, SECOND_DAY)
+    assert contents(copy) == expected
 
     replaced = {str(file) for file in before - published_files(copy.root)}
     assert not any(str(FIRST_DAY) in file for file in replaced)
@@ -198,9 +214,9 @@ def test_a_backfill_refuses_to_start_from_a_state_that_is_gone(finished, warehou
 def test_cleaning_a_day_again_empties_it_if_no_line_is_valid(copy, raw_logs, tmp_path):
     file = write_log(tmp_path / "logs", SECOND_DAY, [""])
     ingest.count_logs(copy, raw_logs, [SECOND_DAY])
-    assert copy.log_counts.days() == [FIRST_DAY]
+    assert days_of(copy.log_counts.read()) == [FIRST_DAY]
     ingest.clean_logs(copy, raw_logs, [SECOND_DAY])
-    assert copy.clean_log.days() == [FIRST_DAY]
+    assert days_of(copy.clean_log.read()) == [FIRST_DAY]
     assert file.exists()
 
 
@@ -211,6 +227,9 @@ def test_cleaning_a_day_again_empties_it_if_no_line_is_valid(copy, raw_logs, tmp
         ("page_views", "year", None, BadRequestError),
         ("page_views", "week", "2014-8", BadRequestError),
         ("page_views", "week", "2014-35", NoInputError),
+        ("new_users", "week", "2014-33", NoInputError),
+        ("new_users", "week", "2014-35", NoInputError),
+        ("new_users", "week", "2031-05", NoInputError),
     ],
 )
 def test_bad_report_requests_fail_and_publish_nothing(finished, name, grain, target, error):
@@ -225,6 +244,119 @@ def test_new_users_cannot_be_reported_before_any_merge(warehouse):
         run_report(warehouse, "new_users", "day", now=LATER)
 
 
+def test_new_users_need_a_merged_day_except_by_the_hour(warehouse, raw_logs):
+    ingest.clean_logs(warehouse, raw_logs, [FIRST_DAY, SECOND_DAY])
+    run_preparation(warehouse, "merge_app_first_seen", str(FIRST_DAY))
+    for grain, label in (("day", "2014-08-21"), ("week", "2014-34")):
+        with pytest.raises(NoInputError, match=f"lacks {SECOND_DAY}"):
+            run_report(warehouse, "new_users", grain, label, now=LATER)
+    run_report(warehouse, "new_users", "hour", "2014-08-21-02", now=LATER)
+    assert rows_of(read_long_form(warehouse, "hour"), "appkey", "amount") == [("appA", 1)]
+
+
+def test_the_hourly_run_needs_no_night_and_changes_no_state(warehouse, raw_logs, tmp_path):
+    run_hourly(warehouse, raw_logs, now=datetime(2014, 8, 20, 2, 5))
+    reports = reports_of(warehouse, "hour", "2014-08-20-01")
+    assert (reports["new_users"], reports["component_new_users"]) == ("appA,1", "appA,c1,1")
+    assert (reports["page_views"], reports["session_length_histogram"]) == ("appA,3", "appA,30,1")
+
+    lines = [log_line(event("2014-08-25 09:00", appkey="appA", token=t)) for t in ("u1", "u8")]
+    write_log(tmp_path / "logs", "2014-08-25", lines)
+    run_hourly(warehouse, raw_logs, [Period.parse("hour", "2014-08-25-09")])
+    assert reports_of(warehouse, "hour", "2014-08-25-09")["new_users"] == "appA,1"
+    assert {file.parts[0] for file in published_files(warehouse.root)} == {"reports"}
+    with pytest.raises(NoInputError):
+        run_hourly(warehouse, raw_logs, now=LATER)
+
+
+def test_a_night_lists_only_its_unfinished_days(copy, raw_logs, monkeypatch):
+    asked = []
+    monkeypatch.setattr(raw_logs, "files", lambda days: asked.extend(days) or [])
+    with pytest.raises(NoInputError):
+        daily.run_daily(copy, raw_logs, THIRD_DAY)
+    assert asked == [THIRD_DAY]
+
+
+def test_all_fifteen_folders_of_a_day_are_delivered(spark, finished, tmp_path):
+    def delivered(day, name):
+        folder = tmp_path / f"daily/{day:%Y/%m/%d}" / REPORT_FOLDERS[name]
+        lines = [line for file in folder.iterdir() for line in file.read_text().splitlines()]
+        return golden.spelled(sorted(line.split("\t") for line in lines))
+
+    tree = DashboardTree(spark, tmp_path)
+    exports.deliver_days(finished, tree, [FIRST_DAY, SECOND_DAY])
+    lists = {"app_keys": "appA; appB", "component_keys": "appA,c1; appB,c2"}
+    expected = golden.FIRST_DAY_REPORTS | lists | {"log_counts": "appA,9; appB,1"}
+    assert {name: delivered(FIRST_DAY, name) for name in expected} == expected
+    assert delivered(SECOND_DAY, "component_frequency") == ""
+
+    before, never_run = published_files(tmp_path), Warehouse(spark, tmp_path / "never-run")
+    with pytest.raises(NoInputError, match="never computed"):
+        exports.deliver_reports(never_run, tree, [Period.holding("day", FIRST_DAY)])
+    assert published_files(tmp_path) == before
+
+
+def test_a_single_job_replaces_only_its_own_output(finished, copy):
+    before = published_files(copy.root)
+    run_preparation(copy, "merge_app_first_seen", now=datetime(2014, 8, 22))
+    [replaced] = {str(file.parent) for file in before - published_files(copy.root)}
+    assert replaced == f"first_seen/app/snapshot_date={SECOND_DAY}"
+    assert rows_of(copy.first_seen(APP_STATE)) == rows_of(finished.first_seen(APP_STATE))
+
+
+@pytest.mark.parametrize(
+    ("name", "target", "error"),
+    [
+        ("tidy_up", None, BadRequestError),
+        ("base_keys", "2014-8-20", BadRequestError),
+        ("log_count", "2014-08-20", BadRequestError),
+        ("base_keys", "2014-08-22", NoInputError),
+        ("merge_component_first_seen", "2014-08-22", NoInputError),
+    ],
+)
+def test_bad_preparation_requests_fail(finished, name, target, error):
+    with pytest.raises(error):
+        run_preparation(finished, name, target)
+
+
+def test_a_takeover_keeps_our_users_and_sets_bad_lines_aside(spark, copy):
+    def line(token, year):
+        return "\t".join(["appA", token, year, *["01"] * 3, *[f"{year}0101000000"] * 2, *"abcdef"])
+
+    lines = [line("u1", "2013"), line("u2", "2015"), line("theirs", "2014"), "broken"]
+    theirs = {APP_STATE: frame(spark, [{"line": text} for text in lines], ["line"])}
+    with pytest.raises(BadRequestError, match=f"stands at {SECOND_DAY}"):
+        take_over_states(copy, theirs, FIRST_DAY)
+    take_over_states(copy, theirs, SECOND_DAY)
+
+    users = rows_of(copy.first_seen(APP_STATE).where("appkey = 'appA'"), "token", "first_date")
+    assert golden.spelled(users) == "theirs,2014-01-01; u1,2013-01-01; u2,2014-08-20; u3,2014-08-21"
+    assert rows_of(spark.read.parquet(f"{copy.root}/imports/app/refused"), "line") == [("broken",)]
+
+
+def test_a_stopped_erasure_loses_no_other_row_and_is_finished_by_a_restart(spark, finished, copy):
+    def stored(warehouse, condition="true"):
+        states = [warehouse.snapshots(kind).read_versions([FIRST_DAY, SECOND_DAY]) for kind in STATES]
+        return [rows_of(rows.where(condition)) for rows in (warehouse.events(), *states)]
+
+    def move_or_stop(source, target, move_to=Location.move_to):
+        if "_staging" in source.uri:
+            raise OSError("stopped")
+        move_to(source, target)
+
+    requests, before = frame(spark, [event(appkey="appB")] * 2), published_files(copy.root)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "move_to", move_or_stop)
+        erasure.erase_users(copy, requests)
+    erasure.erase_users(copy, requests)
+    assert stored(copy) == stored(finished, "appkey != 'appB'")
+
+    after = published_files(copy.root)
+    assert not any(f"log_date={SECOND_DAY}" in file.parts for file in before - after)
+    erasure.erase_users(copy, requests)
+    assert published_files(copy.root) == after
+
+
 def test_shared_roll_ups_give_what_each_report_gives_alone(finished, warehouse):
     reports = list(REPORTS.values())
     run_reports(warehouse, ["day", "week"], reports=reports, source=finished)
@@ -244,7 +376,9 @@ def test_the_command_line_from_logs_to_dashboard(warehouse, raw_logs, tmp_path):
 
     now = "--now=2014-08-22T03:00"
     assert run(f"daily --logs={raw_logs.template} {now}") == 0
-    assert run(f"report --grain=week {now} page_views") == 0
+    assert run(f"prepare base_keys {now}") == 0
+    assert run(f"report --grain=week {now} --deliver-to={tmp_path}/out page_views") == 0
+    assert text_in("out/weekly/2014/34/perform/pageview") == ["appA\t7"]
     assert run(f"report --grain=week --target=2014-01 {now}") == 1
     assert rows_of(read_long_form(warehouse, "week"), "report", "amount") == [("page_views", 7)]
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,10 +11,13 @@ from footfall.errors import BadRequestError, NoInputError
 from footfall.periods import Period
 from footfall.plans.exports import export_log_lines
 from footfall.runtime import scratch
+from footfall.runtime.location import Location
 from footfall.schema import APP_STATE
 from footfall.sources.dashboard import DashboardTree
 from footfall.sources.publishing import REPLACED_FOLDER, publish
 from footfall.sources.raw_logs import FileName, dated_lines
+from footfall.sources.tables import ReportTable
+from footfall.sources.verbatim_text import read_verbatim
 from tests.builders import (
     day,
     event,
@@ -118,7 +122,8 @@ def test_a_target_opens_only_its_own_log_files(spark, tmp_path):
 
 
 def test_oddly_named_log_files_are_read_and_stray_ones_are_not(spark, tmp_path):
-    files = [write_log(tmp_path, MON, [name], name) for name in ("", "_x", "a b+%41", "[é]{1}*")]
+    names = ("", "_x", "a b+%41", "[é]{1}*", "host:80", "\ufeffmarked")
+    files = [write_log(tmp_path, MON, [name], name) for name in names]
     write_log(tmp_path, "2025-02-30", ["no such day"])
     (tmp_path / f"{files[2].name}.tmp").write_text("unfinished\n")
 
@@ -127,6 +132,29 @@ def test_oddly_named_log_files_are_read_and_stray_ones_are_not(spark, tmp_path):
     assert rows_of(raw_logs.read()) == sorted((f.name, MON, f.read_text()[:-1]) for f in files)
 
 
+@pytest.mark.parametrize("bytes_per_task", [1, 5])
+def test_ranges_of_a_file_give_each_line_once(spark, tmp_path, bytes_per_task):
+    content = "\ufeffa\r\n\né\rlast".encode()
+    (tmp_path / ".plain").write_bytes(content)
+    (tmp_path / ".packed.gz").write_bytes(gzip.compress(content))
+    (tmp_path / ".empty").touch()
+    lines = read_verbatim([Location.of(spark, file) for file in tmp_path.iterdir()], bytes_per_task)
+    assert rows_of(lines, "line") == sorted([("\ufeffa",), ("",), ("é",), ("last",)] * 2)
+
+
+def test_write_tasks_grow_with_the_bytes_of_a_period(spark, tmp_path):
+    session, period = spark.newSession(), Period.parse("day", "2025-01-06")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+
+    def files_for(rows):
+        table = ReportTable(Location.of(session, tmp_path / str(rows)), ("grain", "period", "token"))
+        columns = ("'day' AS grain", f"'{period.label}' AS period", "md5(string(id)) AS token")
+        publish(table.with_periods(session.range(0, rows, 1, 8).selectExpr(*columns), [period]))
+        return len(published_files(table.root))
+
+    assert files_for(100) == 1 < files_for(100_000)
+
+
 def test_file_name_templates_agree_in_python_and_in_spark(spark):
     template = FileName("log+{dd}.{MM}.{yyyy}*")
     names = {

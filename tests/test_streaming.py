@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from footfall.errors import FootfallError
+from footfall.functions.records import sums
 from footfall.queries import logs_sql, streams_sql
 from footfall.queries.state import both_states
 from footfall.runtime.location import Location
 from footfall.schema import APP_STATE, EVENT_COLUMNS, STATES
 from footfall.sources.dataset import Dataset
 from footfall.sources.landing import event_stream
+from footfall.sources.live_table import LiveTable
 from footfall.streaming.ingest import CleanLogStream, FirstSeenStream
-from footfall.streaming.live_table import LiveTable
+from footfall.streaming.log_feed import LogFeed
 from footfall.streaming.usage import (
     HourlyPageViewStream,
     SessionDurationStream,
@@ -25,11 +30,11 @@ from footfall.streaming.usage import (
 from tests import odd_tables
 from tests.builders import (
     arrow_table,
-    day,
     event,
     frame,
     log_line,
     moment,
+    published_files,
     raw_logs_in,
     rows_of,
     write_log,
@@ -123,59 +128,106 @@ def test_a_superseded_session_end_stops_being_the_first_sighting(spark, tmp_path
     ]
     for number, (cmd, at, first_sighting) in enumerate(arrivals):
         write_log(logs, "2025-01-06", [log_line(event(f"2025-01-06 {at}", cmd=cmd))], f"w{number}")
-        state = job.catch_up(raw_logs_in(spark, logs).stream()).read(APP_STATE)
-        assert rows_of(state, "utc_ts") == [(moment(f"2025-01-06 {first_sighting}"),)]
-
-
-@pytest.mark.parametrize(("watermark", "views"), [(None, 2), ("4 days", 1)])
-def test_only_a_watermark_closes_old_hours(spark, tmp_path, watermark, views):
-    job, landing = HourlyPageViewStream(spark, tmp_path / "job", watermark), tmp_path / "in"
+        LogFeed(job, raw_logs_in(spark, logs)).run()
+        assert rows_of(job.read(APP_STATE), "utc_ts") == [(moment(f"2025-01-06 {first_sighting}"),)]
+
+
+def test_a_feed_reads_every_file_that_a_batch_job_reads(spark, tmp_path):
+    job, logs = CleanLogStream(spark, tmp_path / "job"), tmp_path / "logs"
+    names = ["", "_spool", "host:80", "web1"]
+    for name in names:
+        write_log(logs, "2025-01-06", [log_line(event(token=f"from {name}"))], name)
+    marked = f"\ufeff{log_line(event())}"
+    write_log(logs, "2025-01-06", [marked], "notepad")
+    for _ in range(2):
+        LogFeed(job, raw_logs_in(spark, logs), files_per_batch=3).run()
+    assert rows_of(job.read(), "token") == [(f"from {name}",) for name in names]
+    assert rows_of(job.read_quarantine(), "line", "error") == [(marked, "ERRORCMD")]
+
+
+def test_a_running_feed_notices_files_that_land_later(spark, tmp_path):
+    job, logs = CleanLogStream(spark, tmp_path / "job"), tmp_path / "logs"
+    logs.mkdir()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(LogFeed(job, raw_logs_in(spark, logs)).run, 1)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        file = write_log(tmp_path, "2025-01-06", [log_line(event())])
+        file.rename(logs / file.name)
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "job/_checkpoint/commits/0").exists() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+        running.result()
+    assert job.read().count() == 1
+
+
+def test_the_hourly_stream_keeps_no_state_and_drops_nothing(spark, tmp_path):
+    job, landing = HourlyPageViewStream(spark, tmp_path / "job"), tmp_path / "in"
     landing.mkdir()
     for number, at in enumerate(["2025-03-09 02:30", "2025-04-01 00:00", "2025-03-09 02:45"]):
         pq.write_table(arrow_table([event(at)], EVENT_COLUMNS), landing / f"{number}.parquet")
-        job.catch_up(event_stream(spark, str(landing)))
-    assert rows_of(job.read()) == [("2025-03-09-02", "app", views), ("2025-04-01-00", "app", 1)]
+        query = job.start(event_stream(spark, str(landing)))
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+    assert rows_of(job.read()) == [("2025-03-09-02", "app", 2), ("2025-04-01-00", "app", 1)]
 
 
-class TestLiveTable:
-    COLUMNS = ("token", "log_date")
+@pytest.mark.parametrize("kind", [*LINE_JOBS, *EVENT_JOBS])
+def test_a_small_batch_neither_reads_nor_rewrites_what_is_stored(spark, odd_dir, tmp_path, kind):
+    job, dataset = kind(spark, tmp_path), Dataset(spark, odd_dir)
+    large = dataset.log_lines().drop("line_id") if kind in LINE_JOBS else dataset.events()
+    job.apply_batch(job.prepare(large), 0)
+    stored = {file for file in published_files(tmp_path) if file.suffix == ".parquet"}
 
-    @pytest.fixture
-    def table(self, spark, tmp_path):
-        return LiveTable(Location.of(spark, tmp_path), self.COLUMNS, "log_date")
+    # Only exact distinct counts must look anything up, and only within the batch's own day.
+    last_day = large.agg(F.max("log_date")).first()[0]
+    for file in stored:
+        if not ("sessions_seen" in file.parts and f"log_date={last_day}" in file.parts):
+            (tmp_path / file).write_bytes(b"spoiled on purpose, so that reading it fails")
+    small = large.where(F.col("log_date") == last_day).limit(3).toArrow()
+    job.apply_batch(job.prepare(spark.createDataFrame(small, large.schema)), 1)
 
-    def upsert(self, table, batch_id, **days):
-        rows = [{"token": t, "log_date": day(f"2025-01-{d:02}")} for t, d in days.items()]
-        changes = frame(table.root.spark, rows, self.COLUMNS)
-        table.upsert(changes, batch_id, ["token"], lambda stored, arrived: arrived)
+    files = {file for file in published_files(tmp_path) if file.suffix == ".parquet"}
+    assert files >= stored
+    assert sum(pq.read_metadata(tmp_path / file).num_rows for file in files - stored) <= 6
 
-    def days(self, rows):
-        return {token: log_date.day for token, log_date in rows_of(rows)}
 
-    def test_only_partitions_that_change_are_rewritten(self, table):
-        self.upsert(table, 0, stays=1, moves=2)
-        earlier = table.read()
-        self.upsert(table, 1, stays=1, moves=3)
+class TestLiveTable:
+    COLUMNS = ("token", "sessions")
+
+    def open(self, warehouse):
+        def fold(rows):
+            return rows.groupBy("token").agg(*sums("sessions"))
 
-        assert self.days(table.read()) == {"stays": 1, "moves": 3}
-        assert self.days(earlier) == {"stays": 1, "moves": 2}
-        [kept] = set(earlier.inputFiles()) & set(table.read().inputFiles())
-        assert "2025-01-01" in kept
+        return LiveTable(warehouse.root / "live" / "job" / "table", self.COLUMNS, fold)
 
-    def test_a_replay_is_ignored_and_a_foreign_checkpoint_is_noticed(self, table):
-        self.upsert(table, 0, u=1)
-        self.upsert(table, 1, u=2)
-        self.upsert(table, 1, u=3)
+    def add(self, table, batch_id, **sessions):
+        rows = [{"token": token, "sessions": count} for token, count in sessions.items()]
+        table.add(frame(table.root.spark, rows, self.COLUMNS), batch_id)
+
+    def test_a_replay_is_ignored_and_a_foreign_checkpoint_is_noticed(self, warehouse):
+        table = self.open(warehouse)
+        self.add(table, 0, u=1)
+        earlier = table.read()
+        self.add(table, 1, u=2)
+        self.add(table, 1, u=4)
         for unexpected_batch in (0, 3):
             with pytest.raises(FootfallError, match="checkpoint"):
-                self.upsert(table, unexpected_batch, u=4)
-        assert self.days(table.read()) == {"u": 2}
-
-    def test_only_old_folders_of_the_same_run_are_removed(self, spark, table, tmp_path):
-        rows = frame(spark, [event()], self.COLUMNS)
-        table.replace(rows, 0)
-        restarted = LiveTable(table.root, self.COLUMNS, "log_date")
-        for batch_id in range(1, 9):
-            restarted.replace(rows, batch_id)
-        batches = sorted(folder.name.split("-")[0] for folder in tmp_path.glob("batch*"))
-        assert batches == [f"batch{n}" for n in (0, 3, 4, 5, 6, 7, 8)]
+                self.add(table, unexpected_batch, u=8)
+        assert rows_of(table.read()) == [("u", 3)]
+        assert rows_of(earlier) == [("u", 1)]
+
+    def test_runs_are_merged_and_only_those_of_the_same_process_removed(self, warehouse):
+        self.add(self.open(warehouse), 0, u=1)
+        restarted = self.open(warehouse)
+        for batch_id in range(1, 12):
+            self.add(restarted, batch_id, u=1)
+        assert rows_of(restarted.read()) == [("u", 12)]
+        assert len(restarted.read().inputFiles()) <= 4
+
+        batches = {folder.name.partition("-")[0] for folder in restarted.root.children()}
+        assert "batch0" in batches and "batch1" not in batches
+        disposable = [folder.name.partition("-")[0] for folder in warehouse.disposable()]
+        assert disposable == [*"012345", "batch0"]
