@@ -24,7 +24,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from footfall.llm.arrays import Batches, binary_array, shards, utf8
 from footfall.llm.encoding import Encoder
 from footfall.llm.workspace import shuffle_partitions, workspace
 from footfall.runtime.location import Location
+from footfall.runtime.task_files import file_system_of
 
 _MANIFEST = "manifest"
 _FILE_SCHEMA = "part int, name string, n_tokens long, n_sequences long"
@@ -115,7 +116,7 @@ class TokenFile:
     """Random access to the sequences of one file, without copying if it is on a local disk."""
 
     def __init__(self, uri: str) -> None:
-        files, path = _resolve(uri)
+        files, path = file_system_of(uri)
         is_local = isinstance(files, LocalFileSystem)
         self._file = pa.memory_map(path) if is_local else files.open_input_file(path)
         self._reader = pa.ipc.open_file(self._file)
@@ -135,13 +136,6 @@ class TokenFile:
         return map(self._reader.get_batch, range(self._reader.num_record_batches))
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a path as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _write_file(batches: Batches, folder: str, definition: Broadcast, layout: _Layout) -> Batches:
     sequences = _sequence_batches(shards(batches, "data", _SHARD_BYTES), definition.value, layout)
     first = next(sequences, None)
@@ -149,7 +143,7 @@ def _write_file(batches: Batches, folder: str, definition: Broadcast, layout: _L
         return
     part = TaskContext.get().partitionId()
     name, n_tokens, n_sequences = f"tokens-{part:06d}-{uuid4().hex}.arrow", 0, 0
-    files, path = _resolve(f"{folder}/{name}")
+    files, path = file_system_of(f"{folder}/{name}")
     with files.open_output_stream(path) as sink, pa.ipc.new_file(sink, first.schema) as writer:
         for batch in chain([first], sequences):
             writer.write_batch(batch)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.runtime.location import Location, temporary_folder
 from footfall.runtime.scratch import shared_root, work_folder
+from footfall.runtime.session import unless_set
 
 _WRITE_SETTINGS = {
     # Split the hot keys of a join even where that costs the next step a shuffle.
@@ -52,12 +53,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def _written(rows: DataFrame, table: Location) -> DataFrame:
     spark = rows.sparkSession
-    unset = [key for key in _WRITE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _WRITE_SETTINGS[key])
-    try:
+    with unless_set(spark, _WRITE_SETTINGS):
         table.save(rows)
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     return spark.read.schema(rows.schema).parquet(table.literal)
