@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from footfall.errors import BadRequestError
 from footfall.functions.records import is_component_use
@@ -25,6 +27,7 @@ from footfall.runtime.scratch import Relay, materialize
 BLOCK_ROWS = 1_000_000
 
 _NODE = ["appkey", "node"]
+_SOLVED = "appkey string, node string, block long, salts array<long>, inflow double, weight double"
 
 
 def component_importance(
@@ -76,7 +79,8 @@ def _graph(events: DataFrame, damping: float, block_rows: int) -> DataFrame:
 
 def _solve_blocks(nodes: DataFrame, inner: DataFrame, slack: float) -> DataFrame:
     """Add the ``weight`` that each node has if its ``inflow`` from other blocks is right."""
-    columns = nodes.columns
+    schema = StructType.fromDDL(_SOLVED)
+    arrow_schema = to_arrow_schema(schema)
 
     def solve(own: pa.Table, edges: pa.Table) -> pa.Table:
         source, target = (pc.index_in(edges[end], own["node"]) for end in ("node", "target"))
@@ -86,9 +90,8 @@ def _solve_blocks(nodes: DataFrame, inner: DataFrame, slack: float) -> DataFrame
             earlier = weights
             weights = base + np.bincount(target, shares * earlier[source], len(own))
             if np.abs(weights - earlier).sum() <= slack * weights.sum():
-                return own.select(columns).append_column("weight", pa.array(weights))
+                return own.append_column("weight", pa.array(weights)).cast(arrow_schema)
 
-    schema = "appkey string, node string, block long, salts array<long>, inflow double, weight double"
     # Fresh names keep the two sides apart, as both come from the same table.
     own_edges = inner.toDF(*inner.columns).groupBy("appkey", "block")
     return nodes.groupBy("appkey", "block").cogroup(own_edges).applyInArrow(solve, schema)

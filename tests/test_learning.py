@@ -62,15 +62,12 @@ def test_churn_scores_do_not_see_past_the_cut_off(events):
     np.testing.assert_allclose(whole, known, atol=1e-9)
 
 
-@pytest.mark.parametrize(
-    ("model", "cut_off", "output"),
-    [(churn_scores, CHURN_CUT_OFF, "score"), (forecast_active_users, FORECAST_CUT_OFF, "forecast")],
-)
-def test_the_oldest_day_reaches_the_model(events, model, cut_off, output):
+def test_churn_learns_from_the_oldest_day_too(events):
     oldest = events.where(F.col("log_date") == days_of(events)[0])
     crowd = oldest.withColumn("token", F.explode(F.lit([f"early{n}" for n in range(50)])))
     usual, changed = (
-        model(rows, cut_off).agg(F.sum(output)).first()[0] for rows in (events, events.union(crowd))
+        churn_scores(rows, CHURN_CUT_OFF).agg(F.sum("score")).first()[0]
+        for rows in (events, events.union(crowd))
     )
     assert changed != pytest.approx(usual)
 
@@ -144,6 +141,13 @@ def test_the_forecast_learns_a_rhythm_despite_an_outage_a_spike_and_the_future(s
     assert forecast == pytest.approx([20] * 5 + [30] * 2, abs=1)
 
 
+def test_the_forecast_learns_from_days_long_past(spark):
+    days = [FORECAST_CUT_OFF - timedelta(days=n) for n in range(100, 114)]
+    rows = [event(d, token=f"u{n}") for d in days for n in range(5)]
+    forecast = forecast_active_users(frame(spark, rows), FORECAST_CUT_OFF)
+    assert rows_of(forecast, "forecast") == [(5.0,)] * 7
+
+
 def test_planted_machines_outscore_every_person(spark):
     # People and machines alike are made up for the test.
     rng, start, rows = random.Random(2), moment("2025-01-06"), []
