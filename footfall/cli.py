@@ -201,7 +201,7 @@ def _parser() -> ArgumentParser:
     erase.add_argument("--requests", required=True, help="Parquet table of appkey and token")
     stream.add_argument("table", choices=[*_LINE_STREAMS, *_EVENT_STREAMS])
     stream.add_argument("--input", required=True, help="log template, or folder of clean events")
-    stream.add_argument("--every", type=int, help="seconds between batches; by default catch up once")
+    stream.add_argument("--every", type=int, help="seconds between batches, to keep running")
     stream.add_argument(
         "--max-files", type=int, default=FILES_PER_BATCH, help="most files per micro-batch"
     )

@@ -33,7 +33,7 @@ _SOLVED = "appkey string, node string, block long, salts array<long>, inflow dou
 def component_importance(
     events: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Each component's ``score``; an app's scores sum to 1 and are within ``tolerance`` in total."""
+    """Each component's ``score``; an app's scores sum to 1 and err by at most ``tolerance``."""
     if not (0 < damping < 1 and 1e-14 <= tolerance * (1 - damping) < 1):
         raise BadRequestError("damping must lie between 0 and 1, and the tolerance be reachable")
     # An error in the inflows grows by at most 1 / (1 - damping), and normalizing may double it.
@@ -44,7 +44,7 @@ def component_importance(
 
     relay = Relay(events.sparkSession, "weights")
     nodes = graph.groupBy(*_NODE, "block").agg(
-        F.collect_set(F.when(F.col("block") != F.col("target_block"), F.col("salt"))).alias("salts"),
+        F.expr("collect_set(salt) FILTER (WHERE block != target_block) AS salts"),
         F.lit(0.0).alias("inflow"),
     )
     while True:
@@ -57,7 +57,7 @@ def component_importance(
 
 
 def _graph(events: DataFrame, damping: float, block_rows: int) -> DataFrame:
-    """A row per ``node`` and one per edge to a ``target``, with blocks and a salt for busy nodes."""
+    """A row per ``node`` and one per edge to a ``target``, with blocks and a join salt."""
     nodes = events.where(is_component_use()).selectExpr("appkey", "componentkey AS node").distinct()
     edges = with_transition_shares(transition_counts(events)).selectExpr(
         "appkey", "from_component AS node", "to_component AS target", f"share * {damping}D AS share"

@@ -60,7 +60,7 @@ def visits(events: DataFrame, max_pause_s: int = 1800) -> DataFrame:
 
 
 def peak_concurrency(events: DataFrame) -> DataFrame:
-    """The most sessions that each app had open in one second of a UTC day, and the first such second.
+    """The most sessions that each app had open in one second of a UTC day, and when first.
 
     A session is open from its first to its last on-time record of the day. Openings and closings
     are summed per second first, so the running total has at most a day's seconds to go through.

@@ -156,7 +156,8 @@ def _process(
         reports = [report for report in SCHEDULED_REPORTS if not report.state]
         inputs = {None: Scope(events, periods_covering(log_days, ["day"]))}
         branches.append(partial(publish_reports, warehouse, reports, ["day"], inputs))
-        branches += [partial(job, warehouse, events, log_days) for job in (list_keys, summarize_users)]
+        for job in (list_keys, summarize_users):
+            branches.append(partial(job, warehouse, events, log_days))
     changed_days, *_ = side_by_side(warehouse.spark, branches)
     if dashboard and changed_days:
         deliver_days(warehouse, dashboard, changed_days)

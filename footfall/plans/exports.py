@@ -33,7 +33,7 @@ def deliver_reports(
     periods: Collection[Period],
     reports: Sequence[Report] = SCHEDULED_REPORTS,
 ) -> None:
-    """Hand published reports to the dashboard. Fails, and delivers none, if one was not computed."""
+    """Hand published reports to the dashboard, or none of them if one was never computed."""
     deliveries = []
     for report in reports:
         table = warehouse.report_table(report)

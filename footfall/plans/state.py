@@ -78,7 +78,8 @@ def _next_versions(warehouse: Warehouse, kind: StateKind, days: Sequence[date])
     snapshots, events = warehouse.snapshots(kind), warehouse.clean_log.read_days(days)
     versions = first_seen.nightly_versions(snapshots.latest(before=days[0]), events, kind, days)
     # In this order a day's newcomers lie together, and the reports on them skip everyone else.
-    return snapshots.with_versions(versions.sortWithinPartitions("snapshot_date", "first_date"), days)
+    in_order = versions.sortWithinPartitions("snapshot_date", "first_date")
+    return snapshots.with_versions(in_order, days)
 
 
 def import_state(

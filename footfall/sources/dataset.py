@@ -36,7 +36,9 @@ class Dataset:
             events = events.where(F.col("log_date") <= last)
         return events
 
-    def first_seen(self, kind: StateKind, today: date = date.max, since: date = date.min) -> DataFrame:
+    def first_seen(
+        self, kind: StateKind, today: date = date.max, since: date = date.min
+    ) -> DataFrame:
         """A first-seen table. A dataset holds one version, which serves for any day."""
         return self._read(f"{kind.name}_first_seen", kind.columns)
 

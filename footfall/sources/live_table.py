@@ -1,4 +1,4 @@
-"""A Parquet table that a stream adds to, exactly once per micro-batch and at the cost of that batch.
+"""A Parquet table that a stream adds to, exactly once per micro-batch and at that batch's cost.
 
 A batch appends its own rows as a *run* and reads nothing. Readers fold the runs, for example to the
 earliest row or the sum of each key. Runs of similar size are merged now and then, so there are few
@@ -110,7 +110,8 @@ class LiveTable:
             return DailyTable(data, self.columns).read_days(days)
 
         parts = (rows_of(self.root / name / "rows") for name in runs)
-        return self._fold(reduce(DataFrame.union, parts, empty_table(self.root.spark, self.columns)))
+        no_rows = empty_table(self.root.spark, self.columns)
+        return self._fold(reduce(DataFrame.union, parts, no_rows))
 
     def _current_runs(self) -> Runs:
         version = self.version()

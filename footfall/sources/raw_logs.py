@@ -58,7 +58,7 @@ class FileName:
 
     def matched_day_column(self, name: Column) -> Column:
         """``day_column`` for names known to match, which mostly needs no regular expression."""
-        tails = [self.template[self.template.index(placeholder) :] for placeholder in _DATE_PATTERNS]
+        tails = [self.template[self.template.index(part) :] for part in _DATE_PATTERNS]
         if any("*" in tail for tail in tails):
             return self.day_column(name)
         starts = [-len(_filled(tail, date.max)) for tail in tails]

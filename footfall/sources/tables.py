@@ -148,7 +148,8 @@ class Snapshots:
 
     def read_versions(self, days: Iterable[date]) -> DataFrame:
         """The versions of those of these days that have one, each with its ``snapshot_date``."""
-        folders = [self.root / _snapshot_folder(day) for day in sorted(set(days) & set(self.days()))]
+        stored = sorted(set(days).intersection(self.days()))
+        folders = [self.root / _snapshot_folder(day) for day in stored]
         return read_folders(self.root, folders, (*self.columns, "snapshot_date"), self.file_format)
 
     def latest(self, before: date = date.max) -> DataFrame:

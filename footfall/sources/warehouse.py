@@ -81,7 +81,9 @@ class Warehouse:
         """The clean log of this range of days."""
         return self.clean_log.read_days(self.event_days(first, last))
 
-    def first_seen(self, kind: StateKind, today: date = date.max, since: date = date.min) -> DataFrame:
+    def first_seen(
+        self, kind: StateKind, today: date = date.max, since: date = date.min
+    ) -> DataFrame:
         """A first-seen table as it stood on the morning of a day.
 
         Fails unless it holds every earlier day of the clean log, and reaches at least to ``since``.
@@ -108,7 +110,8 @@ class Warehouse:
 
     def disposable(self) -> list[Location]:
         """What housekeeping may delete: replaced output, and old versions of states and streams."""
-        replaced = [(self.root / f"{'*/' * depth}{REPLACED_FOLDER}").matches() for depth in (1, 2, 3)]
+        tables = ("*", "*/*", "imports/*/*", "live/*/*")
+        replaced = [(self.root / pattern / REPLACED_FOLDER).matches() for pattern in tables]
         surplus = [self.snapshots(kind).surplus() for kind in STATES]
         jobs = (self.root / "live").children()
         live = [superseded(table) for job in jobs for table in job.children()]

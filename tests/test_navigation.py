@@ -98,7 +98,8 @@ def test_importance_is_the_stationary_distribution(spark, request, tables):
 
 
 def test_graphs_of_several_blocks_converge_too(spark, sample_dir):
-    result = component_importance(Dataset(spark, sample_dir).events(), tolerance=1e-5, block_rows=50)
+    events = Dataset(spark, sample_dir).events()
+    result = component_importance(events, tolerance=1e-5, block_rows=50)
     assert scores_of(result) == pytest.approx(stationary_scores(sample_dir, 0.85), abs=1e-5)
 
 

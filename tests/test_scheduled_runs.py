@@ -336,7 +336,7 @@ def test_a_takeover_keeps_our_users_and_sets_bad_lines_aside(spark, copy):
 
 def test_a_stopped_erasure_loses_no_other_row_and_is_finished_by_a_restart(spark, finished, copy):
     def stored(warehouse, condition="true"):
-        states = [warehouse.snapshots(kind).read_versions([FIRST_DAY, SECOND_DAY]) for kind in STATES]
+        states = [warehouse.snapshots(k).read_versions([FIRST_DAY, SECOND_DAY]) for k in STATES]
         return [rows_of(rows.where(condition)) for rows in (warehouse.events(), *states)]
 
     def move_or_stop(source, target, move_to=Location.move_to):

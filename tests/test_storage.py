@@ -147,7 +147,8 @@ def test_write_tasks_grow_with_the_bytes_of_a_period(spark, tmp_path):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
 
     def files_for(rows):
-        table = ReportTable(Location.of(session, tmp_path / str(rows)), ("grain", "period", "token"))
+        folder = Location.of(session, tmp_path / str(rows))
+        table = ReportTable(folder, ("grain", "period", "token"))
         columns = ("'day' AS grain", f"'{period.label}' AS period", "md5(string(id)) AS token")
         publish(table.with_periods(session.range(0, rows, 1, 8).selectExpr(*columns), [period]))
         return len(published_files(table.root))
