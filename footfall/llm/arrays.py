@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -126,3 +127,10 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         held.append(batch[last_head:])
     if held:
         yield pa.concat_batches(held)
+
+
+def each_group(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """``whole_groups``, one key at a time."""
+    for batch in whole_groups(batches, key):
+        heads = np.flatnonzero(run_heads(batch[key].to_numpy()))
+        yield from (batch[start:end] for start, end in pairwise([*heads, len(batch)]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
@@ -18,6 +19,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ARTICLE_HEADER = re.compile(r"\b(?:article|entry|post|story) header\b")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -40,17 +42,28 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words of a class, id or role by which sites name the parts around an article.
+# Words of a class, id or role by which sites name the parts around an article. Those for the layout
+# also turn up on wrappers of the whole page, as in "with-sidebar".
+_LAYOUT_WORDS = {
+    *"aside footer header menu nav navbar navigation side sidebar toolbar topbar widget".split()
+}
 _FURNITURE_WORDS = {
     *"ad ads adsbygoogle advert advertisement adverts banner promo sponsor sponsored".split(),
-    *"breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar topbar".split(),
-    *"contentinfo copyright foot footer header masthead".split(),
-    *"aside complementary recommended related share sharing side sidebar social widget".split(),
+    *"breadcrumb breadcrumbs contentinfo copyright foot masthead pager pagination".split(),
+    *"complementary recommended related share sharing social".split(),
     *"alert consent cookie cookies gdpr modal newsletter notice popup signup subscribe".split(),
     *"comment comments discussion disqus replies reply respond".split(),
 }
 
 
+class Furniture(IntEnum):
+    """How sure markup makes it that an element is no part of the article."""
+
+    NO = 0
+    UNLESS_A_WRAPPER = 1
+    YES = 2
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """A block element. Its ``role`` numbers its path from the root, the same on all pages."""
@@ -58,7 +71,7 @@ class Element:
     tag: str
     role: int
     parent: Element | None
-    is_furniture: bool = False
+    furniture: Furniture = Furniture.NO
     unnamed_children: int = 0
 
 
@@ -73,7 +86,7 @@ class Block:
 
 @dataclass(slots=True)
 class Page:
-    """A page as tokens: a role opens an element, its complement closes it, ``role, text`` is text."""
+    """As a token, a role opens an element, its complement closes it, ``role, text`` is a block."""
 
     tokens: list[int | tuple[int, str]] = field(default_factory=list)
     elements: list[Element] = field(default_factory=list)
@@ -85,7 +98,7 @@ class PageCutter:
 
     def __init__(self) -> None:
         self._roles: dict[tuple[int, str, str | int], int] = {}
-        self._meanings: dict[str, tuple[str, bool]] = {"": ("", False)}
+        self._meanings: dict[str, tuple[str, Furniture]] = {}
 
     def cut(self, html: str) -> Page:
         root = Element("", 0, None)
@@ -142,12 +155,16 @@ class PageCutter:
             self._page.blocks.append(Block(self._inside, text, min(self._link_chars, len(text))))
         self._texts, self._link_chars = [], 0
 
-    def _enter(self, tag: str, name: str | int, is_furniture: bool) -> None:
+    def _enter(self, tag: str, name: str | int, furniture: Furniture) -> None:
         parent = self._inside
         if not name and tag in ("div", "td"):
             name = parent.unnamed_children = parent.unnamed_children + 1
         role = self._roles.setdefault((parent.role, tag, name), len(self._roles) + 1)
-        self._inside = Element(tag, role, parent, is_furniture or tag in _FURNITURE_TAGS)
+        if tag == "form":
+            furniture = max(furniture, Furniture.UNLESS_A_WRAPPER)
+        elif tag in _FURNITURE_TAGS:
+            furniture = Furniture.YES
+        self._inside = Element(tag, role, parent, furniture)
         self._open[tag] += 1
         self._page.elements.append(self._inside)
         self._page.tokens.append(role)
@@ -158,13 +175,17 @@ class PageCutter:
         self._inside, self._in_link = self._inside.parent, False
         self._muted.clear()
 
-    def _meaning(self, attributes: str) -> tuple[str, bool]:
+    def _meaning(self, attributes: str) -> tuple[str, Furniture]:
         """An element's name, without the numbers that vary by page, and whether it is furniture."""
         if attributes not in self._meanings:
             values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
             names = " ".join(values[key] for key in ("id", "class", "role") if key in values)
             words = [word.lower() for word in _NAME_WORD.findall(names)]
             hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-            named_so = not _FURNITURE_WORDS.isdisjoint(words)
-            self._meanings[attributes] = (" ".join(words), hidden or named_so)
+            name, furniture = " ".join(words), Furniture.NO
+            if hidden or not _FURNITURE_WORDS.isdisjoint(words):
+                furniture = Furniture.YES
+            elif not _LAYOUT_WORDS.isdisjoint(_ARTICLE_HEADER.sub("", name).split()):
+                furniture = Furniture.UNLESS_A_WRAPPER
+            self._meanings[attributes] = (name, furniture)
         return self._meanings[attributes]

@@ -10,16 +10,15 @@ vary from page to page like the article does.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import takewhile
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Batches, run_heads, whole_groups
-from footfall.llm.html_blocks import HEADINGS, Block, Element, Page, PageCutter
+from footfall.llm.arrays import Batches, each_group
+from footfall.llm.html_blocks import HEADINGS, Block, Element, Furniture, Page, PageCutter
 from footfall.llm.page_templates import Template, deduce_template
 from footfall.llm.workspace import shuffle_partitions
 from footfall.operators.skew import join_lookup
@@ -30,6 +29,7 @@ _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#]*)"
 _BODY_SHARE_WITH_HEADLINE = 0.3
 _BODY_SHARE = 0.6
 _RECORD_WEIGHT = 0.1
+_WRAPPER_SHARE = 0.7
 _MENU_LINK_SHARE = 0.8
 _CONTAINERS = {"", "article", "center", "div", "form", "main", "td"}
 
@@ -78,7 +78,7 @@ def main_texts(htmls: list[str | None]) -> list[str]:
     texts = []
     for page, pairs, ruled_out in zip(pages, filled, furniture):
         article = _article(page, [block for block, _ in pairs], ruled_out, template)
-        inside = _descendants(page, {article})
+        inside = _own_elements(page, article)
         keeps_links = article.tag == "article"
         texts.append(
             "\n".join(
@@ -92,57 +92,39 @@ def main_texts(htmls: list[str | None]) -> list[str]:
 
 
 def _extract_cohorts(batches: Batches) -> Batches:
-    for batch in whole_groups(batches, "cohort"):
-        heads = np.flatnonzero(run_heads(batch["cohort"].to_numpy()))
-        for start, end in pairwise([*heads, len(batch)]):
-            cohort = batch[start:end]
-            texts = pa.array(main_texts(cohort["html"].to_pylist()), pa.string())
-            yield cohort.select(["page_id", "url"]).append_column("text", texts)
+    for cohort in each_group(batches, "cohort"):
+        texts = pa.array(main_texts(cohort["html"].to_pylist()), pa.string())
+        yield cohort.select(["page_id", "url"]).append_column("text", texts)
 
 
 def _furniture(page: Page) -> set[Element]:
     """The elements in furniture.
 
-    A wrapper around the whole article is none, whatever it is called, nor is the header that holds
-    an article's headline.
+    What holds a declared article's headline is none, whatever it is called. Nor is a wrapper, which
+    is known by holding other furniture and nearly all of the page's text.
     """
-    above = {tag: set() for tag in ("main", "article", "h1")}
-    for element in page.elements:
-        if element.tag in above:
-            for ancestor in _upwards(element.parent):
-                if ancestor in above[element.tag]:
-                    break
-                above[element.tag].add(ancestor)
-
-    marked = {element for element in page.elements if element.is_furniture}
-    marked = {element for element in marked - above["main"] if element.tag != "main"}
-    if headed := marked & above["h1"]:
-        articles = {element for element in page.elements if element.tag in ("article", "main")}
-        wrappers = _descendants(page, articles) | above["article"]
-        if sum(element.tag == "h1" for element in page.elements) == 1 and not articles:
-            wrappers |= {element for element in headed if _holds_most_text(page, element)}
-        marked -= headed & wrappers
+    marked = {element for element in page.elements if element.furniture}
+    declared = {element for element in page.elements if element.tag in ("article", "main")}
+    in_declared = _descendants(page, declared)
+    cores = {e for e in in_declared if e.tag in ("h1", "main")}
+    marked -= _ancestors(cores)
+    holders = _ancestors({element.parent for element in marked})
+    if doubtful := {e for e in marked & holders if e.furniture is Furniture.UNLESS_A_WRAPPER}:
+        chars = _summed_upwards(page, ((block, len(block.text)) for block in page.blocks))
+        marked -= {e for e in doubtful if chars[e] >= _WRAPPER_SHARE * chars[page.elements[0]]}
     return _descendants(page, marked)
 
 
-def _holds_most_text(page: Page, element: Element) -> bool:
-    inside = _descendants(page, {element})
-    return sum(len(b.text) * (1 if b.element in inside else -1) for b in page.blocks) > 0
-
-
 def _article(
     page: Page, blocks: list[Block], furniture: set[Element], template: Template
 ) -> Element:
     """The element under which the article's slots lie."""
-    prose = Counter()
-    for block in blocks:
-        if block.element.tag not in HEADINGS:
-            weight = _RECORD_WEIGHT if block.element.role in template.record_roles else 1
-            prose[block.element] += weight * (len(block.text) - block.link_chars)
-    heaviest = max(prose, key=prose.get, default=page.elements[0])
-    for element in reversed(page.elements[1:]):
-        if element in prose:
-            prose[element.parent] += prose[element]
+
+    def weight(block: Block) -> float:
+        factor = _RECORD_WEIGHT if block.element.role in template.record_roles else 1
+        return 0 if block.element.tag in HEADINGS else factor * (len(block.text) - block.link_chars)
+
+    prose = _summed_upwards(page, ((block, weight(block)) for block in blocks))
     total = prose[page.elements[0]]
 
     def around(start: Element, share: float) -> Element:
@@ -166,7 +148,32 @@ def _article(
             return best
     if around_headlines:
         return min(around_headlines, key=prose.__getitem__)
-    return around(heaviest, _BODY_SHARE)
+    return around(max(blocks, key=weight).element, _BODY_SHARE) if blocks else page.elements[0]
+
+
+def _own_elements(page: Page, article: Element) -> set[Element]:
+    """The elements of an article. Articles nested in it are, by the HTML standard, its comments."""
+    inside = _descendants(page, {article})
+    nested = {e for e in inside if e.tag == article.tag == "article" and e is not article}
+    return inside - _descendants(page, nested)
+
+
+def _summed_upwards(page: Page, amounts: Iterable[tuple[Block, float]]) -> Counter[Element]:
+    """For each element, the total amount of the blocks under it."""
+    totals = Counter()
+    for block, amount in amounts:
+        totals[block.element] += amount
+    for element in reversed(page.elements[1:]):
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _ancestors(elements: set[Element]) -> set[Element]:
+    """These elements and all above them."""
+    found = set()
+    for element in elements:
+        found.update(takewhile(lambda above: above not in found, _upwards(element)))
+    return found
 
 
 def _upwards(element: Element | None) -> Iterator[Element]:
