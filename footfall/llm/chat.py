@@ -83,16 +83,16 @@ def _messages(turns: Column) -> Column:
 
     def add(messages: Column, turn: Column) -> Column:
         last = F.try_element_at(messages, F.lit(-1))
-        extended = F.struct(turn.role, F.array_append(last.texts, turn.text).alias("texts"))
-        begun = F.struct(turn.role, F.array(turn.text).alias("texts"))
-        earlier = F.slice(messages, 1, F.size(messages) - 1)
-        merged = F.when(last.role == turn.role, F.concat(earlier, F.array(extended).cast(_MESSAGES)))
-        return merged.otherwise(F.concat(messages, F.array(begun).cast(_MESSAGES)))
-
-    escaped = F.transform(
-        turns, lambda turn: F.struct(*(_escaped(turn[name]).alias(name) for name in ("role", "text")))
-    )
-    return F.aggregate(escaped, F.array().cast(_MESSAGES), add)
+        goes_on = last.role == turn.role
+        earlier = F.when(goes_on, F.slice(messages, 1, F.size(messages) - 1)).otherwise(messages)
+        said = F.array(turn.text)
+        texts = F.when(goes_on, F.concat(last.texts, said)).otherwise(said)
+        return F.concat(earlier, F.array(F.struct(turn.role, texts)).cast(_MESSAGES))
+
+    def escaped(turn: Column) -> Column:
+        return F.struct(*(_escaped(turn[name]).alias(name) for name in ("role", "text")))
+
+    return F.aggregate(F.transform(turns, escaped), F.array().cast(_MESSAGES), add)
 
 
 def _rendered(message: Column) -> Column:
@@ -106,6 +106,9 @@ def _loss_spans(messages: Column, trained_role: str) -> Column:
     def state(position: Column, spans: Column) -> Column:
         return F.struct(position.cast("long").alias("position"), spans.alias("spans"))
 
+    def past_close(so_far: Column) -> Column:
+        return state(so_far.position + len(CLOSE), so_far.spans)
+
     def past_message(before: Column, message: Column) -> Column:
         is_trained = message.role == _escaped(F.lit(trained_role))
 
@@ -115,8 +118,6 @@ def _loss_spans(messages: Column, trained_role: str) -> Column:
             return state(start + length, F.when(is_trained, noted).otherwise(so_far.spans))
 
         opened = state(before.position + len(OPEN) + F.length(message.role), before.spans)
-        return F.aggregate(
-            message.texts, opened, past_text, lambda end: state(end.position + len(CLOSE), end.spans)
-        )
+        return F.aggregate(message.texts, opened, past_text, past_close)
 
     return F.aggregate(messages, state(F.lit(0), F.array().cast(_SPANS)), past_message).spans

@@ -179,8 +179,8 @@ def _search_shards(batches: Batches, items: Broadcast, window: int, carried: lis
         item_ids = [earlier or [] for earlier in shard["item_ids"].to_pylist()]
         clean_texts = shard["clean_text"].to_pylist()
         for row, (first, end, found) in windows.occurrences(words).items():
-            earlier = np.array([list(span.values()) for span in spans[row]], int).reshape(-1, 2)
-            first, end = merged_spans(np.append(first, earlier[:, 0]), np.append(end, earlier[:, 1]))
+            earlier = [tuple(span.values()) for span in spans[row]]
+            first, end = merged_spans(*np.transpose([*earlier, *zip(first, end)]))
             spans[row] = [{"first_word": a, "end_word": b} for a, b in zip(first, end)]
             item_ids[row] = sorted(found.union(item_ids[row]))
             word, byte = words.first_words[row], words.first_bytes[row]

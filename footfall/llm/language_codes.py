@@ -52,7 +52,7 @@ class LanguageModel:
         return total / max(count, 1)
 
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of margins: the nearest codeword, and 1 minus its loss over the next one's."""
+        """Per row of margins: the nearest codeword, and 1 minus its loss over the next one's."""
         if len(self.languages) < 2:
             return np.zeros(len(margins), int), np.ones(len(margins))
         shares = self.trust / self.trust.sum(axis=1, keepdims=True)
@@ -72,7 +72,7 @@ def codewords_for(languages: int) -> np.ndarray:
 
 
 def features_of(text: bytes) -> Iterator[np.ndarray]:
-    """The hashed n-grams of a whole text, a stretch at a time. Digits and punctuation part words."""
+    """The hashed n-grams of a whole text, in stretches. Digits and punctuation part words."""
     data = np.frombuffer(b" " + text.translate(_LETTERS_ONLY) + b" ", np.uint8)
     letters = data != 0x20
     padded = data.compress(letters | run_heads(letters)).tobytes() + b"  "

@@ -1,4 +1,4 @@
-"""The wordings by which texts commonly state their licence, by SPDX identifier where there is one."""
+"""The wordings in which texts commonly state their licence, named after SPDX identifiers."""
 
 _CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",

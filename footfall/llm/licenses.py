@@ -69,7 +69,7 @@ def find_notices(
 
 
 def licenses_by_document(docs: DataFrame, **settings: object) -> DataFrame:
-    """For each ``doc_id``: the sorted ``licenses`` that ``find_notices`` finds, and ``n_notices``."""
+    """For each ``doc_id``: the sorted ``licenses`` and ``n_notices`` of ``find_notices``."""
     notices = find_notices(docs, **settings).select("doc_id", "license")
     return (
         notices.unionByName(docs.select("doc_id"), allowMissingColumns=True)
@@ -149,9 +149,8 @@ def _candidates(windows: DataFrame, bands: DataFrame) -> DataFrame:
     return (
         windows.join(F.broadcast(bands), "band")
         .where(shared > 1)
-        .select(
-            "doc_id", "license", "template", first_word.alias("first_word"), excerpt.alias("excerpt")
-        )
+        .withColumns({"first_word": first_word, "excerpt": excerpt})
+        .select("doc_id", "license", "template", "first_word", "excerpt")
     )
 
 

@@ -1,8 +1,8 @@
 """The operators with production settings, as functions of a session and a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html), each as ``<name>.parquet``. Where an operator's output is as large as
-the corpus, the query reports sizes and digests of it.
+``pages`` (page_id, url, html), each as ``<name>.parquet``. Where an operator's output is as large
+as the corpus, the query reports sizes and digests of it.
 """
 
 from __future__ import annotations
@@ -131,7 +131,7 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, with sources weighing 3, 1, 2 in turn, each at most twice."""
+    """150% of the corpus, from sources that weigh 3, 1, 2 in turn and are read at most twice."""
     return mix_sources(docs, lambda names: islice(cycle(SOURCE_WEIGHTS), len(names)), budget=1.5)
 
 

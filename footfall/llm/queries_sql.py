@@ -26,7 +26,8 @@ CONTAMINATION = f"""
                          ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
               FROM places),
     phrases AS (SELECT doc_id, place, size, array_to_string(words[1 : size], ' ') AS phrase
-                FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM items)) AS size FROM ahead)),
+                FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM items)) AS size
+                      FROM ahead)),
     hits AS (SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
                     string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
              FROM (SELECT doc_id, item_id, unnest(range(place, place + size)) AS word

@@ -165,7 +165,8 @@ def _sequence_batches(texts: Batches, definition: str, layout: _Layout) -> Itera
         while len(ids) >= batch_tokens:
             begun = np.searchsorted(starts, batch_tokens)
             yield _sequences(ids[:batch_tokens], starts[:begun], doc_ids[:begun], layout)
-            ids, starts, doc_ids = ids[batch_tokens:], starts[begun:] - batch_tokens, doc_ids[begun:]
+            ids, doc_ids = ids[batch_tokens:], doc_ids[begun:]
+            starts = starts[begun:] - batch_tokens
     if len(ids):
         yield _sequences(ids, starts, doc_ids, layout)
 
@@ -202,7 +203,8 @@ def _documents(batches: Batches) -> Iterable[tuple[pa.Array, np.ndarray, np.ndar
     """Runs of whole documents. The last one of a batch is held back, as it may go on."""
     held_id, held = pa.array([], pa.int64()), []
     for batch in batches:
-        ids = batch["input_ids"].flatten().to_numpy()[: batch["attention_mask"].flatten().true_count]
+        unpadded = batch["attention_mask"].flatten().true_count
+        ids = batch["input_ids"].flatten().to_numpy()[:unpadded]
         starts = np.flatnonzero(batch["document_starts"].flatten())
         if not len(starts):
             held.append(ids)

@@ -20,7 +20,7 @@ def turns(spark, rows):
 
 
 def expected_digests(rows):
-    plain = sorted((c, turn is None, turn or 0, role or "", text or "") for c, turn, role, text in rows)
+    plain = sorted((c, n is None, n or 0, role or "", text or "") for c, n, role, text in rows)
     digests = []
     for conv_id, group in groupby(plain, key=lambda row: row[0]):
         said = [row[3:] for row in group]
@@ -60,7 +60,8 @@ def test_markers_nulls_ties_repeats_and_long_conversations_survive_it_too(spark)
         return conv_id, turn, role, rng.choice([nasty(), nasty(), rng.choice(ODD_TEXTS)])
 
     rows = [row(rng.randrange(60), rng.choice([None, -1, 0, 1, 2, 5000])) for _ in range(500)]
-    rows += [*rows[:50], *(row(99, turn) for turn in range(3000)), (98, 0, "assistant", "é" * 10**6)]
+    rows += [*rows[:50], *(row(99, turn) for turn in range(3000))]
+    rows.append((98, 0, "assistant", "é" * 10**6))
     assert rows_of(chat_digests(turns(spark, rows)), *DIGESTS) == expected_digests(rows)
     assert format_conversations(turns(spark, rows)).where("conv_id = 99").count() == 3
 

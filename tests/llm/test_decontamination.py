@@ -36,7 +36,9 @@ def by_trying_every_place(text, benchmark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 5), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 5), min_size=1, max_size=4)
+)
 def test_the_index_locates_exactly_the_occurrences(text, phrase):
     index = FmIndex(np.array(text, int))
     [first], [count] = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))

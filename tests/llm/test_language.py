@@ -26,7 +26,8 @@ def labelled(spark, rows):
 def model(spark):
     rng = random.Random(1)
     rows = [(prose(rng, 80, abc), lang) for lang, abc in ALPHABETS.items() for _ in range(30)]
-    return fit_languages(labelled(spark, [*rows, *rows[:9], (None, "x"), ("12", "y"), ("abc", None)]))
+    unusable = [(None, "x"), ("12", "y"), ("abc", None)]
+    return fit_languages(labelled(spark, [*rows, *rows[:9], *unusable]))
 
 
 def test_held_out_documents_are_recognized(spark, sample_dir):
@@ -57,8 +58,8 @@ def test_nine_similar_languages_are_told_apart(spark, model):
 def test_texts_without_letters_mixed_texts_and_long_ones(spark, model):
     rng = random.Random(3)
     first, last = (prose(rng, 40_000, ALPHABETS[lang]) for lang in ("l0", "l5"))
-    rows = [(1, None), (2, ""), (3, "12 € 📱"), (4, f"{first} {last}"), (None, first[:9000] + last)]
-    docs = documents(spark, rows)
+    rows = [(1, None), (2, ""), (3, "12 € 📱"), (4, f"{first} {last}")]
+    docs = documents(spark, [*rows, (None, first[:9000] + last)])
     nameless, *undetermined, mixed = rows_of(identify_languages(docs, model))
     assert undetermined == [(n, "und", 0.0, True) for n in (1, 2, 3)]
     assert mixed[3] and nameless[1] == "l5"

@@ -20,8 +20,8 @@ def store(spark, folder, docs, items):
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     rng = random.Random(1)
-    languages = [rng.choice(list(LETTERS)) for _ in range(60)]
-    clean = [(n, prose(rng, 200, LETTERS[lang]), lang, f"s{n % 3}", 0) for n, lang in enumerate(languages)]
+    languages = [(n, rng.choice(list(LETTERS))) for n in range(60)]
+    clean = [(n, prose(rng, 200, LETTERS[lang]), lang, f"s{n % 3}", 0) for n, lang in languages]
     question = prose(rng, 20, LETTERS["aa"])
     planted = [
         (100, None, None, None, None),

@@ -29,7 +29,7 @@ def by_counting_every_window(rows, window):
 
 def assert_exact(spark, rows, window, **settings):
     result = remove_repeated_spans(documents(spark, rows), window, **settings)
-    actual = [(d, n, list(map(tuple, spans)), bytes(kept)) for d, n, spans, kept in result.collect()]
+    actual = [(d, n, [*map(tuple, spans)], bytes(kept)) for d, n, spans, kept in result.collect()]
     assert sorted(actual, key=repr) == sorted(by_counting_every_window(rows, window), key=repr)
 
 
