@@ -24,6 +24,21 @@ def sightings(events: DataFrame, kind: StateKind) -> DataFrame:
     return events.withColumnRenamed("log_date", "first_date").select(*kind.columns)
 
 
+def contenders(events: DataFrame, kind: StateKind) -> DataFrame:
+    """``sightings`` without those that differ from an earlier one only in being later.
+
+    A hash aggregate can do this, so far fewer rows are left for ``earliest``, which has to sort.
+    """
+    zone = (F.col("local_ts") - F.col("utc_ts")).alias("zone")
+    return (
+        sightings(events, kind)
+        .groupBy(*kind.keys, "first_date", zone, *DIMENSIONS)
+        .agg(F.min("utc_ts").alias("utc_ts"))
+        .withColumn("local_ts", F.col("utc_ts") + F.col("zone"))
+        .select(*kind.columns)
+    )
+
+
 def earliest(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The whole earliest row of each key. Busy keys are reduced before the shuffle."""
     return (
@@ -49,7 +64,7 @@ def merge(previous: DataFrame | None, events: DataFrame, kind: StateKind, day: d
     Expiry comes first, so an expired user who is active starts anew. A late record with an
     earlier UTC time replaces the stored row and moves ``first_date`` to the day it arrived.
     """
-    candidates = sightings(events, kind)
+    candidates = contenders(events, kind)
     if previous is not None:
         candidates = candidates.unionByName(expire(previous, day, kind.keep_months))
     return earliest(candidates, kind.keys)
@@ -73,7 +88,7 @@ def nightly_versions(
     However many days there are, the previous state is shuffled only once. It must hold no key
     twice, and the events must be those of exactly these days.
     """
-    daily = earliest(sightings(events, kind), [*kind.keys, "first_date"])
+    daily = earliest(contenders(events, kind), [*kind.keys, "first_date"])
     day = F.col("snapshot_date")
     return (
         _tenures(previous, daily, kind.keys, kind.keep_months)

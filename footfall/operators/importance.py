@@ -2,9 +2,9 @@
 
 Random jumps and dead ends both spread evenly over an app's components, so the scores are simply
 proportional to the solution of ``weight = 1 + damping * inflow``. That system is solved by blocks.
-An app's components are dealt into as many blocks as its size calls for. In each round a task solves
+An app's components are dealt into as many blocks as its size calls for. In each sweep a task solves
 one block, given what flows in from the others, and a join then brings those inflows up to date.
-The rounds end when the inflows no longer change, which for an app of one block is at once.
+The sweeps end when the inflows no longer change, which for an app of one block is at once.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def component_importance(
         measured = relay.hand_on(_with_new_inflows(solved, crossing))
         if measured.where(F.col("residual") > slack * F.col("total")).isEmpty():
             return measured.selectExpr("appkey", "node AS componentkey", "weight / total AS score")
-        # Scaling the inflows so that no weight is lost spares the many rounds it takes to build up.
+        # Scaling the inflows so that no weight is lost spares the many sweeps it takes to build up.
         nodes = measured.selectExpr(*_NODE, "block", "salts", "arriving * scale AS inflow")
 
 

@@ -130,14 +130,10 @@ def _stale_periods(warehouse: Warehouse, report: Report, days: list[date]) -> tu
     """The published periods that these days can change, except those that ``_process`` redoes."""
     finished = periods_covering(warehouse.finished_days.days(), ["day"])
     redone = set(finished if report in SCHEDULED_REPORTS else ())
-
-    def is_stale(period: Period) -> bool:
-        own = period.log_days()
-        return own[-1] >= min(days) if report.state else not set(own).isdisjoint(days)
-
+    changed = set(warehouse.event_days(first=min(days)) if report.state else days)
     table = warehouse.report_table(report)
     published = (period for grain in CALENDAR_GRAINS for period in table.periods(grain))
-    return tuple(period for period in published if is_stale(period) and period not in redone)
+    return tuple(p for p in published if p not in redone and changed.intersection(p.log_days()))
 
 
 def _process(

@@ -15,6 +15,7 @@ from footfall.runtime.actions import cached
 from footfall.runtime.location import Location
 from footfall.schema import StateKind
 from footfall.sources.publishing import Replacement, publish, restore_interrupted
+from footfall.sources.raw_logs import read_text_lines
 from footfall.sources.tables import Snapshots
 from footfall.sources.warehouse import Warehouse
 
@@ -119,6 +120,12 @@ def take_over_states(warehouse: Warehouse, lines: dict[StateKind, DataFrame], da
     adopt_states(warehouse, states, day)
 
 
+def adopt_state_files(warehouse: Warehouse, paths: dict[StateKind, str], day: date) -> None:
+    """``take_over_states`` from text files or folders."""
+    lines = {kind: read_text_lines(warehouse.spark, path) for kind, path in paths.items()}
+    take_over_states(warehouse, lines, day)
+
+
 def export_states(states: dict[StateKind, DataFrame], folder: Location, day: date) -> None:
     """Publish first-seen tables as tab-separated snapshots of a day."""
     publish(

@@ -37,8 +37,8 @@ def grouped_if_scattered(rows: DataFrame, column: str) -> DataFrame:
     measures = ("sum(count) AS size", "count(*) AS files", "max(_task) + 1 AS tasks")
     pieces = placed.groupBy(column, "_task").count()
     with cached(pieces.groupBy(column).agg(*map(F.expr, measures))) as folders:
-        verdict = ("sum(size)", "sum(files) > 2 * (count(*) + max(tasks))")
-        size, is_scattered = folders.selectExpr(*verdict).first()
+        summary = ("sum(size)", "sum(files) > 2 * (count(*) + max(tasks))")
+        size, is_scattered = folders.selectExpr(*summary).first()
         if not is_scattered:
             return rows
         fair_share = size / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,6 +20,7 @@ class LogFeed(StreamJob):
 
     Spark's file stream cannot see every file that the template names. So landed files are noted in
     a ledger, the stream follows that ledger, and each batch reads its files as a batch job would.
+    Like Spark's stream it lists all that the template matches, so move old files away in time.
     """
 
     def __init__(
@@ -33,12 +34,14 @@ class LogFeed(StreamJob):
 
     def run(self, every_seconds: int | None = None) -> None:
         """Take in what has landed; with an interval, keep looking for more. A failure is raised."""
-        self._note_new_files()
+        self._ledger.make_folder()
+        noted = {row.value for row in self.spark.read.text(self._ledger.literal).toLocalIterator()}
+        self._note_new_files(noted)
         notes = landing_reader(self.spark, ["uri"], max_files_per_batch=1)
         query = self.start(notes.text(self._ledger.literal), every_seconds)
         try:
             while every_seconds and not query.awaitTermination(every_seconds):
-                self._note_new_files()
+                self._note_new_files(noted)
             query.awaitTermination()
         finally:
             query.stop()
@@ -48,9 +51,8 @@ class LogFeed(StreamJob):
         files = [store.at(row.uri) for row in batch.collect()]
         self._job.apply_batch(self._job.prepare(self._raw_logs.read_files(files)), batch_id)
 
-    def _note_new_files(self) -> None:
-        self._ledger.make_folder()
-        noted = self.spark.read.text(self._ledger.literal).toLocalIterator()
-        new = {file.uri for file in self._raw_logs.files()}.difference(row.value for row in noted)
-        for uris in batched(sorted(new), self._files_per_batch):
+    def _note_new_files(self, noted: set[str]) -> None:
+        new = sorted(file.uri for file in self._raw_logs.files() if file.uri not in noted)
+        for uris in batched(new, self._files_per_batch):
             (self._ledger / uuid4().hex).write_text("\n".join(uris))
+            noted.update(uris)
