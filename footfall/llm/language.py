@@ -1,7 +1,7 @@
 """Learning and identifying the languages of a corpus, with error-correcting output codes.
 
 Training takes two passes over all labelled texts: one counts n-grams, and one measures how often
-each bit is right for each language. Only sums per language reach the driver.
+each bit is right for each language. Only sums per language leave the executors.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     model = LanguageModel.from_counts(*_sums_by_language(rows, _count_features, FEATURES))
     if len(model.languages) < 2:
         return model
-    judge = partial(_count_right_bits, fields=_broadcast(model, rows))
-    _, right = _sums_by_language(rows, judge, model.codewords.shape[1])
+    counter = partial(_count_right_bits, fields=_broadcast(model, rows))
+    _, right = _sums_by_language(rows, counter, model.codewords.shape[1])
     return replace(model, trust=right + 1)
 
 

@@ -135,13 +135,16 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, lambda names: islice(cycle(SOURCE_WEIGHTS), len(names)), budget=1.5)
 
 
-def token_file_index(docs: DataFrame, tokenizer_dir: Path | str | None = None) -> DataFrame:
-    """Write token files to the shared folder, and read each document's place and checksum back.
+def token_file_index(
+    docs: DataFrame, folder: object = None, tokenizer_dir: Path | str | None = None
+) -> DataFrame:
+    """Write token files, and read each document's place and checksum back from them.
 
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    Without a ``folder`` the files last as long as the process. The tokenizer's folder defaults to
+    the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_NAME
-    folder = work_folder(docs.sparkSession, "tokens")
+    folder = folder or work_folder(docs.sparkSession, "tokens")
     write_token_files(docs, folder, tokenizer_file, END_ID)
     return read_documents(docs.sparkSession, folder).selectExpr(
         "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
