@@ -35,9 +35,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return training_mix(docs).whole_documents(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None
+) -> DataFrame:
     """Write the token files, and return where each document lies in them."""
-    return token_file_index(docs)
+    return token_file_index(docs, token_folder)
 
 
 STAGES = [
@@ -49,11 +51,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``; each is written as Parquet and read again by the next.
+
+    To keep the token files beyond the end of the process, name a new ``token_folder``.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with workspace(spark, "pipeline") as space:
         for _, stage in earlier:
             docs = space.table(stage(spark, docs, sf_dir))
-        return space.result(last(spark, docs, sf_dir))
+        return space.result(last(spark, docs, sf_dir, token_folder))
