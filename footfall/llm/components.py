@@ -1,32 +1,61 @@
 """Connected components by the star steps of Kiveris et al. (2014).
 
-The steps never add links, and take few rounds even on long chains. A node's least neighbour is a
+The steps never add links, and few are needed even on long chains. A node's least neighbour is a
 map-side aggregate, and the join that hands it back is salted, so a hub's links stay spread out.
+Beforehand each task joins up a bounded share of the links on its own, which saves steps.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.arrays import Batches
 from footfall.llm.workspace import Workspace
 from footfall.operators.skew import join_spread, with_group_totals
 
 
-def connect(links: DataFrame, space: Workspace) -> DataFrame:
+def connect(links: DataFrame, space: Workspace, links_per_task: int = 1_000_000) -> DataFrame:
     """Rewire ``doc_id, other`` links until each names the least id that it can reach.
 
     The least id of a component has no row of its own.
     """
-    downwards = links.where("doc_id <> other").selectExpr(
-        "greatest(doc_id, other) AS doc_id", "least(doc_id, other) AS other"
-    )
-    links = space.table(downwards.distinct())
+    links = space.table(links)
+    shares = links.coalesce(links.count() // links_per_task + 1)
+    stars = shares.mapInArrow(partial(_join_up, limit=links_per_task), "doc_id long, other long")
+    links = space.table(stars.distinct())
     while not _is_settled(links):
         links = space.table(_small_star(_large_star(links)))
     return links
 
 
+def _join_up(batches: Batches, limit: int) -> Batches:
+    """Replace each ``limit`` links by stars around the least nodes that they reach."""
+    held = np.empty((2, 0), np.int64)
+    for batch in batches:
+        held = np.append(held, [batch["doc_id"].to_numpy(), batch["other"].to_numpy()], axis=1)
+        while held.shape[1] >= limit:
+            yield _stars(held[:, :limit])
+            held = held[:, limit:]
+    yield _stars(held)
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(links.shape)
+    while np.ptp(ends, axis=0).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    points = nodes != nodes[roots]
+    return pa.record_batch({"doc_id": nodes[points], "other": nodes[roots][points]})
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
     least = links.groupBy(F.col("doc_id").alias("other")).agg(F.min("other").alias("least"))

@@ -93,10 +93,11 @@ def test_half_keys_agree_as_often_as_the_banding_promises():
     assert Banding().collision_probability(0.8) > 0.99998
 
 
-def test_a_long_shuffled_chain_and_a_hub_are_two_components(spark):
+@pytest.mark.parametrize("links_per_task", [7, 1000])
+def test_a_long_shuffled_chain_and_a_hub_are_two_components(spark, links_per_task):
     chain = random.Random(2).sample(range(100), 100)
     links = [*pairwise(chain), *((500, spoke) for spoke in range(400, 600))]
     with workspace(spark, "test") as space:
         pairs = table(spark, links, "a long, b long").selectExpr("a AS doc_id", "b AS other")
-        labels = rows_of(connect(pairs, space))
+        labels = rows_of(connect(pairs, space, links_per_task))
     assert labels == [*((n, 0) for n in range(1, 100)), *((n, 400) for n in range(401, 600))]
