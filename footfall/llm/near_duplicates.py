@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError
-from footfall.llm.arrays import Batches, portions, ranges, run_heads, utf8, whole_groups
+from footfall.llm.arrays import Batches, as_documents, portions, ranges, run_heads, utf8, whole_groups
 from footfall.llm.components import connect
 from footfall.llm.shingles import PARITY_WORDS, SUMMARY_SCHEMA, Banding, shingle_set, summarize
 from footfall.llm.workspace import Workspace, shuffle_partitions, workspace
-from footfall.operators.skew import with_group_totals
+from footfall.operators.skew import join_lookup, with_group_totals
 
 _PAIR_SCHEMA = "doc_id long, other long"
 _PAIRS_PER_STEP = 1 << 16
@@ -60,8 +60,7 @@ def near_duplicate_groups(
         )
         followers = space.table(_followers(space.table(_table_keys(sets))))
         stars = space.table(followers.select("doc_id", "other").distinct())
-        involved = stars.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
-        candidates = space.table(texts.join(involved, "doc_id", "left_semi").distinct())
+        candidates = _texts_of(stars, texts, space)
         confirmed = partial(_confirmed, texts=candidates, size=shingle_words, percent=min_percent)
 
         groups = connect(confirmed(_plausible(stars, sets, min_percent)), space)
@@ -80,8 +79,10 @@ def near_duplicate_groups(
 
 def without_near_duplicates(docs: DataFrame, **settings: object) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
-    dropped = near_duplicate_groups(docs, **settings).where("NOT kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    dropped = near_duplicate_groups(docs, **settings).where("NOT kept").select("doc_id", "kept")
+    rows = as_documents(docs).withColumn("doc_id", F.col("document.doc_id"))
+    marked = join_lookup(rows, dropped.distinct(), ["doc_id"], ["doc_id"], "left")
+    return marked.where("kept IS NULL").select("document.*")
 
 
 def _table_keys(sets: DataFrame) -> DataFrame:
@@ -108,6 +109,12 @@ def _followers(keys: DataFrame) -> DataFrame:
     return members.where("size > 1 AND doc_id <> other").select("bucket", "doc_id", "other")
 
 
+def _texts_of(stars: DataFrame, texts: DataFrame, space: Workspace) -> DataFrame:
+    """The texts of all documents that share a bucket, so that only they are read from here on."""
+    involved = space.table(stars.selectExpr("explode(array(doc_id, other)) AS doc_id").distinct())
+    return space.table(join_lookup(texts, involved, ["doc_id"], ["doc_id"]).distinct())
+
+
 def _within_reach[T](differing_bits: T, both_sizes: T, percent: int) -> T:
     """Whether sets that differ in at least this many shingles can still be similar enough."""
     return differing_bits * (100 + percent) <= both_sizes * (100 - percent)
