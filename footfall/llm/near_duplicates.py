@@ -5,30 +5,26 @@
 3. Each member of a bucket is compared with its leader. That connects a group of near copies of
    any size with as many comparisons as it has members.
 4. Where a bucket still holds several groups, the members outside its largest group are compared
-   with all others, in tiles of bounded size. So no candidate pair is left undecided.
-
-Parity bitmaps rule out most false candidates before any text moves.
+   with all others, first by bitmaps and then by texts, both in portions of bounded size. So no
+   candidate pair is left undecided, and yet no list of pairs is ever made.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError
-from footfall.llm.arrays import Batches, as_documents, portions, ranges, run_heads, utf8, whole_groups
+from footfall.llm import near_pairs
+from footfall.llm.arrays import as_documents, utf8
 from footfall.llm.components import connect
-from footfall.llm.shingles import PARITY_WORDS, SUMMARY_SCHEMA, Banding, shingle_set, summarize
+from footfall.llm.near_pairs import MEETING_SCHEMA, PAIR_SCHEMA, Similarity
+from footfall.llm.shingles import PARITY_WORDS, SUMMARY_SCHEMA, Banding, summarize
 from footfall.llm.workspace import Workspace, shuffle_partitions, workspace
 from footfall.operators.skew import join_lookup, with_group_totals
 
-_PAIR_SCHEMA = "doc_id long, other long"
-_PAIRS_PER_STEP = 1 << 16
-
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -48,6 +44,7 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise BadRequestError("shingles need a word, and the similarity is from 1 to 100 percent")
+    rule = Similarity(shingle_words, min_percent)
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
     with workspace(docs.sparkSession, "near-duplicates") as space:
         summarizer = partial(summarize, size=shingle_words, banding=banding)
@@ -61,13 +58,11 @@ def near_duplicate_groups(
         followers = space.table(_followers(space.table(_table_keys(sets))))
         stars = space.table(followers.select("doc_id", "other").distinct())
         candidates = _texts_of(stars, texts, space)
-        confirmed = partial(_confirmed, texts=candidates, size=shingle_words, percent=min_percent)
-
-        groups = connect(confirmed(_plausible(stars, sets, min_percent)), space)
+        groups = connect(_links_to_leaders(stars, sets, candidates, rule), space)
         mixed = _in_mixed_buckets(followers, groups, space)
-        undecided = _pairs_across_groups(mixed, sets, min_percent, tile_side)
+        bridges = _links_across_groups(mixed, sets, candidates, rule, tile_side)
         equal_sets = linkable.join(sets.selectExpr("digest", "doc_id AS other"), "digest")
-        links = groups.union(confirmed(undecided)).union(equal_sets.select("doc_id", "other"))
+        links = groups.union(bridges).union(equal_sets.select("doc_id", "other"))
         labelled = summaries.join(connect(links, space), "doc_id", "left").selectExpr(
             "doc_id",
             "n_shingles",
@@ -95,7 +90,7 @@ def _table_keys(sets: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("half")).alias("halves"))
         .select("*", F.posexplode("halves").alias("place", "first"))
         .select("*", F.explode(F.expr("slice(halves, 1, place)")).alias("second"))
-        .select(F.xxhash64("first", "second").alias("bucket"), "doc_id", "n_shingles")
+        .selectExpr("first ^ second AS bucket", "doc_id", "n_shingles")
     )
 
 
@@ -115,21 +110,24 @@ def _texts_of(stars: DataFrame, texts: DataFrame, space: Workspace) -> DataFrame
     return space.table(join_lookup(texts, involved, ["doc_id"], ["doc_id"]).distinct())
 
 
-def _within_reach[T](differing_bits: T, both_sizes: T, percent: int) -> T:
-    """Whether sets that differ in at least this many shingles can still be similar enough."""
-    return differing_bits * (100 + percent) <= both_sizes * (100 - percent)
-
-
-def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that their parity bitmaps do not rule out."""
+def _links_to_leaders(
+    stars: DataFrame, sets: DataFrame, texts: DataFrame, rule: Similarity
+) -> DataFrame:
+    """The pairs that their parity bitmaps do not rule out and that their texts confirm."""
     own = sets.select("doc_id", "n_shingles", "parity")
-    both = pairs.join(own, "doc_id").join(own.toDF("other", "other_size", "other_parity"), "other")
+    both = stars.join(own, "doc_id").join(own.toDF("other", "other_size", "other_parity"), "other")
     differing = sum(
         F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word]))
         for word in range(PARITY_WORDS)
     )
     sizes = F.col("n_shingles") + F.col("other_size")
-    return both.where(_within_reach(differing, sizes, percent)).select("doc_id", "other")
+    return (
+        both.where(rule.allows(differing, sizes))
+        .select("doc_id", "other")
+        .join(texts, "doc_id")
+        .join(texts.toDF("other", "other_data"), "other")
+        .mapInArrow(partial(near_pairs.confirm_pairs, rule=rule), PAIR_SCHEMA)
+    )
 
 
 def _in_mixed_buckets(followers: DataFrame, groups: DataFrame, space: Workspace) -> DataFrame:
@@ -150,17 +148,28 @@ def _in_mixed_buckets(followers: DataFrame, groups: DataFrame, space: Workspace)
     return members.join(space.table(mixed), "bucket")
 
 
-def _pairs_across_groups(
-    members: DataFrame, sets: DataFrame, percent: int, tile_side: int
+def _links_across_groups(
+    members: DataFrame, sets: DataFrame, texts: DataFrame, rule: Similarity, side: int
 ) -> DataFrame:
-    """Plausible pairs of followers that share a bucket but are not connected yet."""
+    """Links between followers that share a bucket but are not connected yet.
+
+    A document's block is its share of its largest bucket, so similar ones are in few blocks.
+    """
+    home = F.max(F.struct("size", "bucket")).over(Window.partitionBy("doc_id"))
+    block = F.xxhash64(home.bucket, F.pmod(F.xxhash64("doc_id"), F.ceil(home.size / side)))
+    tasks = shuffle_partitions(sets)
     return (
-        members.join(sets.select("doc_id", "n_shingles", "parity"), "doc_id")
-        .select("doc_id", "component", "n_shingles", "parity", F.inline(_tiles(tile_side)))
-        .repartition(shuffle_partitions(sets), "tile")
+        members.withColumn("block", block)
+        .select("doc_id", "component", "bucket", "block", F.inline(_tiles(side)))
+        .join(sets.drop("digest"), "doc_id")
+        .repartition(tasks, "tile")
         .sortWithinPartitions("tile", "n_shingles")
-        .mapInArrow(partial(_probe_tiles, percent=percent), _PAIR_SCHEMA)
+        .mapInArrow(partial(near_pairs.call_meetings, rule=rule), MEETING_SCHEMA)
         .distinct()
+        .join(texts, "doc_id")
+        .repartition(tasks, "meeting")
+        .sortWithinPartitions("meeting")
+        .mapInArrow(partial(near_pairs.hold_meetings, rule=rule), PAIR_SCHEMA)
     )
 
 
@@ -178,46 +187,3 @@ def _tiles(side: int) -> Column:
     as_probe = F.transform(F.sequence(F.lit(1), columns), lambda column: tile(place, column, True))
     is_outsider = F.col("component") != F.col("largest.component")
     return F.when(is_outsider, F.concat(as_target, as_probe)).otherwise(as_target)
-
-
-def _probe_tiles(batches: Batches, percent: int) -> Batches:
-    """Compare each probe's bitmap with those of its tile's targets that have a suitable size."""
-    for batch in whole_groups(batches, "tile"):
-        ids, components = batch["doc_id"].to_numpy(), batch["component"].to_numpy()
-        sizes = batch["n_shingles"].to_numpy()
-        parity = batch["parity"].flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS)
-        is_probe = batch["probes"].to_numpy(zero_copy_only=False)
-        probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-
-        tiles = np.cumsum(run_heads(batch["tile"].to_numpy())) << 40
-        order = (tiles + sizes)[targets]
-        first = np.searchsorted(order, (tiles + sizes * percent // 100)[probes])
-        counts = np.searchsorted(order, (tiles + sizes * 100 // percent)[probes], "right") - first
-        for some in portions(counts, _PAIRS_PER_STEP):
-            left = np.repeat(probes[some], counts[some])
-            right = targets[ranges(first[some], counts[some])]
-            apart = components[left] != components[right]
-            left, right = left[apart], right[apart]
-            differing = np.bitwise_count(parity[left] ^ parity[right]).sum(axis=1, dtype=np.int64)
-            close = _within_reach(differing, sizes[left] + sizes[right], percent)
-            lesser, greater = np.sort([ids[left[close]], ids[right[close]]], axis=0)
-            yield pa.record_batch({"doc_id": greater, "other": lesser})
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs that are similar enough, judged on their actual words."""
-    both = pairs.join(texts, "doc_id").join(texts.toDF("other", "other_data"), "other")
-    return both.mapInArrow(partial(_compare_texts, size=size, percent=percent), _PAIR_SCHEMA)
-
-
-def _compare_texts(batches: Batches, size: int, percent: int) -> Batches:
-    shingles = lru_cache(maxsize=4)(partial(shingle_set, size=size))
-
-    def is_link(text: pa.Scalar, other: pa.Scalar) -> bool:
-        ours, theirs = shingles(text.as_py()), shingles(other.as_py())
-        shared = len(ours & theirs)
-        return 100 * shared >= percent * (len(ours) + len(theirs) - shared)
-
-    for batch in batches:
-        links = pa.array(map(is_link, batch["data"], batch["other_data"]), pa.bool_())
-        yield batch.select(["doc_id", "other"]).filter(links)

@@ -51,19 +51,19 @@ def summarize(batches: Batches, size: int, banding: Banding) -> Batches:
     multipliers = random.integers(1 << 32, size=shape, dtype=np.uint32) | np.uint32(1)
     longs = pa.list_(pa.int64())
     for shard in shards(batches, "data", _SHARD_BYTES):
-        sets = [_shingle_hashes(text, size) for text in shard["data"].to_pylist()]
+        sets = [shingle_hashes(text, size) for text in shard["data"].to_pylist()]
         yield pa.record_batch(
             {
                 "doc_id": shard["doc_id"],
                 "n_shingles": pa.array([len(hashes) for hashes in sets], pa.int64()),
                 "digest": pa.array([sha256(hashes).digest() for hashes in sets]),
                 "half_keys": pa.array([_half_keys(hashes, multipliers) for hashes in sets], longs),
-                "parity": pa.array([_parity(hashes) for hashes in sets], longs),
+                "parity": pa.array([parity_bitmap(hashes) for hashes in sets], longs),
             }
         )
 
 
-def _shingle_hashes(text: bytes, size: int) -> np.ndarray:
+def shingle_hashes(text: bytes, size: int) -> np.ndarray:
     """``shingle_set`` as sorted 64-bit hashes."""
     words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
     hashes = words
@@ -86,7 +86,7 @@ def _half_keys(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _parity(hashes: np.ndarray) -> np.ndarray:
+def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
     """A bitmap in which each shingle flips one bit.
 
     Shared shingles cancel out, so two bitmaps differ in no more bits than their sets differ in
