@@ -120,5 +120,6 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _folded(words: pa.Array) -> pa.Array:
-    """Lower-case A-Z, except where that could spell a special token, whose case matters."""
-    return pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(words))
+    """Lower-case A-Z, except where case decides what is a special token or how accents compose."""
+    case_matters = pc.match_substring_regex(words, r"<\||\p{M}")
+    return pc.if_else(case_matters, words, pc.ascii_lower(words))

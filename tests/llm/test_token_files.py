@@ -9,7 +9,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -50,6 +50,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch):
 
     @settings(deadline=None, database=None, max_examples=500)
     @given(st.lists(text, min_size=1, max_size=5))
+    @example(["J\u030c W\u030a I\u0307"])
     def agree(texts):
         ids, offsets = encoder.encode(pa.array(texts).cast(pa.binary()))
         expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
