@@ -113,6 +113,8 @@ def document_shards(batches: Batches, max_bytes: int) -> Iterator[tuple[pa.Recor
         texts = batch["document"].field("text").cast(pa.string()).fill_null("")
         for rows in portions(pc.binary_length(texts).to_numpy(), max_bytes):
             yield batch[rows], texts[rows]
+    # Workers are reused, and would otherwise keep the memory of their largest task.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:

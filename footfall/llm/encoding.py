@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
@@ -44,10 +45,15 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, so further threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _works_word_by_word(json.loads(definition))
+        if self._by_words:
+            # The model sees no word twice, and its own cache would outlive it in a reused worker.
+            self._tokenizer.model._resize_cache(0)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +106,8 @@ def _works_word_by_word(definition: dict) -> bool:
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and splitters[:1] == [_WORD_SPLITTER]
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and not definition["model"].get("dropout")
+        and definition["model"]["type"] == "BPE"
+        and not definition["model"]["dropout"]
         and all(
             token["content"].startswith("<|") and token["content"].strip("<|>").isalpha()
             for token in definition["added_tokens"]

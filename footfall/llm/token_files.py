@@ -149,6 +149,7 @@ def _write_file(batches: Batches, folder: str, definition: Broadcast, layout: _L
             writer.write_batch(batch)
             n_tokens += batch["attention_mask"].flatten().true_count
             n_sequences += len(batch)
+    pa.default_memory_pool().release_unused()
     row = [pa.array([part], pa.int32()), [name], [n_tokens], [n_sequences]]
     yield pa.record_batch(row, ["part", "name", "n_tokens", "n_sequences"])
 
