@@ -61,7 +61,8 @@ def near_duplicate_groups(
         groups = connect(_links_to_leaders(stars, sets, candidates, rule), space)
         mixed = _in_mixed_buckets(followers, groups, space)
         bridges = _links_across_groups(mixed, sets, candidates, rule, tile_side)
-        equal_sets = linkable.join(sets.selectExpr("digest", "doc_id AS other"), "digest")
+        least = [F.min("doc_id").alias("other")]
+        equal_sets = with_group_totals(linkable, ["digest"], least, ["doc_id"])
         links = groups.union(bridges).union(equal_sets.select("doc_id", "other"))
         labelled = summaries.join(connect(links, space), "doc_id", "left").selectExpr(
             "doc_id",
