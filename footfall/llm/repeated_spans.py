@@ -35,7 +35,7 @@ from footfall.llm.arrays import (
 )
 from footfall.llm.suffix_sort import DIGIT_BYTES, minimizer_runs, tied_suffixes
 from footfall.llm.workspace import Workspace, shuffle_partitions, workspace
-from footfall.operators.skew import join_lookup
+from footfall.operators.skew import join_lookup, with_group_totals
 
 # Rows are told apart by id and text, so that null and repeated ids do no harm.
 _ROW = ["row_id", "text_hash"]
@@ -43,7 +43,9 @@ _ROW = ["row_id", "text_hash"]
 _PIECE_SCHEMA = "row_id long, text_hash int, start int, end int, bucket long, data binary"
 _RUN_SCHEMA = "row_id long, text_hash int, start int, end int, bucket long, periodic boolean"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT_SCHEMA = (
+    "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+)
 _SHARD_BYTES = 2 << 20
 _SORT_BYTES = 256 << 10
 _SLACK_DIVISOR = 7
@@ -84,8 +86,8 @@ def _shared_pieces(texts: DataFrame, window: int, seed_bytes: int, space: Worksp
     """The pieces that share their bucket, or in which a window may repeat."""
     list_runs = partial(_list_runs, window=window, seed_bytes=seed_bytes)
     runs = space.table(texts.select(*_ROW, "data").mapInArrow(list_runs, _RUN_SCHEMA))
-    shared = runs.groupBy("bucket").agg(F.expr("count(*) > 1 OR bool_or(periodic) AS shared"))
-    shared_runs = runs.join(shared.where("shared"), "bucket", "left_semi")
+    shared = [F.expr("count(*) > 1 OR bool_or(periodic) AS shared")]
+    shared_runs = with_group_totals(runs, ["bucket"], shared, [*_ROW, "start"]).where("shared")
     wanted = space.table(_ranges_by_row(shared_runs, "bucket"))
     return texts.drop("doc_id").join(wanted, _ROW).mapInArrow(_cut_pieces, _PIECE_SCHEMA)
 
@@ -96,7 +98,7 @@ def _without_crowds(
     """Replace the pieces of crowded buckets by spans and by pieces in smaller buckets.
 
     ``slack`` is how much shorter than a window a minimizer is. Once it is 0, a bucket holds only
-    repeats of one window, and each further round shrinks it by settling copies.
+    repeats of one window, and each further pass shrinks it by settling copies.
     """
     done = []
     while True:
@@ -110,13 +112,14 @@ def _without_crowds(
         marked = join_lookup(pieces, crowded, ["bucket"], [*_ROW, "start"], "left")
         done.append(marked.where("salts IS NULL").drop("salts"))
         slack //= _SLACK_DIVISOR
+        cut_again = partial(_cut_again, window=window, seed_bytes=window - slack)
         salt = F.pmod(F.xxhash64(*_ROW, "start"), "salts")
         rows = space.table(
             marked.where("salts IS NOT NULL")
             .repartition("bucket", salt)
             .sortWithinPartitions("bucket", "data")
             .drop("salts")
-            .mapInArrow(partial(_cut_again, window=window, seed_bytes=window - slack), _PIECE_SCHEMA)
+            .mapInArrow(cut_again, _PIECE_SCHEMA)
         )
 
 
@@ -140,7 +143,8 @@ def _list_runs(batches: Batches, window: int, seed_bytes: int) -> Batches:
             for first, last in zip(starts.tolist(), lasts.tolist())
         ]
         texts = np.searchsorted(offsets, starts, "right") - 1
-        runs = _rows(shard, texts, starts - offsets[texts], lasts + window - offsets[texts], buckets)
+        origins = offsets[texts]
+        runs = _rows(shard, texts, starts - origins, lasts + window - origins, buckets)
         yield runs.drop_columns("data").append_column("periodic", pa.array(periodic, pa.bool_()))
 
 
