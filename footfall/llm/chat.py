@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>\n"
+TURNS_PER_SEGMENT = 1024
 
 _SPANS = "array<struct<start: bigint, length: bigint>>"
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
@@ -22,7 +23,7 @@ _LAST_SEGMENT = 2**63 - 1
 
 
 def format_conversations(
-    turns: DataFrame, trained_role: str = "assistant", turns_per_segment: int = 1024
+    turns: DataFrame, trained_role: str = "assistant", turns_per_segment: int = TURNS_PER_SEGMENT
 ) -> DataFrame:
     """Turn ``conv_id, turn, role, text`` into ``conv_id, segment, formatted, loss_spans``.
 
@@ -33,7 +34,7 @@ def format_conversations(
     A null role or text is empty. Turns without a number come last, ties go by role and text,
     repeated rows all appear, and rows without a ``conv_id`` form one conversation.
     """
-    segment = F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(_LAST_SEGMENT))
+    segment = segment_of(F.col("turn"), turns_per_segment)
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     return (
         turns.select("conv_id", segment.alias("segment"), F.struct("turn", role, text).alias("row"))
@@ -49,6 +50,11 @@ def format_conversations(
     )
 
 
+def segment_of(turn: Column, turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
+    """The segment in which a turn number lies."""
+    return F.coalesce(F.floor(turn / turns_per_segment), F.lit(_LAST_SEGMENT))
+
+
 def parsed_turns(formatted: Column) -> Column:
     """The ``role, text`` structs that a formatted text was made from."""
 

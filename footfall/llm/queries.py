@@ -25,7 +25,8 @@ from footfall.llm.mixing import Mix, mix_sources
 from footfall.llm.near_duplicates import near_duplicate_groups
 from footfall.llm.repeated_spans import remove_repeated_spans
 from footfall.llm.token_files import read_documents, write_token_files
-from footfall.runtime.scratch import work_folder
+from footfall.operators.skew import join_lookup
+from footfall.runtime.scratch import materialize, work_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 1
@@ -103,26 +104,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read their turns and their masked text back from the output."""
-    segments = chat.format_conversations(turns).select(
-        "conv_id",
-        "segment",
-        chat.parsed_turns(F.col("formatted")).alias("turns"),
-        chat.masked_text(F.col("formatted"), F.col("loss_spans")).alias("masked"),
-        F.length("formatted").alias("chars"),
-    )
-
-    def digest(text: str) -> Column:
-        in_order = f"sort_array(collect_list(struct(segment, {text} AS text))).text"
-        return F.sha2(F.array_join(F.expr(in_order), ""), 256)
-
-    transcript = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
-    return segments.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest(transcript).alias("turns_sha256"),
-        F.sum(F.length("masked")).alias("loss_chars"),
-        digest("masked").alias("loss_sha256"),
-        F.sum("chars").alias("formatted_chars"),
-    )
+    turns = turns.select("conv_id", "turn", "role", "text")
+    segments = F.count_distinct(chat.segment_of(F.col("turn"))).alias("segments")
+    long_ones = materialize(turns.groupBy("conv_id").agg(segments).where("segments > 1"), "chats")
+    marked = join_lookup(turns, long_ones, ["conv_id"], ["turn"], "left")
+    is_short = F.col("segments").isNull() & F.col("conv_id").isNotNull()
+    # One shuffle serves both steps for a conversation of one segment. Longer ones are spread out.
+    short = marked.where(is_short).repartition("conv_id")
+    return _digests(short).union(_digests(marked.where(~is_short)))
 
 
 def language_model(docs: DataFrame) -> LanguageModel:
@@ -151,6 +140,29 @@ def token_file_index(
     )
 
 
+def _digests(turns: DataFrame) -> DataFrame:
+    segments = chat.format_conversations(turns).select(
+        "conv_id",
+        "segment",
+        chat.parsed_turns(F.col("formatted")).alias("turns"),
+        chat.masked_text(F.col("formatted"), F.col("loss_spans")).alias("masked"),
+        F.length("formatted").alias("chars"),
+    )
+
+    def digest(text: str) -> Column:
+        in_order = f"sort_array(collect_list(struct(segment, {text} AS text))).text"
+        return F.sha2(F.array_join(F.expr(in_order), ""), 256)
+
+    transcript = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+    return segments.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(transcript).alias("turns_sha256"),
+        F.sum(F.length("masked")).alias("loss_chars"),
+        digest("masked").alias("loss_sha256"),
+        F.sum("chars").alias("formatted_chars"),
+    )
+
+
 def _held_out() -> Column:
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
     return fold.eqNullSafe(2).alias("held_out")
