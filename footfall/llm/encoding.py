@@ -36,6 +36,7 @@ _WORD_SPLITTER = {
 }
 _MAX_REMEMBERED_BYTES = 48 << 20
 _BYTES_PER_CALL = 64 << 10
+_WORDS_PER_LINE = 200
 
 
 class Encoder:
@@ -50,10 +51,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _works_word_by_word(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_words = _works_word_by_word(parsed)
         if self._by_words:
             # The model sees no word twice, and its own cache would outlive it in a reused worker.
             self._tokenizer.model._resize_cache(0)
+            suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, parsed["model"]["vocab"]
+            self._word_ends = [n for token, n in vocabulary.items() if token.endswith(suffix)]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +80,14 @@ class Encoder:
         places = pc.index_in(self._words, words)
         numbers = np.full(len(words), -1)
         numbers[places.drop_null()] = pc.indices_nonzero(places.is_valid())
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._words) + np.arange(len(new))
-        ids, lengths = self._tokenize(words.take(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._offsets = np.append(self._offsets, self._offsets[-1] + np.cumsum(lengths))
-        self._ids = np.append(self._ids, ids)
+        is_new, is_plain = numbers < 0, np.array(pc.match_substring_regex(words, r"^\p{L}+$"))
+        for kind, tokenize in ((is_plain, self._tokenize_plain), (~is_plain, self._tokenize)):
+            new = np.flatnonzero(is_new & kind)
+            numbers[new] = len(self._words) + np.arange(len(new))
+            ids, lengths = tokenize(words.take(new))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._offsets = np.append(self._offsets, self._offsets[-1] + np.cumsum(lengths))
+            self._ids = np.append(self._ids, ids)
         return numbers
 
     def _forget(self) -> None:
@@ -89,6 +95,13 @@ class Encoder:
         self._offsets = np.zeros(1, np.int64)
         self._ids = np.empty(0, np.uint32)
 
+    def _tokenize_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``_tokenize`` for words of letters, twice as fast: in lines, cut at word-ending ids."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        ids, _ = self._tokenize(pc.binary_join(pa.ListArray.from_arrays(bounds, words), " "))
+        ends = np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._tokenize(words)
+
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, np.uint32)], np.empty(len(texts), np.int64)
         for rows in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
@@ -107,6 +120,7 @@ def _works_word_by_word(definition: dict) -> bool:
         and splitters[:1] == [_WORD_SPLITTER]
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and definition["model"]["type"] == "BPE"
+        and bool(definition["model"]["end_of_word_suffix"])
         and not definition["model"]["dropout"]
         and all(
             token["content"].startswith("<|") and token["content"].strip("<|>").isalpha()
