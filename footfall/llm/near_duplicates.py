@@ -98,9 +98,11 @@ def _table_keys(sets: DataFrame) -> DataFrame:
 def _followers(keys: DataFrame) -> DataFrame:
     """``bucket, doc_id, other`` for all members but the leader, ``other``.
 
-    The smallest set leads, as it is the closest to what the bucket's members have in common.
+    The smallest set leads, as it is the closest to what the bucket's members have in common. Ties
+    go by id, so that a task which is run again names the same leader as its first attempt did.
     """
-    totals = [F.min_by("doc_id", "n_shingles").alias("other"), F.count("*").alias("size")]
+    leader = F.min_by("doc_id", F.struct("n_shingles", "doc_id"))
+    totals = [leader.alias("other"), F.count("*").alias("size")]
     members = with_group_totals(keys, ["bucket"], totals, ["doc_id"])
     return members.where("size > 1 AND doc_id <> other").select("bucket", "doc_id", "other")
 
