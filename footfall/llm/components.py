@@ -1,8 +1,9 @@
 """Connected components by the star steps of Kiveris et al. (2014).
 
-The steps never add links, and few are needed even on long chains. A node's least neighbour is a
-map-side aggregate, and the join that hands it back is salted, so a hub's links stay spread out.
-Beforehand each task joins up a bounded share of the links on its own, which saves steps.
+The steps never add links, and few are needed even on long chains. In the large step a node's least
+neighbour is a map-side aggregate, and the join that hands it back is salted, so a hub's links stay
+spread out. In the small step each task joins up bounded shares of links in memory. That leaves a
+node at most one link to a lesser node per share, so grouping by those nodes has no hot key.
 """
 
 from __future__ import annotations
@@ -14,33 +15,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Batches
+from footfall.llm.arrays import Batches, whole_groups
 from footfall.llm.workspace import Workspace
-from footfall.operators.skew import join_spread, with_group_totals
+from footfall.operators.skew import join_spread
 
+_LINK_SCHEMA = "doc_id long, other long"
 
-def connect(links: DataFrame, space: Workspace, links_per_task: int = 1_000_000) -> DataFrame:
+
+def connect(links: DataFrame, space: Workspace, links_per_share: int = 1_000_000) -> DataFrame:
     """Rewire ``doc_id, other`` links until each names the least id that it can reach.
 
     The least id of a component has no row of its own.
     """
-    links = space.table(links)
-    shares = links.coalesce(links.count() // links_per_task + 1)
-    stars = shares.mapInArrow(partial(_join_up, limit=links_per_task), "doc_id long, other long")
-    links = space.table(stars.distinct())
-    while not _is_settled(links):
-        links = space.table(_small_star(_large_star(links)))
-    return links
+    join_up = partial(_join_up, limit=links_per_share)
+    links = space.table(space.table(links).mapInArrow(join_up, _LINK_SCHEMA))
+    while True:
+        links = space.table(_small_star(_large_star(links), links_per_share))
+        if _is_settled(links):
+            return links
 
 
 def _join_up(batches: Batches, limit: int) -> Batches:
-    """Replace each ``limit`` links by stars around the least nodes that they reach."""
-    held = np.empty((2, 0), np.int64)
+    """Replace batches, about ``limit`` links at a time, by stars around their least nodes."""
+    held = nothing = np.empty((2, 0), np.int64)
     for batch in batches:
         held = np.append(held, [batch["doc_id"].to_numpy(), batch["other"].to_numpy()], axis=1)
-        while held.shape[1] >= limit:
-            yield _stars(held[:, :limit])
-            held = held[:, limit:]
+        if held.shape[1] >= limit:
+            yield _stars(held)
+            held = nothing
     yield _stars(held)
 
 
@@ -59,20 +61,18 @@ def _stars(links: np.ndarray) -> pa.RecordBatch:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
     least = links.groupBy(F.col("doc_id").alias("other")).agg(F.min("other").alias("least"))
-    return (
-        join_spread(links, least, ["other"], ["doc_id"], "left")
-        .selectExpr("doc_id", "coalesce(least, other) AS other")
-        .distinct()
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Attach each node and its lesser neighbours to the least of them."""
-    return (
-        with_group_totals(links, ["doc_id"], [F.min("other").alias("least")], ["other"])
-        .selectExpr("if(other = least, doc_id, other) AS doc_id", "least AS other")
-        .distinct()
-    )
+    hops = join_spread(links, least, ["other"], ["doc_id"], "left")
+    return hops.selectExpr("doc_id", "coalesce(least, other) AS other")
+
+
+def _small_star(links: DataFrame, limit: int) -> DataFrame:
+    """Attach each node and its lesser neighbours to the least node they reach in their share."""
+
+    def join_up_nodes(batches: Batches) -> Batches:
+        return _join_up(whole_groups(batches, "doc_id"), limit)
+
+    by_node = links.repartition("doc_id").sortWithinPartitions("doc_id")
+    return by_node.mapInArrow(join_up_nodes, _LINK_SCHEMA)
 
 
 def _is_settled(links: DataFrame) -> bool:

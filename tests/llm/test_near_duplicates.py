@@ -14,10 +14,15 @@ from footfall.llm.components import connect
 from footfall.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from footfall.llm.shingles import Banding, summarize
 from footfall.llm.workspace import workspace
+from footfall.runtime.session import unless_set
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored_rows, table
 
 LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
+MANY_SMALL_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+}
 
 
 def by_comparing_all_pairs(rows, size):
@@ -93,11 +98,13 @@ def test_half_keys_agree_as_often_as_the_banding_promises():
     assert Banding().collision_probability(0.8) > 0.99998
 
 
-@pytest.mark.parametrize("links_per_task", [7, 1000])
-def test_a_long_shuffled_chain_and_a_hub_are_two_components(spark, links_per_task):
-    chain = random.Random(2).sample(range(100), 100)
-    links = [*pairwise(chain), *((500, spoke) for spoke in range(400, 600))]
-    with workspace(spark, "test") as space:
+@pytest.mark.parametrize(("settings", "links_per_share"), [({}, 1000), (MANY_SMALL_TASKS, 7)])
+def test_chains_and_a_hub_are_components(spark, settings, links_per_share):
+    shuffled = random.Random(2).sample(range(100), 100)
+    links = [*pairwise(shuffled), *pairwise(range(200, 260)), *((500, n) for n in range(400, 600))]
+    links += [(700, 700), *links[:9], *(link[::-1] for link in links[:9])]
+    with unless_set(spark, settings), workspace(spark, "test") as space:
         pairs = table(spark, links, "a long, b long").selectExpr("a AS doc_id", "b AS other")
-        labels = rows_of(connect(pairs, space, links_per_task))
-    assert labels == [*((n, 0) for n in range(1, 100)), *((n, 400) for n in range(401, 600))]
+        labels = rows_of(connect(pairs, space, links_per_share))
+    components = [range(100), range(200, 260), range(400, 600)]
+    assert labels == [(n, members[0]) for members in components for n in members[1:]]
