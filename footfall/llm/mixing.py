@@ -28,6 +28,8 @@ from footfall.llm.workspace import workspace
 MAX_SOURCES = 1_000_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_SPACED_WORD = rf"[\x20\x09-\x0D]*+{_WORD}[\x20\x09-\x0D]*"
+_CUT_COLUMNS = ("slot", "offset", "text")
 _SHUFFLE_BUCKET_BITS = 12
 _SLOTS_PER_STRETCH = 1 << 16
 _LATTICE_CANDIDATES = 64
@@ -63,6 +65,31 @@ class Mix:
         same = [keyed[name].eqNullSafe(times[name]) for name in ("doc_id", "text_hash")]
         return keyed.join(times, same).select(F.inline(F.array_repeat("document", F.col("times"))))
 
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """The mixed text, cut from the rows that were mixed: ``slot, source, doc_ids, texts``.
+
+        Read in order of ``slot``, every stretch has the target weights. ``texts`` are the pieces
+        of the documents ``doc_ids`` that fill a block, with their white space as it was.
+        """
+        # Unlike plain columns, structs are equal in a join where both hold a null.
+        identity = F.struct("doc_id", "text_hash").alias("identity")
+        texts = docs.select(F.struct(*_identity()).alias("identity"), "text")
+        cuts = F.collect_list(F.struct("slot", "offset", "first_word", "words")).alias("cuts")
+        cut_out = """transform(cuts, cut -> struct(cut.slot, cut.offset,
+            array_join(slice(words, cut.first_word + 1, cut.words), '')))"""
+        return (
+            self.documents.select("row", "source", identity)
+            .join(self.pieces.groupBy("row").agg(cuts), "row")
+            .join(texts.dropDuplicates(["identity"]), "identity")
+            .withColumn("words", F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0))
+            # A generator's output is never inlined, so a text is split once, not once per cut.
+            .withColumn("words", F.explode(F.array("words")))
+            .select("source", "identity.doc_id", F.inline(F.expr(cut_out)).alias(*_CUT_COLUMNS))
+            .groupBy("slot", "source")
+            .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text"))).alias("parts"))
+            .selectExpr("slot", "source", "parts.doc_id AS doc_ids", "parts.text AS texts")
+        )
+
 
 def mix_sources(
     docs: DataFrame,

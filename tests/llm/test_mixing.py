@@ -9,7 +9,7 @@ import pytest
 from footfall.llm import queries
 from footfall.llm.mixing import capped_shares, mix_sources
 from tests.builders import rows_of
-from tests.llm.corpus import ODD_TEXTS, stored_rows, table
+from tests.llm.corpus import ODD_TEXTS, prose, stored_rows, table
 
 
 def sourced(spark, rows):
@@ -76,6 +76,28 @@ def test_blocks_are_full_and_every_prefix_has_the_target_weights(mix):
         assert abs(np.arange(len(own)) - own.slot * len(own) / len(slots)).max() < 5
 
 
+def test_the_blocks_hold_the_words_that_the_pieces_name(docs, mix):
+    parts = [
+        (slot, doc_id, len(text.encode().split()))
+        for slot, _, doc_ids, texts in sorted(mix.blocks(docs).collect())
+        for doc_id, text in zip(doc_ids, texts)
+    ]
+    pieces = rows_of(mix.pieces, "slot", "offset", "doc_id", "words")
+    assert parts == [(slot, doc_id, words) for slot, _, doc_id, words in pieces]
+
+
+def test_the_blocks_of_one_epoch_give_every_text_back(spark):
+    rng = random.Random(2)
+    texts = [*ODD_TEXTS, *(f"\n {prose(rng, size)}\t\n x " for size in (1, 6, 7, 8, 50, 100_000))]
+    docs = sourced(spark, [(n or None, text, None) for n, text in enumerate(texts[::-1])])
+    restored = {}
+    for block in sorted(mix_sources(docs, lambda names: [1], block_words=7).blocks(docs).collect()):
+        for doc_id, text in zip(block.doc_ids, block.texts):
+            restored.setdefault(doc_id or 0, []).append(text)
+    worded = {n: text for n, text in enumerate(texts[::-1]) if (text or "").encode().split()}
+    assert {n: "".join(parts) for n, parts in restored.items()} == worded
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_partitions(docs, mix):
     def order(rows, seed):
         pieces = mix_sources(rows, weigh, budget=0.8, block_words=16, seed=seed).pieces
@@ -93,5 +115,7 @@ def test_whole_documents_are_repeated_or_left_out(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_a_corpus_without_words(spark, rows):
-    usage = queries.training_mix(sourced(spark, rows)).usage()
-    assert rows_of(usage, "size", "target", "taken") == [(0, 0.0, 0)] * len(rows)
+    docs = sourced(spark, rows)
+    mix = queries.training_mix(docs)
+    assert rows_of(mix.usage(), "size", "target", "taken") == [(0, 0.0, 0)] * len(rows)
+    assert rows_of(mix.blocks(docs)) == []
