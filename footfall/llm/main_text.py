@@ -9,7 +9,7 @@ vary from page to page like the article does.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import takewhile
 
@@ -62,11 +62,7 @@ def main_texts(htmls: list[str | None]) -> list[str]:
     cutter = PageCutter()
     pages = [cutter.cut(html or "") for html in htmls]
     furniture = [_furniture(page) for page in pages]
-    contents = [
-        tuple(block.text for block in page.blocks if block.element not in ruled_out)
-        for page, ruled_out in zip(pages, furniture)
-    ]
-    template = deduce_template(pages, contents)
+    template = deduce_template(pages, _stories(pages, furniture))
     filled = [
         [(b, slot) for b, slot in zip(page.blocks, slots) if slot and b.element not in ruled_out]
         for page, slots, ruled_out in zip(pages, template.slots, furniture)
@@ -115,6 +111,31 @@ def _furniture(page: Page) -> set[Element]:
     return _descendants(page, marked)
 
 
+def _stories(pages: list[Page], furniture: list[set[Element]]) -> list[int]:
+    """For each page, the number of the first page of which it is a copy or a version.
+
+    Declared articles are versions if they share their headline or most of their text. What they
+    have in common is their story, which must not pass for the host's template.
+    """
+    stories, sizes, known, holders = [], [], {}, defaultdict(list)
+    for number, (page, ruled_out) in enumerate(zip(pages, furniture)):
+        blocks = [block for block in page.blocks if block.element not in ruled_out]
+        declared = _descendants(page, {e for e in page.elements if e.tag == "article"})
+        headline = [b for b in blocks if b.element in declared and b.element.tag == "h1"]
+        texts = {block.text for block in blocks if block.element in declared}
+        sizes.append(sum(map(len, texts)))
+        shared = Counter()
+        for text in texts & holders.keys():
+            shared.update(dict.fromkeys(holders[text], len(text)))
+        alike = (other for other in shared if 2 * shared[other] > max(sizes[other], sizes[number]))
+        mark = tuple(block.text for block in headline or blocks)
+        stories.append(known.setdefault(mark, min(alike, default=number)))
+        if stories[number] == number:
+            for text in texts:
+                holders[text].append(number)
+    return stories
+
+
 def _article(
     page: Page, blocks: list[Block], furniture: set[Element], template: Template
 ) -> Element:

@@ -40,9 +40,9 @@ class Template:
     slots: list[list[Hashable | None]]
 
 
-def deduce_template(pages: list[Page], contents: list[Hashable]) -> Template:
-    """Pages with equal ``contents`` are copies, which count once as evidence for constant text."""
-    classes = _equivalence_classes(pages, _constant_texts(pages, contents))
+def deduce_template(pages: list[Page], stories: list[Hashable]) -> Template:
+    """Pages with equal ``stories`` count once as evidence for constant text."""
+    classes = _equivalence_classes(pages, _constant_texts(pages, stories))
     while True:
         slots, invalid = _nest(classes, pages)
         if not invalid:
@@ -59,9 +59,9 @@ def deduce_template(pages: list[Page], contents: list[Hashable]) -> Template:
     return Template(fixed, records, slots)
 
 
-def _constant_texts(pages: list[Page], contents: list[Hashable]) -> set[tuple[int, str]]:
+def _constant_texts(pages: list[Page], stories: list[Hashable]) -> set[tuple[int, str]]:
     """The text tokens that are frequent enough to be in a class."""
-    distinct = dict(zip(contents, pages)).values()
+    distinct = dict(zip(stories, pages)).values()
     support = Counter()
     for page in distinct:
         support.update({(block.element.role, block.text) for block in page.blocks})
