@@ -14,20 +14,26 @@ _GNU_LICENSES = {
     "AGPL": ("GNU Affero General Public License", ["3"]),
     "GFDL": ("GNU Free Documentation License", ["1.3"]),
 }
+# The licences that source files state by a tag. Creative Commons tags read like their notices.
+_TAGGED = [
+    *"Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 EPL-2.0 ISC MIT MPL-2.0".split(),
+    *"ODbL-1.0 Unlicense Zlib GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0 GFDL-1.3".split(),
+]
 
-NOTICES: dict[str, list[str]] = {
+_WORDINGS = {
     "All-Rights-Reserved": ["All rights reserved"],
     "Apache-2.0": [
         "Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
     ],
     "BSD": [
         "under the BSD License",
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met",
     ],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v. 2.0"],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted"
@@ -35,11 +41,11 @@ NOTICES: dict[str, list[str]] = {
     "MIT": [
         "under the MIT License",
         "under the terms of the MIT License",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files",
     ],
     "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    "ODbL-1.0": ["under the Open Database License"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
     **{
         f"CC-{terms}-{version}": [f"CC {terms} {version}", f"Creative Commons {name} {version}"]
@@ -56,3 +62,7 @@ NOTICES: dict[str, list[str]] = {
         for version in versions
     },
 }
+
+NOTICES: dict[str, list[str]] = _WORDINGS | {
+    name: [*_WORDINGS.get(name, []), f"SPDX-License-Identifier: {name}"] for name in _TAGGED
+}

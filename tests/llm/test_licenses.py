@@ -54,6 +54,13 @@ def test_every_wording_is_found_at_every_alignment_and_beats_similar_ones(spark)
     assert rows_of(notices) == [(n, name, before, 1.0) for n, (name, before, _) in enumerate(cases)]
 
 
+def test_tags_in_source_files_name_their_licence_and_unknown_tags_none(spark):
+    tags = ["GPL-2.0-only", "LGPL-2.1-or-later", "BSD-3-Clause", "CC-BY-SA-4.0", "Made-Up-1.0"]
+    texts = [f"// SPDX-License-Identifier: {tag}\nint main();" for tag in tags]
+    found = rows_of(find_notices(documents(spark, enumerate(texts))), "doc_id", "license")
+    assert found == list(enumerate(["GPL-2.0", "LGPL-2.1", "BSD-3-Clause", "CC-BY-SA-4.0"]))
+
+
 def test_edited_templates_are_found_exactly_if_enough_is_left(spark):
     rng = random.Random(2)
     templates = {f"made-up-{n}": [prose(rng, 20 * n)] for n in range(1, 5)}
