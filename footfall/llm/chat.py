@@ -14,6 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.running_totals import with_size_before
+from footfall.operators.skew import join_lookup
+from footfall.runtime.scratch import materialize
+
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>\n"
 TURNS_PER_SEGMENT = 1024
 
@@ -25,36 +29,55 @@ _LAST_SEGMENT = 2**63 - 1
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_segment: int = TURNS_PER_SEGMENT
 ) -> DataFrame:
-    """Turn ``conv_id, turn, role, text`` into ``conv_id, segment, formatted, loss_spans``.
+    """Turn ``conv_id, turn, role, text`` into ``conv_id, segment, part, formatted, loss_spans``.
 
     ``loss_spans`` are the ``start`` (from 0) and ``length``, in code points, of the trained
-    role's texts. So that no row grows without bound, each range of ``turns_per_segment`` turn
-    numbers is a row of its own; a conversation is its rows in the order of ``segment``.
+    role's texts. No row holds more than ``turns_per_segment`` turns; a conversation is its rows
+    in the order of ``segment, part``.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text,
     repeated rows all appear, and rows without a ``conv_id`` form one conversation.
     """
-    segment = segment_of(F.col("turn"), turns_per_segment)
+    return format_segments(in_segments(turns, turns_per_segment), trained_role)
+
+
+def in_segments(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -> DataFrame:
+    """``conv_id, segment, part`` for each turn, which is in the struct ``row``.
+
+    A segment is a range of ``turns_per_segment`` turn numbers. It has several parts only where
+    tied or missing numbers crowd more turns than that into it.
+    """
+    segment = F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(_LAST_SEGMENT))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    said = F.struct("turn", role, text).alias("row")
+    rows = turns.select("conv_id", segment.alias("segment"), F.expr("0L AS part"), said)
+    # Unlike plain columns, structs are equal in a join where both hold a null.
+    key = F.struct("conv_id", "segment").alias("key")
+    sizes = rows.groupBy("conv_id", "segment").count().select(key, "count")
+    crowded = materialize(sizes.where(F.col("count") > turns_per_segment), "chats")
+    if crowded.isEmpty():
+        return rows
+    marked = join_lookup(rows.select("*", key), crowded, ["key"], ["row"], "left")
+    parts = _in_parts(marked.where("count IS NOT NULL"), turns_per_segment)
+    return marked.where("count IS NULL").select(*rows.columns).unionByName(parts)
+
+
+def format_segments(rows: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """``format_conversations`` for the rows of ``in_segments``, whose partitioning it reuses."""
     return (
-        turns.select("conv_id", segment.alias("segment"), F.struct("turn", role, text).alias("row"))
-        .groupBy("conv_id", "segment")
+        rows.groupBy("conv_id", "segment", "part")
         .agg(F.sort_array(F.collect_list("row")).alias("turns"))
         .withColumn("messages", _messages(F.col("turns")))
         .select(
             "conv_id",
             "segment",
+            "part",
             F.array_join(F.transform("messages", _rendered), "").alias("formatted"),
             _loss_spans(F.col("messages"), trained_role).alias("loss_spans"),
         )
     )
 
 
-def segment_of(turn: Column, turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
-    """The segment in which a turn number lies."""
-    return F.coalesce(F.floor(turn / turns_per_segment), F.lit(_LAST_SEGMENT))
-
-
 def parsed_turns(formatted: Column) -> Column:
     """The ``role, text`` structs that a formatted text was made from."""
 
@@ -76,6 +99,22 @@ def masked_text(formatted: Column, loss_spans: Column) -> Column:
     return _unescaped(F.array_join(texts, ""))
 
 
+def _in_parts(rows: DataFrame, limit: int) -> DataFrame:
+    """Rank the turns of each key by a distributed sort, and give every ``limit`` of them a part.
+
+    Copies of a turn are sorted as one row, so they cannot pile up in a task either.
+    """
+    kinds = rows.groupBy("key", "row").agg(F.count("*").alias("size"))
+    in_order = kinds.repartitionByRange("key", "row").withColumn("stretch", F.spark_partition_id())
+    parts = f"sequence(before DIV {limit}, (before + size - 1) DIV {limit})"
+    copies = f"int(least(before + size, (part + 1) * {limit}) - greatest(before, part * {limit}))"
+    return (
+        with_size_before(materialize(in_order, "chats"), ["key"], ["row"])
+        .selectExpr("*", f"explode({parts}) AS part")
+        .selectExpr("key.*", "part", f"explode(array_repeat(row, {copies})) AS row")
+    )
+
+
 def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\\|<(?=/?turn>|say>)", r"$0\\")
 

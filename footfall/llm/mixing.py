@@ -18,11 +18,12 @@ from math import floor, gcd, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError
 from footfall.llm.arrays import Batches
+from footfall.llm.running_totals import with_size_before
 from footfall.llm.workspace import workspace
 
 MAX_SOURCES = 1_000_000
@@ -179,7 +180,7 @@ def _schedule(spark: SparkSession, blocks: np.ndarray) -> DataFrame:
     assign = partial(_assign_slots, bounds=np.cumsum(blocks), step=golden_step(int(blocks.sum())))
     slots = spark.range(int(blocks.sum())).mapInArrow(assign, "slot long, source_number long")
     slots = slots.selectExpr("*", f"slot DIV {_SLOTS_PER_STRETCH} AS stretch", "1L AS size")
-    ranked = _with_size_before(slots, ["source_number"], ["slot"])
+    ranked = with_size_before(slots, ["source_number"], ["slot"])
     return ranked.selectExpr("slot", "source_number", "before AS block")
 
 
@@ -200,7 +201,7 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
         .withColumn("stretch", F.shiftright("draw", 64 - _SHUFFLE_BUCKET_BITS))
     )
     return (
-        _with_size_before(epochs, ["source_number", "epoch"], ["draw", "row"])
+        with_size_before(epochs, ["source_number", "epoch"], ["draw", "row"])
         .selectExpr("*", "epoch * source_size + before AS start")
         .selectExpr("*", "least(start + size, quota) AS end")
         .where("start < end")
@@ -215,19 +216,3 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
             f"first % {block_words} AS offset",
         )
     )
-
-
-def _with_size_before(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Add ``before``, the total ``size`` of a key's earlier rows, without gathering the key.
-
-    Rows are summed within their ``stretch``, and only the stretches' totals across it.
-    """
-    stretch = [*keys, "stretch"]
-
-    def earlier(group: list[str], by: list[str]) -> Column:
-        so_far = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("size").over(so_far) - F.col("size")
-
-    totals = rows.groupBy(*stretch).agg(F.sum("size").alias("size"))
-    bases = totals.select(*stretch, earlier(keys, ["stretch"]).alias("base"))
-    return rows.join(bases, stretch).withColumn("before", F.col("base") + earlier(stretch, order))

@@ -104,10 +104,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read their turns and their masked text back from the output."""
-    turns = turns.select("conv_id", "turn", "role", "text")
-    segments = F.count_distinct(chat.segment_of(F.col("turn"))).alias("segments")
-    long_ones = materialize(turns.groupBy("conv_id").agg(segments).where("segments > 1"), "chats")
-    marked = join_lookup(turns, long_ones, ["conv_id"], ["turn"], "left")
+    rows = chat.in_segments(turns)
+    segments = F.count_distinct("segment", "part").alias("segments")
+    long_ones = materialize(rows.groupBy("conv_id").agg(segments).where("segments > 1"), "chats")
+    marked = join_lookup(rows, long_ones, ["conv_id"], ["segment", "part"], "left")
     is_short = F.col("segments").isNull() & F.col("conv_id").isNotNull()
     # One shuffle serves both steps for a conversation of one segment. Longer ones are spread out.
     short = marked.where(is_short).repartition("conv_id")
@@ -140,17 +140,18 @@ def token_file_index(
     )
 
 
-def _digests(turns: DataFrame) -> DataFrame:
-    segments = chat.format_conversations(turns).select(
+def _digests(rows: DataFrame) -> DataFrame:
+    segments = chat.format_segments(rows).select(
         "conv_id",
         "segment",
+        "part",
         chat.parsed_turns(F.col("formatted")).alias("turns"),
         chat.masked_text(F.col("formatted"), F.col("loss_spans")).alias("masked"),
         F.length("formatted").alias("chars"),
     )
 
     def digest(text: str) -> Column:
-        in_order = f"sort_array(collect_list(struct(segment, {text} AS text))).text"
+        in_order = f"sort_array(collect_list(struct(segment, part, {text} AS text))).text"
         return F.sha2(F.array_join(F.expr(in_order), ""), 256)
 
     transcript = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"

@@ -7,8 +7,9 @@ import re
 from hashlib import sha256
 from itertools import groupby
 
-from footfall.llm.chat import format_conversations
+from footfall.llm.chat import format_conversations, parsed_turns
 from footfall.llm.queries import chat_digests, read_table
+from footfall.runtime.session import unless_set
 from tests.builders import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, stored_rows, table
 
@@ -61,11 +62,24 @@ def test_markers_nulls_ties_repeats_and_long_conversations_survive_it_too(spark)
 
     rows = [row(rng.randrange(60), rng.choice([None, -1, 0, 1, 2, 5000])) for _ in range(500)]
     rows += [*rows[:50], *(row(99, turn) for turn in range(3000))]
+    rows += [row(97, 0) for _ in range(2500)]
     rows.append((98, 0, "assistant", "é" * 10**6))
     assert rows_of(chat_digests(turns(spark, rows)), *DIGESTS) == expected_digests(rows)
     assert format_conversations(turns(spark, rows)).where("conv_id = 99").count() == 3
 
 
+def test_tied_and_missing_turn_numbers_cannot_make_a_row_grow(spark):
+    rng = random.Random(2)
+    tied = [(rng.choice(["user", "assistant"]), str(rng.randrange(90))) for _ in range(203)]
+    rows = [(None, 0, *said) for said in tied] + [(1, None, "user", "again")] * 25
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(turns(spark, [*rows, (1, 3, "user", "first")]), "user", 10)
+        parsed = formatted.withColumn("said", parsed_turns(formatted.formatted))
+        parts = [list(map(tuple, row.said)) for row in parsed.sort(parsed.columns[:3]).collect()]
+    assert parts[:21] == [sorted(tied)[start : start + 10] for start in range(0, 203, 10)]
+    assert parts[21:] == [[("user", "first")], *([("user", "again")] * n for n in (10, 10, 5))]
+
+
 def test_rows_without_a_conversation_and_no_rows(spark):
     rows = [(None, 0, "user", "a"), (None, 1, "assistant", "bc")]
     assert rows_of(chat_digests(turns(spark, rows)), "conv_id", "n_turns") == [(None, 2)]
