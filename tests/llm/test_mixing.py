@@ -8,6 +8,7 @@ import pytest
 
 from footfall.llm import queries
 from footfall.llm.mixing import capped_shares, mix_sources
+from footfall.runtime.scratch import materialize
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, stored_rows, table
 
@@ -98,6 +99,13 @@ def test_the_blocks_of_one_epoch_give_every_text_back(spark):
     assert {n: "".join(parts) for n, parts in restored.items()} == worded
 
 
+def test_blocks_numbered_by_slot_give_token_files_in_the_order_of_the_mix(docs, mix):
+    blocks = mix.blocks(docs).selectExpr("slot AS doc_id", r"array_join(texts, '\n\n') AS text")
+    index = queries.token_file_index(materialize(blocks, "blocks"))
+    slots = [slot for _, slot in rows_of(index, "start", "doc_id")]
+    assert slots == list(range(mix.pieces.select("slot").distinct().count()))
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_partitions(docs, mix):
     def order(rows, seed):
         pieces = mix_sources(rows, weigh, budget=0.8, block_words=16, seed=seed).pieces
