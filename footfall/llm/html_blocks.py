@@ -8,6 +8,10 @@ from dataclasses import dataclass, field
 from enum import IntEnum
 from html import unescape
 
+from xxhash import xxh3_64_intdigest
+
+ROLE_LIMIT = 2**62
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
@@ -66,7 +70,7 @@ class Furniture(IntEnum):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. Its ``role`` numbers its path from the root, the same on all pages."""
+    """A block element. Its ``role`` hashes its path from the root, the same on all pages."""
 
     tag: str
     role: int
@@ -93,8 +97,13 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
 
 
+def text_hash(text: str, seed: int = 0) -> int:
+    """A hash below ``ROLE_LIMIT`` that is the same in every process."""
+    return xxh3_64_intdigest(text.encode(errors="surrogatepass"), seed) % ROLE_LIMIT
+
+
 class PageCutter:
-    """Cuts the pages of one host, so that equal paths get equal roles."""
+    """Cuts pages, so that equal paths get equal roles."""
 
     def __init__(self) -> None:
         self._roles: dict[tuple[int, str, str | int], int] = {}
@@ -159,7 +168,8 @@ class PageCutter:
         parent = self._inside
         if not name and tag in ("div", "td"):
             name = parent.unnamed_children = parent.unnamed_children + 1
-        role = self._roles.setdefault((parent.role, tag, name), len(self._roles) + 1)
+        if (role := self._roles.get((parent.role, tag, name))) is None:
+            role = self._roles[parent.role, tag, name] = text_hash(f"{tag} {name}", parent.role)
         if tag == "form":
             furniture = max(furniture, Furniture.UNLESS_A_WRAPPER)
         elif tag in _FURNITURE_TAGS:

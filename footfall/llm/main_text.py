@@ -1,27 +1,38 @@
 """The main text of web pages, taken from the slots of each host's template.
 
-Pages are dealt into cohorts of one host and bounded size, so a large host is spread over many
-tasks and every page is shuffled and parsed once. Each cohort deduces its own template. Of the slots
-that the template leaves, the article is those under the element that holds the headline and the
-body of the text. Markup that names a part as furniture rules it out, as adverts and reader comments
-vary from page to page like the article does.
+A template is deduced from all pages of its host. A small host is handled in one task. The pages of
+a large one stay spread out and are parsed twice: for their outlines, from which the template is
+deduced, and for their text. Of the slots that the template leaves, the article is those under the
+element that holds the headline and the body of the text. Markup that names a part as furniture
+rules it out, as adverts and reader comments vary from page to page like the article does.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from footfall.llm.arrays import Batches, each_group
-from footfall.llm.html_blocks import HEADINGS, Block, Element, Furniture, Page, PageCutter
-from footfall.llm.page_templates import Template, deduce_template
-from footfall.llm.workspace import shuffle_partitions
-from footfall.operators.skew import join_lookup
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from footfall.llm.arrays import Batches, each_group, shards
+from footfall.llm.host_templates import OUTLINES, PAGE_KEY, batch_of, host_templates
+from footfall.llm.html_blocks import (
+    HEADINGS,
+    ROLE_LIMIT,
+    Block,
+    Element,
+    Furniture,
+    Page,
+    PageCutter,
+    text_hash,
+)
+from footfall.llm.page_templates import Outline, Template, deduce_templates
+from footfall.llm.workspace import shuffle_partitions, workspace
+from footfall.operators.skew import join_lookup, join_spread
 from footfall.runtime.scratch import materialize
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#]*)"
@@ -30,7 +41,8 @@ _BODY_SHARE_WITH_HEADLINE = 0.3
 _BODY_SHARE = 0.6
 _RECORD_WEIGHT = 0.1
 _WRAPPER_SHARE = 0.7
-_MENU_LINK_SHARE = 0.8
+_MENU_LINK_PERCENT = 80
+_SHARD_BYTES = 2 * 1024 * 1024
 _CONTAINERS = {"", "article", "center", "div", "form", "main", "td"}
 
 
@@ -41,56 +53,78 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     joined by line feeds. The text is empty if the html is null or has no article. Pages without
     a URL count as one host. A host with a single page has no constant text, so only markup and
     the amount of text decide. Ids are only handed through; repeated rows get the same text.
+
+    Hosts of up to ``cohort_pages`` pages are gathered in a task. The texts do not depend on it.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
-    hosted = pages.select("page_id", "url", "html", F.xxhash64(host).alias("host"))
-    cohorts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    large_hosts = materialize(cohorts.where("cohorts > 1"), "hosts")
-    number = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
+    html = F.coalesce("html", F.lit("")).alias("html")
+    hosted = pages.select("page_id", "url", html, F.xxhash64(host).alias("host"))
+    sizes = hosted.groupBy("host").count()
+    large_hosts = materialize(sizes.where(F.col("count") > cohort_pages), "hosts")
+    marked = join_lookup(hosted, large_hosts, ["host"], ["page_id", "url"], "left")
     schema = pages.select("page_id", "url", F.lit("").alias("text")).schema
-    return (
-        join_lookup(hosted, large_hosts, ["host"], ["page_id", "url"], "left")
-        .select("page_id", "url", "html", F.xxhash64("host", number).alias("cohort"))
-        .repartition(shuffle_partitions(pages), "cohort")
-        .sortWithinPartitions("cohort", "page_id", "url")
-        .mapInArrow(_extract_cohorts, schema)
+    small_texts = (
+        marked.where("count IS NULL")
+        .repartition(shuffle_partitions(pages), "host")
+        .sortWithinPartitions("host")
+        .mapInArrow(_extract_hosts, schema)
     )
+    if large_hosts.isEmpty():
+        return small_texts
+
+    large = marked.where("count IS NOT NULL").drop("count").withColumn("page", F.xxhash64("html"))
+    outlines = large.select(*PAGE_KEY, "html").mapInArrow(_outlines, from_arrow_schema(OUTLINES))
+    with workspace(pages.sparkSession, "templates") as space:
+        templates = space.result(host_templates(outlines, space))
+    templated = join_spread(large, templates, PAGE_KEY, ["page_id", "url"])
+    return templated.mapInArrow(_extract_pages, schema).union(small_texts)
 
 
 def main_texts(htmls: list[str | None]) -> list[str]:
-    """The main text of each page of one cohort."""
+    """The main text of each page, given all pages of one host."""
     cutter = PageCutter()
-    pages = [cutter.cut(html or "") for html in htmls]
-    furniture = [_furniture(page) for page in pages]
-    template = deduce_template(pages, _stories(pages, furniture))
-    filled = [
-        [(b, slot) for b, slot in zip(page.blocks, slots) if slot and b.element not in ruled_out]
-        for page, slots, ruled_out in zip(pages, template.slots, furniture)
-    ]
-    link_excess = Counter()
-    for block, slot in (pair for pairs in filled for pair in pairs):
-        link_excess[slot] += block.link_chars - _MENU_LINK_SHARE * len(block.text)
-
-    texts = []
-    for page, pairs, ruled_out in zip(pages, filled, furniture):
-        article = _article(page, [block for block, _ in pairs], ruled_out, template)
-        inside = _own_elements(page, article)
-        keeps_links = article.tag == "article"
-        texts.append(
-            "\n".join(
-                block.text
-                for block, slot in pairs
-                if block.element in inside
-                and (keeps_links or link_excess[slot] < 0 or block.element.tag == "h1")
-            )
-        )
-    return texts
-
-
-def _extract_cohorts(batches: Batches) -> Batches:
-    for cohort in each_group(batches, "cohort"):
-        texts = pa.array(main_texts(cohort["html"].to_pylist()), pa.string())
-        yield cohort.select(["page_id", "url"]).append_column("text", texts)
+    distinct = list(dict.fromkeys(html or "" for html in htmls))
+    pages = [cutter.cut(html) for html in distinct]
+    templates = deduce_templates([_outline(page) for page in pages])
+    texts = dict(zip(distinct, map(_main_text, pages, templates)))
+    return [texts[html or ""] for html in htmls]
+
+
+def _extract_hosts(batches: Batches) -> Batches:
+    for host in each_group(batches, "host"):
+        texts = pa.array(main_texts(host["html"].to_pylist()), pa.string())
+        yield host.select(["page_id", "url"]).append_column("text", texts)
+
+
+def _outlines(batches: Batches) -> Batches:
+    for shard in shards(batches, "html", _SHARD_BYTES):
+        pages = map(PageCutter().cut, shard["html"].to_pylist())
+        keys = zip(*(shard[name].to_pylist() for name in PAGE_KEY))
+        yield batch_of(((*key, *_outline(page)) for key, page in zip(keys, pages)), OUTLINES)
+
+
+def _extract_pages(batches: Batches) -> Batches:
+    for shard in shards(batches, "html", _SHARD_BYTES):
+        pages = map(PageCutter().cut, shard["html"].to_pylist())
+        templates = map(Template, *(shard[name].to_pylist() for name in Template._fields))
+        texts = pa.array(map(_main_text, pages, templates), pa.string())
+        yield shard.select(["page_id", "url"]).append_column("text", texts)
+
+
+def _main_text(page: Page, template: Template) -> str:
+    ruled_out = _furniture(page)
+    constant = {page.blocks[number] for number in template.constant_blocks}
+    menus = {page.blocks[number] for number in template.menu_blocks}
+    blocks = [b for b in page.blocks if b not in constant and b.element not in ruled_out]
+    article = _article(page, blocks, ruled_out, template)
+    inside = _own_elements(page, article)
+    keeps_links = article.tag == "article"
+    return "\n".join(
+        block.text
+        for block in blocks
+        if block.element in inside
+        and (keeps_links or block not in menus or block.element.tag == "h1")
+    )
 
 
 def _furniture(page: Page) -> set[Element]:
@@ -111,38 +145,35 @@ def _furniture(page: Page) -> set[Element]:
     return _descendants(page, marked)
 
 
-def _stories(pages: list[Page], furniture: list[set[Element]]) -> list[int]:
-    """For each page, the number of the first page of which it is a copy or a version.
-
-    Declared articles are versions if they share their headline or most of their text. What they
-    have in common is their story, which must not pass for the host's template.
-    """
-    stories, sizes, known, holders = [], [], {}, defaultdict(list)
-    for number, (page, ruled_out) in enumerate(zip(pages, furniture)):
-        blocks = [block for block in page.blocks if block.element not in ruled_out]
-        declared = _descendants(page, {e for e in page.elements if e.tag == "article"})
-        headline = [b for b in blocks if b.element in declared and b.element.tag == "h1"]
-        texts = {block.text for block in blocks if block.element in declared}
-        sizes.append(sum(map(len, texts)))
-        shared = Counter()
-        for text in texts & holders.keys():
-            shared.update(dict.fromkeys(holders[text], len(text)))
-        alike = (other for other in shared if 2 * shared[other] > max(sizes[other], sizes[number]))
-        mark = tuple(block.text for block in headline or blocks)
-        stories.append(known.setdefault(mark, min(alike, default=number)))
-        if stories[number] == number:
-            for text in texts:
-                holders[text].append(number)
-    return stories
+def _outline(page: Page) -> Outline:
+    """A page is marked by its declared article's headline, or else by all of its text."""
+    ruled_out = _furniture(page)
+    blocks = [block for block in page.blocks if block.element not in ruled_out]
+    declared = _descendants(page, {e for e in page.elements if e.tag == "article"})
+    headline = [b for b in blocks if b.element in declared and b.element.tag == "h1"]
+    texts = {text_hash(b.text): len(b.text) for b in blocks if b.element in declared}
+
+    def link_excess(block: Block) -> int:
+        return 100 * block.link_chars - _MENU_LINK_PERCENT * len(block.text)
+
+    return Outline(
+        [t if isinstance(t, int) else ROLE_LIMIT + text_hash(t[1], t[0]) for t in page.tokens],
+        [block.element.role for block in page.blocks],
+        [None if block.element in ruled_out else link_excess(block) for block in page.blocks],
+        text_hash("\n".join(block.text for block in headline or blocks)) if blocks else None,
+        sum(texts.values()),
+        texts,
+    )
 
 
 def _article(
     page: Page, blocks: list[Block], furniture: set[Element], template: Template
 ) -> Element:
     """The element under which the article's slots lie."""
+    fixed_roles, record_roles = set(template.fixed_roles), set(template.record_roles)
 
     def weight(block: Block) -> float:
-        factor = _RECORD_WEIGHT if block.element.role in template.record_roles else 1
+        factor = _RECORD_WEIGHT if block.element.role in record_roles else 1
         return 0 if block.element.tag in HEADINGS else factor * (len(block.text) - block.link_chars)
 
     prose = _summed_upwards(page, ((block, weight(block)) for block in blocks))
@@ -154,7 +185,7 @@ def _article(
             for element in _upwards(start)
             if element.tag in ("article", "")
             or element.tag in _CONTAINERS
-            and element.role in template.fixed_roles
+            and element.role in fixed_roles
             and element is not start
             and prose[element] >= share * total > 0
         )

@@ -8,119 +8,180 @@ classes nest into the template, and the text that is left in its gaps fills its
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Hashable
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from footfall.llm.html_blocks import Page
+from footfall.llm.html_blocks import ROLE_LIMIT
+from footfall.llm.page_stories import Article, stories
 
-# Text is taken for a part of the template only on this many pages, and on more than half of them.
+# Text is taken for a part of the template only in this many stories, and in more than half of them.
 MIN_PAGES = 3
-# Where other text varies in the same role, it must be on all pages, and on this many.
+# Where other text varies in the same role, it must be in nearly all stories, and in this many.
 MIN_PAGES_AMID_CONTENT = 8
+MIN_PERCENT_AMID_CONTENT = 90
 
+_OUTSIDE = ~ROLE_LIMIT
 
-@dataclass(slots=True, eq=False)
-class _Class:
-    tokens: list[Hashable]
-    counts: tuple[tuple[int, int], ...]
-    context: tuple[_Class | None, int] | None = None
 
+class Outline(NamedTuple):
+    """A page without its text.
 
-@dataclass(frozen=True)
-class Template:
-    """What the pages have in common.
+    In ``tokens``, a block is a hash of its role and text, from ``ROLE_LIMIT`` upwards. ``roles``
+    and ``link_excess`` go by block, the latter being None in furniture. The other fields are those
+    of an ``Article``; a page with nothing but furniture has no ``mark``.
+    """
+
+    tokens: list[int]
+    roles: list[int]
+    link_excess: list[int | None]
+    mark: int | None
+    size: int
+    texts: dict[int, int]
+
+
+class Kind(NamedTuple):
+    """A token's class, which is None once invalid, and whether no page has the token twice."""
+
+    group: int | None
+    once: bool
+
+
+class Template(NamedTuple):
+    """What a page has in common with the others.
 
     ``fixed_roles`` occur at most once on a page. ``record_roles`` belong to structures of several
-    elements that repeat, such as comments. ``slots`` has, for each block of each page, the slot
-    that it fills, or None if the block is part of the template.
+    elements that repeat, such as comments. ``constant_blocks`` numbers the blocks that are part of
+    the template, and ``menu_blocks`` those in slots that hold mostly links.
     """
 
-    fixed_roles: set[int]
-    record_roles: set[int]
-    slots: list[list[Hashable | None]]
+    fixed_roles: list[int]
+    record_roles: list[int]
+    constant_blocks: list[int]
+    menu_blocks: list[int]
 
 
-def deduce_template(pages: list[Page], stories: list[Hashable]) -> Template:
-    """Pages with equal ``stories`` count once as evidence for constant text."""
-    classes = _equivalence_classes(pages, _constant_texts(pages, stories))
+class Fit(NamedTuple):
+    """How a page parses by the classes. A gap of a class is named by the token before it.
+
+    ``places`` has the ``class, token, gap`` at which tokens were met. ``slots`` has the ``gap,
+    role`` of each slot that the page fills, with the link excess and the numbers of its blocks.
+    """
+
+    fixed_roles: list[int]
+    record_roles: list[int]
+    constant_blocks: list[int]
+    slots: list[tuple[int, int, int, list[int]]]
+    places: list[tuple[int, int, int]]
+    misfit: int | None
+
+
+def deduce_templates(pages: list[Outline]) -> list[Template]:
+    """The template of each page, for all distinct pages of a host."""
+    kinds = _equivalence_classes(pages, _constant_texts(pages))
     while True:
-        slots, invalid = _nest(classes, pages)
+        fits = [fit(page.tokens, page.roles, page.link_excess, kinds) for page in pages]
+        gaps = Counter(place[:2] for place in {place for each in fits for place in each.places})
+        invalid = {group for (group, _), count in gaps.items() if count > 1}
+        invalid |= {each.misfit for each in fits} - {None}
         if not invalid:
             break
-        classes = [each for each in classes if each not in invalid]
-
-    fixed, records = set(), set()
-    for each in classes:
-        roles = [token for token in each.tokens if isinstance(token, int) and token >= 0]
-        if all(count == 1 for _, count in each.counts):
-            fixed.update(roles)
-        elif len(roles) > 1:
-            records.update(roles)
-    return Template(fixed, records, slots)
-
-
-def _constant_texts(pages: list[Page], stories: list[Hashable]) -> set[tuple[int, str]]:
-    """The text tokens that are frequent enough to be in a class."""
-    distinct = dict(zip(stories, pages)).values()
-    support = Counter()
-    for page in distinct:
-        support.update({(block.element.role, block.text) for block in page.blocks})
-    enough = max(MIN_PAGES, len(distinct) // 2 + 1)
-    varying = {role for (role, _), count in support.items() if count < enough}
-    everywhere = max(MIN_PAGES_AMID_CONTENT, len(distinct))
+        kinds |= {t: Kind(None, kind.once) for t, kind in kinds.items() if kind.group in invalid}
+
+    link_excess = Counter()
+    for gap, role, excess, _ in (slot for each in fits for slot in each.slots):
+        link_excess[gap, role] += excess
+    return [
+        Template(
+            each.fixed_roles,
+            each.record_roles,
+            each.constant_blocks,
+            [n for gap, role, _, own in each.slots if link_excess[gap, role] >= 0 for n in own],
+        )
+        for each in fits
+    ]
+
+
+def fit(
+    tokens: list[int], roles: list[int], link_excess: list[int | None], kinds: dict[int, Kind]
+) -> Fit:
+    """Parse one page by the ``kinds`` of its host's tags and constant texts.
+
+    Constant texts and fixed roles outlast their class, which one odd page can make invalid.
+    """
+    own = {token: kinds[token] for token in tokens if token in kinds}
+    classes = defaultdict(list)
+    for token, kind in own.items():
+        if kind.group is not None:
+            classes[kind.group].append(token)
+    gaps, places, misfit = _nest(classes, tokens)
+
+    texts = [token for token in tokens if token >= ROLE_LIMIT]
+    slots = defaultdict(list)
+    for number, gap in enumerate(gaps):
+        if texts[number] not in own and link_excess[number] is not None:
+            slots[gap, roles[number]].append(number)
+    structures = ([t for t in members if 0 <= t < ROLE_LIMIT] for members in classes.values())
+    return Fit(
+        [token for token, kind in own.items() if kind.once and 0 <= token < ROLE_LIMIT],
+        [role for each in structures if len(each) > 1 for role in each if not own[role].once],
+        [number for number, text in enumerate(texts) if text in own],
+        [(*slot, sum(link_excess[n] for n in blocks), blocks) for slot, blocks in slots.items()],
+        list(places),
+        misfit,
+    )
+
+
+def _constant_texts(pages: list[Outline]) -> set[int]:
+    """The text tokens that are frequent enough to be in a class. A story counts once."""
+    pages = [page for page in pages if page.mark is not None]
+    story = stories(Article(page.mark, page.size, page.texts) for page in pages)
+    support = defaultdict(set)
+    for page in pages:
+        for block in zip(page.roles, (token for token in page.tokens if token >= ROLE_LIMIT)):
+            support[block].add(story[page.mark])
+    total = len(set(story.values()))
+    enough = max(MIN_PAGES, total // 2 + 1)
+    varying = {role for (role, _), holders in support.items() if len(holders) < enough}
+    nearly_all = max(MIN_PAGES_AMID_CONTENT, total * MIN_PERCENT_AMID_CONTENT / 100)
     return {
         token
-        for token, count in support.items()
-        if count >= (everywhere if token[0] in varying else enough)
+        for (role, token), holders in support.items()
+        if len(holders) >= (nearly_all if role in varying else enough)
     }
 
 
-def _equivalence_classes(pages: list[Page], constants: set[tuple[int, str]]) -> list[_Class]:
-    """Tokens by occurrence vector, each class in the order in which its tokens were first seen."""
+def _equivalence_classes(pages: list[Outline], constants: set[int]) -> dict[int, Kind]:
+    """Tokens by occurrence vector."""
     vectors = defaultdict(list)
     for number, page in enumerate(pages):
         for token, count in Counter(page.tokens).items():
-            if isinstance(token, int) or token in constants:
+            if token < ROLE_LIMIT or token in constants:
                 vectors[token].append((number, count))
-    groups = defaultdict(list)
-    for token, vector in vectors.items():
-        groups[tuple(vector)].append(token)
-    return [_Class(tokens, vector) for vector, tokens in groups.items()]
+    groups = {}
+    return {
+        token: Kind(groups.setdefault(tuple(vector), len(groups)), all(n == 1 for _, n in vector))
+        for token, vector in vectors.items()
+    }
 
 
-def _nest(classes: list[_Class], pages: list[Page]) -> tuple[list[list], set[_Class]]:
-    """Parse the pages by the classes; give each block's slot, and the classes that do not fit.
+def _nest(classes: dict[int, list[int]], tokens: list[int]) -> tuple[list[int], set, int | None]:
+    """Each block's gap, the places of the classes' tokens, and the class that does not fit.
 
-    A slot is a gap of a class, together with the role of the text in it. A page is given up at
-    its first misfit, as that may throw other classes off too.
+    A page is given up at its first misfit, as that may throw other classes off too.
     """
-    places = {token: (each, place) for each in classes for place, token in enumerate(each.tokens)}
-    for each in classes:
-        each.context = None
-    slots, invalid = [], set()
-    for page in pages:
-        own, outer, current, gap = [], [], None, 0
-        for token in page.tokens:
-            if token not in places:
-                if not isinstance(token, int):
-                    own.append((current, gap, token[0]))
-                continue
-            each, place = places[token]
-            if place == 0:
-                each.context = each.context or (current, gap)
-                if each.context != (current, gap):
-                    invalid.add(each)
-                    break
-                outer.append((current, gap))
-                current = each
-            elif each is not current or place != gap:
-                is_overlapped = any(each is other for other, _ in outer)
-                invalid.add(current if is_overlapped else each)
-                break
-            gap = place + 1
-            if gap == len(each.tokens):
-                current, gap = outer.pop()
-            if not isinstance(token, int):
-                own.append(None)
-        slots.append(own)
-    return slots, invalid
+    ranks = {t: (group, n) for group, members in classes.items() for n, t in enumerate(members)}
+    gaps, places, outer, gap = [], set(), [], _OUTSIDE
+    for token in tokens:
+        if token >= ROLE_LIMIT:
+            gaps.append(gap)
+        if token not in ranks:
+            continue
+        group, rank = ranks[token]
+        members = classes[group]
+        if rank == 0:
+            outer.append(gap)
+        elif gap != members[rank - 1]:
+            is_overlapped = any(other in members for other in outer)
+            return gaps, places, ranks[gap][0] if is_overlapped else group
+        places.add((group, token, gap))
+        gap = outer.pop() if token == members[-1] else token
+    return gaps, places, None
