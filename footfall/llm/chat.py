@@ -11,7 +11,7 @@ text can pose as a marker, and every text can be restored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.running_totals import with_size_before
@@ -33,7 +33,8 @@ def format_conversations(
 
     ``loss_spans`` are the ``start`` (from 0) and ``length``, in code points, of the trained
     role's texts. No row holds more than ``turns_per_segment`` turns; a conversation is its rows
-    in the order of ``segment, part``.
+    in the order of ``segment, part``, and their joined text is the same for any such limit. A row
+    that goes on with the message of the row before has its role in a further column, ``open_role``.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text,
     repeated rows all appear, and rows without a ``conv_id`` form one conversation.
@@ -62,24 +63,39 @@ def in_segments(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) ->
     return marked.where("count IS NULL").select(*rows.columns).unionByName(parts)
 
 
-def format_segments(rows: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """``format_conversations`` for the rows of ``in_segments``, whose partitioning it reuses."""
+def format_segments(
+    rows: DataFrame, trained_role: str = "assistant", unsplit: bool = False
+) -> DataFrame:
+    """``format_conversations`` for the rows of ``in_segments``.
+
+    If each conversation is known to be ``unsplit``, in one part, their partitioning is reused.
+    """
+    if unsplit:
+        rows = rows.selectExpr("*", "string(NULL) AS open_role", "false AS stays_open")
+    else:
+        rows = rows.unionByName(_seams(rows), allowMissingColumns=True)
+    messages, is_open = F.col("messages"), F.col("open_role").isNotNull()
     return (
         rows.groupBy("conv_id", "segment", "part")
-        .agg(F.sort_array(F.collect_list("row")).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list("row")).alias("turns"),
+            F.max("open_role").alias("open_role"),
+            F.max("stays_open").alias("stays_open"),
+        )
         .withColumn("messages", _messages(F.col("turns")))
         .select(
             "conv_id",
             "segment",
             "part",
-            F.array_join(F.transform("messages", _rendered), "").alias("formatted"),
-            _loss_spans(F.col("messages"), trained_role).alias("loss_spans"),
+            _rendered(messages, is_open, F.col("stays_open")).alias("formatted"),
+            _loss_spans(messages, is_open, trained_role).alias("loss_spans"),
+            "open_role",
         )
     )
 
 
-def parsed_turns(formatted: Column) -> Column:
-    """The ``role, text`` structs that a formatted text was made from."""
+def parsed_turns(formatted: Column, open_role: Column | str = "open_role") -> Column:
+    """The ``role, text`` structs that a row was made from. Whole texts have a null open role."""
 
     def turns_of(fields: Column) -> Column:
         role = _unescaped(fields[0]).alias("role")
@@ -88,7 +104,8 @@ def parsed_turns(formatted: Column) -> Column:
             lambda text: F.struct(role, _unescaped(text).alias("text")),
         )
 
-    messages = F.array_remove(F.split(formatted, CLOSE), "")
+    opened = F.concat_ws("", F.concat(F.lit(OPEN), _escaped(open_role)), formatted)
+    messages = F.array_remove(F.split(opened, CLOSE), "")
     fields = F.transform(messages, lambda one: F.split(F.substr(one, F.lit(len(OPEN) + 1)), SAY))
     return F.flatten(F.transform(fields, turns_of))
 
@@ -115,7 +132,23 @@ def _in_parts(rows: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _escaped(text: Column) -> Column:
+def _seams(rows: DataFrame) -> DataFrame:
+    """For each part, the role whose run it takes over, and whether the next takes over its last."""
+    order = F.struct("row.turn", "row.role")
+    ends = rows.groupBy("conv_id", "segment", "part").agg(
+        F.min(order).role.alias("first"), F.max(order).role.alias("last")
+    )
+    in_order = Window.partitionBy("conv_id").orderBy("segment", "part")
+    return ends.select(
+        "conv_id",
+        "segment",
+        "part",
+        F.when(F.lag("last").over(in_order) == F.col("first"), F.col("first")).alias("open_role"),
+        F.lead("first").over(in_order).eqNullSafe(F.col("last")).alias("stays_open"),
+    )
+
+
+def _escaped(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\\|<(?=/?turn>|say>)", r"$0\\")
 
 
@@ -140,12 +173,18 @@ def _messages(turns: Column) -> Column:
     return F.aggregate(F.transform(turns, escaped), F.array().cast(_MESSAGES), add)
 
 
-def _rendered(message: Column) -> Column:
-    texts = F.array_join(message.texts, SAY)
-    return F.concat(F.lit(OPEN), message.role, F.lit(SAY), texts, F.lit(CLOSE))
+def _rendered(messages: Column, is_open: Column, stays_open: Column) -> Column:
+    """The text of a row, without the markers that the rows before and after it supply."""
+
+    def one(message: Column, place: Column) -> Column:
+        opening = F.when(~is_open | (place > 0), F.concat(F.lit(OPEN), message.role))
+        closing = F.when(~stays_open | (place < F.size(messages) - 1), F.lit(CLOSE))
+        return F.concat_ws("", opening, F.lit(SAY), F.array_join(message.texts, SAY), closing)
+
+    return F.array_join(F.transform(messages, one), "")
 
 
-def _loss_spans(messages: Column, trained_role: str) -> Column:
+def _loss_spans(messages: Column, is_open: Column, trained_role: str) -> Column:
     """Walk through the messages as ``_rendered`` lays them out, noting where trained texts lie."""
 
     def state(position: Column, spans: Column) -> Column:
@@ -165,4 +204,5 @@ def _loss_spans(messages: Column, trained_role: str) -> Column:
         opened = state(before.position + len(OPEN) + F.length(message.role), before.spans)
         return F.aggregate(message.texts, opened, past_text, past_close)
 
-    return F.aggregate(messages, state(F.lit(0), F.array().cast(_SPANS)), past_message).spans
+    origin = F.when(is_open, -len(OPEN) - F.length(messages[0].role)).otherwise(0)
+    return F.aggregate(messages, state(origin, F.array().cast(_SPANS)), past_message).spans

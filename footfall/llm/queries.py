@@ -111,7 +111,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     is_short = F.col("segments").isNull() & F.col("conv_id").isNotNull()
     # One shuffle serves both steps for a conversation of one segment. Longer ones are spread out.
     short = marked.where(is_short).repartition("conv_id")
-    return _digests(short).union(_digests(marked.where(~is_short)))
+    return _digests(short, unsplit=True).union(_digests(marked.where(~is_short)))
 
 
 def language_model(docs: DataFrame) -> LanguageModel:
@@ -140,8 +140,8 @@ def token_file_index(
     )
 
 
-def _digests(rows: DataFrame) -> DataFrame:
-    segments = chat.format_segments(rows).select(
+def _digests(rows: DataFrame, unsplit: bool = False) -> DataFrame:
+    segments = chat.format_segments(rows, unsplit=unsplit).select(
         "conv_id",
         "segment",
         "part",

@@ -7,6 +7,8 @@ import re
 from hashlib import sha256
 from itertools import groupby
 
+import pytest
+
 from footfall.llm.chat import format_conversations, parsed_turns
 from footfall.llm.queries import chat_digests, read_table
 from footfall.runtime.session import unless_set
@@ -84,3 +86,24 @@ def test_rows_without_a_conversation_and_no_rows(spark):
     rows = [(None, 0, "user", "a"), (None, 1, "assistant", "bc")]
     assert rows_of(chat_digests(turns(spark, rows)), "conv_id", "n_turns") == [(None, 2)]
     assert rows_of(chat_digests(turns(spark, []))) == []
+
+
+@pytest.mark.parametrize("limit", [2, 1024])
+def test_a_run_of_one_role_goes_on_across_rows(spark, limit):
+    # These turns are made up for the test.
+    said = [("<say>", "a"), ("<say>", "b"), *(("assistant", t) for t in "cde"), ("user", "")]
+    numberings = [range(6), range(1021, 1027), range(0, 6 * 10**9, 10**9), [None] * 6]
+    ids = [None, 1, 2, 3]
+    rows = [(c, n, *turn) for c, own in zip(ids, numberings) for n, turn in zip(own, said)]
+    whole = (
+        "<turn><\\say><say>a<say>b</turn>\n"
+        "<turn>assistant<say>c<say>d<say>e</turn>\n<turn>user<say></turn>\n"
+    )
+    formatted = format_conversations(turns(spark, rows), turns_per_segment=limit)
+    parsed = formatted.withColumn("said", parsed_turns(formatted.formatted))
+    found = parsed.sort("segment", "part").collect()
+    for own in ([row for row in found if row.conv_id == conv_id] for conv_id in ids):
+        assert "".join(row.formatted for row in own) == whole
+        assert [row.formatted[at : at + n] for row in own for at, n in row.loss_spans] == [*"cde"]
+        assert [tuple(turn) for row in own for turn in row.said] == said
+    assert rows_of(chat_digests(turns(spark, rows)), "formatted_chars") == [(len(whole),)] * 4
