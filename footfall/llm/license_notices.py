@@ -18,20 +18,55 @@ _GNU_LICENSES = {
 _TAGGED = [
     *"Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 EPL-2.0 ISC MIT MPL-2.0".split(),
     *"ODbL-1.0 Unlicense Zlib GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0 GFDL-1.3".split(),
+    "BSD-4-Clause",
 ]
 
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are"
+    " permitted provided that the following conditions are met"
+)
+_BSD_TERMS = (
+    f"{_BSD_GRANT}: Redistributions of source code must retain the above copyright notice, this"
+    " list of conditions and the following disclaimer. Redistributions in binary form must"
+    " reproduce the above copyright notice, this list of conditions and the following disclaimer"
+    " in the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the"
+    " following acknowledgement: This product includes software developed by the organization."
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to"
+    " endorse or promote products derived from this software without specific prior written"
+    " permission."
+)
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express'
+    " or implied warranties, including, but not limited to, the implied warranties of"
+    " merchantability and fitness for a particular purpose are disclaimed. In no event shall the"
+    " copyright holder or contributors be liable for any direct, indirect, incidental, special,"
+    " exemplary, or consequential damages (including, but not limited to, procurement of"
+    " substitute goods or services; loss of use, data, or profits; or business interruption)"
+    " however caused and on any theory of liability, whether in contract, strict liability, or"
+    " tort (including negligence or otherwise) arising in any way out of the use of this software,"
+    " even if advised of the possibility of such damage."
+)
+
 _WORDINGS = {
     "All-Rights-Reserved": ["All rights reserved"],
     "Apache-2.0": [
         "Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0",
     ],
-    "BSD": [
-        "under the BSD License",
-        "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met",
+    "BSD": ["under the BSD License", _BSD_GRANT],
+    "BSD-2-Clause": [f"{_BSD_TERMS} {_BSD_DISCLAIMER}"],
+    "BSD-3-Clause": [f"{_BSD_TERMS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"],
+    "BSD-4-Clause": [f"{_BSD_TERMS} {_BSD_ADVERTISING} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"],
+    "BSL-1.0": [
+        "Boost Software License, Version 1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a"
+        " copy of the software and accompanying documentation covered by this license",
     ],
-    "BSL-1.0": ["Boost Software License, Version 1.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v. 2.0"],
     "ISC": [
@@ -45,10 +80,26 @@ _WORDINGS = {
         " software and associated documentation files",
     ],
     "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
-    "ODbL-1.0": ["under the Open Database License"],
+    "ODbL-1.0": ["under the Open Database License", "ODC Open Database License (ODbL)"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event"
+        " will the authors be held liable for any damages arising from the use of this software."
+        " Permission is granted to anyone to use this software for any purpose, including"
+        " commercial applications, and to alter it and redistribute it freely, subject to the"
+        " following restrictions: The origin of this software must not be misrepresented; you must"
+        " not claim that you wrote the original software. If you use this software in a product,"
+        " an acknowledgment in the product documentation would be appreciated but is not required."
+        " Altered source versions must be plainly marked as such, and must not be misrepresented"
+        " as being the original software. This notice may not be removed or altered from any"
+        " source distribution."
+    ],
     **{
-        f"CC-{terms}-{version}": [f"CC {terms} {version}", f"Creative Commons {name} {version}"]
+        f"CC-{terms}-{version}": [
+            f"CC {terms} {version}",
+            f"Creative Commons {name} {version}",
+            f"Creative Commons Legal Code {name} {version}",
+        ]
         for terms, name in _CREATIVE_COMMONS_TERMS.items()
         for version in ("3.0", "4.0")
     },

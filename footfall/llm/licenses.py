@@ -28,6 +28,8 @@ STRIDE = 2
 BANDS = 32
 HASHES_PER_BAND = 2
 MIN_TEMPLATE_WORDS = 3
+# From this length a template is the body of a licence, in which holders put their own names.
+MIN_BODY_WORDS = 100
 
 _SHINGLES = [f"shingle_{place}" for place in range(WINDOW_SHINGLES)]
 _LOW_32_BITS = 0xFFFFFFFF
@@ -47,9 +49,10 @@ def find_notices(
     """``doc_id, license, first_word, containment`` for each notice in rows of ``doc_id, text``.
 
     ``templates`` has the wordings of each licence. Words are runs of letters and digits, in any
-    case, and ``first_word`` counts from 0. Of templates that match at the same place, the most
-    complete wins, then the longest, then the first by name. Templates of over ``chars_per_pass``
-    in all are broadcast in parts, with a pass over the texts for each.
+    case, and ``first_word`` counts from 0. Of templates that match at the same place, the body
+    with the most shingles found less those missing wins; else the most complete template, then the
+    longest, then the first by name. Templates of over ``chars_per_pass`` in all are broadcast in
+    parts, with a pass over the texts for each.
 
     Null and empty texts have no notices. Rows that share an id, or have none, are one document.
     """
@@ -65,6 +68,9 @@ def find_notices(
     wanted, found = _shingles(F.col("template")), _shingles(F.col("excerpt"))
     containment = F.size(F.array_intersect(wanted, found)) / F.size(F.array_distinct(wanted))
     matches = candidates.distinct().withColumn("containment", containment)
+    surplus = F.round((2 * F.col("containment") - 1) * F.size(F.array_distinct(wanted)))
+    is_body = (F.size("template") >= MIN_BODY_WORDS) & (F.col("containment") >= min_containment)
+    matches = _best_bodies(matches.withColumn("surplus", F.when(is_body, surplus)))
     return _best_at_each_place(matches, min_containment)
 
 
@@ -154,6 +160,32 @@ def _candidates(windows: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
+def _best_bodies(matches: DataFrame) -> DataFrame:
+    """Drop the shifted matches and lesser variants of a body, which would hide notices beside it.
+
+    A body that repeats a phrase matches at several shifts. The right one has the first words in
+    their places, whatever is inserted further on. Only bodies have a ``surplus``.
+    """
+    start = F.expr("least(first_word, int(size(template) / 4))")
+
+    def weight(word: Column, place: Column) -> Column:
+        return F.when(F.get("excerpt", start + place) == word, 1 / (place + 1)).otherwise(0.0)
+
+    is_body = F.col("surplus").isNotNull()
+    in_place = F.aggregate(F.transform("template", weight), F.lit(0.0), lambda a, b: a + b)
+    quarters = 4 * F.col("first_word").cast("long") / F.size("template")
+    shifts = Window.partitionBy("doc_id", "template").orderBy(quarters).rangeBetween(-3, 3)
+    variants = Window.partitionBy("doc_id", "first_word")
+    return (
+        matches.withColumn("in_place", F.when(is_body, in_place))
+        .repartition("doc_id")
+        .withColumn("best", F.max("in_place").over(shifts))
+        .where(~is_body | (F.col("in_place") == F.col("best")))
+        .withColumn("best", F.max("surplus").over(variants))
+        .where(~is_body | (F.col("surplus") == F.col("best")))
+    )
+
+
 def _best_at_each_place(matches: DataFrame, min_containment: float) -> DataFrame:
     """A match whose middle lies inside an earlier one is at the same place as that one."""
     length, good = F.size("template"), F.col("containment") >= min_containment
@@ -162,7 +194,7 @@ def _best_at_each_place(matches: DataFrame, min_containment: float) -> DataFrame
     reached = F.max(F.when(good, F.col("first_word") + length)).over(earlier)
     is_new = F.coalesce(F.col("first_word") + length / 2 > reached, F.lit(True))
     best_first = Window.partitionBy("doc_id", "notice").orderBy(
-        F.desc("containment"), length.desc(), "license", "first_word"
+        F.desc("surplus"), F.desc("containment"), length.desc(), "license", "first_word"
     )
     return (
         matches.withColumn("begins", F.when(is_new, F.col("first_word")))

@@ -19,6 +19,37 @@ SAMPLE_PHRASES = {
     "GPL-3.0": "gnu general public license version 3",
     "MIT": "under the mit license",
 }
+# The holder named in these licence texts is made up for the test.
+BSD_CLAUSES = [
+    """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: 1. Redistributions of source code must
+    retain the above copyright notice, this list of conditions and the following disclaimer.""",
+    """2. Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution.""",
+    """3. All advertising materials mentioning features or use of this software must display the
+    following acknowledgement: This product includes software developed by Example Widget Works.""",
+    """* Neither the name of Example Widget Works nor the names of its contributors may be used to
+    endorse or promote products derived from this software without specific prior written
+    permission.""",
+    """THIS SOFTWARE IS PROVIDED BY EXAMPLE WIDGET WORKS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS
+    FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL EXAMPLE WIDGET WORKS BE LIABLE FOR
+    ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT
+    NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+    BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+    STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+    OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+]
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+    will Example Widget Works be held liable for any damages arising from the use of this software.
+    Permission is granted to anyone to use this software for any purpose, including commercial
+    applications, and to alter it and redistribute it freely, subject to the following restrictions:
+    1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+    original software. If you use this software in a product, an acknowledgment in the product
+    documentation would be appreciated but is not required. 2. Altered source versions must be
+    plainly marked as such, and must not be misrepresented as being the original software.
+    3. This notice may not be removed or altered from any source distribution."""
 
 
 def words_of(text):
@@ -89,3 +120,16 @@ def test_templates_too_short_for_the_guarantee_are_refused(spark):
     assert collision_probability(0.5) > 0.9998
     with pytest.raises(BadRequestError):
         find_notices(documents(spark, []), {"MIT": ["MIT License"]})
+
+
+def test_whole_licence_texts_are_told_apart_and_leave_the_notices_beside_them(spark):
+    clauses = {"BSD-2-Clause": (0, 1, 4), "BSD-3-Clause": (0, 1, 3, 4), "BSD-4-Clause": range(5)}
+    bodies = {name: " ".join(BSD_CLAUSES[n] for n in own) for name, own in clauses.items()}
+    bodies |= {"Zlib": ZLIB, "BSD": BSD_CLAUSES[0]}
+    texts = [f"All rights reserved. {body} Or under the MIT License." for body in bodies.values()]
+    notices = find_notices(documents(spark, enumerate(texts)))
+    assert rows_of(notices, "doc_id", "first_word", "license") == [
+        (n, *notice)
+        for n, (name, body) in enumerate(bodies.items())
+        for notice in [(0, "All-Rights-Reserved"), (3, name), (len(words_of(body)) + 4, "MIT")]
+    ]
