@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -34,6 +35,9 @@ _WORD_SPLITTER = {
     "behavior": "Removed",
     "invert": True,
 }
+# The first step of byte-level tokenizers, and how their vocabularies spell a space.
+_BYTE_LEVEL_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_BYTE_LEVEL_SPACE = "\u0120"
 _MAX_REMEMBERED_BYTES = 48 << 20
 _BYTES_PER_CALL = 64 << 10
 _WORDS_PER_LINE = 200
@@ -42,7 +46,8 @@ _WORDS_PER_LINE = 200
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode`` without special tokens added.
 
-    A tokenizer that is not known to work word by word gets whole texts, which is much slower.
+    Lower-casing word tokenizers and byte-level ones are known to work word by word. Any other gets
+    whole texts, which is much slower.
     """
 
     def __init__(self, definition: str) -> None:
@@ -53,22 +58,32 @@ class Encoder:
         self._tokenizer.no_padding()
         parsed = json.loads(definition)
         self._by_words = _works_word_by_word(parsed)
-        if self._by_words:
+        self._by_spaced_words = _is_plain_byte_level(parsed)
+        if self._by_words or self._by_spaced_words:
             # The model sees no word twice, and its own cache would outlive it in a reused worker.
             self._tokenizer.model._resize_cache(0)
+        if self._by_spaced_words:
+            tokens = parsed["model"]["vocab"].items()
+            self._word_starts = [n for token, n in tokens if token.startswith(_BYTE_LEVEL_SPACE)]
+        if self._by_words:
             suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, parsed["model"]["vocab"]
             self._word_ends = [n for token, n in vocabulary.items() if token.endswith(suffix)]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which the texts begin and end."""
-        if not self._by_words:
+        if self._by_words:
+            words, first_words = _split(texts)
+            spellings = words.dictionary_encode()
+            distinct = _folded(spellings.dictionary.view(pa.string())).dictionary_encode()
+            numbers = self._remember(distinct.dictionary)[distinct.indices][spellings.indices]
+        elif self._by_spaced_words:
+            words, first_words = _split_keeping_spaces(texts)
+            distinct = words.view(pa.string()).dictionary_encode()
+            numbers = self._remember(distinct.dictionary)[distinct.indices]
+        else:
             ids, lengths = self._tokenize(texts)
             return ids, offsets_of(lengths)
-        words, first_words = _split(texts)
-        spellings = words.dictionary_encode()
-        distinct = _folded(spellings.dictionary.view(pa.string())).dictionary_encode()
-        numbers = self._remember(distinct.dictionary)[distinct.indices][spellings.indices]
         starts = self._offsets[numbers]
         lengths = self._offsets[numbers + 1] - starts
         return self._ids[ranges(starts, lengths)], offsets_of(lengths)[first_words]
@@ -80,8 +95,10 @@ class Encoder:
         places = pc.index_in(self._words, words)
         numbers = np.full(len(words), -1)
         numbers[places.drop_null()] = pc.indices_nonzero(places.is_valid())
-        is_new, is_plain = numbers < 0, np.array(pc.match_substring_regex(words, r"^\p{L}+$"))
-        for kind, tokenize in ((is_plain, self._tokenize_plain), (~is_plain, self._tokenize)):
+        in_lines = self._tokenize_plain if self._by_words else self._tokenize_spaced
+        plain = r"^\p{L}+$" if self._by_words else r"^ \p{L}+$"
+        is_new, is_plain = numbers < 0, np.array(pc.match_substring_regex(words, plain))
+        for kind, tokenize in ((is_plain, in_lines), (~is_plain, self._tokenize)):
             new = np.flatnonzero(is_new & kind)
             numbers[new] = len(self._words) + np.arange(len(new))
             ids, lengths = tokenize(words.take(new))
@@ -97,11 +114,17 @@ class Encoder:
 
     def _tokenize_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``_tokenize`` for words of letters, twice as fast: in lines, cut at word-ending ids."""
-        bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
-        ids, _ = self._tokenize(pc.binary_join(pa.ListArray.from_arrays(bounds, words), " "))
+        ids, _ = self._tokenize(_in_lines(words, " "))
         ends = np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1
         return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._tokenize(words)
 
+    def _tokenize_spaced(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for letters after one space, where the id that holds the space begins a word."""
+        ids, _ = self._tokenize(_in_lines(words, ""))
+        starts = np.flatnonzero(np.isin(ids, self._word_starts, kind="table"))
+        lengths = np.diff(starts, append=len(ids))
+        return (ids, lengths) if len(starts) == len(words) else self._tokenize(words)
+
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, np.uint32)], np.empty(len(texts), np.int64)
         for rows in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
@@ -113,6 +136,42 @@ class Encoder:
         return np.concatenate(ids), lengths
 
 
+class WorkerEncoder:
+    """An ``Encoder`` to broadcast. A worker builds it once, and its tasks share the known words."""
+
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._encoder.encode(texts)
+
+    @cached_property
+    def _encoder(self) -> Encoder:
+        return Encoder(self._definition)
+
+
+def _in_lines(words: pa.Array, separator: str) -> pa.Array:
+    bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, words), separator)
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    return (
+        definition["normalizer"] is None
+        and _BYTE_LEVEL_SPLITTER.items() <= (definition["pre_tokenizer"] or {}).items()
+        and definition["model"]["type"] == "BPE"
+        and not definition["model"]["dropout"]
+        and all(
+            _is_bracketed(token) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            for token in definition["added_tokens"]
+        )
+    )
+
+
+def _is_bracketed(token: dict) -> bool:
+    return token["content"].startswith("<|") and token["content"].strip("<|>").isalpha()
+
+
 def _works_word_by_word(definition: dict) -> bool:
     splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
     return (
@@ -122,24 +181,40 @@ def _works_word_by_word(definition: dict) -> bool:
         and definition["model"]["type"] == "BPE"
         and bool(definition["model"]["end_of_word_suffix"])
         and not definition["model"]["dropout"]
-        and all(
-            token["content"].startswith("<|") and token["content"].strip("<|>").isalpha()
-            for token in definition["added_tokens"]
-        )
+        and all(map(_is_bracketed, definition["added_tokens"]))
     )
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, and the number of the first word of each."""
     data, offsets = flat_bytes(texts)
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    after_letters = stops[(data[stops] | np.uint8(0x20)) - np.uint8(ord("a")) < 26] + 1
     in_word = ~is_space(data)
-    starts, ends = word_bounds(in_word, np.append(offsets, after_letters))
+    starts, ends = word_bounds(in_word, np.append(offsets, _stops_after_letters(data)))
     words = binary_array(data.compress(in_word), offsets_of(ends - starts))
     return words, np.searchsorted(starts, offsets)
 
 
+def _split_keeping_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``_split`` for byte-level tokenizers, to which white space is the start of the next word.
+
+    A cut needs a character before it that is surely no white space: printable ASCII, or one of the
+    two-byte letters and signs from U+00C0 on. After any other, words stay together.
+    """
+    data, offsets = flat_bytes(texts)
+    is_visible = data - np.uint8(0x21) < 0x7F - 0x21
+    is_visible[1:] |= data[:-1] - np.uint8(0xC3) < 0xE0 - 0xC3
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_visible[:-1] & is_space(data[1:])
+    is_cut[offsets] = is_cut[_stops_after_letters(data)] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, cuts), np.searchsorted(cuts, offsets)
+
+
+def _stops_after_letters(data: np.ndarray) -> np.ndarray:
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return stops[(data[stops] | np.uint8(0x20)) - np.uint8(ord("a")) < 26] + 1
+
+
 def _folded(words: pa.Array) -> pa.Array:
     """Lower-case A-Z, except where case decides what is a special token or how accents compose."""
     case_matters = pc.match_substring_regex(words, r"<\||\p{M}")

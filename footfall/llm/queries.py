@@ -1,13 +1,15 @@
 """The operators with production settings, as functions of a session and a folder of tables.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html), each as ``<name>.parquet``. Where an operator's output is as large
-as the corpus, the query reports sizes and digests of it.
+The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label), each as
+``<name>.parquet``. Where an operator's output is as large as the corpus, the query reports sizes
+and digests of it.
 """
 
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from itertools import cycle, islice
 from pathlib import Path
 
@@ -23,12 +25,16 @@ from footfall.llm.licenses import licenses_by_document
 from footfall.llm.main_text import extract_main_text
 from footfall.llm.mixing import Mix, mix_sources
 from footfall.llm.near_duplicates import near_duplicate_groups
+from footfall.llm.packing import pack_documents, pieces_of
+from footfall.llm.periodic_runs import find_periodic_runs, strongest_run
 from footfall.llm.repeated_spans import remove_repeated_spans
 from footfall.llm.token_files import read_documents, write_token_files
+from footfall.llm.vector_codes import encode_vectors, train_codebooks
 from footfall.operators.skew import join_lookup
 from footfall.runtime.scratch import materialize, work_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
+PACKING_TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 1
 SOURCE_WEIGHTS = (3, 1, 2)
 
@@ -102,6 +108,47 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the pieces of all documents lie once they are packed into sequences of 2,048 ids."""
+    docs = read_table(spark, data_dir, "documents")
+    sequences = pack_documents(docs, _tokenizer_file(PACKING_TOKENIZER_NAME), END_ID)
+    place = ("doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces_of(sequences).select("doc_id", "start", "length", checksum, *place)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of 16 bytes, with its error and that of all rows with its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = train_codebooks(vectors)
+    # Unlike plain columns, structs are equal in a join where both hold a null.
+    coded = encode_vectors(vectors, books, "label").withColumn("label", F.struct("label"))
+    coded = materialize(coded, "vector-codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    return join_lookup(coded, by_label, ["label"], ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the strongest, and digests of list and rest."""
+    listed = r"transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n'))"
+    found = find_periodic_runs(docs).withColumn("strongest", strongest_run(F.col("runs")))
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length DIV strongest.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read their turns and their masked text back from the output."""
     rows = chat.in_segments(turns)
@@ -132,14 +179,17 @@ def token_file_index(
     Without a ``folder`` the files last as long as the process. The tokenizer's folder defaults to
     the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_NAME
     folder = folder or work_folder(docs.sparkSession, "tokens")
-    write_token_files(docs, folder, tokenizer_file, END_ID)
+    write_token_files(docs, folder, _tokenizer_file(TOKENIZER_NAME, tokenizer_dir), END_ID)
     return read_documents(docs.sparkSession, folder).selectExpr(
         "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
+def _tokenizer_file(name: str, folder: Path | str | None = None) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
 def _digests(rows: DataFrame, unsplit: bool = False) -> DataFrame:
     segments = chat.format_segments(rows, unsplit=unsplit).select(
         "conv_id",
