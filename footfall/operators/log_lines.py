@@ -53,6 +53,11 @@ def is_valid() -> Column:
     return F.col("error") == NO_ERROR
 
 
+def is_good_key(key: Column) -> Column:
+    """Whether a field can be the key of an app or of a component."""
+    return ~(key.isin(*MISSING_VALUES) | key.rlike("[^a-zA-Z0-9]"))
+
+
 def render_lines(events: DataFrame) -> DataFrame:
     """Events as ``log_date, line`` in the collectors' format, without quoting or escaping."""
     component = F.when(F.col("cmd") == COMPONENT_USE, F.coalesce("componentkey", F.lit("")))
@@ -93,10 +98,6 @@ def _is_missing(name: str) -> Column:
     return F.col(name).isin(*MISSING_VALUES)
 
 
-def _is_bad_key(name: str) -> Column:
-    return _is_missing(name) | F.col(name).rlike("[^a-zA-Z0-9]")
-
-
 def _first_error() -> Column:
     cmd = F.col("cmd")
     return (
@@ -104,8 +105,8 @@ def _first_error() -> Column:
         .when(~_has_command_prefix(), "ERRORCMD")
         .when(~_has_all_fields(), "ERRORFIELDCOUNT")
         .when(~cmd.isin(*COMMANDS), "ERRORCMD")
-        .when(_is_bad_key("appkey"), "ERRORAPPKEY")
-        .when((cmd == COMPONENT_USE) & _is_bad_key("componentkey"), "ERRORCOMPONENTKEY")
+        .when(~is_good_key(F.col("appkey")), "ERRORAPPKEY")
+        .when((cmd == COMPONENT_USE) & ~is_good_key(F.col("componentkey")), "ERRORCOMPONENTKEY")
         .when(_is_missing("session_id"), "ERRORSESSION")
         .when(F.isnull("utc_ts") | F.isnull("local_ts"), "ERRORTIME")
         .when(_is_missing("token"), "ERRORTOKEN")

@@ -109,6 +109,11 @@ class Location:
         statuses = self._hadoop.fs.listStatus(self._path, self._hadoop.name_filter(pattern))
         return list(map(self.at, self._hadoop.uris(statuses)))
 
+    def name_pattern(self, wildcard: str) -> str:
+        """A regular expression for the whole names that a wildcard pattern matches."""
+        compiled = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobPattern").compile(wildcard)
+        return rf"(?s)\A(?:{compiled.pattern()})\z"
+
     def make_folder(self) -> None:
         self._hadoop.fs.mkdirs(self._path)
 
@@ -125,13 +130,6 @@ class Location:
         options = _NO_CHECKSUM_FILES if self._hadoop.fs.getUri().getScheme() == "file" else {}
         rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(self.uri)
 
-    def starts_with(self, prefix: bytes) -> bool:
-        """Whether this is a file that begins with these bytes."""
-        if self.is_folder():
-            return False
-        with closing(self._hadoop.fs.open(self._path)) as stream:
-            return stream.readNBytes(len(prefix)) == prefix
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._hadoop.fs.open(self._path)) as stream:

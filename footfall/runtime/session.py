@@ -42,6 +42,14 @@ def at_least_one_task_per_core(spark: SparkSession) -> AbstractContextManager[No
     return unless_set(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default a stream keeps all of its state on the heap. RocksDB keeps only what is in use."""
+    store = "spark.sql.streaming.stateStore"
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    changes_only = {f"{store}.rocksdb.changelogCheckpointing.enabled": "true"}
+    return unless_set(spark, {f"{store}.providerClass": provider, **changes_only})
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings while any thread is in such a block, unless the session has chosen its own."""

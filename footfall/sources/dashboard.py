@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from urllib.parse import unquote
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError
 from footfall.periods import Period
-from footfall.runtime.location import Location, for_each, temporary_folder
+from footfall.runtime.location import Location, for_each, is_hidden, temporary_folder
 from footfall.sources.layout import arranged_for_writing, save_folders
 from footfall.sources.publishing import Replacement
 from footfall.sources.raw_logs import read_text_lines
@@ -88,9 +89,22 @@ class DashboardTree:
     def read(self, names: Collection[str], periods: Collection[Period]) -> DataFrame:
         """What has been delivered of these reports and periods, as ``folder, line``."""
         folders = [self.root / delivery_folder(name, p) for name in names for p in periods]
-        paths = [folder.literal for folder in folders if folder.exists()]
-        if not paths:
+        return self._lines_below([folder for folder in folders if folder.exists()])
+
+    def read_grains(self, grains: Collection[str]) -> DataFrame:
+        """``folder, line`` of everything below the folders of some grains, whoever wrote it.
+
+        The driver lists only the first two levels, which the calendar bounds.
+        """
+        tops = (self.root.at(f"{self.root.literal}/{GRAIN_FOLDERS[g]}/*/*") for g in grains)
+        found = [folder for top in tops for folder in top.matches() if not is_hidden(folder.name)]
+        return self._lines_below(found)
+
+    def _lines_below(self, folders: Collection[Location]) -> DataFrame:
+        if not folders:
             return empty_table(self.root.spark, ["folder", "line"])
-        pattern = r"/([a-z]+(?:/[0-9]+)+/[a-z]+/[a-z]+)/[^/]+\z"
-        folder = F.regexp_extract("_metadata.file_path", pattern, 1).alias("folder")
-        return read_text_lines(self.root.spark, paths).select(folder, "line")
+        depth = len(re.findall("[^/]+", self.root.qualified().uri))
+        below_root = F.regexp_extract("_metadata.file_path", f"(?:[^/]+/+){{{depth}}}(.*)/", 1)
+        paths = [folder.literal for folder in folders]
+        lines = read_text_lines(self.root.spark, paths, recursive=True)
+        return lines.select(below_root.alias("folder"), "line")

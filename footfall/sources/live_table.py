@@ -49,14 +49,14 @@ class LiveTable:
         self._own_folders: list[OwnFolder] = []
         self._recent_versions: deque[Runs] = deque(maxlen=KEEP_PREVIOUS_VERSIONS + 1)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The newest complete version; of a table stored ``by_day``, only some log dates."""
-        return self._folded(self._current_runs(), days)
+    def read(self) -> DataFrame:
+        """The newest complete version."""
+        return self._folded(self._current_runs())
 
-    def read_version(self, version: int) -> DataFrame:
-        """The table as a recent micro-batch left it. One that was never seeded began empty."""
+    def read_version(self, version: int, days: Collection[date] | None = None) -> DataFrame:
+        """The table as a recent micro-batch left it; if stored ``by_day``, only some log dates."""
         is_start = version == SEED_VERSION and not _version_file(self.root, version).exists()
-        return self._folded({} if is_start else _runs(self.root, version))
+        return self._folded({} if is_start else _runs(self.root, version), days)
 
     def version(self) -> int | None:
         """The id of the last micro-batch that is in the table.

@@ -21,6 +21,9 @@ from footfall.runtime.location import Location, for_each, temporary_folder
 
 REPLACED_FOLDER = "_replaced"
 
+# The folder into which a swap sets things aside has this ending until the swap is complete.
+_PENDING = ".pending"
+
 
 @dataclass(frozen=True)
 class Replacement:
@@ -54,18 +57,20 @@ def publish(*replacements: Replacement) -> None:
 def restore_interrupted(root: Location) -> None:
     """Put back the folders of a table that a stopped job set aside but did not get to replace.
 
-    A job that makes new folders out of the old ones needs this before it starts again.
+    A job that makes new folders out of the old ones needs this before it starts again. What a
+    finished swap set aside never comes back, even if its replacement has been dropped since.
     """
-    live = {folder.name for folder in root.children()}
     for aside in reversed((root / REPLACED_FOLDER).children()):
-        for folder in aside.children():
-            if folder.name not in live:
-                folder.move_to(root / folder.name)
-                live.add(folder.name)
+        if aside.name.endswith(_PENDING):
+            for folder in aside.children():
+                if not (root / folder.name).exists():
+                    folder.move_to(root / folder.name)
+            _close(aside)
 
 
 def _swap(change: Replacement, draft: Location) -> None:
-    aside = change.root / REPLACED_FOLDER / f"{utc_now():%Y%m%dT%H%M%S.%f}-{uuid4().hex[:8]}"
+    name = f"{utc_now():%Y%m%dT%H%M%S.%f}-{uuid4().hex[:8]}{_PENDING}"
+    aside = change.root / REPLACED_FOLDER / name
     written = set()
     for parent in {folder.rpartition("/")[0] for folder in change.owned}:
         written |= {child.uri for child in (draft / parent if parent else draft).children()}
@@ -73,6 +78,12 @@ def _swap(change: Replacement, draft: Location) -> None:
     for_each(Location.make_folder, empty)
     for child in draft.children():
         _move_in(child, change.root / child.name, aside / child.name)
+    _close(aside)
+
+
+def _close(aside: Location) -> None:
+    if aside.exists():
+        aside.move_to(aside.at(aside.uri.removesuffix(_PENDING)))
 
 
 def _move_in(new: Location, live: Location, aside: Location) -> None:

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from footfall.errors import BadRequestError, NoInputError
 from footfall.functions.records import computed_once
 from footfall.periods import Period
-from footfall.runtime.location import Location, for_each
+from footfall.runtime.location import Location
+from footfall.runtime.scratch import work_folder
 from footfall.runtime.session import one_listing_task_per_core
 from footfall.schema import table_schema
+from footfall.sources.listing import files_in
+from footfall.sources.odd_files import odd_ones, original_name, stand_ins
 from footfall.sources.tables import empty_table
-from footfall.sources.verbatim_text import needs_verbatim_reading, read_verbatim
 
 # How collectors name their files.
 DEFAULT_FILE_NAME = "*.sdk_*_log.{yyyy}-{MM}-{dd}.txt"
@@ -94,29 +96,37 @@ def dated_lines(lines: DataFrame, file_name: FileName = FileName()) -> DataFrame
     return lines.select("*", computed_once(log_date=log_date)).where("log_date IS NOT NULL")
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_text_lines(
+    spark: SparkSession, paths: str | list[str], recursive: bool = False
+) -> DataFrame:
     """Headerless UTF-8 text as one ``line`` per row, empty lines included."""
     with one_listing_task_per_core(spark):
-        return spark.read.schema(table_schema(["line"])).text(paths)
+        return spark.read.schema(table_schema(["line"])).text(paths, recursiveFileLookup=recursive)
 
 
 class RawLogs:
     """The log files under a template such as ``/in/{yyyy}/{MM}/*.{yyyy}-{MM}-{dd}.txt``.
 
     Lines come as ``source_file, log_date, line``. Input files are never moved or removed.
+
+    A byte order mark at the start of an uncompressed file stays in its first line. Executors look
+    for it through Arrow's file systems; on a store that only Hadoop can open, turn ``keep_marks``
+    off.
     """
 
-    def __init__(self, spark: SparkSession, template: str) -> None:
+    def __init__(self, spark: SparkSession, template: str, keep_marks: bool = True) -> None:
         self.spark = spark
         self.template = template
+        self.keep_marks = keep_marks
+        self.folder_template = template.rpartition("/")[0] or "."
         self.file_name = FileName(template.rpartition("/")[2])
 
     def files(self, days: Iterable[date] | None = None) -> list[Location]:
         """The files of these days, or of all days. Folders of other days are not listed."""
-        folder_template, by_folder = self.template.rpartition("/")[0] or ".", defaultdict(set)
+        by_folder = defaultdict(set)
         for day in [None] if days is None else days:
-            by_folder[_filled(folder_template, day)].add(day)
-        store, files = Location.of(self.spark, folder_template), []
+            by_folder[_filled(self.folder_template, day)].add(day)
+        store, files = Location.of(self.spark, self.folder_template), []
         for pattern, wanted in by_folder.items():
             names = f"{{{','.join(map(self.file_name.wildcard, wanted))}}}"
             for file in (f for at in store.at(pattern).matches() for f in at.entries_like(names)):
@@ -124,6 +134,12 @@ class RawLogs:
                     files.append(file)
         return files
 
+    def listing(self, days: Collection[date] | None = None) -> DataFrame:
+        """``uri, log_date`` of all log files in the folders of these days, listed by executors."""
+        folders = {_filled(self.folder_template, day) for day in days or [None]}
+        log_date = self.file_name.day_column(F.col("name")).alias("log_date")
+        return files_in(self.spark, folders).select("uri", log_date).where("log_date IS NOT NULL")
+
     def days(self, among: Iterable[date] | None = None) -> list[date]:
         """Those of some days, or of all days, that have at least one file, in order."""
         return sorted({self.file_name.day_of(file.name) for file in self.files(among)})
@@ -149,19 +165,25 @@ class RawLogs:
         """The lines of a period's days before today; fails if it has no file."""
         return self.read(self.days_of(period, today))
 
-    def read_files(self, files: Sequence[Location]) -> DataFrame:
-        """The lines of some of the template's files, exactly as they are written."""
-        is_odd = for_each(needs_verbatim_reading, files)
+    def read_files(self, files: Sequence[Location], scratch: Location | None = None) -> DataFrame:
+        """The lines of some of the template's files, exactly as they are written.
+
+        Those that Spark cannot read in place are copied to ``scratch`` or to the shared space.
+        """
+        odd = odd_ones(files, self.keep_marks)
         lines = empty_table(self.spark, ["source_file", "line"])
-        if plain := [file.literal for file, odd in zip(files, is_odd) if not odd]:
-            lines = _with_source_file(read_text_lines(self.spark, plain))
-        if others := [file for file, odd in zip(files, is_odd) if odd]:
-            lines = lines.union(read_verbatim(others))
+        if plain := set(files).difference(odd):
+            lines = _named_lines(self.spark, plain)
+        if odd:
+            scratch = scratch or work_folder(self.spark, "log-copies")
+            copies = _named_lines(self.spark, stand_ins(odd, scratch))
+            lines = lines.union(copies.withColumn("source_file", original_name(copies.source_file)))
         log_date = self.file_name.matched_day_column(F.col("source_file"))
         return lines.select("source_file", log_date.alias("log_date"), "line")
 
 
-def _with_source_file(lines: DataFrame) -> DataFrame:
+def _named_lines(spark: SparkSession, files: Iterable[Location]) -> DataFrame:
+    lines = read_text_lines(spark, sorted(file.literal for file in files))
     # Spark reports file names percent-encoded, but with a plus sign standing for itself.
     name = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.errors import NoInputError
 from footfall.operators.reports import Report
-from footfall.periods import utc_now
+from footfall.periods import Period, utc_now
 from footfall.runtime.location import Location
 from footfall.runtime.scratch import work_folder
 from footfall.schema import EVENT_COLUMNS, QUARANTINE_COLUMNS, STATES, StateKind
+from footfall.sources.erasure_list import ErasureList
 from footfall.sources.live_table import superseded
 from footfall.sources.publishing import REPLACED_FOLDER
 from footfall.sources.tables import DailyTable, ReportTable, Snapshots
@@ -39,6 +40,25 @@ class DayMarkers:
             (self.root / day.isoformat()).move_to(self.root / "_done" / f"{day}-{uuid4().hex}")
 
 
+@dataclass(frozen=True)
+class HourNotes:
+    """The hours that one repair has changed so far, kept so that a restart still knows them."""
+
+    root: Location
+
+    def hours(self) -> list[Period]:
+        labels = {label for note in self.root.children() for label in note.read_text().split()}
+        return sorted(Period.parse("hour", label) for label in labels)
+
+    def add(self, hours: Iterable[Period]) -> None:
+        (self.root / uuid4().hex).write_text("".join(f"{hour.label}\n" for hour in hours))
+
+    def close(self) -> None:
+        """Empty the list. Its notes stay as a record, where readers do not look."""
+        for note in self.root.children():
+            note.move_to(self.root / "_done" / note.name)
+
+
 class Warehouse:
     """The clean log, state, reports and progress of one installation, below one root."""
 
@@ -52,9 +72,13 @@ class Warehouse:
         self.app_keys = self._daily("app_keys", "appkey")
         self.component_keys = self._daily("component_keys", "appkey", "componentkey")
         self.user_sketches = self._daily("user_sketches", "appkey", "sketch")
+        self.erased = ErasureList(self.root / "erasure_requests")
         self.finished_days = DayMarkers(self.root / "progress" / "finished")
         self.adopted_days = DayMarkers(self.root / "progress" / "adopted")
         self.days_to_repair = DayMarkers(self.root / "progress" / "repairs")
+        self.erasures_to_finish = DayMarkers(self.root / "progress" / "erasures")
+        self.loaded_days = DayMarkers(self.root / "progress" / "loaded")
+        self.migrated_days = DayMarkers(self.root / "progress" / "migrated")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -69,6 +93,18 @@ class Warehouse:
         """The dated versions of a first-seen table."""
         return Snapshots(self.root / "first_seen" / kind.name, kind.columns)
 
+    def adopted_snapshots(self, kind: StateKind) -> Snapshots:
+        """A first-seen table as it was adopted, kept once a merge replaces that day's version."""
+        return Snapshots(self.root / "adopted" / kind.name, kind.columns)
+
+    def imports(self, kind: StateKind) -> Location:
+        """Where the accepted and the refused state lines of another installation are kept."""
+        return self.root / "imports" / kind.name
+
+    def repaired_hours(self, day: date) -> HourNotes:
+        """The hours that an unfinished repair for a late day has changed."""
+        return HourNotes(self.root / "progress" / "hour_repairs" / day.isoformat())
+
     def report_table(self, report: Report) -> ReportTable:
         """Where a report is published."""
         return ReportTable(self.root / "reports" / report.name, report.columns)

@@ -5,34 +5,49 @@ Both take lines as ``source_file, log_date, line``, for example from a ``LogFeed
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.records import is_session_end
-from footfall.operators.cleaning import last_session_ends, rejected_lines, valid_events
+from footfall.operators.bucketing import days_of
+from footfall.operators.cleaning import SESSION_DAY, last_session_ends, rejected_lines, valid_events
 from footfall.operators.first_seen import earliest, sightings
 from footfall.operators.log_lines import grade_lines
+from footfall.operators.skew import join_spread
 from footfall.runtime.actions import cached, side_by_side
-from footfall.runtime.location import Location
-from footfall.schema import EVENT_COLUMNS, QUARANTINE_COLUMNS, STATES, StateKind
-from footfall.sources.live_table import LiveTable
+from footfall.schema import APP_STATE, EVENT_COLUMNS, QUARANTINE_COLUMNS, STATES, USER, StateKind
+from footfall.sources.erasure_list import ErasureList
+from footfall.sources.live_table import SEED_VERSION, LiveTable
 from footfall.sources.publishing import publish
 from footfall.sources.tables import PartitionedTable
 from footfall.streaming.job import StreamJob
 
 
-class CleanLogStream(StreamJob):
+class _LineJob(StreamJob):
+    """Keeps each session's last end of each log date, and stores nothing of ``erased`` users."""
+
+    def __init__(self, spark: SparkSession, path: object, erased: ErasureList | None) -> None:
+        super().__init__(spark, path)
+        self._erased = erased or ErasureList(self.root / "_erasure_requests")
+        self._ends = LiveTable(
+            self.root / "session_ends", EVENT_COLUMNS, last_session_ends, by_day=True
+        )
+
+
+class CleanLogStream(_LineJob):
     """Keeps the clean log and the quarantine current, both by log date.
 
     Only session ends can be superseded, so they are kept apart and upserted. Everything else is
     appended under its batch id, which makes a replayed batch replace itself.
     """
 
-    def __init__(self, spark: SparkSession, path: object) -> None:
-        super().__init__(spark, path)
-        self._ends = _session_ends(self.root)
+    def __init__(
+        self, spark: SparkSession, path: object, erased: ErasureList | None = None
+    ) -> None:
+        super().__init__(spark, path, erased)
         self._records = self._appended("records", EVENT_COLUMNS)
         self._quarantine = self._appended("quarantine", QUARANTINE_COLUMNS)
 
@@ -50,9 +65,10 @@ class CleanLogStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id)
         with cached(batch):
-            events = valid_events(batch)
+            events = self._erased.without_users(valid_events(batch))
             records = events.where(~is_session_end()).withColumn("batch_id", this_batch)
-            rejects = rejected_lines(batch).withColumn("batch_id", this_batch)
+            rejects = self._erased.without_lines(rejected_lines(batch))
+            rejects = rejects.withColumn("batch_id", this_batch)
             append = partial(
                 publish,
                 self._records.replacement(records, []),
@@ -64,16 +80,34 @@ class CleanLogStream(StreamJob):
         return PartitionedTable(self.root / name, (*columns, "batch_id"), ("log_date", "batch_id"))
 
 
-class FirstSeenStream(StreamJob):
+class FirstSeenStream(_LineJob):
     """Keeps both first-seen tables current. Nothing expires; that is left to the nightly merge.
 
     A user's earliest record can be a session end that a later end supersedes, and then the
     runner-up becomes the earliest. So session ends are kept apart, and join in on reading.
+
+    An end matters only while it *leads*, by being no later than its user's other records. One that
+    does not lead never will again, as ends only move later. So once more than ``max_open_days`` log
+    dates have had new ends, those dates are *settled*: their few leading ends are copied out. A
+    read folds the leading ends and the open dates, however long the history is.
     """
 
-    def __init__(self, spark: SparkSession, path: object) -> None:
-        super().__init__(spark, path)
-        self._ends = _session_ends(self.root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: object,
+        erased: ErasureList | None = None,
+        max_open_days: int = 3,
+    ) -> None:
+        super().__init__(spark, path, erased)
+        self._max_open_days = max_open_days
+        self._leading = LiveTable(self.root / "leading_ends", EVENT_COLUMNS, last_session_ends)
+        # For each log date, the first version of the leading ends that can have its newest end.
+        self._due = LiveTable(
+            self.root / "days_due",
+            ("log_date", "settling"),
+            lambda rows: rows.groupBy("log_date").agg(F.max("settling").alias("settling")),
+        )
         self._states = {
             kind: LiveTable(self.root / kind.name, kind.columns, partial(earliest, keys=kind.keys))
             for kind in STATES
@@ -86,24 +120,48 @@ class FirstSeenStream(StreamJob):
 
     def read(self, kind: StateKind) -> DataFrame:
         """The newest complete version of a first-seen table."""
-        table = self._states[kind]
-        if kind.per_component or (version := table.version()) is None:
+        table, settled = self._states[kind], self._settled()
+        version = table.version()
+        if kind.per_component or version is None:
             return table.read()
-        ends = sightings(self._ends.read_version(version), kind)
-        return earliest(table.read_version(version).unionByName(ends), kind.keys)
+        recent = self._ends.read_version(version, self._open_days(version, settled))
+        ends = last_session_ends(recent.union(self._leading.read_version(settled)))
+        return earliest(table.read_version(version).unionByName(sightings(ends, kind)), kind.keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_events(grade_lines(stream))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # The ends go first, so that they have every version that a state has.
-            self._ends.add(batch, batch_id)
-            final = batch.where(~is_session_end())
-            steps = [partial(t.add, sightings(final, k), batch_id) for k, t in self._states.items()]
-            side_by_side(self.spark, steps)
-
-
-def _session_ends(root: Location) -> LiveTable:
-    """Each session's last end record of each log date so far."""
-    return LiveTable(root / "session_ends", EVENT_COLUMNS, last_session_ends, by_day=True)
+        with cached(self._erased.without_users(batch)) as events:
+            due = events.where(is_session_end()).withColumn("settling", self._next_settling())
+            final = events.where(~is_session_end())
+            # The states go last, so that the other tables have every version that a state has.
+            for rows_by_table in (
+                {self._ends: events, self._due: due},
+                {table: sightings(final, kind) for kind, table in self._states.items()},
+            ):
+                steps = [partial(t.add, rows, batch_id) for t, rows in rows_by_table.items()]
+                side_by_side(self.spark, steps)
+        self._settle_if_due(batch_id)
+
+    def _settle_if_due(self, version: int) -> None:
+        settled = self._settled()
+        if len(days := self._open_days(version, settled)) <= self._max_open_days:
+            return
+        users = self._states[APP_STATE].read_version(version).selectExpr(*USER, "utc_ts AS other")
+        with cached(self._ends.read_version(version, days)) as ends:
+            rivals = join_spread(ends, users, USER, ["session_id"], "left")
+            leading = rivals.where("other IS NULL OR utc_ts <= other").select(*EVENT_COLUMNS)
+            # An end that led before may have been superseded since, and is brought up to date.
+            former = ends.join(self._leading.read_version(settled), list(SESSION_DAY), "left_semi")
+            self._leading.add(leading.unionByName(former), settled + 1)
+
+    def _settled(self) -> int:
+        version = self._leading.version()
+        return SEED_VERSION if version is None else version
+
+    def _next_settling(self) -> Column:
+        return F.lit(self._settled() + 1).cast("long")
+
+    def _open_days(self, version: int, settled: int) -> list[date]:
+        return days_of(self._due.read_version(version).where(F.col("settling") > settled))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.runtime.location import Location
+from footfall.runtime.session import state_on_disk
 
 
 class StreamJob(ABC):
@@ -21,13 +22,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
         """Take in input at an interval, or else only what has landed so far."""
         periodic = {"processingTime": f"{every_seconds} seconds"}
-        return (
-            self.prepare(stream)
-            .writeStream.option("checkpointLocation", (self.root / "_checkpoint").uri)
-            .trigger(**periodic if every_seconds else {"availableNow": True})
-            .foreachBatch(self.apply_batch)
-            .start()
-        )
+        with state_on_disk(stream.sparkSession):
+            return (
+                self.prepare(stream)
+                .writeStream.option("checkpointLocation", (self.root / "_checkpoint").uri)
+                .trigger(**{"availableNow": True} if every_seconds is None else periodic)
+                .outputMode("update")
+                .foreachBatch(self.apply_batch)
+                .start()
+            )
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Take in all input that has landed, and wait for that. A failure is raised."""
@@ -35,7 +38,7 @@ class StreamJob(ABC):
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that is declared on the stream itself. It keeps no state."""
+        """The part of the work that is declared on the stream itself."""
         return stream
 
     @abstractmethod

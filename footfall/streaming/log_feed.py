@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from itertools import batched
-from uuid import uuid4
+from collections.abc import Collection
+from datetime import date, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from footfall.runtime.location import Location
-from footfall.sources.landing import landing_reader
+from footfall.periods import utc_now
+from footfall.runtime.location import Location, temporary_folder
+from footfall.sources.live_table import LiveTable
 from footfall.sources.raw_logs import RawLogs
 from footfall.streaming.job import StreamJob
 
 FILES_PER_BATCH = 10_000
+# Between two looks at the whole archive, a feed lists only the folders of these days around today.
+RECENT_DAYS = range(-2, 2)
+LOOKS_PER_SWEEP = 60
 
 
 class LogFeed(StreamJob):
     """Hands a job the lines of each log file once. Files must appear whole.
 
-    Spark's file stream cannot see every file that the template names. So landed files are noted in
-    a ledger, the stream follows that ledger, and each batch reads its files as a batch job would.
-    Like Spark's stream it lists all that the template matches, so move old files away in time.
+    Spark's file stream cannot see every file that the template names, and it keeps all names on the
+    driver. So executors list the archive, an anti-join with the ledger of files taken in leaves the
+    new ones, and the stream follows notes of those. The driver sees one batch's names at a time.
     """
 
     def __init__(
@@ -30,29 +36,48 @@ class LogFeed(StreamJob):
         self._job = job
         self._raw_logs = raw_logs
         self._files_per_batch = files_per_batch
-        self._ledger = self.root / "landed"
+        self._ledger = LiveTable(self.root / "files", ("uri", "log_date"), lambda rows: rows)
+        self._notes = self.root / "_notes" / "waiting"
 
     def run(self, every_seconds: int | None = None) -> None:
         """Take in what has landed; with an interval, keep looking for more. A failure is raised."""
-        self._ledger.make_folder()
-        noted = {row.value for row in self.spark.read.text(self._ledger.literal).toLocalIterator()}
-        self._note_new_files(noted)
-        notes = landing_reader(self.spark, ["uri"], max_files_per_batch=1)
-        query = self.start(notes.text(self._ledger.literal), every_seconds)
+        self._notes.make_folder()
+        notes = self.spark.readStream.schema(self._ledger.read().schema).options(
+            maxFilesPerTrigger=1,
+            cleanSource="archive",
+            sourceArchiveDir=(self.root / "_notes_done").uri,
+        )
+        query = self.start(notes.parquet(self._notes.literal), 1 if every_seconds else 0)
         try:
-            while every_seconds and not query.awaitTermination(every_seconds):
-                self._note_new_files(noted)
-            query.awaitTermination()
+            for look in count():
+                # Only once all notes are through does the ledger hold every file that was noted.
+                query.processAllAvailable()
+                recent = [utc_now().date() + timedelta(days=n) for n in RECENT_DAYS]
+                if query.isActive:
+                    self._note_new_files(recent if look % LOOKS_PER_SWEEP else None)
+                if not every_seconds or query.awaitTermination(every_seconds):
+                    break
+            query.processAllAvailable()
         finally:
             query.stop()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         store = Location.of(self.spark, self._raw_logs.template)
         files = [store.at(row.uri) for row in batch.collect()]
-        self._job.apply_batch(self._job.prepare(self._raw_logs.read_files(files)), batch_id)
+        with temporary_folder(self.root, "_copies") as scratch:
+            lines = self._raw_logs.read_files(files, scratch)
+            self._job.apply_batch(self._job.prepare(lines), batch_id)
+        self._ledger.add(batch, batch_id)
 
-    def _note_new_files(self, noted: set[str]) -> None:
-        new = sorted(file.uri for file in self._raw_logs.files() if file.uri not in noted)
-        for uris in batched(new, self._files_per_batch):
-            (self._ledger / uuid4().hex).write_text("\n".join(uris))
-            noted.update(uris)
+    def _note_new_files(self, days: Collection[date] | None) -> None:
+        with temporary_folder(self.root, "_listing") as scratch:
+            # The archive changes while it is listed, so each look reads one stored listing.
+            (scratch / "files").save(self._raw_logs.listing(days))
+            listed = self.spark.read.parquet((scratch / "files").literal)
+            [earliest] = listed.agg(F.min("log_date")).first()
+            known = self._ledger.read().where(F.col("log_date") >= F.lit(earliest))
+            new = listed.join(known, "uri", "left_anti")
+            if not new.isEmpty():
+                notes = new.hint("rebalance").sortWithinPartitions("log_date", "uri").write
+                notes.option("maxRecordsPerFile", self._files_per_batch)
+                notes.parquet(self._notes.uri, mode="append")

@@ -1,7 +1,7 @@
 """Streams of clean events: live page views, users, sessions and session lengths.
 
-No record is dropped for the time at which it comes, so nothing could ever leave Spark's state
-store. The jobs keep none; each adds what a batch brings to its stored table.
+No record is dropped for the time at which it comes, so there is no watermark. Each job adds what a
+batch brings to its stored table, and only the distinct counts need to know anything of the past.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from footfall.functions.calendar import is_on_time, period_label
 from footfall.functions.clock import seconds_between
 from footfall.functions.records import is_page_view, sums
-from footfall.operators.bucketing import days_of
-from footfall.runtime.actions import cached
 from footfall.schema import SESSION, USER
 from footfall.sources.live_table import LiveTable
 from footfall.streaming.job import StreamJob
@@ -45,15 +43,13 @@ class HourlyPageViewStream(StreamJob):
 class UsersSessionsStream(StreamJob):
     """Keeps exact users and sessions per log date and app current.
 
-    A batch looks its users up in the days that it touches. It stores only the sessions that are
-    new there, and adds their number, and that of the new users, to the counts.
+    Spark's state store remembers in which batch each user and each session of a day first came. A
+    batch looks up only its own keys there, after combining repeats where they are read, and adds
+    the number of new ones to the counts.
     """
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         super().__init__(spark, path)
-        self._seen = LiveTable(
-            self.root / "sessions_seen", ("log_date", *SESSION), lambda rows: rows, by_day=True
-        )
         self._counts = LiveTable(
             self.root / "users_sessions",
             ("log_date", "appkey", "users", "sessions"),
@@ -65,30 +61,24 @@ class UsersSessionsStream(StreamJob):
         return self._counts.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("log_date", *SESSION)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._seen.has_batch(batch_id):
-            return
-        with cached(batch.distinct()) as arrived, cached(self._marked(arrived)) as sessions:
-            gains = sessions.groupBy("log_date", *USER).agg(
-                F.expr("int(bool_and(is_new)) AS users"), F.expr("count_if(is_new) AS sessions")
-            )
-            # The counts go first, so that a replay after a stop finds the same sessions new.
-            self._counts.add(gains.where("sessions > 0"), batch_id)
-            self._seen.add(sessions.where("is_new"), batch_id)
-
-    def _marked(self, arrived: DataFrame) -> DataFrame:
-        """All sessions that the batch's users have on its days, and whether each ``is_new``."""
-        users = arrived.select("log_date", *USER).distinct()
-        known = self._seen.read(days_of(arrived)).join(users, users.columns, "left_semi")
+        # In a stream this is the time of the micro-batch, which a replay of that batch gets again.
+        came = F.current_timestamp().alias("came")
+        user_and_session = F.expr("stack(2, true, '', false, session_id) AS (is_user, session_id)")
         return (
-            arrived.withColumn("is_new", F.lit(True))
-            .unionByName(known.withColumn("is_new", F.lit(False)))
-            .groupBy(*arrived.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
+            stream.select("log_date", *USER, came, user_and_session)
+            .groupBy("log_date", *SESSION, "is_user")
+            .agg((F.min("came") == F.max("came")).alias("is_new"))
+            .where("is_new")
+            .selectExpr("*", "int(is_user) AS users", "int(NOT is_user) AS sessions")
         )
 
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self._counts.has_batch(batch_id):
+            # The counts have a replayed batch already, but the state store needs it to run.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._counts.add(batch, batch_id)
+
 
 class SessionDurationStream(StreamJob):
     """Keeps every session id's start and end current, however late its records come."""

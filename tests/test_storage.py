@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import bz2
 import gzip
+import zlib
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,15 +17,15 @@ from footfall.runtime import scratch
 from footfall.runtime.location import Location
 from footfall.schema import APP_STATE
 from footfall.sources.dashboard import DashboardTree
-from footfall.sources.publishing import REPLACED_FOLDER, publish
-from footfall.sources.raw_logs import FileName, dated_lines
+from footfall.sources.publishing import REPLACED_FOLDER, publish, restore_interrupted
+from footfall.sources.raw_logs import FileName, RawLogs, dated_lines
 from footfall.sources.tables import ReportTable
-from footfall.sources.verbatim_text import read_verbatim
 from tests.builders import (
     day,
     event,
     frame,
     log_line,
+    plan_of,
     published_files,
     raw_logs_in,
     rows_of,
@@ -31,6 +34,7 @@ from tests.builders import (
 )
 
 MON, TUE, WED = day("2025-01-06"), day("2025-01-07"), day("2025-01-08")
+ANY_DATED_NAME = "*.{yyyy}-{MM}-{dd}*"
 
 
 def events_on(spark, days, token):
@@ -134,14 +138,60 @@ def test_oddly_named_log_files_are_read_and_stray_ones_are_not(spark, tmp_path):
 
 @pytest.mark.parametrize("bytes_per_task", [1, 5])
 def test_ranges_of_a_file_give_each_line_once(spark, tmp_path, bytes_per_task):
-    content = "\ufeffa\r\n\né\rlast".encode()
-    (tmp_path / ".plain").write_bytes(content)
-    (tmp_path / ".packed.gz").write_bytes(gzip.compress(content))
-    (tmp_path / ".empty").touch()
-    lines = read_verbatim([Location.of(spark, file) for file in tmp_path.iterdir()], bytes_per_task)
+    content, session = "\ufeffa\r\n\né\rlast".encode(), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", bytes_per_task)
+    (tmp_path / f".hidden.{MON}").write_bytes(content)
+    (tmp_path / f"plain.{MON}").write_bytes(content)
+    (tmp_path / f".empty.{MON}").touch()
+    lines = RawLogs(session, f"{tmp_path}/{ANY_DATED_NAME}").read()
     assert rows_of(lines, "line") == sorted([("\ufeffa",), ("",), ("é",), ("last",)] * 2)
 
 
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
+def test_equal_bytes_give_equal_lines_under_any_name(spark, tmp_path, mark):
+    codecs = {"txt": bytes, "gz": gzip.compress, "bz2": bz2.compress, "deflate": zlib.compress}
+    expected = []
+    for (suffix, pack), stem in product(codecs.items(), ["a", "_a", ".a", "a:%3A%", "-a"]):
+        name = f"{stem}.{MON}.{suffix}"
+        (tmp_path / name).write_bytes(pack(f"{mark}one\n\ntwo\n".encode()))
+        expected += [(name, line) for line in (mark * (suffix == "txt") + "one", "", "two")]
+    lines = RawLogs(spark, f"{tmp_path}/{ANY_DATED_NAME}").read()
+    assert rows_of(lines, "source_file", "line") == sorted(expected)
+    assert "Arrow" not in plan_of(lines)
+
+
+def test_only_odd_files_are_copied_and_the_search_for_marks_can_be_left_out(spark, tmp_path):
+    plain, _ = write_log(tmp_path, MON, ["a"]), write_log(tmp_path, TUE, ["\ufeffb"])
+    raw_logs = raw_logs_in(spark, tmp_path)
+    in_place = [file for file in raw_logs.read().inputFiles() if str(tmp_path) in file]
+    assert in_place == [plain.as_uri()]
+    unprobed = RawLogs(spark, raw_logs.template, keep_marks=False).read()
+    assert rows_of(unprobed, "line") == [("a",), ("b",)]
+
+
+def test_executors_list_the_same_files_as_a_batch_job_finds(spark, tmp_path):
+    archive = tmp_path / "in [1]"
+    for host, log_date in product(["web1", "web2", "db1"], [day("2024-12-31"), MON]):
+        folder = archive / host / f"{log_date:%Y/%m}" / "logs"
+        for name in ("", "_x", "a b+%41", "é:1"):
+            write_log(folder, log_date, [], name)
+        write_log(folder, "2025-02-30", [])
+    raw_logs = raw_logs_in(spark, Location.of(spark, archive).literal + "/web?/{yyyy}/{MM}/logs")
+    for days, count in ((None, 16), ([MON], 8), ([day("2030-01-01")], 0)):
+        listed = [uri for (uri,) in rows_of(raw_logs.listing(days), "uri")]
+        assert listed == sorted(file.uri for file in raw_logs.files(days))
+        assert len(listed) == count
+
+
+def test_what_a_finished_swap_replaced_never_comes_back(spark, warehouse, tmp_path):
+    table = warehouse.clean_log
+    for token in ("old", "new"):
+        publish(table.with_bulk(events_on(spark, [MON], token)))
+    Path(table.root.uri, f"log_date={MON}").rename(tmp_path / "archived")
+    restore_interrupted(table.root)
+    assert table.days() == []
+
+
 def test_write_tasks_grow_with_the_bytes_of_a_period(spark, tmp_path):
     session, period = spark.newSession(), Period.parse("day", "2025-01-06")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from footfall.errors import FootfallError
 from footfall.functions.records import sums
+from footfall.operators.cleaning import keep_last_session_end
+from footfall.operators.first_seen import merge
 from footfall.queries import logs_sql, streams_sql
 from footfall.queries.state import both_states
 from footfall.runtime.location import Location
@@ -30,6 +33,7 @@ from footfall.streaming.usage import (
 from tests import odd_tables
 from tests.builders import (
     arrow_table,
+    day,
     event,
     frame,
     log_line,
@@ -145,6 +149,26 @@ def test_a_feed_reads_every_file_that_a_batch_job_reads(spark, tmp_path):
     assert rows_of(job.read_quarantine(), "line", "error") == [(marked, "ERRORCMD")]
 
 
+def test_a_stopped_feed_takes_each_file_once_and_in_bounded_batches(spark, tmp_path, monkeypatch):
+    job, logs = CleanLogStream(spark, tmp_path / "job"), raw_logs_in(spark, tmp_path / "in/{yyyy}")
+    for year in range(2021, 2026):
+        write_log(tmp_path / f"in/{year}", f"{year}-01-06", [log_line(event(token=str(year)))])
+    sizes, read_files = [], logs.read_files
+
+    def read_or_stop(files, scratch):
+        sizes.append(len(files))
+        return stop() if len(sizes) == 2 else read_files(files, scratch)
+
+    monkeypatch.setattr(logs, "files", stop)
+    monkeypatch.setattr(logs, "read_files", read_or_stop)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        LogFeed(job, logs, files_per_batch=2).run()
+    write_log(tmp_path / "in/2020", "2020-01-06", [log_line(event(token="2020"))])
+    LogFeed(job, logs, files_per_batch=2).run()
+    assert rows_of(job.read(), "token") == [(str(year),) for year in range(2020, 2026)]
+    assert max(sizes) == 2
+
+
 def test_a_running_feed_notices_files_that_land_later(spark, tmp_path):
     job, logs = CleanLogStream(spark, tmp_path / "job"), tmp_path / "logs"
     logs.mkdir()
@@ -176,22 +200,72 @@ def test_the_hourly_stream_keeps_no_state_and_drops_nothing(spark, tmp_path):
 
 @pytest.mark.parametrize("kind", [*LINE_JOBS, *EVENT_JOBS])
 def test_a_small_batch_neither_reads_nor_rewrites_what_is_stored(spark, odd_dir, tmp_path, kind):
-    job, dataset = kind(spark, tmp_path), Dataset(spark, odd_dir)
-    large = dataset.log_lines().drop("line_id") if kind in LINE_JOBS else dataset.events()
-    job.apply_batch(job.prepare(large), 0)
-    stored = {file for file in published_files(tmp_path) if file.suffix == ".parquet"}
-
-    # Only exact distinct counts must look anything up, and only within the batch's own day.
-    last_day = large.agg(F.max("log_date")).first()[0]
-    for file in stored:
-        if not ("sessions_seen" in file.parts and f"log_date={last_day}" in file.parts):
-            (tmp_path / file).write_bytes(b"spoiled on purpose, so that reading it fails")
-    small = large.where(F.col("log_date") == last_day).limit(3).toArrow()
-    job.apply_batch(job.prepare(spark.createDataFrame(small, large.schema)), 1)
-
-    files = {file for file in published_files(tmp_path) if file.suffix == ".parquet"}
-    assert files >= stored
-    assert sum(pq.read_metadata(tmp_path / file).num_rows for file in files - stored) <= 6
+    job, landed = kind(spark, tmp_path / "job"), Dataset(spark, tmp_path)
+    name = "sdk_log_lines" if kind in LINE_JOBS else "app_events"
+    stream = landed.log_line_stream if kind in LINE_JOBS else landed.event_stream
+
+    def data_files():
+        files = (tmp_path / "job" / file for file in published_files(job.root))
+        # The list of days to settle has a row a day, and is all that a batch may read.
+        return {f for f in files if f.suffix == ".parquet" and "days_due" not in f.parts}
+
+    landing = shutil.copytree(f"{odd_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    job.catch_up(stream())
+    for file in (stored := data_files()):
+        file.write_bytes(b"spoiled on purpose, so that reading it fails")
+    pq.write_table(pq.read_table(landing)[:3], landing / "small.parquet")
+    job.catch_up(stream())
+
+    assert data_files() >= stored
+    assert sum(pq.read_metadata(file).num_rows for file in data_files() - stored) <= 6
+
+
+def test_distinct_counts_touch_only_the_keys_of_their_batch(spark, tmp_path):
+    job, landing = UsersSessionsStream(spark, tmp_path / "job"), tmp_path / "in"
+    landing.mkdir()
+    resent = [event(token="u1")] * 500 + [event(token="u1", session_id="s2")]
+    for number, rows in enumerate([[event(token=f"u{n}") for n in range(1000)], resent]):
+        pq.write_table(arrow_table(rows, EVENT_COLUMNS), landing / f"{number}.parquet")
+        query = job.start(event_stream(spark, str(landing)))
+        query.awaitTermination()
+    [state] = query.lastProgress["stateOperators"]
+    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (2001, 3)
+    assert 0 < state["customMetrics"]["rocksdbGetCount"] < 20
+    assert rows_of(job.read(), "users", "sessions") == [(1000, 1001)]
+
+
+@pytest.mark.parametrize("max_open_days", [0, 2])
+def test_settling_session_ends_does_not_change_the_state(spark, tmp_path, max_open_days):
+    rng, arrived = random.Random(max_open_days), []
+    for batch_id in range(7):
+        log_date = day("2025-01-06") + timedelta(days=batch_id % 4)
+        batch = [
+            event(
+                f"2025-01-06 {rng.randint(10, 14)}:00",
+                cmd=rng.choices(["ENDSESS", "PAGEVIEW"], [9, 1])[0],
+                token=f"u{rng.randrange(40)}",
+                device=rng.choice("AB"),
+                log_date=log_date,
+            )
+            for _ in range(30)
+        ]
+        arrived += batch
+        job = FirstSeenStream(spark, tmp_path, max_open_days=max_open_days)
+        job.apply_batch(frame(spark, batch), batch_id)
+        clean = keep_last_session_end(frame(spark, arrived))
+        assert rows_of(job.read(APP_STATE)) == rows_of(merge(None, clean, APP_STATE, log_date))
+
+
+def test_a_read_of_the_state_leaves_the_ends_of_settled_days_alone(spark, tmp_path):
+    job, days = FirstSeenStream(spark, tmp_path), [f"2025-01-{n}" for n in range(10, 30)]
+    visits = [*map(event, days), *(event(f"{each} 11:00", cmd="ENDSESS") for each in days)]
+    only_an_end = event("2025-01-12 09:00", cmd="ENDSESS", token="u2")
+    job.apply_batch(frame(spark, [*visits, only_an_end]), 0)
+    job.apply_batch(frame(spark, [event("2025-01-30 11:00", cmd="ENDSESS")]), 1)
+
+    state = job.read(APP_STATE)
+    assert rows_of(state, "token", "first_date") == [("u1", day(days[0])), ("u2", day(days[2]))]
+    assert sum(pq.read_metadata(file).num_rows for file in state.inputFiles()) == 3
 
 
 class TestLiveTable:
