@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -11,7 +11,18 @@ from datetime import datetime
 from footfall.errors import FootfallError
 from footfall.operators.reports import SCHEDULED_REPORTS, Report, report_named
 from footfall.periods import CALENDAR_GRAINS, GRAINS, Period, utc_now
-from footfall.plans import daily, erasure, exports, hourly, ingest, preparation, reporting, state
+from footfall.plans import (
+    daily,
+    erasure,
+    exports,
+    hourly,
+    ingest,
+    migration,
+    preparation,
+    reconciliation,
+    reporting,
+    state,
+)
 from footfall.runtime.location import Location
 from footfall.runtime.session import session_builder
 from footfall.schema import STATES, StateKind
@@ -53,31 +64,38 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """Clean, merge and report every unfinished day up to the target."""
-    day, raw_logs = _period(args).start.date(), RawLogs(warehouse.spark, args.logs)
+    day, raw_logs = _period(args).start.date(), _raw_logs(warehouse, args)
     daily.run_daily(warehouse, raw_logs, day, _states(args), dashboard=_dashboard(warehouse, args))
 
 
 def _hourly(warehouse: Warehouse, args: Namespace) -> None:
     """Publish the reports of one hour straight from the log files."""
-    raw_logs = RawLogs(warehouse.spark, args.logs)
+    raw_logs = _raw_logs(warehouse, args)
     hourly.run_hourly(warehouse, raw_logs, [_period(args)], dashboard=_dashboard(warehouse, args))
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Repair the warehouse after more files of the target day have arrived."""
-    day, raw_logs = _period(args).start.date(), RawLogs(warehouse.spark, args.logs)
+    day, raw_logs = _period(args).start.date(), _raw_logs(warehouse, args)
     daily.backfill(warehouse, raw_logs, day, _states(args), _dashboard(warehouse, args))
 
 
+def _backfill_hours(warehouse: Warehouse, args: Namespace) -> None:
+    """Repair the published hours after more files of the target day, and list the changed ones."""
+    day, raw_logs = _period(args).start.date(), _raw_logs(warehouse, args)
+    for hour in hourly.backfill_hours(warehouse, raw_logs, day, _dashboard(warehouse, args)):
+        print(hour.label)
+
+
 def _prepare(warehouse: Warehouse, args: Namespace) -> None:
     """Run one step of the night alone: a count, the cleaning, a merge or the key lists."""
-    raw_logs = RawLogs(warehouse.spark, args.logs) if args.logs else None
+    raw_logs = _raw_logs(warehouse, args) if args.logs else None
     preparation.run_preparation(warehouse, args.job, args.target, raw_logs, args.now, _states(args))
 
 
 def _clean(warehouse: Warehouse, args: Namespace) -> None:
     """Only count and clean the files of a period, for example to load old logs."""
-    raw_logs = RawLogs(warehouse.spark, args.logs)
+    raw_logs = _raw_logs(warehouse, args)
     ingest.clean_logs(warehouse, raw_logs, raw_logs.days_of(_period(args)))
 
 
@@ -116,8 +134,22 @@ def _adopt(warehouse: Warehouse, args: Namespace) -> None:
     state.adopt_state_files(warehouse, paths, _period(args).start.date())
 
 
+def _migrate(warehouse: Warehouse, args: Namespace) -> None:
+    """Load another installation's clean text logs and its states of the target day."""
+    paths = {kind: getattr(args, f"{kind.name}_state") for kind in _states(args)}
+    migration.migrate(warehouse, _raw_logs(warehouse, args), paths, _period(args).start.date())
+
+
+def _reconcile(warehouse: Warehouse, args: Namespace) -> None:
+    """Check a delivered tree against the warehouse, and fail if anything in it disagrees."""
+    tree = DashboardTree(warehouse.spark, args.tree)
+    differences, unreadable = (f.count() for f in reconciliation.reconcile_reports(warehouse, tree))
+    if differences or unreadable:
+        raise FootfallError(f"{differences} figures differ and {unreadable} lines are unreadable")
+
+
 def _erase(warehouse: Warehouse, args: Namespace) -> None:
-    """Remove users from the clean log and from all versions of the first-seen tables."""
+    """Remove users from the log, the quarantine and the states, and keep them out from now on."""
     erasure.erase_users(warehouse, warehouse.spark.read.parquet(args.requests))
 
 
@@ -128,10 +160,10 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
         events = event_stream(spark, args.input, args.max_files)
         _EVENT_STREAMS[args.table](spark, folder).start(events, args.every).awaitTermination()
         return
-    job = _LINE_STREAMS[args.table](spark, folder)
+    job = _LINE_STREAMS[args.table](spark, folder, warehouse.erased)
     if isinstance(job, FirstSeenStream):
         job.seed(*(warehouse.snapshots(kind).latest() for kind in STATES))
-    LogFeed(job, RawLogs(spark, args.input), args.max_files).run(args.every)
+    LogFeed(job, RawLogs(spark, args.input, args.keep_marks), args.max_files).run(args.every)
 
 
 def _disposable(warehouse: Warehouse, args: Namespace) -> None:
@@ -144,6 +176,10 @@ def _period(args: Namespace) -> Period:
     return Period.resolve(args.grain, args.target, args.now)
 
 
+def _raw_logs(warehouse: Warehouse, args: Namespace) -> RawLogs:
+    return RawLogs(warehouse.spark, args.logs, args.keep_marks)
+
+
 def _dashboard(warehouse: Warehouse, args: Namespace) -> DashboardTree | None:
     return DashboardTree(warehouse.spark, args.deliver_to) if args.deliver_to else None
 
@@ -179,25 +215,37 @@ def _parser() -> ArgumentParser:
     report, deliver = command("report", _report, GRAINS), command("deliver", _deliver, GRAINS)
     export_log = command("export-log", _export_log, CALENDAR_GRAINS)
     export_state, adopt = command("export-state", _export_state), command("adopt", _adopt)
+    hour_repair = command("backfill-hours", _backfill_hours)
+    migrate, reconcile = command("migrate", _migrate), command("reconcile", _reconcile, grains=())
     stream = command("stream", _stream, grains=())
     erase = command("erase", _erase, grains=())
     command("disposable", _disposable, grains=())
 
-    for sub in (*nightly, by_hour, clean, prepare):
+    log_readers = (*nightly, by_hour, hour_repair, clean, prepare, migrate)
+    for sub in (*log_readers, stream):
+        sub.add_argument(
+            "--keep-marks",
+            action=BooleanOptionalAction,
+            default=True,
+            help="whether a byte order mark stays in a file's first line",
+        )
+    for sub in log_readers:
         sub.add_argument(
             "--logs", required=sub is not prepare, help="path template with {yyyy}, {MM} and {dd}"
         )
-    for sub in (*nightly, by_hour, report):
+    for sub in (*nightly, by_hour, hour_repair, report):
         sub.add_argument("--deliver-to", help="the dashboard's folder, to end by delivering there")
     for sub in (report, deliver):
         sub.add_argument("names", nargs="*", help="reports; by default the twelve scheduled ones")
     for sub in (deliver, export_log, export_state):
         sub.add_argument("--to", required=True, help="folder to write below")
     for kind in STATES:
-        adopt.add_argument(f"--{kind.name}-state", required=True, help="text file or folder")
-        for sub in (*nightly, prepare):
+        for sub in (adopt, migrate):
+            sub.add_argument(f"--{kind.name}-state", required=True, help="text file or folder")
+        for sub in (*nightly, prepare, migrate):
             sub.add_argument(f"--{kind.name}-keep-months", type=int, default=kind.keep_months)
     prepare.add_argument("job", choices=preparation.JOB_NAMES)
+    reconcile.add_argument("--tree", required=True, help="root of the delivered report files")
     erase.add_argument("--requests", required=True, help="Parquet table of appkey and token")
     stream.add_argument("table", choices=[*_LINE_STREAMS, *_EVENT_STREAMS])
     stream.add_argument("--input", required=True, help="log template, or folder of clean events")

@@ -134,7 +134,9 @@ def report_named(name: str) -> Report:
     return REPORTS[name]
 
 
-def long_form(name: str, rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+def long_form(
+    name: str, rows: DataFrame, counts: Sequence[str], with_grain: bool = False
+) -> DataFrame:
     """A report as ``report, period, appkey, componentkey, bucket, metric, amount``.
 
     Reports of different shapes can be stacked in this form. ``bucket`` holds whatever key the
@@ -144,6 +146,7 @@ def long_form(name: str, rows: DataFrame, counts: Sequence[str]) -> DataFrame:
     bucket = [f"string({column})" for column in rows.columns if column not in named]
     figures = ", ".join(f"'{count}', {count}" for count in counts)
     return rows.selectExpr(
+        *(["grain"] if with_grain else []),
         f"'{name}' AS report",
         "period",
         "appkey",

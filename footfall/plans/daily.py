@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from footfall.errors import BadRequestError, NoInputError
 from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS, Report, long_form
 from footfall.periods import CALENDAR_GRAINS, Period, periods_covering, utc_now
+from footfall.plans.erasure import finish_erasures
 from footfall.plans.exports import deliver_days
 from footfall.plans.ingest import clean_logs, list_keys, summarize_users
 from footfall.plans.reporting import Scope, publish_reports, read_long_form, run_periods
@@ -38,14 +39,16 @@ def run_daily(
 ) -> list[date]:
     """Bring the warehouse up to a day, by default yesterday, and return the days that were run.
 
-    A repair that was stopped is finished first. Then every unfinished day up to the target is
-    cleaned, merged into the first-seen tables, reported and, given a ``dashboard``, delivered. A
-    day is marked finished only after all of that, so a stopped run is resumed by starting it again
-    and a finished one is not repeated. Up to ``days_per_pass`` due days share each Spark job.
+    An erasure or a repair that was stopped is finished first. Then every unfinished day up to the
+    target is cleaned, merged into the first-seen tables, reported and, given a ``dashboard``,
+    delivered. A day is marked finished only after all of that, so a stopped run is resumed by
+    starting it again and a finished one is not repeated. Up to ``days_per_pass`` due days share
+    each Spark job.
 
     Raises ``NoInputError`` if the target day has no files, after catching up on earlier days.
     """
     day = day or utc_now().date() - timedelta(days=1)
+    finish_erasures(warehouse)
     _finish_repairs(warehouse, raw_logs, states, dashboard)
     finished = set(warehouse.finished_days.days())
     start = max(warehouse.adopted_days.days(), default=min(finished, default=date.min))
@@ -76,6 +79,7 @@ def backfill(
         raise NoInputError(f"no file of {day} matches {raw_logs.template}")
     if day <= warehouse.adopted_day():
         raise BadRequestError(f"{day} is already part of the adopted state and cannot be redone")
+    finish_erasures(warehouse)
     starting_version(warehouse, states, day)
     warehouse.days_to_repair.add([day])
     _finish_repairs(warehouse, raw_logs, states, dashboard)

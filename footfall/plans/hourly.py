@@ -1,9 +1,15 @@
-"""The hourly run, which reports straight from the collectors' files before the night has run."""
+"""The hourly run, which reports straight from the collectors' files, and its repair."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime
+from functools import cache, partial
+from itertools import groupby
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError, NoInputError
 from footfall.operators.bucketing import in_periods
@@ -12,11 +18,14 @@ from footfall.operators.intraday import arrivals
 from footfall.operators.log_lines import grade_lines
 from footfall.operators.reports import SCHEDULED_REPORTS
 from footfall.periods import Period, log_days_of, utc_now
-from footfall.plans.reporting import Scope, publish_reports
-from footfall.runtime.actions import cached
-from footfall.schema import STATES
+from footfall.plans.exports import deliver_reports
+from footfall.plans.reporting import Scope, computed_reports, publish_reports
+from footfall.runtime.actions import all_cached, cached, side_by_side
+from footfall.schema import STATES, StateKind
 from footfall.sources.dashboard import DashboardTree
+from footfall.sources.publishing import publish
 from footfall.sources.raw_logs import RawLogs
+from footfall.sources.tables import ReportTable
 from footfall.sources.warehouse import Warehouse
 
 
@@ -35,6 +44,85 @@ def run_hourly(
     hours = hours or [Period.resolve("hour", None, now or utc_now())]
     if any(hour.grain != "hour" for hour in hours):
         raise BadRequestError("the hourly run takes only hours")
+    with _inputs(warehouse, raw_logs, hours, hours) as inputs:
+        publish_reports(warehouse, SCHEDULED_REPORTS, ["hour"], inputs, dashboard)
+
+
+def backfill_hours(
+    warehouse: Warehouse, raw_logs: RawLogs, day: date, dashboard: DashboardTree | None = None
+) -> list[Period]:
+    """Repair the published hours after more files of a day have come; return the changed ones.
+
+    The late records can fall into the hours of that day and of its neighbours. In later hours they
+    can only show that a user was not new, so there just the new-user reports are computed again. A
+    report's hour is replaced only if its figures differ, so a repeated repair changes nothing.
+
+    Changed hours are noted before they are published. A restart therefore finishes a stopped
+    repair, and still returns and delivers all of them. No first-seen table is changed.
+    """
+    if not raw_logs.days([day]):
+        raise NoInputError(f"no file of {day} matches {raw_logs.template}")
+    notes = warehouse.repaired_hours(day)
+    published = (warehouse.report_table(report).periods("hour") for report in SCHEDULED_REPORTS)
+    hours = sorted(h for h in set(notes.hours()).union(*published) if h.log_days()[-1] >= day)
+    cleaned = set(log_days_of(hours)).intersection(warehouse.clean_log.days())
+    if gone := cleaned.difference(raw_logs.days(cleaned)):
+        raise NoInputError(f"repairing the hours needs the files of {min(gone)}, which are gone")
+
+    @cache
+    def versions_before(first_day: date) -> list[date]:
+        return [warehouse.state_before(kind, first_day)[0] for kind in STATES]
+
+    # Hours that tell newcomers by the same versions of the states share one pass over the files.
+    for _, together in groupby(hours, key=lambda hour: versions_before(hour.log_days()[0])):
+        _repair(warehouse, raw_logs, list(together), day)
+    changed = notes.hours()
+    if dashboard and changed:
+        deliver_reports(warehouse, dashboard, changed)
+    notes.close()
+    return changed
+
+
+def _repair(warehouse: Warehouse, raw_logs: RawLogs, hours: list[Period], late_day: date) -> None:
+    near = [hour for hour in hours if late_day in hour.log_days()]
+    reports = [report for report in SCHEDULED_REPORTS if near or report.state]
+    with (
+        _inputs(warehouse, raw_logs, near, hours, [late_day]) as inputs,
+        computed_reports(reports, ["hour"], inputs) as results,
+        all_cached(list(results.values())),
+    ):
+        tables = {report: warehouse.report_table(report) for report in reports}
+        checks = [partial(_stale, tables[r], results[r], inputs[r.state].periods) for r in reports]
+        replacements = []
+        for report, stale in zip(reports, side_by_side(warehouse.spark, checks)):
+            if stale:
+                warehouse.repaired_hours(late_day).add(stale)
+                rows = results[report].where(F.col("period").isin([hour.label for hour in stale]))
+                replacements.append(tables[report].with_periods(rows, stale))
+        publish(*replacements)
+
+
+def _stale(table: ReportTable, fresh: DataFrame, hours: Collection[Period]) -> set[Period]:
+    """The hours whose published rows are not the fresh ones, or are missing altogether."""
+    stored = table.read_periods(hours)
+    unpaired = stored.unionByName(fresh).groupBy(*table.columns).count().where("count = 1")
+    labels = unpaired.select("period").distinct().collect()
+    differing = {Period.parse("hour", label) for (label,) in labels}
+    return differing | set(hours).difference(table.periods("hour"))
+
+
+@contextmanager
+def _inputs(
+    warehouse: Warehouse,
+    raw_logs: RawLogs,
+    log_hours: Sequence[Period],
+    hours: Sequence[Period],
+    late_days: Collection[date] = (),
+) -> Iterator[dict[StateKind | None, Scope]]:
+    """The events of ``log_hours``, and the newcomers of all ``hours``.
+
+    The files of ``late_days`` are read even if a night has merged those days without them.
+    """
     wanted = log_days_of(hours)
     if not (days := raw_logs.days(wanted)):
         raise NoInputError(f"no file of {wanted[0]} to {wanted[-1]} matches {raw_logs.template}")
@@ -42,9 +130,13 @@ def run_hourly(
     merged_to = min(as_of for as_of, _ in states.values())
     unmerged = raw_logs.days_between(merged_to, wanted[-1], skipped=wanted)
 
-    with cached(valid_events(grade_lines(raw_logs.read([*days, *unmerged])))) as valid:
-        inputs = {None: Scope(keep_last_session_end(valid).where(in_periods(hours)), hours)}
+    lines = raw_logs.read({*days, *unmerged, *late_days})
+    with cached(warehouse.erased.without_users(valid_events(grade_lines(lines)))) as valid:
+        inputs = {}
+        if log_hours:
+            events = keep_last_session_end(valid).where(in_periods(log_hours))
+            inputs[None] = Scope(events, log_hours)
         for kind, (_, state) in states.items():
             new = arrivals(valid, state, kind).where(in_periods(hours, date_column="first_date"))
             inputs[kind] = Scope(new, hours)
-        publish_reports(warehouse, SCHEDULED_REPORTS, ["hour"], inputs, dashboard)
+        yield inputs

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from footfall.errors import BadRequestError, NoInputError
 from footfall.periods import Period, utc_now
 from footfall.plans import ingest
-from footfall.plans.state import merge_state
+from footfall.plans.erasure import finish_erasures
+from footfall.plans.state import merge_state, unmerged_days
 from footfall.schema import STATES, StateKind
 from footfall.sources.raw_logs import RawLogs
 from footfall.sources.warehouse import Warehouse
@@ -34,12 +35,14 @@ def run_preparation(
     """Run one of ``JOB_NAMES`` for a day, by default yesterday, replacing only its own output.
 
     Counting and cleaning read ``raw_logs``. The others read the stored clean log, and refuse a day
-    that was never cleaned. A merge also refuses to skip an earlier day that is not merged.
+    that was never cleaned. A merge also refuses to skip an earlier day that is not merged, except
+    on the adopted day, where it builds on the adopted state and takes such days along.
     """
     if name not in JOB_NAMES:
         raise BadRequestError(f"unknown job {name!r}; choose from {', '.join(JOB_NAMES)}")
     period = Period.resolve("day", target, now or utc_now())
     day = period.start.date()
+    finish_erasures(warehouse)
     if name in _FROM_FILES:
         if raw_logs is None:
             raise BadRequestError(f"{name} needs the template of the log files")
@@ -48,9 +51,7 @@ def run_preparation(
         ingest.list_keys(warehouse, warehouse.clean_log.read_period(period), [day])
     else:
         [kind] = [kind for kind in states if name == f"merge_{kind.name}_first_seen"]
-        events = warehouse.clean_log.read_period(period)
-        _check_merged_before(warehouse, kind, day)
-        merge_state(warehouse, kind, events, day)
+        merge_state(warehouse, kind, _events_to_merge(warehouse, kind, day), day)
 
 
 def stored_amounts(warehouse: Warehouse) -> DataFrame:
@@ -74,7 +75,10 @@ def stored_amounts(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, counted, log_counts)
 
 
-def _check_merged_before(warehouse: Warehouse, kind: StateKind, day: date) -> None:
-    merged_to = max((d for d in warehouse.snapshots(kind).days() if d < day), default=date.min)
-    if skipped := [d for d in warehouse.clean_log.days() if merged_to < d < day]:
-        raise NoInputError(f"merging {day} needs the {kind.name} state of {skipped[-1]}")
+def _events_to_merge(warehouse: Warehouse, kind: StateKind, day: date) -> DataFrame:
+    days = unmerged_days(warehouse, kind, day)
+    if day not in days:
+        raise NoInputError(f"{day} was never cleaned")
+    if len(days) > 1 and day > warehouse.adopted_day():
+        raise NoInputError(f"merging {day} needs the {kind.name} state of {days[-2]}")
+    return warehouse.clean_log.read_days(days)

@@ -119,7 +119,7 @@ def publish_reports(
     dashboard: DashboardTree | None = None,
 ) -> None:
     """Compute reports from their inputs, keyed by ``Report.state``, and publish all or none."""
-    with _computed(reports, grains, inputs) as results:
+    with computed_reports(reports, grains, inputs) as results:
         publish(
             *(
                 warehouse.report_table(report).with_periods(rows, inputs[report.state].periods)
@@ -133,6 +133,28 @@ def publish_reports(
             deliver_reports(warehouse, dashboard, scope.periods, shown)
 
 
+@contextmanager
+def computed_reports(
+    reports: Sequence[Report], grains: Sequence[str], inputs: dict[StateKind | None, Scope]
+) -> Iterator[dict[Report, DataFrame]]:
+    """Plan the reports so that the log is scanned at most twice, however many there are.
+
+    App reports share one roll-up by session, and component reports another.
+    """
+    results, shared = {}, []
+    for per_component in (False, True):
+        family = [r for r in reports if not r.state and r.per_component == per_component]
+        if len(family) > 1:
+            events = inputs[None].rows
+            events = events.where(is_component_use()) if per_component else events
+            detail = list(dict.fromkeys(name for report in family for name in report.detail))
+            shared.append(usage.activity_by_period(events, grains, detail))
+            results |= {r: r.from_roll_up(shared[-1], grains, detail) for r in family}
+    alone = {r: r.compute(inputs[r.state].rows, grains) for r in reports if r not in results}
+    with all_cached(shared):
+        yield results | alone
+
+
 def read_long_form(
     warehouse: Warehouse, grain: str, reports: Sequence[Report] = SCHEDULED_REPORTS
 ) -> DataFrame:
@@ -192,25 +214,3 @@ def _newcomers(
         raise NoInputError(f"{period} has no finished day")
     state = source.first_seen(kind, days[-1] + timedelta(days=1), since=days[0])
     return state.where(in_period(period, date_column="first_date"))
-
-
-@contextmanager
-def _computed(
-    reports: Sequence[Report], grains: Sequence[str], inputs: dict[StateKind | None, Scope]
-) -> Iterator[dict[Report, DataFrame]]:
-    """Plan the reports so that the log is scanned at most twice, however many there are.
-
-    App reports share one roll-up by session, and component reports another.
-    """
-    results, shared = {}, []
-    for per_component in (False, True):
-        family = [r for r in reports if not r.state and r.per_component == per_component]
-        if len(family) > 1:
-            events = inputs[None].rows
-            events = events.where(is_component_use()) if per_component else events
-            detail = list(dict.fromkeys(name for report in family for name in report.detail))
-            shared.append(usage.activity_by_period(events, grains, detail))
-            results |= {r: r.from_roll_up(shared[-1], grains, detail) for r in family}
-    alone = {r: r.compute(inputs[r.state].rows, grains) for r in reports if r not in results}
-    with all_cached(shared):
-        yield results | alone

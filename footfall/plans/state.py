@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from footfall.errors import BadRequestError, NoInputError
 from footfall.operators import first_seen
-from footfall.operators.state_lines import parse_state_lines, render_state_lines
+from footfall.operators.state_lines import STATE_LINE_LAYOUT, parse_state_lines, render_state_lines
 from footfall.runtime.actions import cached
 from footfall.runtime.location import Location
 from footfall.schema import StateKind
+from footfall.sources.erasure_list import ErasureList
 from footfall.sources.publishing import Replacement, publish, restore_interrupted
 from footfall.sources.raw_logs import read_text_lines
 from footfall.sources.tables import Snapshots
@@ -26,20 +27,35 @@ DAYS_PER_PASS = 14
 def adopt_states(warehouse: Warehouse, states: dict[StateKind, DataFrame], day: date) -> None:
     """Start from state tables, with one row per key, that stand at a day.
 
-    Nightly runs begin after that day.
+    Nightly runs begin after that day. Erased users are left out.
     """
-    publish(*(warehouse.snapshots(kind).with_version(rows, day) for kind, rows in states.items()))
+    versions = []
+    for kind, rows in states.items():
+        rows, kept_apart = warehouse.erased.without_users(rows), warehouse.adopted_snapshots(kind)
+        restore_interrupted(kept_apart.root)
+        if day in kept_apart.days():
+            versions.append(kept_apart.with_version(rows, day))
+        versions.append(warehouse.snapshots(kind).with_version(rows, day))
+    publish(*versions)
     warehouse.adopted_days.add([day])
 
 
 def merge_state(warehouse: Warehouse, kind: StateKind, events: DataFrame, day: date) -> None:
-    """Publish a day's state: the newest earlier version, if any, expired and upserted.
+    """Publish a day's state: its base, expired and upserted with the events of unerased users.
 
-    The day's own version is never read, so a rerun gives the same state.
+    The base is the state that was adopted for that very day, or else the newest earlier version, if
+    any. An earlier merge of the day is never part of it, so a rerun gives the same state. A day
+    before the adopted one is refused, and so is one whose base is gone.
     """
-    snapshots = warehouse.snapshots(kind)
-    merged = first_seen.merge(snapshots.latest(before=day), events, kind, day)
-    publish(snapshots.with_version(merged, day))
+    events = warehouse.erased.without_users(events)
+    merged = first_seen.merge(_merge_base(warehouse, kind, day), events, kind, day)
+    publish(warehouse.snapshots(kind).with_version(merged, day))
+
+
+def unmerged_days(warehouse: Warehouse, kind: StateKind, day: date) -> list[date]:
+    """The cleaned days up to a day that no earlier version of a state holds."""
+    merged_to = _last_before(warehouse.snapshots(kind).days(), day)
+    return [each for each in warehouse.event_days(last=day) if each > merged_to]
 
 
 def roll_forward(
@@ -71,6 +87,21 @@ def starting_version(warehouse: Warehouse, kinds: Collection[StateKind], day: da
     return base
 
 
+def _merge_base(warehouse: Warehouse, kind: StateKind, day: date) -> DataFrame:
+    snapshots, kept_apart = warehouse.snapshots(kind), warehouse.adopted_snapshots(kind)
+    adopted_day = warehouse.adopted_day()
+    if day < adopted_day:
+        raise BadRequestError(f"{day} is already part of the state adopted for {adopted_day}")
+    restore_interrupted(snapshots.root)
+    if day == adopted_day and day in snapshots.days():
+        restore_interrupted(kept_apart.root)
+        if day not in kept_apart.days():
+            publish(kept_apart.with_version(snapshots.read(day), day))
+        return kept_apart.read(day)
+    starting_version(warehouse, [kind], day)
+    return snapshots.latest(before=day)
+
+
 def _last_before(days: Iterable[date], limit: date) -> date:
     return max((day for day in days if day < limit), default=date.min)
 
@@ -84,23 +115,42 @@ def _next_versions(warehouse: Warehouse, kind: StateKind, days: Sequence[date])
 
 
 def import_state(
-    lines: DataFrame, kind: StateKind, folder: Location, day: date
+    lines: DataFrame,
+    kind: StateKind,
+    folder: Location,
+    day: date,
+    erased: ErasureList | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Store tab-separated state lines as a typed table, and refused lines unchanged beside it.
 
     Other columns of ``lines`` are kept in both. Returns the stored table and its quarantine.
     """
-    origin = [name for name in lines.columns if name != "line"]
-    accepted = Snapshots(folder / "accepted", (*origin, *kind.columns))
-    refused = Snapshots(folder / "refused", lines.columns)
+    accepted, refused = imported_tables(folder, kind, [c for c in lines.columns if c != "line"])
     with cached(parse_state_lines(lines, kind)) as parsed:
-        publish(
-            accepted.with_version(parsed.where("accepted"), day),
-            refused.with_version(parsed.where("NOT accepted"), day),
-        )
+        rows, rejects = parsed.where("accepted"), parsed.where("NOT accepted")
+        if erased:
+            rows = erased.without_users(rows)
+            rejects = erased.without_lines(rejects, **STATE_LINE_LAYOUT)
+        publish(accepted.with_version(rows, day), refused.with_version(rejects, day))
     return accepted.read(day), refused.read(day)
 
 
+def imported_tables(
+    folder: Location, kind: StateKind, origin: Sequence[str] = ()
+) -> tuple[Snapshots, Snapshots]:
+    """The accepted rows and the refused lines below a folder, each with its ``origin`` columns."""
+    accepted = Snapshots(folder / "accepted", (*origin, *kind.columns))
+    return accepted, Snapshots(folder / "refused", (*origin, "line"))
+
+
+def check_takeover(warehouse: Warehouse, kinds: Iterable[StateKind], day: date) -> None:
+    """Refuse to take over states of a day unless ours stand at that day, or there are none."""
+    for kind in kinds:
+        restore_interrupted(warehouse.snapshots(kind).root)
+        if (versions := warehouse.snapshots(kind).days()) and versions[-1] != day:
+            raise BadRequestError(f"the {kind.name} state stands at {versions[-1]}, not at {day}")
+
+
 def take_over_states(warehouse: Warehouse, lines: dict[StateKind, DataFrame], day: date) -> None:
     """Merge another installation's tab-separated state lines into ours, as of a day.
 
@@ -108,13 +158,11 @@ def take_over_states(warehouse: Warehouse, lines: dict[StateKind, DataFrame], da
     below ``imports``. A warehouse that has a state already must stand at that very day, or else
     its nights up to then would be skipped or those after it lost.
     """
-    for kind in lines:
-        restore_interrupted(warehouse.snapshots(kind).root)
-        if (versions := warehouse.snapshots(kind).days()) and versions[-1] != day:
-            raise BadRequestError(f"the {kind.name} state stands at {versions[-1]}, not at {day}")
+    check_takeover(warehouse, lines, day)
     states = {}
     for kind, own in lines.items():
-        theirs, _ = import_state(own, kind, warehouse.root / "imports" / kind.name, day)
+        folder = warehouse.imports(kind)
+        theirs, _ = import_state(own.select("line"), kind, folder, day, warehouse.erased)
         both = warehouse.snapshots(kind).latest().unionByName(theirs.select(*kind.columns))
         states[kind] = first_seen.earliest(both, kind.keys)
     adopt_states(warehouse, states, day)

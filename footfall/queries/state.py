@@ -9,7 +9,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.records import is_component_use
 from footfall.operators import first_seen
 from footfall.periods import Period
 from footfall.plans import erasure
@@ -21,7 +20,7 @@ from footfall.plans.state import (
     take_over_states,
 )
 from footfall.runtime.scratch import materialize, work_folder
-from footfall.schema import APP_STATE, COMPONENT_STATE, PLACEHOLDER_TOKEN, STATES, StateKind
+from footfall.schema import APP_STATE, COMPONENT_STATE, STATES, StateKind
 from footfall.sources.dataset import Dataset
 from footfall.sources.publishing import publish
 from footfall.sources.warehouse import Warehouse
@@ -85,15 +84,13 @@ def erase_users(
 ) -> DataFrame:
     """Store the log and both states, erase some users, and account for what went and what stayed.
 
-    A user asks to be erased by using a component, on or after a day. The token that unrelated
-    devices share cannot speak for them all.
+    A user asks to be erased by using a component, on or after a day.
     """
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     publish(warehouse.clean_log.with_bulk(dataset.events()))
     adopt_states(warehouse, {kind: dataset.first_seen(kind) for kind in STATES}, since)
     before = materialize(erasure.count_stored(warehouse), "before-erasure")
-    uses = dataset.events(since).where(is_component_use() & (F.col("componentkey") == component))
-    erasure.erase_users(warehouse, uses.where(F.col("token") != PLACEHOLDER_TOKEN))
+    erasure.erase_users(warehouse, erasure.requests_by_component(dataset.events(since), component))
     return erasure.account_for(before, erasure.count_stored(warehouse))
 
 

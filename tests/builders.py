@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from footfall.schema import DIMENSIONS, EVENT_COLUMNS, table_schema
+from footfall.schema import DIMENSIONS, EVENT_COLUMNS, StateKind, table_schema
 from footfall.sources.raw_logs import DEFAULT_FILE_NAME, RawLogs
 
 SETUP = dict(zip(DIMENSIONS, ("KR", "ko", "PHONE", "4.4", "720X1184", "1.0")))
@@ -52,6 +52,13 @@ def log_line(row: dict) -> str:
     return "||".join([*head, *(row[name] for name in DIMENSIONS)])
 
 
+def state_line(row: dict, kind: StateKind) -> str:
+    """A row of a first-seen table as another installation would write it."""
+    times = [f"{row[name]:%Y%m%d%H%M%S}" for name in ("utc_ts", "local_ts")]
+    head = [*(row[key] for key in kind.keys), *f"{row['first_date']:%Y %m %d %V}".split(), *times]
+    return "\t".join([*head, *(row[name] for name in DIMENSIONS)])
+
+
 def arrow_table(rows: Iterable[dict], columns: Sequence[str]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(table_schema(columns)))
 
