@@ -2,9 +2,11 @@
 
 1. One pass summarizes every text. Texts with the same shingle set go on as one.
 2. Pairs of half keys are the table keys; documents with a table key in common form a bucket.
-3. Each member of a bucket is compared with its leader. That connects a group of near copies of
-   any size with as many comparisons as it has members.
-4. Where a bucket still holds several groups, the members outside its largest group are compared
+3. The members of crowded buckets go through the exact filters of ``crowds``, once each, in however
+   many of them they are. Only those stay there that may have a link yet to be found.
+4. Each member of a bucket is compared with its leader. That connects a group of near copies with as
+   many comparisons as it has members.
+5. Where a bucket still holds several groups, the members outside its largest group are compared
    with all others, first by bitmaps and then by texts, both in portions of bounded size. So no
    candidate pair is left undecided, and yet no list of pairs is ever made.
 """
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError
-from footfall.llm import near_pairs
+from footfall.llm import crowds, near_pairs
 from footfall.llm.arrays import as_documents, utf8
 from footfall.llm.components import connect
 from footfall.llm.near_pairs import MEETING_SCHEMA, PAIR_SCHEMA, Similarity
@@ -40,7 +42,8 @@ def near_duplicate_groups(
     least id that a document reaches over links, and the document with that id is ``kept``.
 
     A text with fewer words than a shingle is one shingle. Null and blank texts, and rows without
-    an id, are linked with nothing and kept. Rows that share an id share their component.
+    an id, are linked with nothing and kept. Rows that share an id share their component. The
+    shingles of a text that is compared must fit a task's memory, at about 200 bytes a word.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise BadRequestError("shingles need a word, and the similarity is from 1 to 100 percent")
@@ -56,9 +59,10 @@ def near_duplicate_groups(
             )
         )
         followers = space.table(_followers(space.table(_table_keys(sets))))
+        candidates = _texts_of(followers, texts, space)
+        followers, central = _thinned(followers, sets, candidates, rule, tile_side, space)
         stars = space.table(followers.select("doc_id", "other").distinct())
-        candidates = _texts_of(stars, texts, space)
-        groups = connect(_links_to_leaders(stars, sets, candidates, rule), space)
+        groups = connect(central.union(_links_to_leaders(stars, sets, candidates, rule)), space)
         mixed = _in_mixed_buckets(followers, groups, space)
         bridges = _links_across_groups(mixed, sets, candidates, rule, tile_side)
         least = [F.min("doc_id").alias("other")]
@@ -96,7 +100,7 @@ def _table_keys(sets: DataFrame) -> DataFrame:
 
 
 def _followers(keys: DataFrame) -> DataFrame:
-    """``bucket, doc_id, other`` for all members but the leader, ``other``.
+    """``bucket, size, doc_id, other`` for all members but the leader, ``other``.
 
     The smallest set leads, as it is the closest to what the bucket's members have in common. Ties
     go by id, so that a task which is run again names the same leader as its first attempt did.
@@ -104,15 +108,35 @@ def _followers(keys: DataFrame) -> DataFrame:
     leader = F.min_by("doc_id", F.struct("n_shingles", "doc_id"))
     totals = [leader.alias("other"), F.count("*").alias("size")]
     members = with_group_totals(keys, ["bucket"], totals, ["doc_id"])
-    return members.where("size > 1 AND doc_id <> other").select("bucket", "doc_id", "other")
+    return members.where("size > 1 AND doc_id <> other").drop("n_shingles")
 
 
-def _texts_of(stars: DataFrame, texts: DataFrame, space: Workspace) -> DataFrame:
-    """The texts of all documents that share a bucket, so that only they are read from here on."""
-    involved = space.table(stars.selectExpr("explode(array(doc_id, other)) AS doc_id").distinct())
+def _texts_of(pairs: DataFrame, texts: DataFrame, space: Workspace) -> DataFrame:
+    """The texts of some followers and their leaders, so that only they are read from here on."""
+    involved = space.table(pairs.selectExpr("explode(array(doc_id, other)) AS doc_id").distinct())
     return space.table(join_lookup(texts, involved, ["doc_id"], ["doc_id"]).distinct())
 
 
+def _thinned(
+    followers: DataFrame,
+    sets: DataFrame,
+    texts: DataFrame,
+    rule: Similarity,
+    side: int,
+    space: Workspace,
+) -> tuple[DataFrame, DataFrame]:
+    """The followers left once buckets of over ``side`` are filtered, and the links found."""
+    crowded = followers.where(F.col("size") > side)
+    if crowded.isEmpty():
+        return followers, crowded.select("doc_id", "other")
+    texts = _texts_of(crowded, texts, space)
+    places = crowds.meeting_places(texts, rule, space)
+    stars = space.table(crowds.with_centres(places))
+    links = space.table(_links_to_leaders(stars, sets, texts, rule))
+    undecided = crowded.join(crowds.undecided(places, links), "doc_id", "left_semi")
+    return followers.where(F.col("size") <= side).unionByName(space.table(undecided)), links
+
+
 def _links_to_leaders(
     stars: DataFrame, sets: DataFrame, texts: DataFrame, rule: Similarity
 ) -> DataFrame:

@@ -8,8 +8,9 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from footfall.llm import queries
+from footfall.llm import near_duplicates, queries
 from footfall.llm.components import connect
 from footfall.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from footfall.llm.shingles import Banding, summarize
@@ -64,6 +65,39 @@ def test_chains_crowds_and_odd_texts(spark):
     assert rows_of(groups) == by_comparing_all_pairs(rows, 5)
 
 
+def test_edited_copies_at_every_distance_and_rival_templates(spark):
+    rng = random.Random(3)
+    original, passage = prose(rng, 120), prose(rng, 100)
+    versions = [edited(rng, original, rng.randint(1, 14)) for _ in range(250)]
+    versions += [edited(rng, text, rng.randint(1, 8)) for text in versions[:60]]
+    clipped = [" ".join(original.split()[rng.randint(0, 25) : -n]) for n in range(1, 40)]
+    templates = [f"{passage} {prose(rng, size)}" for size in (8, 12, 14, 30)]
+    filled = [f"{rng.choice(templates)} {prose(rng, rng.randint(1, 25))}" for _ in range(200)]
+    rows = list(enumerate([*versions, *clipped, *filled]))
+    groups = near_duplicate_groups(documents(spark, rows), shingle_words=2, tile_side=4)
+    assert rows_of(groups) == by_comparing_all_pairs(rows, 2)
+
+
+@pytest.mark.parametrize("own_words", [85, 26], ids=["a common passage", "near misses"])
+def test_work_does_not_grow_with_the_square_of_a_crowd(spark, monkeypatch, own_words):
+    compare, work = near_duplicates._links_across_groups, []
+
+    def measured(members, sets, texts, rule, side):
+        rows = F.sum(F.size(near_duplicates._tiles(side)))
+        comparisons = F.sum(F.expr("size - largest.count"))
+        work.append([total or 0 for total in members.agg(rows, comparisons).first()])
+        return compare(members, sets, texts, rule, side)
+
+    monkeypatch.setattr(near_duplicates, "_links_across_groups", measured)
+    rng = random.Random(4)
+    passage = prose(rng, 200)
+    for count in (500, 2000):
+        rows = [(n, f"{passage} {prose(rng, own_words)}") for n in range(count)]
+        groups = near_duplicate_groups(documents(spark, rows), tile_side=32)
+        assert groups.where("kept").count() == count
+        assert max(work[-1]) <= count, work
+
+
 def test_the_threshold_is_inclusive_and_odd_ids_have_a_result(spark):
     rows = [
         (1, "a b c d e"),
