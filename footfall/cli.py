@@ -131,7 +131,8 @@ def _export_state(warehouse: Warehouse, args: Namespace) -> None:
 def _adopt(warehouse: Warehouse, args: Namespace) -> None:
     """Merge tab-separated first-seen files into the states, or start from them, at the target."""
     paths = {kind: getattr(args, f"{kind.name}_state") for kind in STATES}
-    state.adopt_state_files(warehouse, paths, _period(args).start.date())
+    lines = state.read_state_files(warehouse.spark, paths)
+    state.take_over_states(warehouse, lines, _period(args).start.date())
 
 
 def _migrate(warehouse: Warehouse, args: Namespace) -> None:

@@ -124,13 +124,13 @@ def _inputs(
     The files of ``late_days`` are read even if a night has merged those days without them.
     """
     wanted = log_days_of(hours)
-    if not (days := raw_logs.days(wanted)):
+    if not (days := raw_logs.days({*wanted, *late_days})):
         raise NoInputError(f"no file of {wanted[0]} to {wanted[-1]} matches {raw_logs.template}")
     states = {kind: warehouse.state_before(kind, wanted[0]) for kind in STATES}
     merged_to = min(as_of for as_of, _ in states.values())
     unmerged = raw_logs.days_between(merged_to, wanted[-1], skipped=wanted)
 
-    lines = raw_logs.read({*days, *unmerged, *late_days})
+    lines = raw_logs.read({*days, *unmerged})
     with cached(warehouse.erased.without_users(valid_events(grade_lines(lines)))) as valid:
         inputs = {}
         if log_hours:

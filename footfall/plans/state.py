@@ -6,13 +6,13 @@ from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.errors import BadRequestError, NoInputError
 from footfall.operators import first_seen
 from footfall.operators.state_lines import STATE_LINE_LAYOUT, parse_state_lines, render_state_lines
 from footfall.runtime.actions import cached
-from footfall.runtime.location import Location
+from footfall.runtime.location import Location, is_hidden
 from footfall.schema import StateKind
 from footfall.sources.erasure_list import ErasureList
 from footfall.sources.publishing import Replacement, publish, restore_interrupted
@@ -41,20 +41,20 @@ def adopt_states(warehouse: Warehouse, states: dict[StateKind, DataFrame], day:
 
 
 def merge_state(warehouse: Warehouse, kind: StateKind, events: DataFrame, day: date) -> None:
-    """Publish a day's state: its base, expired and upserted with the events of unerased users.
+    """Publish a day's state: its base, expired and upserted, without erased users.
 
     The base is the state that was adopted for that very day, or else the newest earlier version, if
     any. An earlier merge of the day is never part of it, so a rerun gives the same state. A day
     before the adopted one is refused, and so is one whose base is gone.
     """
-    events = warehouse.erased.without_users(events)
     merged = first_seen.merge(_merge_base(warehouse, kind, day), events, kind, day)
-    publish(warehouse.snapshots(kind).with_version(merged, day))
+    publish(warehouse.snapshots(kind).with_version(warehouse.erased.without_users(merged), day))
 
 
 def unmerged_days(warehouse: Warehouse, kind: StateKind, day: date) -> list[date]:
-    """The cleaned days up to a day that no earlier version of a state holds."""
-    merged_to = _last_before(warehouse.snapshots(kind).days(), day)
+    """The cleaned days up to a day that no earlier version of a state holds, or has held."""
+    versions = warehouse.snapshots(kind).days()
+    merged_to = _last_before([*versions, *warehouse.finished_days.days()], day)
     return [each for each in warehouse.event_days(last=day) if each > merged_to]
 
 
@@ -168,10 +168,14 @@ def take_over_states(warehouse: Warehouse, lines: dict[StateKind, DataFrame], da
     adopt_states(warehouse, states, day)
 
 
-def adopt_state_files(warehouse: Warehouse, paths: dict[StateKind, str], day: date) -> None:
-    """``take_over_states`` from text files or folders."""
-    lines = {kind: read_text_lines(warehouse.spark, path) for kind, path in paths.items()}
-    take_over_states(warehouse, lines, day)
+def read_state_files(
+    spark: SparkSession, paths: dict[StateKind, str]
+) -> dict[StateKind, DataFrame]:
+    """The lines of text files or folders. A hidden one would read as empty, and is refused."""
+    for path in paths.values():
+        if all(is_hidden(found.name) for found in Location.of(spark, path).matches()):
+            raise NoInputError(f"no state file that is not hidden matches {path}")
+    return {kind: read_text_lines(spark, path) for kind, path in paths.items()}
 
 
 def export_states(states: dict[StateKind, DataFrame], folder: Location, day: date) -> None:

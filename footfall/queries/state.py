@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from footfall.plans.state import (
     merge_state,
     take_over_states,
 )
+from footfall.runtime.actions import side_by_side
 from footfall.runtime.scratch import materialize, work_folder
 from footfall.schema import APP_STATE, COMPONENT_STATE, STATES, StateKind
 from footfall.sources.dataset import Dataset
@@ -73,9 +75,18 @@ def combine_first_seen(
     spark: SparkSession, data_dir: str, day: date = date(2024, 12, 14)
 ) -> DataFrame:
     """Take over another installation's state lines into both tables, and publish the result."""
-    dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    adopt_states(warehouse, {kind: dataset.first_seen(kind) for kind in STATES}, day)
-    take_over_states(warehouse, {kind: dataset.state_lines(kind) for kind in STATES}, day)
+    return both_states(_combined(spark, data_dir, day).first_seen)
+
+
+def merge_after_takeover(
+    spark: SparkSession, data_dir: str, day: date = date(2025, 3, 9)
+) -> DataFrame:
+    """Take over another installation's states, and merge the clean log on that very day.
+
+    The merge builds on what was adopted, so the unexpired users of both installations stay.
+    """
+    warehouse, events = _combined(spark, data_dir, day), Dataset(spark, data_dir).events()
+    side_by_side(spark, [partial(merge_state, warehouse, kind, events, day) for kind in STATES])
     return both_states(warehouse.first_seen)
 
 
@@ -108,6 +119,13 @@ def both_states(rows_of: Callable[[StateKind], DataFrame]) -> DataFrame:
     return component.unionByName(app)
 
 
+def _combined(spark: SparkSession, data_dir: str, day: date) -> Warehouse:
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    adopt_states(warehouse, {kind: dataset.first_seen(kind) for kind in STATES}, day)
+    take_over_states(warehouse, {kind: dataset.state_lines(kind) for kind in STATES}, day)
+    return warehouse
+
+
 def _merged(spark: SparkSession, data_dir: str, kind: StateKind, day: date) -> DataFrame:
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     adopt_states(warehouse, {kind: dataset.first_seen(kind)}, day - timedelta(days=1))

@@ -129,6 +129,13 @@ EXPORT_FIRST_SEEN = f"""
 
 COMBINE_FIRST_SEEN = stacked(_combined("app", APP_KEYS), _combined("component", COMPONENT_KEYS))
 
+MERGE_AFTER_TAKEOVER = stacked(
+    *(
+        f"({merged(_unexpired(_combined(state, keys)), 'app_events', keys)})"
+        for state, keys in (("app", APP_KEYS), ("component", COMPONENT_KEYS))
+    )
+)
+
 REPLAY_FIRST_SEEN = f"""
     SELECT as_of AS log_date, appkey, count(*) AS new_users
     FROM ({nightly_states("app_first_seen", "app_events", "app_events", APP_KEYS)})

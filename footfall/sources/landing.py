@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from footfall.schema import EVENT_COLUMNS, table_schema
 
+# Where, below a streaming job's folder, the notes of landed files go once they are taken in.
+DONE_NOTES_FOLDER = "_notes_done"
+
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 

@@ -68,6 +68,17 @@ def restore_interrupted(root: Location) -> None:
             _close(aside)
 
 
+def replaced_for_good(replaced: Location) -> list[Location]:
+    """What a ``_replaced`` folder holds, except where a stopped swap has left the only copy."""
+    root = replaced.at(replaced.uri.rpartition("/")[0])
+    return [
+        aside
+        for aside in replaced.children()
+        if not aside.name.endswith(_PENDING)
+        or all((root / folder.name).exists() for folder in aside.children())
+    ]
+
+
 def _swap(change: Replacement, draft: Location) -> None:
     name = f"{utc_now():%Y%m%dT%H%M%S.%f}-{uuid4().hex[:8]}{_PENDING}"
     aside = change.root / REPLACED_FOLDER / name

@@ -16,8 +16,9 @@ from footfall.runtime.location import Location
 from footfall.runtime.scratch import work_folder
 from footfall.schema import EVENT_COLUMNS, QUARANTINE_COLUMNS, STATES, StateKind
 from footfall.sources.erasure_list import ErasureList
+from footfall.sources.landing import DONE_NOTES_FOLDER
 from footfall.sources.live_table import superseded
-from footfall.sources.publishing import REPLACED_FOLDER
+from footfall.sources.publishing import REPLACED_FOLDER, replaced_for_good
 from footfall.sources.tables import DailyTable, ReportTable, Snapshots
 
 
@@ -147,11 +148,13 @@ class Warehouse:
     def disposable(self) -> list[Location]:
         """What housekeeping may delete: replaced output, and old versions of states and streams."""
         tables = ("*", "*/*", "imports/*/*", "live/*/*")
-        replaced = [(self.root / pattern / REPLACED_FOLDER).matches() for pattern in tables]
+        found = ((self.root / pattern / REPLACED_FOLDER).matches() for pattern in tables)
+        replaced = [replaced_for_good(folder) for folders in found for folder in folders]
         surplus = [self.snapshots(kind).surplus() for kind in STATES]
         jobs = (self.root / "live").children()
         live = [superseded(table) for job in jobs for table in job.children()]
-        return [folder for folders in (*replaced, *surplus, *live) for folder in folders]
+        notes = (self.root / "live/*" / DONE_NOTES_FOLDER).matches()
+        return [folder for folders in (*replaced, *surplus, *live, notes) for folder in folders]
 
     def _daily(self, name: str, *columns: str) -> DailyTable:
         return DailyTable(self.root / name, ("log_date", *columns))

@@ -27,7 +27,10 @@ from footfall.streaming.job import StreamJob
 
 
 class _LineJob(StreamJob):
-    """Keeps each session's last end of each log date, and stores nothing of ``erased`` users."""
+    """Keeps each session's last end of each log date.
+
+    Nothing of ``erased`` users is stored, and what was stored before their request is not read.
+    """
 
     def __init__(self, spark: SparkSession, path: object, erased: ErasureList | None) -> None:
         super().__init__(spark, path)
@@ -53,11 +56,12 @@ class CleanLogStream(_LineJob):
 
     def read(self) -> DataFrame:
         """The clean log so far."""
-        return self._records.read().drop("batch_id").unionByName(self._ends.read())
+        events = self._records.read().drop("batch_id").unionByName(self._ends.read())
+        return self._erased.without_users(events)
 
     def read_quarantine(self) -> DataFrame:
         """The rejected lines so far."""
-        return self._quarantine.read().drop("batch_id")
+        return self._erased.without_lines(self._quarantine.read().drop("batch_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return grade_lines(stream).drop("utc_text", "local_text")
@@ -120,13 +124,7 @@ class FirstSeenStream(_LineJob):
 
     def read(self, kind: StateKind) -> DataFrame:
         """The newest complete version of a first-seen table."""
-        table, settled = self._states[kind], self._settled()
-        version = table.version()
-        if kind.per_component or version is None:
-            return table.read()
-        recent = self._ends.read_version(version, self._open_days(version, settled))
-        ends = last_session_ends(recent.union(self._leading.read_version(settled)))
-        return earliest(table.read_version(version).unionByName(sightings(ends, kind)), kind.keys)
+        return self._erased.without_users(self._with_ends(kind))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_events(grade_lines(stream))
@@ -144,6 +142,15 @@ class FirstSeenStream(_LineJob):
                 side_by_side(self.spark, steps)
         self._settle_if_due(batch_id)
 
+    def _with_ends(self, kind: StateKind) -> DataFrame:
+        table, settled = self._states[kind], self._settled()
+        version = table.version()
+        if kind.per_component or version is None:
+            return table.read()
+        recent = self._ends.read_version(version, self._open_days(version, settled))
+        ends = last_session_ends(recent.union(self._leading.read_version(settled)))
+        return earliest(table.read_version(version).unionByName(sightings(ends, kind)), kind.keys)
+
     def _settle_if_due(self, version: int) -> None:
         settled = self._settled()
         if len(days := self._open_days(version, settled)) <= self._max_open_days:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.periods import utc_now
 from footfall.runtime.location import Location, temporary_folder
+from footfall.sources.landing import DONE_NOTES_FOLDER
 from footfall.sources.live_table import LiveTable
 from footfall.sources.raw_logs import RawLogs
 from footfall.streaming.job import StreamJob
@@ -45,7 +46,7 @@ class LogFeed(StreamJob):
         notes = self.spark.readStream.schema(self._ledger.read().schema).options(
             maxFilesPerTrigger=1,
             cleanSource="archive",
-            sourceArchiveDir=(self.root / "_notes_done").uri,
+            sourceArchiveDir=(self.root / DONE_NOTES_FOLDER).uri,
         )
         query = self.start(notes.parquet(self._notes.literal), 1 if every_seconds else 0)
         try:

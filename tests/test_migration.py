@@ -130,6 +130,9 @@ def test_a_stopped_migration_is_finished_and_the_nights_go_on(warehouse, migrate
 
 
 def test_a_migration_that_cannot_succeed_writes_nothing(spark, warehouse, old, tmp_path):
+    with pytest.raises(NoInputError, match="no file"):
+        migrate(warehouse, tmp_path)
+    write_log(tmp_path, MON, [])
     with pytest.raises(NoInputError, match="no state file"):
         migrate(warehouse, tmp_path)
     adopt_states(warehouse, {APP_STATE: frame(spark, [], APP_STATE.columns)}, WED)
