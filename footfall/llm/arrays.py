@@ -40,6 +40,16 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def as_lists(values: pa.Array) -> list:
+    """Nested numbers as Python lists, and structs as tuples, much faster than Arrow makes them."""
+    if pa.types.is_list(values.type):
+        flat, offsets = as_lists(values.flatten()), values.offsets.to_numpy()
+        return [flat[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+    if pa.types.is_struct(values.type):
+        return list(zip(*map(as_lists, values.flatten())))
+    return values.to_pylist() if values.null_count else np.asarray(values).tolist()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where things of these lengths begin when laid end to end, followed by where the last ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -91,6 +101,15 @@ def word_bounds(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words between ASCII white space, and where those of each text begin and end."""
+    data, offsets = flat_bytes(texts)
+    in_word = ~is_space(data)
+    starts, ends = word_bounds(in_word, offsets)
+    words = binary_array(data.compress(in_word), offsets_of(ends - starts))
+    return words, np.searchsorted(starts, offsets)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes sum to at most the limit, or that hold one larger item."""
     offsets, start = offsets_of(sizes), 0

@@ -14,18 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.arrays import Batches
+from footfall.llm.arrays import Batches, as_lists
 from footfall.llm.html_blocks import ROLE_LIMIT
 from footfall.llm.page_stories import with_story
 from footfall.llm.page_templates import (
+    MENU_LINK_PERCENT,
     MIN_PAGES,
     MIN_PAGES_AMID_CONTENT,
     MIN_PERCENT_AMID_CONTENT,
+    Filling,
     Kind,
+    Slot,
     fit,
 )
 from footfall.llm.workspace import Workspace
-from footfall.operators.skew import join_lookup, join_spread
+from footfall.operators.skew import join_lookup
 
 
 def _longs(*names: str) -> list[tuple[str, pa.DataType]]:
@@ -37,10 +40,11 @@ def _lists(*names: str) -> list[tuple[str, pa.DataType]]:
 
 
 PAGE_KEY = ["host", "page"]
+_PARSED = ("tokens", "roles", "chars", "link_chars")
 OUTLINES = pa.schema(
     [
         *_longs(*PAGE_KEY),
-        *_lists("tokens", "roles", "link_excess"),
+        *_lists(*_PARSED),
         *_longs("mark", "size"),
         ("texts", pa.map_(pa.int64(), pa.int64())),
     ]
@@ -49,7 +53,7 @@ _FITS = pa.schema(
     [
         *_longs(*PAGE_KEY),
         *_lists("fixed_roles", "record_roles", "constant_blocks"),
-        ("slots", pa.list_(pa.struct([*_longs("gap", "role", "excess"), *_lists("blocks")]))),
+        ("fillings", pa.list_(pa.struct([*_longs(*Filling._fields[:-1]), *_lists("blocks")]))),
         ("places", pa.list_(pa.struct(_longs("group", "token", "gap")))),
         *_longs("misfit"),
     ]
@@ -67,17 +71,22 @@ def host_templates(outlines: DataFrame, space: Workspace) -> DataFrame:
     fits = reduce(DataFrame.unionByName, _valid_fits(outlines, space.table(counts), space))
 
     slot = ["host", "gap", "role"]
-    slots = fits.select(*PAGE_KEY, F.inline("slots"))
-    menus = slots.groupBy(*slot).agg(F.sum("excess").alias("total")).where("total >= 0")
-    in_menus = (
-        join_spread(slots, menus, slot, ["page"])
+    fillings = fits.select(*PAGE_KEY, F.inline("fillings"))
+    totals = fillings.groupBy(*slot).agg(
+        F.expr("count(*) AS pages"),
+        F.expr("sum(chars - link_chars) AS prose"),
+        F.expr(f"100 * sum(link_chars) >= {MENU_LINK_PERCENT} * sum(chars) AS is_menu"),
+        F.expr("min(content) < max(content) AS varies"),
+    )
+    slots = (
+        join_lookup(fillings, space.table(totals), slot, ["page"])
         .groupBy(*PAGE_KEY)
-        .agg(F.flatten(F.collect_list("blocks")).alias("menu_blocks"))
+        .agg(F.sort_array(F.collect_list(F.struct(*Slot._fields))).alias("slots"))
     )
     return (
-        fits.drop("slots", "places", "misfit")
-        .join(in_menus, PAGE_KEY, "left")
-        .withColumn("menu_blocks", F.coalesce("menu_blocks", F.array()))
+        fits.drop("fillings", "places", "misfit")
+        .join(slots, PAGE_KEY, "left")
+        .withColumn("slots", F.coalesce("slots", F.array()))
     )
 
 
@@ -113,7 +122,7 @@ def _valid_fits(outlines: DataFrame, counts: DataFrame, space: Workspace) -> Ite
     vector = F.bit_xor(F.xxhash64("page", "count")).alias("group")
     once = (F.max("count") == 1).alias("once")
     kinds = space.table(counts.groupBy("host", "token").agg(vector, once))
-    pages = outlines.select(*PAGE_KEY, "tokens", "roles", "link_excess")
+    pages = outlines.select(*PAGE_KEY, *_PARSED)
     while True:
         own_kinds = (
             join_lookup(counts, kinds, ["host", "token"], ["page"])
@@ -149,10 +158,8 @@ def _invalid_classes(fits: DataFrame) -> DataFrame:
 
 
 def _fit_pages(batches: Batches) -> Batches:
-    def fitted(row: dict) -> tuple:
-        kinds = {kind["token"]: Kind(kind["group"], kind["once"]) for kind in row["kinds"]}
-        parsed = fit(row["tokens"], row["roles"], row["link_excess"], kinds)
-        return row["host"], row["page"], *parsed
-
     for batch in batches:
-        yield batch_of(map(fitted, batch.to_pylist()), _FITS)
+        kinds = ({token: Kind(*kind) for token, *kind in own} for own in as_lists(batch["kinds"]))
+        keys = zip(*(as_lists(batch[name]) for name in PAGE_KEY))
+        fits = map(fit, *(as_lists(batch[name]) for name in _PARSED), kinds)
+        yield batch_of(((*key, *own) for key, own in zip(keys, fits)), _FITS)

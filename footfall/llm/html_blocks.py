@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from enum import IntEnum
+from functools import cache
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
+from footfall.llm.html_names import Furniture, meaning_of
+
 ROLE_LIMIT = 2**62
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
@@ -21,17 +23,16 @@ _MARKUP = re.compile(
     |[!?/][^>]*+(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_ARTICLE_HEADER = re.compile(r"\b(?:article|entry|post|story) header\b")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# A number of more digits is beyond Unicode, and one of thousands is more than Python will convert.
+_LONG_REFERENCE = re.compile(r"&#0*(?=[0-9])([0-9]{0,8})[0-9]*")
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _BLOCK_TAGS = {
     *HEADINGS,
     *_FURNITURE_TAGS,
     *"address article blockquote caption center dd details div dl dt fieldset figcaption".split(),
+    "header",
     *"figure hgroup li main ol p pre section summary table tbody td tfoot th thead tr ul".split(),
 }
 _BREAK_TAGS = {"br", "hr", "body", "head", "html"}
@@ -46,36 +47,20 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words of a class, id or role by which sites name the parts around an article. Those for the layout
-# also turn up on wrappers of the whole page, as in "with-sidebar".
-_LAYOUT_WORDS = {
-    *"aside footer header menu nav navbar navigation side sidebar toolbar topbar widget".split()
-}
-_FURNITURE_WORDS = {
-    *"ad ads adsbygoogle advert advertisement adverts banner promo sponsor sponsored".split(),
-    *"breadcrumb breadcrumbs contentinfo copyright foot masthead pager pagination".split(),
-    *"complementary recommended related share sharing social".split(),
-    *"alert consent cookie cookies gdpr modal newsletter notice popup signup subscribe".split(),
-    *"comment comments discussion disqus replies reply respond".split(),
-}
-
-
-class Furniture(IntEnum):
-    """How sure markup makes it that an element is no part of the article."""
-
-    NO = 0
-    UNLESS_A_WRAPPER = 1
-    YES = 2
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. Its ``role`` hashes its path from the root, the same on all pages."""
+    """A block element, with the nearest declared ``article`` that it is, or is in.
+
+    Its ``role`` hashes its path from the root, the same on all pages.
+    """
 
     tag: str
     role: int
     parent: Element | None
     furniture: Furniture = Furniture.NO
+    article: Element | None = None
     unnamed_children: int = 0
 
 
@@ -107,12 +92,13 @@ class PageCutter:
 
     def __init__(self) -> None:
         self._roles: dict[tuple[int, str, str | int], int] = {}
-        self._meanings: dict[str, tuple[str, Furniture]] = {}
+        self._meaning = cache(meaning_of)
 
     def cut(self, html: str) -> Page:
         root = Element("", 0, None)
         self._page, self._inside, self._open = Page([root.role], [root]), root, Counter()
         self._texts, self._link_chars, self._in_link, self._muted = [], 0, False, []
+        self._in_code = False
         parts = _MARKUP.split(html)
         self._add_text(parts[0].removeprefix("\ufeff"))
         for slash, tag, attributes, text in zip(*(parts[skip::5] for skip in range(2, 6))):
@@ -137,7 +123,10 @@ class PageCutter:
             self._end_block()
         elif tag not in _EMPTY_TAGS and (tag == "a" or not attributes.endswith("/")):
             self._in_link |= tag == "a"
-            if tag in self._muted or tag in _CONTROL_TAGS or self._meaning(attributes)[1]:
+            self._in_code |= tag == "code"
+            # In source code, names such as "comment" only pick a colour.
+            limit = Furniture.HIDDEN if self._in_code or self._open["pre"] else Furniture.CLEARLY
+            if tag in self._muted or tag in _CONTROL_TAGS or self._meaning(attributes)[1] >= limit:
                 self._muted.append(tag)
 
     def _end_tag(self, tag: str) -> None:
@@ -148,12 +137,14 @@ class PageCutter:
                 self._close()
         else:
             self._in_link &= tag != "a"
+            self._in_code &= tag != "code"
             if tag in self._muted:
                 self._muted.remove(tag)
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
-            self._texts.append(unescape(text))
+            shortened = _LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text
+            self._texts.append(unescape(shortened))
             self._link_chars += len(text) * self._in_link
 
     def _end_block(self) -> None:
@@ -170,11 +161,15 @@ class PageCutter:
             name = parent.unnamed_children = parent.unnamed_children + 1
         if (role := self._roles.get((parent.role, tag, name))) is None:
             role = self._roles[parent.role, tag, name] = text_hash(f"{tag} {name}", parent.role)
-        if tag == "form":
-            furniture = max(furniture, Furniture.UNLESS_A_WRAPPER)
-        elif tag in _FURNITURE_TAGS:
-            furniture = Furniture.YES
-        self._inside = Element(tag, role, parent, furniture)
+        if tag in _FURNITURE_TAGS:
+            furniture = max(furniture, Furniture.CLEARLY)
+        elif tag == "header" and not (parent.article or self._open["main"]):
+            furniture = max(furniture, Furniture.PROBABLY)
+        elif tag in HEADINGS and furniture is not Furniture.HIDDEN:
+            furniture = Furniture.NO
+        self._inside = Element(tag, role, parent, furniture, parent.article)
+        if tag == "article":
+            self._inside.article = self._inside
         self._open[tag] += 1
         self._page.elements.append(self._inside)
         self._page.tokens.append(role)
@@ -184,18 +179,3 @@ class PageCutter:
         self._page.tokens.append(~self._inside.role)
         self._inside, self._in_link = self._inside.parent, False
         self._muted.clear()
-
-    def _meaning(self, attributes: str) -> tuple[str, Furniture]:
-        """An element's name, without the numbers that vary by page, and whether it is furniture."""
-        if attributes not in self._meanings:
-            values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-            names = " ".join(values[key] for key in ("id", "class", "role") if key in values)
-            words = [word.lower() for word in _NAME_WORD.findall(names)]
-            hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-            name, furniture = " ".join(words), Furniture.NO
-            if hidden or not _FURNITURE_WORDS.isdisjoint(words):
-                furniture = Furniture.YES
-            elif not _LAYOUT_WORDS.isdisjoint(_ARTICLE_HEADER.sub("", name).split()):
-                furniture = Furniture.UNLESS_A_WRAPPER
-            self._meanings[attributes] = (name, furniture)
-        return self._meanings[attributes]

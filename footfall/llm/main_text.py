@@ -2,57 +2,37 @@
 
 A template is deduced from all pages of its host. A small host is handled in one task. The pages of
 a large one stay spread out and are parsed twice: for their outlines, from which the template is
-deduced, and for their text. Of the slots that the template leaves, the article is those under the
-element that holds the headline and the body of the text. Markup that names a part as furniture
-rules it out, as adverts and reader comments vary from page to page like the article does.
+deduced, and for their text. ``article_slots`` says which of the slots make up the article.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import takewhile
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.arrays import Batches, each_group, shards
+from footfall.llm.arrays import Batches, as_lists, each_group, shards
+from footfall.llm.article_slots import article_blocks, story_blocks, unruled_blocks
 from footfall.llm.host_templates import OUTLINES, PAGE_KEY, batch_of, host_templates
-from footfall.llm.html_blocks import (
-    HEADINGS,
-    ROLE_LIMIT,
-    Block,
-    Element,
-    Furniture,
-    Page,
-    PageCutter,
-    text_hash,
-)
-from footfall.llm.page_templates import Outline, Template, deduce_templates
+from footfall.llm.html_blocks import ROLE_LIMIT, Page, PageCutter, text_hash
+from footfall.llm.page_templates import Outline, Slot, Template, deduce_templates
 from footfall.llm.workspace import shuffle_partitions, workspace
 from footfall.operators.skew import join_lookup, join_spread
 from footfall.runtime.scratch import materialize
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#]*)"
-# The share of a page's prose that an element needs to be the article, with and without a headline.
-_BODY_SHARE_WITH_HEADLINE = 0.3
-_BODY_SHARE = 0.6
-_RECORD_WEIGHT = 0.1
-_WRAPPER_SHARE = 0.7
-_MENU_LINK_PERCENT = 80
 _SHARD_BYTES = 2 * 1024 * 1024
-_CONTAINERS = {"", "article", "center", "div", "form", "main", "td"}
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     """For each row of ``page_id, url, html``: ``page_id, url, text``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by line feeds. The text is empty if the html is null or has no article. Pages without
-    a URL count as one host. A host with a single page has no constant text, so only markup and
-    the amount of text decide. Ids are only handed through; repeated rows get the same text.
+    joined by line feeds. The text is empty if the html is null or has no article. Pages without a
+    URL count as one host. A host with a single page has no constant text, so only markup and the
+    amount of text decide. Ids are only handed through; repeated rows get the same text. A page is
+    parsed whole, and must fit a task's memory several times.
 
     Hosts of up to ``cohort_pages`` pages are gathered in a task. The texts do not depend on it.
     """
@@ -106,138 +86,28 @@ def _outlines(batches: Batches) -> Batches:
 def _extract_pages(batches: Batches) -> Batches:
     for shard in shards(batches, "html", _SHARD_BYTES):
         pages = map(PageCutter().cut, shard["html"].to_pylist())
-        templates = map(Template, *(shard[name].to_pylist() for name in Template._fields))
+        *others, slots = (as_lists(shard[name]) for name in Template._fields)
+        templates = map(Template, *others, (list(map(Slot._make, own)) for own in slots))
         texts = pa.array(map(_main_text, pages, templates), pa.string())
         yield shard.select(["page_id", "url"]).append_column("text", texts)
 
 
 def _main_text(page: Page, template: Template) -> str:
-    ruled_out = _furniture(page)
-    constant = {page.blocks[number] for number in template.constant_blocks}
-    menus = {page.blocks[number] for number in template.menu_blocks}
-    blocks = [b for b in page.blocks if b not in constant and b.element not in ruled_out]
-    article = _article(page, blocks, ruled_out, template)
-    inside = _own_elements(page, article)
-    keeps_links = article.tag == "article"
-    return "\n".join(
-        block.text
-        for block in blocks
-        if block.element in inside
-        and (keeps_links or block not in menus or block.element.tag == "h1")
-    )
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements in furniture.
-
-    What holds a declared article's headline is none, whatever it is called. Nor is a wrapper, which
-    is known by holding other furniture and nearly all of the page's text.
-    """
-    marked = {element for element in page.elements if element.furniture}
-    declared = {element for element in page.elements if element.tag in ("article", "main")}
-    in_declared = _descendants(page, declared)
-    cores = {e for e in in_declared if e.tag in ("h1", "main")}
-    marked -= _ancestors(cores)
-    holders = _ancestors({element.parent for element in marked})
-    if doubtful := {e for e in marked & holders if e.furniture is Furniture.UNLESS_A_WRAPPER}:
-        chars = _summed_upwards(page, ((block, len(block.text)) for block in page.blocks))
-        marked -= {e for e in doubtful if chars[e] >= _WRAPPER_SHARE * chars[page.elements[0]]}
-    return _descendants(page, marked)
+    return "\n".join(block.text for block in article_blocks(page, template))
 
 
 def _outline(page: Page) -> Outline:
-    """A page is marked by its declared article's headline, or else by all of its text."""
-    ruled_out = _furniture(page)
-    blocks = [block for block in page.blocks if block.element not in ruled_out]
-    declared = _descendants(page, {e for e in page.elements if e.tag == "article"})
-    headline = [b for b in blocks if b.element in declared and b.element.tag == "h1"]
-    texts = {text_hash(b.text): len(b.text) for b in blocks if b.element in declared}
-
-    def link_excess(block: Block) -> int:
-        return 100 * block.link_chars - _MENU_LINK_PERCENT * len(block.text)
-
+    """A page is marked by its declared article's headline, or else by all text of its story."""
+    blocks = unruled_blocks(page)
+    story, unruled = story_blocks(page, blocks), set(blocks)
+    headline = [block for block in story if block.element.article and block.element.tag == "h1"]
+    texts = {text_hash(block.text): len(block.text) - block.link_chars for block in story}
     return Outline(
         [t if isinstance(t, int) else ROLE_LIMIT + text_hash(t[1], t[0]) for t in page.tokens],
         [block.element.role for block in page.blocks],
-        [None if block.element in ruled_out else link_excess(block) for block in page.blocks],
-        text_hash("\n".join(block.text for block in headline or blocks)) if blocks else None,
+        [len(block.text) if block in unruled else 0 for block in page.blocks],
+        [block.link_chars for block in page.blocks],
+        text_hash("\n".join(block.text for block in headline or story)) if story else None,
         sum(texts.values()),
         texts,
     )
-
-
-def _article(
-    page: Page, blocks: list[Block], furniture: set[Element], template: Template
-) -> Element:
-    """The element under which the article's slots lie."""
-    fixed_roles, record_roles = set(template.fixed_roles), set(template.record_roles)
-
-    def weight(block: Block) -> float:
-        factor = _RECORD_WEIGHT if block.element.role in record_roles else 1
-        return 0 if block.element.tag in HEADINGS else factor * (len(block.text) - block.link_chars)
-
-    prose = _summed_upwards(page, ((block, weight(block)) for block in blocks))
-    total = prose[page.elements[0]]
-
-    def around(start: Element, share: float) -> Element:
-        return next(
-            element
-            for element in _upwards(start)
-            if element.tag in ("article", "")
-            or element.tag in _CONTAINERS
-            and element.role in fixed_roles
-            and element is not start
-            and prose[element] >= share * total > 0
-        )
-
-    headlines = [block.element for block in blocks if block.element.tag == "h1"]
-    around_headlines = [around(headline, _BODY_SHARE_WITH_HEADLINE) for headline in headlines]
-    declared = [e for e in page.elements if e.tag == "article" and e not in furniture]
-    if declared:
-        headed = [element for element in around_headlines if element.tag == "article"]
-        best = max(headed or declared, key=prose.__getitem__)
-        if headed or prose[best] >= _BODY_SHARE_WITH_HEADLINE * total:
-            return best
-    if around_headlines:
-        return min(around_headlines, key=prose.__getitem__)
-    return around(max(blocks, key=weight).element, _BODY_SHARE) if blocks else page.elements[0]
-
-
-def _own_elements(page: Page, article: Element) -> set[Element]:
-    """The elements of an article. Articles nested in it are, by the HTML standard, its comments."""
-    inside = _descendants(page, {article})
-    nested = {e for e in inside if e.tag == article.tag == "article" and e is not article}
-    return inside - _descendants(page, nested)
-
-
-def _summed_upwards(page: Page, amounts: Iterable[tuple[Block, float]]) -> Counter[Element]:
-    """For each element, the total amount of the blocks under it."""
-    totals = Counter()
-    for block, amount in amounts:
-        totals[block.element] += amount
-    for element in reversed(page.elements[1:]):
-        totals[element.parent] += totals[element]
-    return totals
-
-
-def _ancestors(elements: set[Element]) -> set[Element]:
-    """These elements and all above them."""
-    found = set()
-    for element in elements:
-        found.update(takewhile(lambda above: above not in found, _upwards(element)))
-    return found
-
-
-def _upwards(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
-def _descendants(page: Page, tops: set[Element]) -> set[Element]:
-    """These elements and all under them."""
-    found = set(tops)
-    for element in page.elements:
-        if element.parent in found:
-            found.add(element)
-    return found

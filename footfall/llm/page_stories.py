@@ -1,22 +1,24 @@
 """Telling which pages are copies or versions of one story.
 
-Declared articles are versions if they share their headline or most of their text, directly or
-through other versions. What they have in common must not pass for the host's template.
+What versions have in common must not pass for the host's template. Pages with the same mark are
+versions. Beyond that, an article's blocks are put in order of how many marks have them, rarest
+first, and its *leads* are the shared ones from which on most of its text is still to come. Two
+articles that share most of their text share a lead. So leads link articles into stories, and no two
+articles are ever compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Batches, each_group
 from footfall.llm.components import connect
 from footfall.llm.workspace import Workspace
-from footfall.operators.skew import join_spread, with_group_totals
+from footfall.operators.skew import join_lookup, join_spread
 
 
 class Article(NamedTuple):
@@ -27,83 +29,44 @@ class Article(NamedTuple):
     texts: dict[int, int]
 
 
-def stories(articles: Iterable[Article]) -> dict[int, int]:
+def stories(articles: Sequence[Article]) -> dict[int, int]:
     """For each mark, a mark that stands for its story."""
-    groups: list[list[Article]] = []
-    for article in articles:
-        own, others = [article], []
-        for group in groups:
-            if any(_are_versions(article, other) for other in group):
-                group.extend(own)
-                own = group
-            else:
-                others.append(group)
-        groups = [*others, own]
-    return {article.mark: group[0].mark for group in groups for article in group}
+    holders = Counter(text for _, text in {(a.mark, text) for a in articles for text in a.texts})
+    parents, first_holders = {article.mark: article.mark for article in articles}, {}
+
+    def story(mark: int) -> int:
+        while parents[mark] != mark:
+            parents[mark] = mark = parents[parents[mark]]
+        return mark
+
+    for mark, size, texts in articles:
+        rest = 0
+        for count, text in sorted(((holders[text], text) for text in texts), reverse=True):
+            rest += texts[text]
+            if count > 1 and 2 * rest > size:
+                parents[story(mark)] = story(first_holders.setdefault(text, mark))
+    return {mark: story(mark) for mark in parents}
 
 
 def with_story(pages: DataFrame, space: Workspace) -> DataFrame:
     """``stories`` at any size: add ``story`` to rows of ``host, page, mark, size, texts``."""
     pages = pages.withColumn("mark", F.xxhash64("host", "mark"))
-    cores = space.table(_cores(pages, space))
-    if cores.isEmpty():
+    links = space.table(_leads(pages, space))
+    if links.isEmpty():
         return pages.withColumn("story", F.col("mark"))
-    links = cores.selectExpr("mark AS doc_id", "core AS other").union(_links_between(cores, space))
     known = connect(links, space).toDF("mark", "story")
-    joined = join_spread(pages, known, ["mark"], ["page"], "left")
+    joined = join_lookup(pages, known, ["mark"], ["page"], "left")
     return joined.withColumn("story", F.coalesce("story", "mark"))
 
 
-def _are_versions(one: Article, other: Article) -> bool:
-    shared = sum(one.texts[text] for text in one.texts.keys() & other.texts.keys())
-    return one.mark == other.mark or 2 * shared > max(one.size, other.size)
-
-
-def _cores(pages: DataFrame, space: Workspace) -> DataFrame:
-    """An article's blocks that stand under other headlines too, if they are most of its text.
-
-    Articles of one ``core`` are versions without being compared. Blocks come rarest first.
-    """
+def _leads(pages: DataFrame, space: Workspace) -> DataFrame:
+    """Links from marks to their leads. The only group that is gathered is one page's blocks."""
     texts = pages.select("host", "page", "mark", "size", F.explode("texts").alias("text", "chars"))
     holders = texts.groupBy("host", "text").agg(F.count_distinct("mark").alias("holders"))
+    rest = F.expr("sum(chars) OVER (PARTITION BY host, page ORDER BY holders DESC, text DESC)")
     return (
         join_spread(texts, space.table(holders.where("holders > 1")), ["host", "text"], ["page"])
-        .groupBy("host", "page", "mark", "size")
-        .agg(
-            F.sum("chars").alias("shared"),
-            F.sort_array(F.collect_list(F.struct("holders", "text", "chars"))).alias("texts"),
-        )
-        .where("2 * shared > size")
-        .select("host", "mark", "size", "texts", F.xxhash64("host", "texts").alias("core"))
-    )
-
-
-def _links_between(cores: DataFrame, space: Workspace) -> DataFrame:
-    """Compare the cores that share a block from which on each still has most of its article.
-
-    The rarest block that two versions share is such a block, so no pair is missed.
-    """
-    kinds = cores.groupBy("host", "core", "texts").agg(F.min("size").alias("size"))
-    rest = F.expr("sum(chars) OVER (PARTITION BY core ORDER BY holders DESC, text DESC)")
-    leads = space.table(
-        kinds.select("host", "core", "size", F.inline("texts"))
         .withColumn("rest", rest)
         .where("2 * rest > size")
-        .select("core", F.xxhash64("host", "text").alias("lead"))
-    )
-    return (
-        with_group_totals(leads, ["lead"], [F.count("*").alias("cores")], ["core"])
-        .where("cores > 1")
-        .join(kinds, "core")
-        .selectExpr("lead", "core", "size", "map_from_arrays(texts.text, texts.chars) AS texts")
-        .repartition("lead")
-        .sortWithinPartitions("lead", "size")
-        .mapInArrow(_compare, "doc_id long, other long")
+        .selectExpr("mark AS doc_id", "xxhash64(host, text, 'lead') AS other")
     )
-
-
-def _compare(batches: Batches) -> Batches:
-    for group in each_group(batches, "lead"):
-        rows = group.to_pylist()
-        found = stories(Article(row["core"], row["size"], dict(row["texts"])) for row in rows)
-        yield pa.record_batch({"doc_id": list(found), "other": list(found.values())})

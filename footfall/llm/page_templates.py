@@ -18,6 +18,7 @@ MIN_PAGES = 3
 # Where other text varies in the same role, it must be in nearly all stories, and in this many.
 MIN_PAGES_AMID_CONTENT = 8
 MIN_PERCENT_AMID_CONTENT = 90
+MENU_LINK_PERCENT = 80
 
 _OUTSIDE = ~ROLE_LIMIT
 
@@ -25,14 +26,15 @@ _OUTSIDE = ~ROLE_LIMIT
 class Outline(NamedTuple):
     """A page without its text.
 
-    In ``tokens``, a block is a hash of its role and text, from ``ROLE_LIMIT`` upwards. ``roles``
-    and ``link_excess`` go by block, the latter being None in furniture. The other fields are those
-    of an ``Article``; a page with nothing but furniture has no ``mark``.
+    In ``tokens``, a block is a hash of its role and text, from ``ROLE_LIMIT`` upwards. ``roles``,
+    ``chars`` and ``link_chars`` go by block, and one in furniture has no ``chars``. The other
+    fields are those of an ``Article``; a page with nothing but furniture has no ``mark``.
     """
 
     tokens: list[int]
     roles: list[int]
-    link_excess: list[int | None]
+    chars: list[int]
+    link_chars: list[int]
     mark: int | None
     size: int
     texts: dict[int, int]
@@ -45,31 +47,55 @@ class Kind(NamedTuple):
     once: bool
 
 
+class Slot(NamedTuple):
+    """The numbers of a page's ``blocks`` in a gap of the template, and what the host has there.
+
+    ``pages`` fill the slot, with ``prose`` characters outside links in all. It ``varies`` unless
+    they all have the same text there, and a menu holds mostly links.
+    """
+
+    blocks: list[int]
+    pages: int
+    prose: int
+    is_menu: bool
+    varies: bool
+
+
 class Template(NamedTuple):
     """What a page has in common with the others.
 
     ``fixed_roles`` occur at most once on a page. ``record_roles`` belong to structures of several
     elements that repeat, such as comments. ``constant_blocks`` numbers the blocks that are part of
-    the template, and ``menu_blocks`` those in slots that hold mostly links.
+    the template, and the others lie in ``slots``, which are in page order.
     """
 
     fixed_roles: list[int]
     record_roles: list[int]
     constant_blocks: list[int]
-    menu_blocks: list[int]
+    slots: list[Slot]
+
+
+class Filling(NamedTuple):
+    """What one page has in the slot ``gap, role``. ``content`` is a hash of that text."""
+
+    gap: int
+    role: int
+    chars: int
+    link_chars: int
+    content: int
+    blocks: list[int]
 
 
 class Fit(NamedTuple):
     """How a page parses by the classes. A gap of a class is named by the token before it.
 
-    ``places`` has the ``class, token, gap`` at which tokens were met. ``slots`` has the ``gap,
-    role`` of each slot that the page fills, with the link excess and the numbers of its blocks.
+    ``places`` has the ``class, token, gap`` at which tokens were met.
     """
 
     fixed_roles: list[int]
     record_roles: list[int]
     constant_blocks: list[int]
-    slots: list[tuple[int, int, int, list[int]]]
+    fillings: list[Filling]
     places: list[tuple[int, int, int]]
     misfit: int | None
 
@@ -78,7 +104,7 @@ def deduce_templates(pages: list[Outline]) -> list[Template]:
     """The template of each page, for all distinct pages of a host."""
     kinds = _equivalence_classes(pages, _constant_texts(pages))
     while True:
-        fits = [fit(page.tokens, page.roles, page.link_excess, kinds) for page in pages]
+        fits = [fit(page.tokens, page.roles, page.chars, page.link_chars, kinds) for page in pages]
         gaps = Counter(place[:2] for place in {place for each in fits for place in each.places})
         invalid = {group for (group, _), count in gaps.items() if count > 1}
         invalid |= {each.misfit for each in fits} - {None}
@@ -86,22 +112,20 @@ def deduce_templates(pages: list[Outline]) -> list[Template]:
             break
         kinds |= {t: Kind(None, kind.once) for t, kind in kinds.items() if kind.group in invalid}
 
-    link_excess = Counter()
-    for gap, role, excess, _ in (slot for each in fits for slot in each.slots):
-        link_excess[gap, role] += excess
-    return [
-        Template(
-            each.fixed_roles,
-            each.record_roles,
-            each.constant_blocks,
-            [n for gap, role, _, own in each.slots if link_excess[gap, role] >= 0 for n in own],
-        )
-        for each in fits
-    ]
+    fillings = defaultdict(list)
+    for filling in (filling for each in fits for filling in each.fillings):
+        fillings[filling[:2]].append(filling)
+    totals = {slot: _totals(own) for slot, own in fillings.items()}
+    slots = (sorted(Slot(f.blocks, *totals[f[:2]]) for f in each.fillings) for each in fits)
+    return [Template(*each[:3], own) for each, own in zip(fits, slots)]
 
 
 def fit(
-    tokens: list[int], roles: list[int], link_excess: list[int | None], kinds: dict[int, Kind]
+    tokens: list[int],
+    roles: list[int],
+    chars: list[int],
+    link_chars: list[int],
+    kinds: dict[int, Kind],
 ) -> Fit:
     """Parse one page by the ``kinds`` of its host's tags and constant texts.
 
@@ -117,23 +141,33 @@ def fit(
     texts = [token for token in tokens if token >= ROLE_LIMIT]
     slots = defaultdict(list)
     for number, gap in enumerate(gaps):
-        if texts[number] not in own and link_excess[number] is not None:
+        if texts[number] not in own and chars[number]:
             slots[gap, roles[number]].append(number)
+    fillings = []
+    for slot, blocks in slots.items():
+        sums = (sum(each[n] for n in blocks) % ROLE_LIMIT for each in (chars, link_chars, texts))
+        fillings.append(Filling(*slot, *sums, blocks))
     structures = ([t for t in members if 0 <= t < ROLE_LIMIT] for members in classes.values())
     return Fit(
         [token for token, kind in own.items() if kind.once and 0 <= token < ROLE_LIMIT],
         [role for each in structures if len(each) > 1 for role in each if not own[role].once],
-        [number for number, text in enumerate(texts) if text in own],
-        [(*slot, sum(link_excess[n] for n in blocks), blocks) for slot, blocks in slots.items()],
+        [number for number, text in enumerate(texts) if text in own and chars[number]],
+        fillings,
         list(places),
         misfit,
     )
 
 
+def _totals(fillings: list[Filling]) -> tuple[int, int, bool, bool]:
+    chars, links = sum(f.chars for f in fillings), sum(f.link_chars for f in fillings)
+    is_menu = 100 * links >= MENU_LINK_PERCENT * chars
+    return len(fillings), chars - links, is_menu, len({f.content for f in fillings}) > 1
+
+
 def _constant_texts(pages: list[Outline]) -> set[int]:
     """The text tokens that are frequent enough to be in a class. A story counts once."""
     pages = [page for page in pages if page.mark is not None]
-    story = stories(Article(page.mark, page.size, page.texts) for page in pages)
+    story = stories([Article(page.mark, page.size, page.texts) for page in pages])
     support = defaultdict(set)
     for page in pages:
         for block in zip(page.roles, (token for token in page.tokens if token >= ROLE_LIMIT)):
