@@ -1,4 +1,27 @@
-"""The wordings in which texts commonly state their licence, named after SPDX identifiers."""
+"""The wordings in which texts commonly state their licence, named after SPDX identifiers.
+
+``license_texts`` has the published texts of whole licences, unchanged. A file put there is found
+too.
+"""
+
+from importlib.resources import files
+
+_BODIES = {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in (files(__package__) / "license_texts").iterdir()
+}
+# The Affero licence is the GPL but for its preamble and this clause, which tells them apart.
+_NETWORK_CLAUSE = (
+    "Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other"
+    " provision of this License, if you modify the Program, your modified version must prominently"
+    " offer all users interacting with it remotely through a computer network (if your version"
+    " supports such interaction) an opportunity to receive the Corresponding Source of your version"
+    " by providing access to the Corresponding Source from a network server at no charge, through"
+    " some standard or customary means of facilitating copying of software."
+)
+_BODIES["AGPL-3.0"] = _BODIES["GPL-3.0"].replace(
+    "Use with the GNU Affero General Public License.", _NETWORK_CLAUSE
+)
 
 _CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",
@@ -114,6 +137,9 @@ _WORDINGS = {
     },
 }
 
-NOTICES: dict[str, list[str]] = _WORDINGS | {
-    name: [*_WORDINGS.get(name, []), f"SPDX-License-Identifier: {name}"] for name in _TAGGED
+_TAGS = {name: f"SPDX-License-Identifier: {name}" for name in _TAGGED}
+
+NOTICES: dict[str, list[str]] = {
+    name: [*_WORDINGS.get(name, []), *(texts[name] for texts in (_TAGS, _BODIES) if name in texts)]
+    for name in sorted({*_WORDINGS, *_TAGS, *_BODIES})
 }

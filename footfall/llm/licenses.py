@@ -7,21 +7,28 @@ shingles that the text has at that place. Only such places are ever shuffled, no
 A window has four shingles and one starts at every second word. So six words in a row from a
 template hold an identical window and collide for certain. A template of three words still makes up
 half a window, and collides with a probability of 1 - (1 - 0.5 ** 2) ** 32, or 99.99%.
+
+The body of a licence is indexed only at up to 48 evenly spread *anchors*, and in one band, where an
+unchanged window collides for certain. With every ninth word changed at random, which leaves less
+than 80% of the shingles, all anchors are lost less than once in a billion times. So the index grows
+with the number of templates, and not with their length.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from math import ceil
 from random import Random
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError
+from footfall.functions.records import computed_once
 from footfall.llm.license_notices import NOTICES
+from footfall.runtime.scratch import materialize
 
 WINDOW_SHINGLES = 4
 STRIDE = 2
@@ -30,7 +37,10 @@ HASHES_PER_BAND = 2
 MIN_TEMPLATE_WORDS = 3
 # From this length a template is the body of a licence, in which holders put their own names.
 MIN_BODY_WORDS = 100
+MAX_ANCHORS = 48
 
+_INDEX_ROW_BYTES = 96
+_VALUE_BYTES = 16
 _SHINGLES = [f"shingle_{place}" for place in range(WINDOW_SHINGLES)]
 _LOW_32_BITS = 0xFFFFFFFF
 
@@ -44,34 +54,29 @@ def find_notices(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = NOTICES,
     min_containment: float = 0.8,
-    chars_per_pass: int = 100_000,
+    bytes_per_pass: int = 16 << 20,
 ) -> DataFrame:
     """``doc_id, license, first_word, containment`` for each notice in rows of ``doc_id, text``.
 
     ``templates`` has the wordings of each licence. Words are runs of letters and digits, in any
     case, and ``first_word`` counts from 0. Of templates that match at the same place, the body
     with the most shingles found less those missing wins; else the most complete template, then the
-    longest, then the first by name. Templates of over ``chars_per_pass`` in all are broadcast in
+    longest, then the first by name. So the licences that a body only mentions are not reported.
+
+    The templates and their index are measured. Beyond ``bytes_per_pass`` they are broadcast in
     parts, with a pass over the texts for each.
 
-    Null and empty texts have no notices. Rows that share an id, or have none, are one document.
+    Null and empty texts have no notices. Rows that share an id, or have none, are one document. The
+    words of one text must fit a task's memory.
     """
     wordings = [(name, text) for name, texts in templates.items() for text in texts]
     sizes = [len(re.findall(r"[^\W_]+", text)) for _, text in wordings]
     if min(sizes, default=0) < MIN_TEMPLATE_WORDS:
         raise BadRequestError(f"templates of at least {MIN_TEMPLATE_WORDS} words are needed")
-    passes = min(ceil(sum(len(text) for _, text in wordings) / chars_per_pass), len(wordings))
     windows = _banded_windows(docs.select("doc_id", _words(F.col("text")).alias("words")), STRIDE)
-    parts = (_template_bands(docs.sparkSession, wordings[part::passes]) for part in range(passes))
-    candidates = reduce(DataFrame.union, (_candidates(windows, bands) for bands in parts))
-
-    wanted, found = _shingles(F.col("template")), _shingles(F.col("excerpt"))
-    containment = F.size(F.array_intersect(wanted, found)) / F.size(F.array_distinct(wanted))
-    matches = candidates.distinct().withColumn("containment", containment)
-    surplus = F.round((2 * F.col("containment") - 1) * F.size(F.array_distinct(wanted)))
-    is_body = (F.size("template") >= MIN_BODY_WORDS) & (F.col("containment") >= min_containment)
-    matches = _best_bodies(matches.withColumn("surplus", F.when(is_body, surplus)))
-    return _best_at_each_place(matches, min_containment)
+    parts = _in_parts(_catalogue(docs.sparkSession, wordings), bytes_per_pass)
+    matches = reduce(DataFrame.union, (_matches(windows, part, min_containment) for part in parts))
+    return _best_at_each_place(_best_bodies(matches), min_containment)
 
 
 def licenses_by_document(docs: DataFrame, **settings: object) -> DataFrame:
@@ -115,89 +120,140 @@ def _banded_windows(rows: DataFrame, stride: int) -> DataFrame:
 
     random = Random(0)
     multipliers = [
-        F.lit([random.getrandbits(31) | 1 for _ in range(BANDS)])[F.col("band")]
+        F.lit([random.getrandbits(31) | 1 for _ in range(BANDS)])[F.col("band_number")]
         for _ in range(HASHES_PER_BAND)
     ]
     return (
         rows.withColumn("place", F.explode(places))
         .withColumns({name: shingle(skip) for skip, name in enumerate(_SHINGLES)})
-        .withColumn("band", F.explode(F.lit(list(range(BANDS)))))
-        .withColumn("band", F.xxhash64("band", *map(minhash, multipliers)))
+        .withColumn("band_number", F.explode(F.lit(list(range(BANDS)))))
+        .withColumn("band", F.xxhash64("band_number", *map(minhash, multipliers)))
     )
 
 
-def _template_bands(spark: SparkSession, wordings: list[tuple[str, str]]) -> DataFrame:
-    rows = [F.struct(F.lit(name), F.lit(text)) for name, text in wordings]
-    templates = spark.range(1).select(F.inline(F.array(*rows)).alias("license", "text"))
-    worded = templates.select("license", _words(F.col("text")).alias("words"))
-    return _banded_windows(worded, 1).select(
-        "band",
-        "license",
-        F.col("words").alias("template"),
-        F.col("place").alias("offset"),
-        F.array(*_SHINGLES).alias("template_window"),
+def _catalogue(spark: SparkSession, wordings: list[tuple[str, str]]) -> DataFrame:
+    """Each numbered ``template`` with its ``license``, ``words`` and ``wanted`` shingles."""
+    rows = [F.struct(F.lit(n), F.lit(name), F.lit(text)) for n, (name, text) in enumerate(wordings)]
+    columns = F.inline(F.array(*rows)).alias("template", "license", "words")
+    worded = spark.range(1).select(columns).withColumn("words", _words(F.col("words")))
+    wanted = F.array_distinct(_shingles(F.col("words")))
+    return materialize(worded.withColumn("wanted", wanted), "license-templates")
+
+
+def _index(catalogue: DataFrame) -> DataFrame:
+    """The bands of the templates' windows, in rows of a fixed size."""
+    is_anchor = F.col("place") % F.ceil(F.size("words") / MAX_ANCHORS) < STRIDE
+    return (
+        _banded_windows(catalogue, 1)
+        .where((F.size("words") < MIN_BODY_WORDS) | (is_anchor & (F.col("band_number") == 0)))
+        .select(
+            "band",
+            "template",
+            F.size("words").alias("length"),
+            F.col("place").alias("offset"),
+            F.array(*_SHINGLES).alias("template_window"),
+        )
     )
 
 
-def _candidates(windows: DataFrame, bands: DataFrame) -> DataFrame:
+def _in_parts(catalogue: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """Runs of templates that, with their index, pass so many bytes by one template at most."""
+    index = _index(catalogue).selectExpr("template", f"{_INDEX_ROW_BYTES} AS size")
+    values = "concat(words, wanted)"
+    own = f"octet_length(array_join({values}, '')) + {_VALUE_BYTES} * size({values})"
+    sizes = index.union(catalogue.selectExpr("template", own)).groupBy("template").sum("size")
+    parts, before = defaultdict(list), 0
+    for template, size in sorted(sizes.collect()):
+        parts[before // max_bytes].append(template)
+        before += size
+    return [catalogue.where(F.col("template").between(own[0], own[-1])) for own in parts.values()]
+
+
+def _candidates(windows: DataFrame, index: DataFrame) -> DataFrame:
     """The words around each collision where the template would lie, with room for insertions.
 
-    A single shared shingle, such as "of the", is too little to count as a collision.
+    A single shared shingle, such as "of the", is too little to count as a collision. A body has
+    anchors enough to ask for a whole window.
     """
     in_template = [F.array_position("template_window", F.col(name)) for name in _SHINGLES]
     shared = sum((place > 0).cast("int") for place in in_template)
     shifts = (F.when(place > 0, own + 1 - place) for own, place in enumerate(in_template))
     first_word = (F.col("place") - F.col("offset") + F.coalesce(*shifts)).cast("int")
-    room = F.expr("int(size(template) / 4)")
-    excerpt = F.slice(
-        "words", F.greatest(first_word - room, F.lit(0)) + 1, F.size("template") + 2 * room
-    )
+    room = F.expr("int(length / 4)")
+    start, end = F.greatest(first_word - room, F.lit(0)), first_word + F.col("length") + room
+    excerpt = F.slice("words", start + 1, end - start)
     return (
-        windows.join(F.broadcast(bands), "band")
-        .where(shared > 1)
+        windows.join(F.broadcast(index), "band")
+        .where(shared >= F.when(F.col("length") >= MIN_BODY_WORDS, WINDOW_SHINGLES).otherwise(2))
         .withColumns({"first_word": first_word, "excerpt": excerpt})
-        .select("doc_id", "license", "template", "first_word", "excerpt")
+        .select("doc_id", "template", "length", "first_word", "excerpt")
     )
 
 
-def _best_bodies(matches: DataFrame) -> DataFrame:
-    """Drop the shifted matches and lesser variants of a body, which would hide notices beside it.
+def _matches(windows: DataFrame, catalogue: DataFrame, min_containment: float) -> DataFrame:
+    """The exact ``containment`` at each candidate place, which only now meets its template.
 
-    A body that repeats a phrase matches at several shifts. The right one has the first words in
-    their places, whatever is inserted further on. Only bodies have a ``surplus``.
+    A body stays only if it is contained. It gets a ``surplus``, and ``in_place`` says how well its
+    first words lie in their places.
     """
-    start = F.expr("least(first_word, int(size(template) / 4))")
+    is_body, wanted = F.col("length") >= MIN_BODY_WORDS, F.size("wanted")
+    found = F.size(F.array_intersect("wanted", _shingles(F.col("excerpt"))))
+    start = F.expr("least(first_word, int(length / 4))")
 
     def weight(word: Column, place: Column) -> Column:
         return F.when(F.get("excerpt", start + place) == word, 1 / (place + 1)).otherwise(0.0)
 
+    in_place = F.aggregate(F.transform("words", weight), F.lit(0.0), lambda a, b: a + b)
+    return (
+        _candidates(windows, _index(catalogue))
+        .distinct()
+        .join(F.broadcast(catalogue), "template")
+        .select("*", computed_once(found=found))
+        .withColumn("containment", F.col("found") / wanted)
+        .where(~is_body | (F.col("containment") >= min_containment))
+        .withColumn("surplus", F.when(is_body, 2 * F.col("found") - wanted))
+        .withColumn("in_place", F.when(is_body, in_place))
+        .drop("excerpt", "words", "wanted", "found")
+    )
+
+
+def _best_bodies(matches: DataFrame) -> DataFrame:
+    """Drop the shifted matches and lesser variants of a body, which would hide notices beside it.
+
+    A body that repeats a phrase matches at several shifts. The right one has the first words in
+    their places, whatever is inserted further on. Variants are bodies that mostly overlap.
+    """
     is_body = F.col("surplus").isNotNull()
-    in_place = F.aggregate(F.transform("template", weight), F.lit(0.0), lambda a, b: a + b)
-    quarters = 4 * F.col("first_word").cast("long") / F.size("template")
+    quarters = 4 * F.col("first_word").cast("long") / F.col("length")
     shifts = Window.partitionBy("doc_id", "template").orderBy(quarters).rangeBetween(-3, 3)
-    variants = Window.partitionBy("doc_id", "first_word")
+    in_order = Window.partitionBy("doc_id").orderBy("first_word", F.desc("length"), "template")
     return (
-        matches.withColumn("in_place", F.when(is_body, in_place))
-        .repartition("doc_id")
+        matches.repartition("doc_id")
         .withColumn("best", F.max("in_place").over(shifts))
         .where(~is_body | (F.col("in_place") == F.col("best")))
-        .withColumn("best", F.max("surplus").over(variants))
+        .withColumn("begins", F.when(is_body & _is_new(is_body, in_order), F.col("first_word")))
+        .withColumn("body", F.max("begins").over(in_order))
+        .withColumn("best", F.max("surplus").over(Window.partitionBy("doc_id", "body")))
         .where(~is_body | (F.col("surplus") == F.col("best")))
     )
 
 
+def _is_new(counts: Column, in_order: WindowSpec) -> Column:
+    """Whether the middle of a match lies beyond all earlier ones that count."""
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.when(counts, F.expr("first_word + length"))).over(earlier)
+    return F.coalesce(F.expr("first_word + length / 2") > reached, F.lit(True))
+
+
 def _best_at_each_place(matches: DataFrame, min_containment: float) -> DataFrame:
     """A match whose middle lies inside an earlier one is at the same place as that one."""
-    length, good = F.size("template"), F.col("containment") >= min_containment
+    length, good = F.col("length"), F.col("containment") >= min_containment
     in_order = Window.partitionBy("doc_id").orderBy("first_word", length.desc(), "license")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.max(F.when(good, F.col("first_word") + length)).over(earlier)
-    is_new = F.coalesce(F.col("first_word") + length / 2 > reached, F.lit(True))
     best_first = Window.partitionBy("doc_id", "notice").orderBy(
         F.desc("surplus"), F.desc("containment"), length.desc(), "license", "first_word"
     )
     return (
-        matches.withColumn("begins", F.when(is_new, F.col("first_word")))
+        matches.withColumn("begins", F.when(_is_new(good, in_order), F.col("first_word")))
         .where(good)
         .withColumn("notice", F.max("begins").over(in_order))
         .withColumn("rank", F.row_number().over(best_first))

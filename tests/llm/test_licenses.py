@@ -2,13 +2,19 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
 from footfall.errors import BadRequestError
 from footfall.llm import queries
 from footfall.llm.license_notices import NOTICES
-from footfall.llm.licenses import collision_probability, find_notices, licenses_by_document
+from footfall.llm.licenses import (
+    MIN_BODY_WORDS,
+    collision_probability,
+    find_notices,
+    licenses_by_document,
+)
 from tests.builders import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored_rows
 
@@ -98,7 +104,7 @@ def test_edited_templates_are_found_exactly_if_enough_is_left(spark):
     cases = [(name, text) for name, [text] in templates.items() for _ in range(40)]
     texts = [f"{prose(rng, 30)} {edited(rng, text, rng.randint(0, 9))} x" for _, text in cases]
     shares = [(n, name, containment(text, texts[n])) for n, (name, text) in enumerate(cases)]
-    notices = find_notices(documents(spark, enumerate(texts)), templates, chars_per_pass=700)
+    notices = find_notices(documents(spark, enumerate(texts)), templates, bytes_per_pass=300_000)
     expected = [row for row in shares if row[2] >= 0.8]
     assert rows_of(notices, "doc_id", "license", "containment") == expected != shares
 
@@ -133,3 +139,52 @@ def test_whole_licence_texts_are_told_apart_and_leave_the_notices_beside_them(sp
         for n, (name, body) in enumerate(bodies.items())
         for notice in [(0, "All-Rights-Reserved"), (3, name), (len(words_of(body)) + 4, "MIT")]
     ]
+
+
+def by_sliding_every_template(text, templates):
+    """The licence of each notice: the best template of each run of overlapping matches."""
+    shingles, matches = list(pairwise(words_of(text))), []
+    for name, length, wanted in templates:
+        if len(wanted.intersection(shingles)) < 0.8 * len(wanted):
+            continue
+        for start in range(len(shingles)):
+            share = len(wanted.intersection(shingles[start:][: length - 1])) / len(wanted)
+            if share >= 0.8 and shingles[start] in wanted:
+                matches.append((start, length, share, name))
+    notices, reached = [], -1
+    for start, length, share, name in sorted(matches):
+        if start + length / 2 > reached:
+            notices.append([])
+        notices[-1].append((-share, -length, name))
+        reached = max(reached, start + length)
+    return [min(notice)[2] for notice in notices]
+
+
+def test_the_query_equals_a_containment_scan_without_any_index(spark, sample_dir):
+    worded = [(name, words_of(text)) for name, texts in NOTICES.items() for text in texts]
+    templates = [(name, len(words), set(pairwise(words))) for name, words in worded]
+    expected = []
+    for doc_id, text in sorted(stored_rows(sample_dir, "documents", "doc_id", "text")):
+        names = by_sliding_every_template(text, templates)
+        expected.append((doc_id, ",".join(sorted(set(names))), len(names)))
+    assert rows_of(queries.licenses(spark, sample_dir)) == expected
+
+
+def test_a_body_outranks_the_licences_that_it_mentions_even_when_it_is_edited(spark):
+    rng = random.Random(4)
+    bodies = [(name, texts[-1]) for name, texts in NOTICES.items()]
+    bodies = [(name, text) for name, text in bodies if len(words_of(text)) >= MIN_BODY_WORDS]
+    assert {"Apache-2.0", "GPL-3.0", "MIT", "MPL-1.1", "MPL-2.0"} <= dict(bodies).keys()
+    bodies += [(name, edited(rng, text, len(text.split()) // 30)) for name, text in bodies]
+    texts = [f"CC BY 4.0 {text} {prose(rng, 30)} under the BSD License" for _, text in bodies]
+    found = licenses_by_document(documents(spark, enumerate(texts)))
+    names = [sorted([name, "BSD", "CC-BY-4.0"]) for name, _ in bodies]
+    assert rows_of(found) == [(n, own, 3) for n, own in enumerate(names)]
+
+
+def test_the_index_is_measured_and_takes_one_pass_for_all_known_licences(spark, sample_dir):
+    def passes(**settings):
+        notices = find_notices(queries.read_table(spark, sample_dir, "documents"), **settings)
+        return plan_of(notices).count("documents.parquet")
+
+    assert passes() == passes(bytes_per_pass=6 << 20) == 1 < passes(bytes_per_pass=2 << 20)
