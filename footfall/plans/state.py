@@ -168,6 +168,11 @@ def take_over_states(warehouse: Warehouse, lines: dict[StateKind, DataFrame], da
     adopt_states(warehouse, states, day)
 
 
+def adopt_state_files(warehouse: Warehouse, paths: dict[StateKind, str], day: date) -> None:
+    """``take_over_states`` from text files or folders."""
+    take_over_states(warehouse, read_state_files(warehouse.spark, paths), day)
+
+
 def read_state_files(
     spark: SparkSession, paths: dict[StateKind, str]
 ) -> dict[StateKind, DataFrame]:

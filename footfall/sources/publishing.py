@@ -68,15 +68,11 @@ def restore_interrupted(root: Location) -> None:
             _close(aside)
 
 
-def replaced_for_good(replaced: Location) -> list[Location]:
-    """What a ``_replaced`` folder holds, except where a stopped swap has left the only copy."""
+def awaits_recovery(replaced: Location) -> bool:
+    """Whether a stopped swap has left the only copy of something in a ``_replaced`` folder."""
     root = replaced.at(replaced.uri.rpartition("/")[0])
-    return [
-        aside
-        for aside in replaced.children()
-        if not aside.name.endswith(_PENDING)
-        or all((root / folder.name).exists() for folder in aside.children())
-    ]
+    pending = (aside for aside in replaced.children() if aside.name.endswith(_PENDING))
+    return any(not (root / each.name).exists() for aside in pending for each in aside.children())
 
 
 def _swap(change: Replacement, draft: Location) -> None:

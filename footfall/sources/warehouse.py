@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import filterfalse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from footfall.schema import EVENT_COLUMNS, QUARANTINE_COLUMNS, STATES, StateKind
 from footfall.sources.erasure_list import ErasureList
 from footfall.sources.landing import DONE_NOTES_FOLDER
 from footfall.sources.live_table import superseded
-from footfall.sources.publishing import REPLACED_FOLDER, replaced_for_good
+from footfall.sources.publishing import REPLACED_FOLDER, awaits_recovery
 from footfall.sources.tables import DailyTable, ReportTable, Snapshots
 
 
@@ -149,7 +150,7 @@ class Warehouse:
         """What housekeeping may delete: replaced output, and old versions of states and streams."""
         tables = ("*", "*/*", "imports/*/*", "live/*/*")
         found = ((self.root / pattern / REPLACED_FOLDER).matches() for pattern in tables)
-        replaced = [replaced_for_good(folder) for folders in found for folder in folders]
+        replaced = [filterfalse(awaits_recovery, folders) for folders in found]
         surplus = [self.snapshots(kind).surplus() for kind in STATES]
         jobs = (self.root / "live").children()
         live = [superseded(table) for job in jobs for table in job.children()]
