@@ -95,7 +95,9 @@ def test_work_does_not_grow_with_the_square_of_a_crowd(spark, monkeypatch, own_w
         rows = [(n, f"{passage} {prose(rng, own_words)}") for n in range(count)]
         groups = near_duplicate_groups(documents(spark, rows), tile_side=32)
         assert groups.where("kept").count() == count
-        assert max(work[-1]) <= count, work
+    # Small buckets are compared directly. Four times the crowd may cost four times that, or a row
+    # for each document if there were none.
+    assert all(large <= 4 * max(small, 500) for small, large in zip(*work)), work
 
 
 def test_the_threshold_is_inclusive_and_odd_ids_have_a_result(spark):
