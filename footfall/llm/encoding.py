@@ -143,7 +143,10 @@ class WorkerEncoder:
         self._definition = definition
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._encoder.encode(texts)
+        encoded = self._encoder.encode(texts)
+        # Arrow would otherwise keep each outgrown copy of the known words.
+        pa.default_memory_pool().release_unused()
+        return encoded
 
     @cached_property
     def _encoder(self) -> Encoder:

@@ -150,7 +150,11 @@ def run_digests(docs: DataFrame) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then read their turns and their masked text back from the output."""
+    """Format conversations, then read their turns and their masked text back from the output.
+
+    Nulls, ties and repeated rows are treated as by ``format_conversations``, and no turns give no
+    rows. A digest is sequential, so here a whole conversation must fit into one value.
+    """
     rows = chat.in_segments(turns)
     segments = F.count_distinct("segment", "part").alias("segments")
     long_ones = materialize(rows.groupBy("conv_id").agg(segments).where("segments > 1"), "chats")
@@ -172,7 +176,10 @@ def training_mix(docs: DataFrame) -> Mix:
 
 
 def token_file_index(
-    docs: DataFrame, folder: object = None, tokenizer_dir: Path | str | None = None
+    docs: DataFrame,
+    folder: object = None,
+    tokenizer_dir: Path | str | None = None,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Write token files, and read each document's place and checksum back from them.
 
@@ -180,7 +187,8 @@ def token_file_index(
     the environment variable ``TOKENIZER_DIR``.
     """
     folder = folder or work_folder(docs.sparkSession, "tokens")
-    write_token_files(docs, folder, _tokenizer_file(TOKENIZER_NAME, tokenizer_dir), END_ID)
+    tokenizer_file = _tokenizer_file(TOKENIZER_NAME, tokenizer_dir)
+    write_token_files(docs, folder, tokenizer_file, END_ID, keep_order=keep_order)
     return read_documents(docs.sparkSession, folder).selectExpr(
         "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )

@@ -26,19 +26,20 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import LocalFileSystem
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from footfall.errors import BadRequestError
 from footfall.llm.arrays import Batches, binary_array, shards, utf8
-from footfall.llm.encoding import Encoder
+from footfall.llm.encoding import WorkerEncoder
+from footfall.llm.segments import as_stored, by_id, each_segment
 from footfall.llm.workspace import shuffle_partitions, workspace
 from footfall.runtime.location import Location
 from footfall.runtime.task_files import file_system_of
 
 _MANIFEST = "manifest"
-_FILE_SCHEMA = "part int, name string, n_tokens long, n_sequences long"
+_FILE_SCHEMA = "name string, n_tokens long, n_sequences long"
 _SEQUENCES_PER_BATCH = 256
 _SHARD_BYTES = 2 << 20
 
@@ -56,13 +57,19 @@ def write_token_files(
     tokenizer_file: Path | str,
     end_id: int,
     sequence_length: int = 2048,
-    text_bytes_per_file: int = 160 << 20,
+    text_bytes_per_file: int = 64 << 20,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Encode the rows of ``doc_id, text`` into a new folder, in order of id, each with ``end_id``.
 
+    The order is cut by cumulative size, so no file holds more than ``text_bytes_per_file`` and one
+    document. With ``keep_order`` the rows instead stay in the order in which they are stored, as
+    after a mix. Then nothing is shuffled, and each split of the input becomes a file.
+
     Returns the manifest: ``part, name, n_tokens, n_sequences, first_token, first_sequence``.
     A null text is empty, so it gives only the end id. Rows without an id come first. Rows that
-    share an id are all written, in an order that their texts fix. No rows give no files.
+    share an id are all written, in an order that their texts fix. No rows give no files. A text and
+    its ids must fit a task's memory.
     """
     spark = docs.sparkSession
     target = Location.of(spark, folder).qualified()
@@ -72,32 +79,27 @@ def write_token_files(
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     greatest_id = max(end_id, *tokenizer.get_vocab().values())
     layout = _Layout(sequence_length, end_id, np.uint16 if greatest_id < 1 << 16 else np.uint32)
-    definition = spark.sparkContext.broadcast(tokenizer.to_str())
+    encoder = spark.sparkContext.broadcast(WorkerEncoder(tokenizer.to_str()))
+    write = partial(_write_files, folder=target.uri, encoder=encoder, layout=layout)
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
-    size = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    parts = max(size // text_bytes_per_file + 1, spark.sparkContext.defaultParallelism)
-    write = partial(_write_file, folder=target.uri, definition=definition, layout=layout)
-    written = (
-        texts.withColumn("tiebreak", F.xxhash64("data"))
-        .repartitionByRange(parts, "doc_id", "tiebreak")
-        .sortWithinPartitions("doc_id", "tiebreak")
-        .mapInArrow(write, _FILE_SCHEMA)
-    )
-    # The manifest has one row per task, so a single window over it is small.
-    so_far = Window.orderBy("part")
-    firsts = {
-        "first_token": F.sum("n_tokens").over(so_far) - F.col("n_tokens"),
-        "first_sequence": F.sum("n_sequences").over(so_far) - F.col("n_sequences"),
-    }
     with workspace(spark, "token-files") as space:
-        (target / _MANIFEST).save(space.table(written).withColumns(firsts))
+        rows = as_stored(texts) if keep_order else by_id(texts, text_bytes_per_file, space)
+        written = space.table(rows.mapInArrow(write, f"segment string, {_FILE_SCHEMA}"))
+        # The manifest has one row per file, so a single window over it is small.
+        manifest = written.selectExpr(
+            "row_number() OVER (ORDER BY segment) - 1 AS part",
+            "* EXCEPT (segment)",
+            "sum(n_tokens) OVER (ORDER BY segment) - n_tokens AS first_token",
+            "sum(n_sequences) OVER (ORDER BY segment) - n_sequences AS first_sequence",
+        )
+        (target / _MANIFEST).save(manifest)
     return read_manifest(spark, target)
 
 
 def read_manifest(spark: SparkSession, folder: object) -> DataFrame:
     """The files of a folder, as ``write_token_files`` returned them."""
-    schema = f"{_FILE_SCHEMA}, first_token long, first_sequence long"
+    schema = f"part int, {_FILE_SCHEMA}, first_token long, first_sequence long"
     return spark.read.schema(schema).parquet((Location.of(spark, folder) / _MANIFEST).literal)
 
 
@@ -136,27 +138,27 @@ class TokenFile:
         return map(self._reader.get_batch, range(self._reader.num_record_batches))
 
 
-def _write_file(batches: Batches, folder: str, definition: Broadcast, layout: _Layout) -> Batches:
-    sequences = _sequence_batches(shards(batches, "data", _SHARD_BYTES), definition.value, layout)
-    first = next(sequences, None)
-    if first is None:
-        return
-    part = TaskContext.get().partitionId()
-    name, n_tokens, n_sequences = f"tokens-{part:06d}-{uuid4().hex}.arrow", 0, 0
-    files, path = file_system_of(f"{folder}/{name}")
-    with files.open_output_stream(path) as sink, pa.ipc.new_file(sink, first.schema) as writer:
-        for batch in chain([first], sequences):
-            writer.write_batch(batch)
-            n_tokens += batch["attention_mask"].flatten().true_count
-            n_sequences += len(batch)
+def _write_files(batches: Batches, folder: str, encoder: Broadcast, layout: _Layout) -> Batches:
+    for segment, own in each_segment(batches):
+        sequences = _sequence_batches(shards(own, "data", _SHARD_BYTES), encoder.value, layout)
+        first, n_tokens, n_sequences = next(sequences), 0, 0
+        name = f"tokens-{TaskContext.get().partitionId():06d}-{uuid4().hex}.arrow"
+        files, path = file_system_of(f"{folder}/{name}")
+        with files.open_output_stream(path) as sink, pa.ipc.new_file(sink, first.schema) as writer:
+            for batch in chain([first], sequences):
+                writer.write_batch(batch)
+                n_tokens += batch["attention_mask"].flatten().true_count
+                n_sequences += len(batch)
+        row = [[segment], [name], [n_tokens], [n_sequences]]
+        yield pa.record_batch(row, ["segment", "name", "n_tokens", "n_sequences"])
     pa.default_memory_pool().release_unused()
-    row = [pa.array([part], pa.int32()), [name], [n_tokens], [n_sequences]]
-    yield pa.record_batch(row, ["part", "name", "n_tokens", "n_sequences"])
 
 
-def _sequence_batches(texts: Batches, definition: str, layout: _Layout) -> Iterator[pa.RecordBatch]:
+def _sequence_batches(
+    texts: Batches, encoder: WorkerEncoder, layout: _Layout
+) -> Iterator[pa.RecordBatch]:
     """Full batches of sequences as the texts fill them, and then what is left."""
-    encoder, batch_tokens = Encoder(definition), _SEQUENCES_PER_BATCH * layout.sequence_length
+    batch_tokens = _SEQUENCES_PER_BATCH * layout.sequence_length
     ids, starts, doc_ids = np.empty(0, layout.id_type), np.empty(0, int), pa.array([], pa.int64())
     for shard in texts:
         encoded, offsets = encoder.encode(shard["data"])

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import os
 import random
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -92,3 +93,36 @@ def test_sequences_are_equally_long_and_read_without_copying(spark, tmp_path):
     assert read_documents(spark, folder).count() == len(texts)
     with pytest.raises(BadRequestError, match="already"):
         write_token_files(docs, folder, tokenizer_file(name), queries.END_ID)
+
+
+@pytest.mark.parametrize("long_ids", [range(200, 240), [None] * 40], ids=["a range", "copies"])
+def test_files_are_even_though_the_long_texts_lie_together(spark, tmp_path, long_ids):
+    short = [(n, "so " * 3) for n in (*range(200), *range(240, 1000))]
+    rows = [*short, *((n, "to " * 1000) for n in long_ids)]
+    docs, limit = documents(spark, rows), 9000
+    manifest = write_token_files(docs, tmp_path, tokenizer_file(), 1, text_bytes_per_file=limit)
+    assert max(rows_of(manifest, "n_tokens")) <= (limit // 3 * 1.2 + 1001,)
+    stored = read_documents(spark, tmp_path)
+    index = stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS size", "crc32(ids) AS crc")
+    assert rows_of(index) == expected_index(rows)
+
+
+def test_texts_that_share_an_id_come_in_an_order_that_partitions_do_not_change(spark):
+    docs = documents(spark, [(1, "a"), *((2, "b " * n) for n in range(9)), (3, "c")])
+    one, other = (rows_of(queries.token_file_index(docs.repartition(n))) for n in (1, 5))
+    assert one == other
+    assert sorted(row[2] for row in one if row[0] == 2) == list(range(1, 10))
+
+
+def test_the_stored_order_can_be_kept(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    rng, doc_ids = random.Random(1), random.Random(2).sample(range(900), 900)
+    for number, (start, end) in enumerate(pairwise([0, 5, 700, 710, 900]), 99_998):
+        own = {"doc_id": doc_ids[start:end], "text": [prose(rng, 20) for _ in range(start, end)]}
+        pq.write_table(pa.table(own), tmp_path / f"part-{number}.parquet", row_group_size=50)
+    stored = session.read.parquet(str(tmp_path))
+    for docs, expected in ((stored, doc_ids), (stored.orderBy(-stored.doc_id), range(899, -1, -1))):
+        index = queries.token_file_index(docs, keep_order=True)
+        assert [doc_id for _, doc_id in rows_of(index, "start", "doc_id")] == list(expected)
