@@ -1,7 +1,8 @@
 """From raw documents to token files: filter by language, deduplicate, decontaminate, mix, encode.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``, extra ones included. Each reads whole texts,
+and an empty table passes through all of them.
 """
 
 from __future__ import annotations
@@ -16,30 +17,48 @@ from footfall.llm.workspace import workspace
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters or no clear language."""
+    """Drop documents that have no letters, as null and empty ones, or no clear language.
+
+    Languages are learned from the labelled documents, and a corpus without any is refused. A tie
+    between languages is not clear. Only the text decides, so repeated rows stay or go together.
+    """
     return keep_identified(docs, language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word shingles, a similarity of 0.8."""
+    """Keep one document of each group of near copies: five-word shingles, a similarity of 0.8.
+
+    The least id of a group stays, with all rows that repeat it. Rows without an id or without words
+    are linked with nothing and stay.
+    """
     return without_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.
+
+    Null and empty texts hold none. Only the text decides, so repeated rows stay or go together.
+    """
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that the sources have their target weights."""
+    """Repeat or leave out whole documents so that the sources have their target weights.
+
+    The rows come in the order of the schedule. Texts without words are left out, a null source is a
+    source, and repeated rows and those without an id count like any other.
+    """
     return training_mix(docs).whole_documents(docs)
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None
 ) -> DataFrame:
-    """Write the token files, and return where each document lies in them."""
-    return token_file_index(docs, token_folder)
+    """Write the token files in the order of the rows, and return where each lies in them.
+
+    Every row is written, whatever its id. A null or empty text gives only the end id.
+    """
+    return token_file_index(docs, token_folder, keep_order=True)
 
 
 STAGES = [

@@ -31,7 +31,11 @@ _SHARD_BYTES = 4 << 20
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """Learn from all rows of ``text, lang`` that have a language and a letter."""
+    """Learn from all rows of ``text, lang`` that have a language and a letter.
+
+    Repeated rows count each time. No such rows give a model without languages, and more than
+    ``MAX_LANGUAGES`` are refused.
+    """
     if labelled.agg(F.count_distinct("lang")).first()[0] > MAX_LANGUAGES:
         raise BadRequestError(f"a model tells at most {MAX_LANGUAGES} languages apart")
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -51,8 +55,9 @@ def identify_languages(
 
     Only the text counts, so null ids and repeated rows need no rule. ``score`` is 1 minus the ratio
     of the best loss to the second best; below ``min_score`` the text is ``ambiguous``. A tie goes
-    to the language that sorts first. Null texts and those without a letter are ``und`` with a
-    score of 0, as are all texts if the model has learned no language.
+    to the language that sorts first. Null texts and those without a letter are ``und`` with a score
+    of 0, as are all texts if the model has learned no language. A long text is read in stretches,
+    and only has to fit a task's memory a few times.
     """
     judged = _judged(docs.select("doc_id", "text"), model, ["doc_id"])
     ambiguous = (F.col("score") < min_score).alias("ambiguous")
@@ -62,7 +67,12 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows that are neither ``und`` nor ambiguous, with all their columns."""
+    """The rows that are neither ``und`` nor ambiguous, with all their columns.
+
+    A model without languages would drop every row, so it is refused if any text has a letter.
+    """
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise BadRequestError("the model has learned no language, as no text had a label")
     clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return _judged(docs, model, docs.columns).where(clear).select("document.*")
 

@@ -30,6 +30,7 @@ MAX_SOURCES = 1_000_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SPACED_WORD = rf"[\x20\x09-\x0D]*+{_WORD}[\x20\x09-\x0D]*"
+_TIMES = "int(round(try_divide(sum(taken), sum(size))))"
 _CUT_COLUMNS = ("slot", "offset", "text")
 _SHUFFLE_BUCKET_BITS = 12
 _SLOTS_PER_STRETCH = 1 << 16
@@ -55,16 +56,30 @@ class Mix:
         return self.documents.join(taken, "row", "left").fillna({"taken": 0})
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
-        """The mixed rows with all their columns, each as often as it is taken, to the nearest."""
-        times = (
-            self.usage()
-            .where("size > 0")
-            .groupBy("doc_id", "text_hash")
-            .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
+        """The mixed rows with all their columns, in the order of the schedule.
+
+        A row comes once for each epoch that takes at least half of it, where its first piece is.
+        Rows that agree in id, source and text stay together, and come equally often.
+        """
+        identity = ["doc_id", "text_hash"]
+        sizes = self.documents.groupBy(*identity).agg(F.sum("size").alias("size"))
+        readings = (
+            self.pieces.join(self.documents.select("row", "text_hash"), "row")
+            .groupBy(*identity, "epoch")
+            .agg(F.sum("words").alias("taken"), F.min(F.struct("slot", "offset")).alias("place"))
+        )
+        places = (
+            readings.unionByName(sizes, allowMissingColumns=True)
+            .groupBy(*identity)
+            .agg(F.expr(f"slice(sort_array(collect_list(place)), 1, {_TIMES}) AS places"))
         )
         keyed = docs.select(*_identity(), F.struct("*").alias("document"))
-        same = [keyed[name].eqNullSafe(times[name]) for name in ("doc_id", "text_hash")]
-        return keyed.join(times, same).select(F.inline(F.array_repeat("document", F.col("times"))))
+        return (
+            keyed.join(places, [keyed[name].eqNullSafe(places[name]) for name in identity])
+            .select("document", F.explode("places").alias("place"))
+            .orderBy("place.slot", "place.offset")
+            .select("document.*")
+        )
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The mixed text, cut from the rows that were mixed: ``slot, source, doc_ids, texts``.
@@ -106,8 +121,9 @@ def mix_sources(
     sources share ``budget`` times the size of the corpus, but none is read over ``max_epochs``
     times. Each gives its target to the nearest word, and the same input gives the same mix.
 
-    A null source is a source. Null and blank texts have size 0 and are never taken. Every row is
-    a document, whatever its id. More than ``MAX_SOURCES`` sources are refused.
+    A null source is a source. Null and blank texts have size 0 and are never taken. Every row is a
+    document, whatever its id. Texts are only measured, so they may have any length. More than
+    ``MAX_SOURCES`` sources are refused.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")

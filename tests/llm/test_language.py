@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import combinations
 from zlib import crc32
 
@@ -8,8 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.errors import BadRequestError
 from footfall.llm import queries
-from footfall.llm.language import fit_languages, identify_languages, keep_identified
+from footfall.llm.language import (
+    MAX_LANGUAGES,
+    MIN_SCORE,
+    fit_languages,
+    identify_languages,
+    keep_identified,
+)
 from footfall.llm.language_codes import LanguageModel, codewords_for
 from tests.builders import rows_of
 from tests.llm.corpus import documents, prose, stored_rows, table
@@ -81,3 +89,23 @@ def test_codewords_correct_any_one_wrong_bit(count):
     model = LanguageModel([""] * count, codewords, np.empty(0), np.ones(codewords.shape))
     for flip in 1 - 2 * np.eye(codewords.shape[1]):
         assert model.decode(codewords * flip)[0].tolist() == list(range(count))
+
+
+def test_decoding_equals_adding_up_each_bit_of_each_codeword(spark, model):
+    def loss(margins, codeword, trust):
+        misses = (1 - bit * max(-1, min(margin, 1)) for margin, bit in zip(margins, codeword))
+        return sum(weight * miss for weight, miss in zip(trust, misses)) / sum(trust)
+
+    rng = random.Random(4)
+    texts = [prose(rng, 8, "".join(rng.sample(list(ALPHABETS.values()), 2))) for _ in range(100)]
+    predicted = rows_of(identify_languages(documents(spark, enumerate(texts)), model))
+    for text, (_, language, score, ambiguous) in zip(texts, predicted, strict=True):
+        losses = map(partial(loss, model.margins(text.encode())), model.codewords, model.trust)
+        (best, nearest), (second, _), *_ = sorted(zip(losses, model.languages))
+        assert (language, score) == (nearest, pytest.approx(1 - best / second))
+        assert ambiguous == (score < MIN_SCORE)
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(BadRequestError, match="at most"):
+        fit_languages(labelled(spark, [("text", f"l{n}") for n in range(MAX_LANGUAGES + 1)]))

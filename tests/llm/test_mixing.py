@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
+from itertools import batched
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
-from footfall.llm import queries
-from footfall.llm.mixing import capped_shares, mix_sources
+from footfall.errors import BadRequestError
+from footfall.llm import mixing, queries
+from footfall.llm.mixing import capped_shares, golden_step, mix_sources
 from footfall.runtime.scratch import materialize
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, stored_rows, table
@@ -127,3 +130,33 @@ def test_a_corpus_without_words(spark, rows):
     mix = queries.training_mix(docs)
     assert rows_of(mix.usage(), "size", "target", "taken") == [(0, 0.0, 0)] * len(rows)
     assert rows_of(mix.blocks(docs)) == []
+
+
+def test_the_pieces_equal_dealing_out_blocks_slot_by_slot(spark):
+    rng, block = random.Random(3), 16
+    docs = sourced(spark, [(n, "w " * rng.randint(1, 40), rng.choice("aab")) for n in range(200)])
+    mix = mix_sources(docs, lambda names: [1, 1], budget=1.2, block_words=block)
+    draws = (f"xxhash64(doc_id, text_hash, {epoch}L, 0) AS draw{epoch}" for epoch in (0, 1))
+    rows = mix.documents.selectExpr("*", *draws).collect()
+
+    blocks = []
+    for source in "ab":
+        own = [row for row in rows if row.source == source]
+        shuffled = [row for n in (0, 1) for row in sorted(own, key=itemgetter(f"draw{n}"))]
+        words = [(row.doc_id, place) for row in shuffled for place in range(row.size)]
+        blocks.append(list(batched(words[: int(own[0].target + 0.5)], block)))
+    owners = [number for number, own in enumerate(blocks) for _ in own]
+    points = (slot * golden_step(len(owners)) % len(owners) for slot in range(len(owners)))
+    expected = [word for point in points for word in blocks[owners[point]].pop(0)]
+
+    pieces = rows_of(mix.pieces, "slot", "offset", "doc_id", "first_word", "words")
+    assert [(d, first + n) for _, _, d, first, words in pieces for n in range(words)] == expected
+    whole = [row.doc_id for row in mix.whole_documents(docs).collect()]
+    begun = iter(doc_id for doc_id, place in expected if place == 0)
+    assert all(doc_id in begun for doc_id in whole)
+
+
+def test_too_many_sources_are_refused(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 5)
+    with pytest.raises(BadRequestError, match="at most 5 sources"):
+        mix_sources(docs, weigh)

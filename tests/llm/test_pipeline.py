@@ -1,8 +1,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import pairwise
+
+import pytest
 
 import corpus_pipeline
+from footfall.errors import BadRequestError
 from footfall.llm.queries import read_table
 from footfall.runtime.scratch import materialize
 from tests.builders import rows_of
@@ -47,3 +52,51 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, store(spark, tmp_path, [], []))) == []
+
+
+def test_every_stretch_of_the_token_files_has_the_target_weights(spark, tmp_path):
+    rng = random.Random(2)
+    sources = ["s0", "s0", "s0", "s1", "s2", "s2"]
+    docs = [(n, prose(rng, 512, LETTERS["aa"]), "aa", sources[n // 200], 0) for n in range(1200)]
+    folder = store(spark, tmp_path, docs, [])
+    mixed = corpus_pipeline.mix(spark, read_table(spark, folder, "documents"), folder)
+    index = corpus_pipeline.write_tokens(spark, materialize(mixed, "stage"), folder)
+    order = [doc_id for _, doc_id in rows_of(index, "start", "doc_id")]
+
+    assert len(order) == 1800
+    assert sum(one == other for one, other in pairwise(order)) <= 3
+    for start in range(0, 1560, 40):
+        shares = Counter(docs[doc_id][3] for doc_id in order[start : start + 240])
+        assert shares == pytest.approx({"s0": 120, "s1": 40, "s2": 80}, abs=16)
+
+
+def test_a_corpus_without_labels_is_refused_rather_than_emptied(spark):
+    docs = table(spark, [(1, "some words", None, "s0", 0)], DOCUMENTS)
+    with pytest.raises(BadRequestError, match="no language"):
+        corpus_pipeline.identify_language(spark, docs, "")
+
+
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        ("language_id", [None, 3, 4, 4, 5]),
+        ("near_dedup", [None, 1, 2, 3, 4, 4]),
+        ("decontamination", [None, 1, 2, 4, 4, 5]),
+        ("source_mix", [None, None, 3, 4, 4, 4, 4, 5, 5]),
+        ("token_files", [None, 1, 2, 3, 4, 4, 5]),
+    ],
+)
+def test_each_stage_has_a_result_for_odd_rows(spark, tmp_path, stage, expected):
+    rng = random.Random(3)
+    short, long_text = (prose(rng, size, LETTERS["aa"]) for size in (40, 150_000))
+    docs = [
+        (None, short, "aa", None, None),
+        (1, None, None, None, None),
+        (2, "", "aa", "s0", 0),
+        (3, long_text, "aa", "s0", 0),
+        *[(4, short, "aa", "s1", 0)] * 2,
+        (5, short, "aa", "s1", 0),
+    ]
+    folder = store(spark, tmp_path, docs, [(1, long_text[-200:]), (None, None)])
+    result = dict(corpus_pipeline.STAGES)[stage](spark, table(spark, docs, DOCUMENTS), folder)
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == expected
