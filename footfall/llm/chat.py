@@ -37,7 +37,8 @@ def format_conversations(
     that goes on with the message of the row before has its role in a further column, ``open_role``.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text,
-    repeated rows all appear, and rows without a ``conv_id`` form one conversation.
+    repeated rows all appear, and rows without a ``conv_id`` form one conversation. A turn is never
+    cut, so a row's text must stay below Spark's limit of 2 GB for a value.
     """
     return format_segments(in_segments(turns, turns_per_segment), trained_role)
 

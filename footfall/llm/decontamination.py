@@ -58,8 +58,9 @@ def find_contamination(
     ``clean_text`` is the text without the spans, or null if there are none.
 
     A benchmark over ``bytes_per_pass`` is broadcast in parts, with a pass over the corpus for each.
-    Null and blank texts have no words. Ids of documents are only handed through, so repeated
-    rows get the same answer. Items that share an id count once, and a null one is listed as "".
+    Null and blank texts have no words. Ids of documents are only handed through, so repeated rows
+    get the same answer. Items that share an id count once, and a null one is listed as "". A text
+    is indexed whole, so its suffix array must fit a task's memory.
     """
     found = _scan(docs.select("doc_id", "text"), ["doc_id"], benchmark, window, bytes_per_pass)
     n_hit = F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end_word - span.first_word)")

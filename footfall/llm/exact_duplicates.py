@@ -39,8 +39,9 @@ def exact_duplicate_groups(docs: DataFrame, id_bytes: int = 16) -> DataFrame:
 
     Texts are equal if they are identical once each run of ASCII white space is a single space;
     ``text_sha256`` is the digest of that form. Null counts as empty. Of equal texts the row with
-    the least id is ``kept``. Repeated rows each count and get the same answer. A row without an
-    id is kept only if no equal text has one.
+    the least id is ``kept``. Repeated rows each count and get the same answer. A row without an id
+    is kept only if no equal text has one. A long text travels in chunks, and only has to fit the
+    memory of the task that cuts it.
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
     with workspace(docs.sparkSession, "exact-duplicates") as space:

@@ -23,12 +23,10 @@ from pyspark.sql import functions as F
 from footfall.errors import BadRequestError
 from footfall.llm.arrays import (
     Batches,
-    binary_array,
     chained_hash,
-    flat_bytes,
-    is_space,
     offsets_of,
     shards,
+    split_words,
     utf8,
     word_bounds,
 )
@@ -88,11 +86,7 @@ def strongest_run(runs: Column) -> Column:
 
 def _find(batches: Batches, rule: RunRule) -> Batches:
     for shard in shards(batches, "data", _SHARD_BYTES):
-        data, offsets = flat_bytes(shard["data"])
-        in_word = ~is_space(data)
-        starts, ends = word_bounds(in_word, offsets)
-        words = binary_array(data.compress(in_word), offsets_of(ends - starts))
-        first_words = np.searchsorted(starts, offsets)
+        words, first_words = split_words(shard["data"])
         symbols = words.dictionary_encode().indices.to_numpy()
 
         found, is_kept = [], np.ones(len(words), bool)

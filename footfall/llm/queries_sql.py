@@ -37,3 +37,43 @@ CONTAMINATION = f"""
            coalesce(n_items, 0) AS n_items, sha256(coalesce(item_ids, '')) AS items_sha256,
            item_ids IS NOT NULL AS contaminated
     FROM docs LEFT JOIN hits USING (doc_id)"""
+
+
+def _assigned(number: int) -> str:
+    """Each part's nearest entry of one generation of the codebooks, by trying all of them."""
+    return f"""
+    assigned{number} AS MATERIALIZED (
+        SELECT vec_id, label, part, entry, sum((x - y) * (x - y)) AS distance
+        FROM components JOIN books{number} USING (part, place)
+        GROUP BY vec_id, label, part, entry
+        QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1)"""
+
+
+def _moved(number: int) -> str:
+    return f"""{_assigned(number)},
+    books{number + 1} AS MATERIALIZED (
+        SELECT part, entry, place, coalesce(mean, y) AS y
+        FROM books{number} LEFT JOIN (
+            SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean
+            FROM assigned{number} JOIN components USING (vec_id, part) GROUP BY ALL)
+        USING (part, entry, place))"""
+
+
+VECTOR_CODES = f"""
+    WITH components AS MATERIALIZED (
+        SELECT *, place // width AS part
+        FROM (SELECT vec_id, label, len(embedding) // 16 AS width,
+                     unnest(range(len(embedding))) AS place,
+                     floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+              FROM embeddings
+              WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))),
+    books0 AS MATERIALIZED (
+        SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS y
+        FROM components QUALIFY entry < 64),
+    {_moved(0)}, {_moved(1)}, {_assigned(2)}
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+           sum(distance)::BIGINT AS error,
+           (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+           (SELECT sha256(string_agg(y, ',' ORDER BY part, entry, place)) FROM books2)
+               AS codebooks_sha256
+    FROM assigned2 GROUP BY vec_id, label"""

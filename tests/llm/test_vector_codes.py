@@ -11,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.errors import BadRequestError
-from footfall.llm import queries
+from footfall.llm import queries, queries_sql
 from footfall.llm.vector_codes import encode_vectors, nearest_entries, train_codebooks
 from tests.builders import rows_of
 from tests.llm.corpus import stored_rows, table
+from tests.sql_comparison import assert_matches_sql
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
@@ -68,9 +69,11 @@ def test_an_entry_exactly_at_the_bound_wins_by_its_lower_index():
     assert (nearest.tolist(), distance.tolist()) == ([0], [2])
 
 
-def test_the_query_equals_plain_loops(spark, sample_dir):
+def test_the_query_equals_plain_loops_and_its_sql(spark, sample_dir):
     rows = stored_rows(sample_dir, "embeddings", "vec_id", "embedding", "label")
-    assert rows_of(queries.vector_codes(spark, sample_dir)) == expected_codes(rows)
+    result = queries.vector_codes(spark, sample_dir)
+    assert rows_of(result) == expected_codes(rows)
+    assert_matches_sql(result, queries_sql.VECTOR_CODES, sample_dir)
 
 
 @pytest.mark.parametrize("count", [3, 150])
