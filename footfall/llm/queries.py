@@ -27,7 +27,7 @@ from footfall.llm.mixing import Mix, mix_sources
 from footfall.llm.near_duplicates import near_duplicate_groups
 from footfall.llm.packing import pack_documents, pieces_of
 from footfall.llm.periodic_runs import find_periodic_runs, strongest_run
-from footfall.llm.repeated_spans import remove_repeated_spans
+from footfall.llm.repeated_spans import count_repeated_words, remove_repeated_spans
 from footfall.llm.token_files import read_documents, write_token_files
 from footfall.llm.vector_codes import encode_vectors, train_codebooks
 from footfall.operators.skew import join_lookup
@@ -92,14 +92,20 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every repeated passage of 400 bytes is removed."""
-    return remove_repeated_spans(read_table(spark, data_dir, "documents")).selectExpr(
+    """What each document loses when every repeated passage of 400 bytes is removed.
+
+    Fifty words can be fewer bytes than that, so the words in such passages are counted as well.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    in_words = count_repeated_words(docs)
+    removed = remove_repeated_spans(docs).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    return removed.join(in_words, "doc_id", "left").fillna({"n_repeated_words": 0})
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,15 +20,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from footfall.errors import BadRequestError
 from footfall.llm.arrays import (
     Batches,
+    binary_array,
     flat_bytes,
     merged_spans,
     ranges,
-    run_heads,
     shards,
+    split_words,
     utf8,
     whole_groups,
     without_spans,
@@ -49,6 +51,7 @@ _RESULT_SCHEMA = (
 _SHARD_BYTES = 2 << 20
 _SORT_BYTES = 256 << 10
 _SLACK_DIVISOR = 7
+_CODE_BYTES = 3
 
 
 def remove_repeated_spans(
@@ -61,25 +64,54 @@ def remove_repeated_spans(
     from 0, ``end`` exclusive). ``kept`` is what is left, as bytes, since a cut may split a letter.
 
     A null text is empty. Every row counts as a text of its own, whatever its id, so repeated rows
-    are copies of each other. ``bucket_pieces`` is the size above which a bucket is crowded.
+    are copies of each other. ``bucket_pieces`` is the size above which a bucket is crowded. A long
+    text travels in pieces, and only has to fit the memory of the task that cuts it.
     """
-    if window < DIGIT_BYTES or bucket_pieces < 2 * window:
-        raise BadRequestError(f"a window has from {DIGIT_BYTES} bytes to half of bucket_pieces")
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data")).withColumns(
+    texts = _keyed_texts(docs)
+    with workspace(docs.sparkSession, "repeated-spans") as space:
+        spans = space.table(_repeats(texts, window, bucket_pieces, space))
+        return space.result(texts.join(spans, _ROW, "left").mapInArrow(_cut_out, _RESULT_SCHEMA))
+
+
+def count_repeated_words(docs: DataFrame, words: int = 50, bucket_pieces: int = 1024) -> DataFrame:
+    """``doc_id, n_repeated_words`` of the texts with ``words`` in a row that also start elsewhere.
+
+    This is the same sort with a threshold in words, which finds passages too short in bytes to be
+    removed, and those that differ in white space. Words are sorted by codes of three bytes, so a
+    passage may be taken for a word longer once in sixteen million times.
+
+    Null and short texts give no row. Rows that share an id add up, and those without one are only
+    matched against. A row that is repeated counts once, with all of its words.
+    """
+    texts = _keyed_texts(docs)
+    with workspace(docs.sparkSession, "repeated-words") as space:
+        coded = space.table(texts.mapInArrow(_coded_words, texts.schema))
+        spans = _repeats(coded, words * _CODE_BYTES, bucket_pieces, space)
+        counts = spans.mapInArrow(_count_words, "doc_id long, words long")
+        known = counts.join(coded.select("doc_id"), "doc_id", "left_semi")
+        return space.result(known.groupBy("doc_id").agg(F.sum("words").alias("n_repeated_words")))
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data")).withColumns(
         {"row_id": F.coalesce("doc_id", F.xxhash64("data")), "text_hash": F.hash("data")}
     )
+
+
+def _repeats(texts: DataFrame, window: int, bucket_pieces: int, space: Workspace) -> DataFrame:
+    """The ``ranges`` that repeated windows cover in each text that has any."""
+    if window < DIGIT_BYTES or bucket_pieces < 2 * window:
+        raise BadRequestError(f"a window has from {DIGIT_BYTES} bytes to half of bucket_pieces")
     slack = window * 3 // 4
-    with workspace(docs.sparkSession, "repeated-spans") as space:
-        pieces = space.table(_shared_pieces(texts, window, window - slack, space))
-        rows = _without_crowds(pieces, window, slack, bucket_pieces, space)
-        sorted_out = (
-            rows.where("bucket IS NOT NULL")
-            .repartition(shuffle_partitions(docs), "bucket")
-            .sortWithinPartitions("bucket")
-            .mapInArrow(partial(_sort_buckets, window=window), _PIECE_SCHEMA)
-        )
-        spans = space.table(_ranges_by_row(sorted_out.union(rows.where("bucket IS NULL"))))
-        return space.result(texts.join(spans, _ROW, "left").mapInArrow(_cut_out, _RESULT_SCHEMA))
+    pieces = space.table(_shared_pieces(texts, window, window - slack, space))
+    rows = _without_crowds(pieces, window, slack, bucket_pieces, space)
+    sorted_out = (
+        rows.where("bucket IS NOT NULL")
+        .repartition(shuffle_partitions(texts), "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(partial(_sort_buckets, window=window), _PIECE_SCHEMA)
+    )
+    return _ranges_by_row(sorted_out.union(rows.where("bucket IS NULL")))
 
 
 def _shared_pieces(texts: DataFrame, window: int, seed_bytes: int, space: Workspace) -> DataFrame:
@@ -213,6 +245,29 @@ def _cut_out(batches: Batches) -> Batches:
         )
 
 
+def _coded_words(batches: Batches) -> Batches:
+    """Replace each text by the codes of its words."""
+    for shard in shards(batches, "data", _SHARD_BYTES):
+        words, first_words = split_words(shard["data"])
+        words = words.dictionary_encode()
+        spellings = words.dictionary.to_numpy(zero_copy_only=False)
+        codes = np.fromiter(map(xxh32_intdigest, spellings), "<u4")[words.indices]
+        codes = codes.view(np.uint8).reshape(-1, 4)[:, :_CODE_BYTES].ravel()
+        coded = binary_array(codes, _CODE_BYTES * first_words)
+        yield shard.set_column(shard.schema.get_field_index("data"), "data", coded)
+
+
+def _count_words(batches: Batches) -> Batches:
+    """How many whole codes the ranges of each text cover."""
+    for batch in batches:
+        counts = []
+        for found in batch["ranges"]:
+            starts, ends = map(np.asarray, found.values.flatten())
+            starts, ends = merged_spans(-(-starts // _CODE_BYTES), ends // _CODE_BYTES)
+            counts.append((ends - starts).sum())
+        yield pa.record_batch({"doc_id": batch["row_id"], "words": pa.array(counts, pa.int64())})
+
+
 def _slices(
     batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.Array:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from footfall.llm import queries
-from footfall.llm.repeated_spans import remove_repeated_spans
+from footfall.llm.repeated_spans import count_repeated_words, remove_repeated_spans
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored_rows
 
@@ -27,6 +27,16 @@ def by_counting_every_window(rows, window):
         yield doc_id, len(text), list(zip(edges[::2], edges[1::2])), kept
 
 
+def by_counting_every_passage(rows, size):
+    """The number of words in repeated passages, by id."""
+    texts = [(text or "").encode().split() for _, text in rows]
+    hashes = [[hash(tuple(t[n : n + size])) for n in range(len(t) - size + 1)] for t in texts]
+    counts = Counter(value for own in hashes for value in own)
+    starts = ([n for n, value in enumerate(own) if counts[value] > 1] for own in hashes)
+    covered = (len({n + skip for n in own for skip in range(size)}) for own in starts)
+    return {doc_id: words for (doc_id, _), words in zip(rows, covered)}
+
+
 def assert_exact(spark, rows, window, **settings):
     result = remove_repeated_spans(documents(spark, rows), window, **settings)
     actual = [(d, n, [*map(tuple, spans)], bytes(kept)) for d, n, spans, kept in result.collect()]
@@ -35,8 +45,9 @@ def assert_exact(spark, rows, window, **settings):
 
 def test_the_query_equals_counting_every_window(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
+    words = by_counting_every_passage(rows, 50)
     expected = [
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), words[doc_id])
         for doc_id, size, spans, kept in by_counting_every_window(rows, 400)
     ]
     assert rows_of(queries.repeated_spans(spark, sample_dir)) == sorted(expected)
@@ -65,5 +76,24 @@ def test_crowded_buckets_are_split_without_losing_anything(spark, window):
     assert_exact(spark, list(enumerate(texts)), window, bucket_pieces=2 * window)
 
 
+def test_passages_of_short_words_are_counted_whatever_their_white_space(spark):
+    rng = random.Random(2)
+    enough, short, common, alone = (prose(rng, size) for size in (50, 49, 55, 60))
+    texts = [
+        *ODD_TEXTS,
+        *(f"{n} {passage} {n}" for passage in (enough, short) for n in range(2)),
+        *(f"{prose(rng, 9)} {common} {prose(rng, 9)}" for _ in range(700)),
+        enough.replace(" ", "\n\t"),
+        f"{alone} {prose(rng, 100_000)}",
+        "so " * 51,
+    ]
+    rows = [*enumerate(texts), (None, alone), *[(-1, prose(rng, 70))] * 2]
+    expected = by_counting_every_passage(rows, 50)
+    assert rows_of(count_repeated_words(documents(spark, rows), bucket_pieces=300)) == sorted(
+        (doc_id, words) for doc_id, words in expected.items() if words and doc_id is not None
+    )
+
+
 def test_an_empty_table(spark):
     assert_exact(spark, [], 400)
+    assert rows_of(count_repeated_words(documents(spark, []))) == []
