@@ -94,7 +94,7 @@ class DashboardTree:
     def read_grains(self, grains: Collection[str]) -> DataFrame:
         """``folder, line`` of everything below the folders of some grains, whoever wrote it.
 
-        The driver lists only the first two levels, which the calendar bounds.
+        Only the first two levels, which the calendar bounds, are listed here. Spark lists the rest.
         """
         tops = (self.root.at(f"{self.root.literal}/{GRAIN_FOLDERS[g]}/*/*") for g in grains)
         found = [folder for top in tops for folder in top.matches() if not is_hidden(folder.name)]

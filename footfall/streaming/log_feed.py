@@ -25,9 +25,10 @@ LOOKS_PER_SWEEP = 60
 class LogFeed(StreamJob):
     """Hands a job the lines of each log file once. Files must appear whole.
 
-    Spark's file stream cannot see every file that the template names, and it keeps all names on the
-    driver. So executors list the archive, an anti-join with the ledger of files taken in leaves the
-    new ones, and the stream follows notes of those. The driver sees one batch's names at a time.
+    Spark's file stream cannot see every file that the template names, and it keeps all names in one
+    process. So executors list the archive, an anti-join with the ledger of files taken in leaves
+    the new ones, and the stream follows notes of those. Only one batch's names are collected at a
+    time.
     """
 
     def __init__(
