@@ -8,5 +8,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from footfall import errors
+
 # Tasks carry this package's functions with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

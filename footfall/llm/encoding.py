@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from footfall.llm.arrays import (
@@ -137,21 +137,24 @@ class Encoder:
 
 
 class WorkerEncoder:
-    """An ``Encoder`` to broadcast. A worker builds it once, and its tasks share the known words."""
+    """An ``Encoder`` for tasks. A worker builds it once, and its tasks share the known words.
 
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
+    A worker keeps a broadcast value between tasks. That value is a plain dictionary, because Spark
+    would send a class of this package by name, and executors need not have the package.
+    """
+
+    def __init__(self, spark: SparkSession, definition: str) -> None:
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._encoder.encode(texts)
+        shared = self._shared.value
+        if "encoder" not in shared:
+            shared["encoder"] = Encoder(shared["definition"])
+        encoded = shared["encoder"].encode(texts)
         # Arrow would otherwise keep each outgrown copy of the known words.
         pa.default_memory_pool().release_unused()
         return encoded
 
-    @cached_property
-    def _encoder(self) -> Encoder:
-        return Encoder(self._definition)
-
 
 def _in_lines(words: pa.Array, separator: str) -> pa.Array:
     bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))

@@ -15,7 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +95,7 @@ def pack_documents(
     memory.
     """
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(WorkerEncoder(Path(tokenizer_file).read_text("utf-8")))
+    encoder = WorkerEncoder(spark, Path(tokenizer_file).read_text("utf-8"))
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
     pack = partial(_pack_texts, encoder=encoder, end_id=end_id, windows=windows)
     with workspace(spark, "packing") as space:
@@ -119,10 +119,10 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.selectExpr("sequence_id", *_PIECE_FIELDS, own_ids)
 
 
-def _pack_texts(batches: Batches, encoder: Broadcast, end_id: int, windows: Windows) -> Batches:
+def _pack_texts(batches: Batches, encoder: WorkerEncoder, end_id: int, windows: Windows) -> Batches:
     def pieces() -> Iterator[_Piece]:
         for shard in shards(batches, "data", _SHARD_BYTES):
-            ids, offsets = encoder.value.encode(shard["data"])
+            ids, offsets = encoder.encode(shard["data"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             bounds = pairwise((offsets + np.arange(len(offsets))).tolist())
             for doc_id, (first, end) in zip(shard["doc_id"].to_pylist(), bounds):

@@ -25,7 +25,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import LocalFileSystem
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -79,7 +79,7 @@ def write_token_files(
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     greatest_id = max(end_id, *tokenizer.get_vocab().values())
     layout = _Layout(sequence_length, end_id, np.uint16 if greatest_id < 1 << 16 else np.uint32)
-    encoder = spark.sparkContext.broadcast(WorkerEncoder(tokenizer.to_str()))
+    encoder = WorkerEncoder(spark, tokenizer.to_str())
     write = partial(_write_files, folder=target.uri, encoder=encoder, layout=layout)
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
@@ -138,9 +138,9 @@ class TokenFile:
         return map(self._reader.get_batch, range(self._reader.num_record_batches))
 
 
-def _write_files(batches: Batches, folder: str, encoder: Broadcast, layout: _Layout) -> Batches:
+def _write_files(batches: Batches, folder: str, encoder: WorkerEncoder, layout: _Layout) -> Batches:
     for segment, own in each_segment(batches):
-        sequences = _sequence_batches(shards(own, "data", _SHARD_BYTES), encoder.value, layout)
+        sequences = _sequence_batches(shards(own, "data", _SHARD_BYTES), encoder, layout)
         first, n_tokens, n_sequences = next(sequences), 0, 0
         name = f"tokens-{TaskContext.get().partitionId():06d}-{uuid4().hex}.arrow"
         files, path = file_system_of(f"{folder}/{name}")
