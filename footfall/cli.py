@@ -10,6 +10,7 @@ from datetime import datetime
 
 from footfall.errors import FootfallError
 from footfall.operators.reports import SCHEDULED_REPORTS, Report, report_named
+from footfall.operators.state_changes import FAULTS
 from footfall.periods import CALENDAR_GRAINS, GRAINS, Period, utc_now
 from footfall.plans import (
     daily,
@@ -22,6 +23,7 @@ from footfall.plans import (
     reconciliation,
     reporting,
     state,
+    state_audit,
 )
 from footfall.runtime.location import Location
 from footfall.runtime.session import session_builder
@@ -148,6 +150,31 @@ def _reconcile(warehouse: Warehouse, args: Namespace) -> None:
         raise FootfallError(f"{differences} figures differ and {unreadable} lines are unreadable")
 
 
+def _reconcile_state(warehouse: Warehouse, args: Namespace) -> None:
+    """Check another installation's first-seen files against ours, and fail if they disagree."""
+    paths = {kind: getattr(args, f"{kind.name}_state") for kind in STATES}
+    day, problems = _period(args).start.date(), []
+    for kind, lines in state.read_state_files(warehouse.spark, paths).items():
+        findings = state_audit.reconcile_state(warehouse, kind, lines, day)
+        differences, unreadable = (rows.count() for rows in findings)
+        if differences or unreadable:
+            problems.append(f"{differences} {kind.name} keys differ, {unreadable} lines unreadable")
+    if problems:
+        raise FootfallError("; ".join(problems))
+
+
+def _audit_merge(warehouse: Warehouse, args: Namespace) -> None:
+    """Count how the target day's merge changed the states, and fail if it lost a known user."""
+    faults = 0
+    audit = state_audit.audit_merge(warehouse, _states(args), _period(args).start.date())
+    for kind, changes in audit.items():
+        for change, keys in sorted(changes.groupBy("change").count().collect()):
+            print(kind.name, change, keys, sep="\t")
+            faults += keys * (change in FAULTS)
+    if faults:
+        raise FootfallError(f"{faults} unexpired rows were {' or '.join(FAULTS)}")
+
+
 def _erase(warehouse: Warehouse, args: Namespace) -> None:
     """Remove users from the log, the quarantine and the states, and keep them out from now on."""
     erasure.erase_users(warehouse, warehouse.spark.read.parquet(args.requests))
@@ -217,6 +244,8 @@ def _parser() -> ArgumentParser:
     export_state, adopt = command("export-state", _export_state), command("adopt", _adopt)
     hour_repair = command("backfill-hours", _backfill_hours)
     migrate, reconcile = command("migrate", _migrate), command("reconcile", _reconcile, grains=())
+    reconcile_state = command("reconcile-state", _reconcile_state)
+    audit_merge = command("audit-merge", _audit_merge)
     stream = command("stream", _stream, grains=())
     erase = command("erase", _erase, grains=())
     command("disposable", _disposable, grains=())
@@ -240,9 +269,9 @@ def _parser() -> ArgumentParser:
     for sub in (deliver, export_log, export_state):
         sub.add_argument("--to", required=True, help="folder to write below")
     for kind in STATES:
-        for sub in (adopt, migrate):
+        for sub in (adopt, migrate, reconcile_state):
             sub.add_argument(f"--{kind.name}-state", required=True, help="text file or folder")
-        for sub in (*nightly, prepare, migrate):
+        for sub in (*nightly, prepare, migrate, audit_merge):
             sub.add_argument(f"--{kind.name}-keep-months", type=int, default=kind.keep_months)
     prepare.add_argument("job", choices=preparation.JOB_NAMES)
     reconcile.add_argument("--tree", required=True, help="root of the delivered report files")

@@ -47,7 +47,7 @@ def merge_state(warehouse: Warehouse, kind: StateKind, events: DataFrame, day: d
     any. An earlier merge of the day is never part of it, so a rerun gives the same state. A day
     before the adopted one is refused, and so is one whose base is gone.
     """
-    merged = first_seen.merge(_merge_base(warehouse, kind, day), events, kind, day)
+    merged = first_seen.merge(merge_base(warehouse, kind, day), events, kind, day)
     publish(warehouse.snapshots(kind).with_version(warehouse.erased.without_users(merged), day))
 
 
@@ -87,7 +87,8 @@ def starting_version(warehouse: Warehouse, kinds: Collection[StateKind], day: da
     return base
 
 
-def _merge_base(warehouse: Warehouse, kind: StateKind, day: date) -> DataFrame:
+def merge_base(warehouse: Warehouse, kind: StateKind, day: date) -> DataFrame:
+    """The state on which a day's merge builds. An adopted one is first copied out of its way."""
     snapshots, kept_apart = warehouse.snapshots(kind), warehouse.adopted_snapshots(kind)
     adopted_day = warehouse.adopted_day()
     if day < adopted_day:

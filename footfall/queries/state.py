@@ -20,6 +20,7 @@ from footfall.plans.state import (
     merge_state,
     take_over_states,
 )
+from footfall.plans.state_audit import audit_merge, reconcile_state
 from footfall.runtime.actions import side_by_side
 from footfall.runtime.scratch import materialize, work_folder
 from footfall.schema import APP_STATE, COMPONENT_STATE, STATES, StateKind
@@ -90,6 +91,24 @@ def merge_after_takeover(
     return both_states(warehouse.first_seen)
 
 
+def first_seen_changes(
+    spark: SparkSession, data_dir: str, day: date = date(2025, 3, 9)
+) -> DataFrame:
+    """Merge the clean log into both tables, and say for every key that changed why it did."""
+    warehouse = _adopted(spark, data_dir, day - timedelta(days=1))
+    events = Dataset(spark, data_dir).events()
+    side_by_side(spark, [partial(merge_state, warehouse, kind, events, day) for kind in STATES])
+    return both_states(audit_merge(warehouse, STATES, day).get)
+
+
+def reconcile_states(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 12, 14)
+) -> DataFrame:
+    """The keys on which another installation's state lines disagree with both of our tables."""
+    warehouse, lines_of = _adopted(spark, data_dir, day), Dataset(spark, data_dir).state_lines
+    return both_states(lambda kind: reconcile_state(warehouse, kind, lines_of(kind), day)[0])
+
+
 def erase_users(
     spark: SparkSession, data_dir: str, component: str = "profile", since: date = date(2025, 3, 1)
 ) -> DataFrame:
@@ -119,9 +138,14 @@ def both_states(rows_of: Callable[[StateKind], DataFrame]) -> DataFrame:
     return component.unionByName(app)
 
 
-def _combined(spark: SparkSession, data_dir: str, day: date) -> Warehouse:
+def _adopted(spark: SparkSession, data_dir: str, day: date) -> Warehouse:
     dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     adopt_states(warehouse, {kind: dataset.first_seen(kind) for kind in STATES}, day)
+    return warehouse
+
+
+def _combined(spark: SparkSession, data_dir: str, day: date) -> Warehouse:
+    dataset, warehouse = Dataset(spark, data_dir), _adopted(spark, data_dir, day)
     take_over_states(warehouse, {kind: dataset.state_lines(kind) for kind in STATES}, day)
     return warehouse
 

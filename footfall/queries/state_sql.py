@@ -92,6 +92,23 @@ def stacked(app: str, component: str) -> str:
         SELECT 'component', {COMPONENT_KEYS}, {SIGHTING} FROM {component}"""
 
 
+def erasure_account(events: str, app: str, component: str, asked: str = "true") -> str:
+    """SQL for what goes and stays of three tables if users of the profile screen are erased."""
+    return f"""
+        WITH requests AS (
+            SELECT DISTINCT appkey, token, true AS erased FROM {events}
+            WHERE cmd = 'EVENT' AND componentkey = 'profile' AND {asked}
+              AND token != '00000000-0000-0000-0000-000000000000'),
+        stored AS (
+            SELECT 'app_events' AS table_name, log_date AS row_date, appkey, token FROM {events}
+            UNION ALL SELECT 'app_first_seen', first_date, appkey, token FROM {app}
+            UNION ALL SELECT 'component_first_seen', first_date, appkey, token FROM {component})
+        SELECT table_name, row_date, appkey, count(erased) AS erased_rows,
+               count(*) - count(erased) AS kept_rows,
+               count(DISTINCT token) FILTER (erased IS NULL) AS kept_users
+        FROM stored LEFT JOIN requests USING (appkey, token) GROUP BY ALL"""
+
+
 def _unexpired(table: str) -> str:
     return f"(SELECT * FROM {table} WHERE first_date >= DATE '2022-03-09')"
 
@@ -103,7 +120,22 @@ def _combined(state: str, keys: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {EARLIEST_FIRST}) = 1)"""
 
 
+def _theirs(state: str, keys: str) -> str:
+    return f"""(
+        SELECT * FROM ({parsed_lines(f"{state}_state_lines", keys)}) WHERE accepted
+        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {EARLIEST_FIRST}) = 1)"""
+
+
+def _unequal(a: str, b: str) -> str:
+    packed = f"SELECT state, {COMPONENT_KEYS}, struct_pack({EARLIEST_FIRST})"
+    return f"""
+        ({packed} AS a FROM ({a})) FULL JOIN ({packed} AS b FROM ({b}))
+        USING (state, {COMPONENT_KEYS}) WHERE a IS DISTINCT FROM b"""
+
+
 _BOTH_STATES = stacked("app_first_seen", "component_first_seen")
+_BOTH_OF_THEIRS = stacked(_theirs("app", APP_KEYS), _theirs("component", COMPONENT_KEYS))
+_UNEQUAL_FIELDS = ", ".join(f"if(a.{f} != b.{f}, '{f}', NULL)" for f in EARLIEST_FIRST.split(", "))
 
 MERGE_APP_FIRST_SEEN = merged(_unexpired("app_first_seen"), "app_events", APP_KEYS)
 
@@ -111,6 +143,8 @@ MERGE_COMPONENT_FIRST_SEEN = merged(
     _unexpired("component_first_seen"), "app_events", COMPONENT_KEYS
 )
 
+_BOTH_MERGED = stacked(f"({MERGE_APP_FIRST_SEEN})", f"({MERGE_COMPONENT_FIRST_SEEN})")
+
 EXPIRE_FIRST_SEEN = stacked(_unexpired("app_first_seen"), _unexpired("component_first_seen"))
 
 FIRST_SEEN_USAGE_COUNTS = f"""
@@ -141,17 +175,24 @@ REPLAY_FIRST_SEEN = f"""
     FROM ({nightly_states("app_first_seen", "app_events", "app_events", APP_KEYS)})
     WHERE first_date = as_of GROUP BY ALL"""
 
-ERASE_USERS = """
-    WITH requests AS (
-        SELECT DISTINCT appkey, token, true AS erased FROM app_events
-        WHERE cmd = 'EVENT' AND componentkey = 'profile' AND log_date >= DATE '2025-03-01'
-          AND token != '00000000-0000-0000-0000-000000000000'),
-    stored AS (
-        SELECT 'app_events' AS table_name, log_date AS row_date, appkey, token FROM app_events
-        UNION ALL SELECT 'app_first_seen', first_date, appkey, token FROM app_first_seen
-        UNION ALL
-        SELECT 'component_first_seen', first_date, appkey, token FROM component_first_seen)
-    SELECT table_name, row_date, appkey, count(erased) AS erased_rows,
-           count(*) - count(erased) AS kept_rows,
-           count(DISTINCT token) FILTER (erased IS NULL) AS kept_users
-    FROM stored LEFT JOIN requests USING (appkey, token) GROUP BY ALL"""
+ERASE_USERS = erasure_account(
+    "app_events", "app_first_seen", "component_first_seen", "log_date >= DATE '2025-03-01'"
+)
+
+FIRST_SEEN_CHANGES = f"""
+    SELECT state, {COMPONENT_KEYS}, CASE
+            WHEN a IS NULL THEN 'added'
+            WHEN a.first_date < DATE '2022-03-09' THEN if(b IS NULL, 'expired', 'restarted')
+            WHEN a.first_date != b.first_date THEN 'moved'
+            ELSE 'revised' END AS change,
+        a.first_date AS old_date, b.first_date AS new_date
+    FROM {_unequal(_BOTH_STATES, _BOTH_MERGED)}"""
+
+RECONCILE_STATES = f"""
+    SELECT state, {COMPONENT_KEYS}, CASE
+            WHEN b IS NULL THEN 'only_ours'
+            WHEN a IS NULL THEN 'only_theirs'
+            ELSE if(a < b, 'ours_earlier', 'theirs_earlier') END AS finding,
+        concat_ws(',', {_UNEQUAL_FIELDS}) AS fields,
+        a.first_date AS our_date, b.first_date AS their_date
+    FROM {_unequal(_BOTH_STATES, _BOTH_OF_THEIRS)}"""

@@ -49,6 +49,7 @@ QUARANTINE_COLUMNS = ("source_file", "log_date", "line", "quality", "error")
 # A column name has one type in every stored table; names that are not listed are text.
 _COLUMN_TYPES = {
     **dict.fromkeys(("log_date", "first_date", "snapshot_date"), DateType()),
+    **dict.fromkeys(("old_date", "new_date", "our_date", "their_date"), DateType()),
     **dict.fromkeys(("utc_ts", "local_ts", "start_ts", "end_ts"), TimestampNTZType()),
     **dict.fromkeys(("line_id", "line_count", "log_count", "batch_id", "settling"), LongType()),
     **dict.fromkeys(("users", "new_users", "sessions", "page_views", "length_s"), LongType()),
