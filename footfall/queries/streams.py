@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.plans import erasure
 from footfall.queries.state import both_states
-from footfall.runtime.scratch import work_folder
+from footfall.runtime.actions import side_by_side
+from footfall.runtime.scratch import materialize, work_folder
 from footfall.schema import APP_STATE, COMPONENT_STATE
 from footfall.sources.dataset import Dataset
+from footfall.sources.warehouse import Warehouse
 from footfall.streaming.ingest import CleanLogStream, FirstSeenStream
 from footfall.streaming.usage import (
     HourlyPageViewStream,
@@ -29,6 +34,27 @@ def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_states(job.catch_up(dataset.log_line_stream()).read)
 
 
+def erase_live_tables(spark: SparkSession, data_dir: str, component: str = "profile") -> DataFrame:
+    """Erase the users of a component from the live log and states, and account for their files.
+
+    The counts come from readers that know of no request, and so hide nothing.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    log = CleanLogStream(spark, warehouse.root / "live/clean_log", warehouse.erased)
+    states = FirstSeenStream(spark, warehouse.root / "live/first_seen", warehouse.erased)
+
+    def count_in_files() -> DataFrame:
+        events = CleanLogStream(spark, log.root).read()
+        return erasure.count_rows(events, FirstSeenStream(spark, states.root).read)
+
+    states.seed(dataset.first_seen(APP_STATE), dataset.first_seen(COMPONENT_STATE))
+    side_by_side(spark, [partial(job.catch_up, dataset.log_line_stream()) for job in (log, states)])
+    before = materialize(count_in_files(), "before-erasure")
+    erasure.erase_users(warehouse, erasure.requests_by_component(log.read(), component))
+    side_by_side(spark, [log.carry_out_erasures, states.carry_out_erasures])
+    return erasure.account_for(before, count_in_files())
+
+
 def stream_hourly_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live page views per app and UTC hour, tolerating records up to a day late."""
     job = HourlyPageViewStream(spark, work_folder(spark, "stream"))

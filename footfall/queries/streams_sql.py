@@ -2,15 +2,21 @@
 
 from footfall.queries.logs_sql import CLEAN_EVENTS
 from footfall.queries.reports_sql import IS_ON_TIME, IS_PAGE_VIEW
-from footfall.queries.state_sql import APP_KEYS, COMPONENT_KEYS, merged, stacked
+from footfall.queries.state_sql import APP_KEYS, COMPONENT_KEYS, erasure_account, merged, stacked
 
-STREAM_CLEAN_LOGS = CLEAN_EVENTS
-
-STREAM_FIRST_SEEN = f"WITH clean AS ({CLEAN_EVENTS})" + stacked(
+_LIVE_STATES = (
     f"({merged('app_first_seen', 'clean', APP_KEYS)})",
     f"({merged('component_first_seen', 'clean', COMPONENT_KEYS)})",
 )
 
+STREAM_CLEAN_LOGS = CLEAN_EVENTS
+
+STREAM_FIRST_SEEN = f"WITH clean AS ({CLEAN_EVENTS}) {stacked(*_LIVE_STATES)}"
+
+ERASE_LIVE_TABLES = f"""
+    WITH clean AS MATERIALIZED ({CLEAN_EVENTS})
+    FROM ({erasure_account("clean", *_LIVE_STATES)})"""
+
 STREAM_HOURLY_PAGE_VIEWS = f"""
     SELECT strftime(utc_ts, '%Y-%m-%d-%H') AS period, appkey, count(*) AS page_views
     FROM app_events WHERE {IS_PAGE_VIEW} AND {IS_ON_TIME} GROUP BY ALL"""

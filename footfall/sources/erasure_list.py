@@ -30,6 +30,10 @@ class ErasureList:
         """All requests, each once."""
         return self._table.read().select(*USER)
 
+    def revision(self) -> int:
+        """How many times requests have been added."""
+        return len(self.root.children())
+
     def unknown(self, requests: DataFrame) -> DataFrame:
         """The distinct requests that are not stored yet. One without app or token names nobody."""
         return requests.select(*USER).dropna().distinct().join(self.read(), list(USER), "left_anti")
@@ -39,9 +43,10 @@ class ErasureList:
         return self._table.replacement(unknown.withColumn("lot", F.lit(f"x{uuid4().hex}")), [])
 
     def marked_users(self, rows: DataFrame) -> DataFrame:
-        """Add whether each event or first-seen row is ``erased``."""
+        """Add whether each row that names a user is ``erased``."""
         requests = self.read().withColumn("erased", F.lit(True))
-        return join_lookup(rows, requests, USER, ["utc_ts"], "left").fillna({"erased": False})
+        spread_by = ["utc_ts"] if "utc_ts" in rows.columns else rows.columns
+        return join_lookup(rows, requests, USER, spread_by, "left").fillna({"erased": False})
 
     def marked_lines(
         self, rows: DataFrame, separator: str = log_lines.SEPARATOR, appkey_field: int = 1
@@ -76,6 +81,6 @@ class ErasureList:
         return PartitionedTable(self.root, (*USER, "lot"), ("lot",))
 
     def _unmarked(self, rows: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        if not self.root.children():
+        if not self.revision():
             return rows
         return mark(rows).where("NOT erased").select(*rows.columns)

@@ -27,6 +27,7 @@ from footfall.sources.tables import KEEP_PREVIOUS_VERSIONS, DailyTable, empty_ta
 SEED_VERSION = -1
 # The newest runs are merged once they are together this many times the largest of them.
 MERGE_FACTOR = 4
+ROWS_FOLDER = "rows"
 
 _VERSIONS = "versions"
 
@@ -44,7 +45,7 @@ class LiveTable:
         self.root = root
         self.columns = list(columns)
         self._fold = fold
-        self._by_day = by_day
+        self.by_day = by_day
         self._version: int | None = None
         self._own_folders: list[OwnFolder] = []
         self._recent_versions: deque[Runs] = deque(maxlen=KEEP_PREVIOUS_VERSIONS + 1)
@@ -96,8 +97,8 @@ class LiveTable:
     def _write(self, rows: DataFrame, batch_id: int) -> Runs:
         folder = OwnFolder(self.root, f"batch{batch_id}")
         self._own_folders.append(folder)
-        data, rows = folder.location / "rows", rows.select(*self.columns)
-        if self._by_day:
+        data, rows = folder.location / ROWS_FOLDER, rows.select(*self.columns)
+        if self.by_day:
             save_folders(data, arranged_for_writing(rows, ["log_date"]), "parquet", ["log_date"])
         else:
             data.save(rows)
@@ -109,7 +110,7 @@ class LiveTable:
                 return read_folders(data, [data], self.columns, "parquet")
             return DailyTable(data, self.columns).read_days(days)
 
-        parts = (rows_of(self.root / name / "rows") for name in runs)
+        parts = (rows_of(self.root / name / ROWS_FOLDER) for name in runs)
         no_rows = empty_table(self.root.spark, self.columns)
         return self._fold(reduce(DataFrame.union, parts, no_rows))
 
@@ -125,6 +126,12 @@ class LiveTable:
             self._own_folders.remove(folder)
 
 
+def recent_runs(root: Location) -> set[str]:
+    """The runs that the newest version of a live table names, or one of those just before it."""
+    recent = _versions(root)[-KEEP_PREVIOUS_VERSIONS - 1 :]
+    return {name for version in recent for name in _runs(root, version)}
+
+
 def superseded(root: Location) -> list[Location]:
     """The old versions of a live table, and the runs of past batches that no recent one names."""
     versions = _versions(root)

@@ -9,10 +9,11 @@ and from where a bad rerun can be undone.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 from uuid import uuid4
 
 from footfall.periods import utc_now
@@ -62,9 +63,8 @@ def restore_interrupted(root: Location) -> None:
     """
     for aside in reversed((root / REPLACED_FOLDER).children()):
         if aside.name.endswith(_PENDING):
-            for folder in aside.children():
-                if not (root / folder.name).exists():
-                    folder.move_to(root / folder.name)
+            for folder, place in _unreplaced(aside, root):
+                folder.move_to(place)
             _close(aside)
 
 
@@ -72,7 +72,16 @@ def awaits_recovery(replaced: Location) -> bool:
     """Whether a stopped swap has left the only copy of something in a ``_replaced`` folder."""
     root = replaced.at(replaced.uri.rpartition("/")[0])
     pending = (aside for aside in replaced.children() if aside.name.endswith(_PENDING))
-    return any(not (root / each.name).exists() for aside in pending for each in aside.children())
+    return any(any(_unreplaced(aside, root)) for aside in pending)
+
+
+def _unreplaced(aside: Location, live: Location) -> Iterator[tuple[Location, Location]]:
+    """The folders that were set aside, at any depth, each with its place if that is still empty."""
+    for folder in takewhile(Location.is_folder, aside.children()):
+        if (place := live / folder.name).exists():
+            yield from _unreplaced(folder, place)
+        else:
+            yield folder, place
 
 
 def _swap(change: Replacement, draft: Location) -> None:

@@ -18,7 +18,7 @@ from footfall.runtime.scratch import work_folder
 from footfall.schema import EVENT_COLUMNS, QUARANTINE_COLUMNS, STATES, StateKind
 from footfall.sources.erasure_list import ErasureList
 from footfall.sources.landing import DONE_NOTES_FOLDER
-from footfall.sources.live_table import superseded
+from footfall.sources.live_table import ROWS_FOLDER, superseded
 from footfall.sources.publishing import REPLACED_FOLDER, awaits_recovery
 from footfall.sources.tables import DailyTable, ReportTable, Snapshots
 
@@ -148,7 +148,8 @@ class Warehouse:
 
     def disposable(self) -> list[Location]:
         """What housekeeping may delete: replaced output, and old versions of states and streams."""
-        tables = ("*", "*/*", "imports/*/*", "live/*/*")
+        runs = ("live/*/*/batch*", f"live/*/*/batch*/{ROWS_FOLDER}")
+        tables = ("*", "*/*", "imports/*/*", "reconciliation/*/*", "live/*/*", *runs)
         found = ((self.root / pattern / REPLACED_FOLDER).matches() for pattern in tables)
         replaced = [filterfalse(awaits_recovery, folders) for folders in found]
         surplus = [self.snapshots(kind).surplus() for kind in STATES]

@@ -5,6 +5,7 @@ Both take lines as ``source_file, log_date, line``, for example from a ``LogFeed
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
 
@@ -17,19 +18,22 @@ from footfall.operators.cleaning import SESSION_DAY, last_session_ends, rejected
 from footfall.operators.first_seen import earliest, sightings
 from footfall.operators.log_lines import grade_lines
 from footfall.operators.skew import join_spread
+from footfall.periods import utc_now
 from footfall.runtime.actions import cached, side_by_side
 from footfall.schema import APP_STATE, EVENT_COLUMNS, QUARANTINE_COLUMNS, STATES, USER, StateKind
 from footfall.sources.erasure_list import ErasureList
 from footfall.sources.live_table import SEED_VERSION, LiveTable
 from footfall.sources.publishing import publish
-from footfall.sources.tables import PartitionedTable
+from footfall.sources.purging import purge_days, purge_runs
+from footfall.sources.tables import DailyTable
 from footfall.streaming.job import StreamJob
 
 
-class _LineJob(StreamJob):
+class LineJob(StreamJob):
     """Keeps each session's last end of each log date.
 
-    Nothing of ``erased`` users is stored, and what was stored before their request is not read.
+    Nothing of ``erased`` users is stored. What was stored before their request is hidden from
+    readers at once, and taken out of the files by ``carry_out_erasures``.
     """
 
     def __init__(self, spark: SparkSession, path: object, erased: ErasureList | None) -> None:
@@ -39,8 +43,22 @@ class _LineJob(StreamJob):
             self.root / "session_ends", EVENT_COLUMNS, last_session_ends, by_day=True
         )
 
+    def carry_out_erasures(self) -> None:
+        """Purge the job's tables if requests have come since it last did; else nothing is read.
 
-class CleanLogStream(_LineJob):
+        A table has one writer, so the job does this itself before each batch. Call it only while
+        no batch runs. A purge that was stopped is finished before anything builds on its tables.
+        """
+        revision = self._erased.revision()
+        if revision and not (note := self.root / "_purged" / str(revision)).exists():
+            side_by_side(self.spark, self._purges())
+            note.write_text(f"{utc_now().isoformat()}\n")
+
+    def _purges(self) -> Iterator[Callable[[], None]]:
+        yield partial(purge_runs, self._ends, self._erased.marked_users)
+
+
+class CleanLogStream(LineJob):
     """Keeps the clean log and the quarantine current, both by log date.
 
     Only session ends can be superseded, so they are kept apart and upserted. Everything else is
@@ -67,6 +85,7 @@ class CleanLogStream(_LineJob):
         return grade_lines(stream).drop("utc_text", "local_text")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.carry_out_erasures()
         this_batch = F.lit(batch_id)
         with cached(batch):
             events = self._erased.without_users(valid_events(batch))
@@ -80,11 +99,16 @@ class CleanLogStream(_LineJob):
             )
             side_by_side(self.spark, [append, partial(self._ends.add, events, batch_id)])
 
-    def _appended(self, name: str, columns: tuple[str, ...]) -> PartitionedTable:
-        return PartitionedTable(self.root / name, (*columns, "batch_id"), ("log_date", "batch_id"))
+    def _purges(self) -> Iterator[Callable[[], None]]:
+        yield from super()._purges()
+        yield partial(purge_days, self._records, self._erased.marked_users)
+        yield partial(purge_days, self._quarantine, self._erased.marked_lines)
 
+    def _appended(self, name: str, columns: tuple[str, ...]) -> DailyTable:
+        return DailyTable(self.root / name, (*columns, "batch_id"), ("log_date", "batch_id"))
 
-class FirstSeenStream(_LineJob):
+
+class FirstSeenStream(LineJob):
     """Keeps both first-seen tables current. Nothing expires; that is left to the nightly merge.
 
     A user's earliest record can be a session end that a later end supersedes, and then the
@@ -119,7 +143,8 @@ class FirstSeenStream(_LineJob):
 
     def seed(self, app_state: DataFrame, component_state: DataFrame) -> None:
         """Start from existing tables. Has no effect on a job that has been seeded or has run."""
-        seeds = zip(self._states.values(), (app_state, component_state))
+        states = map(self._erased.without_users, (app_state, component_state))
+        seeds = zip(self._states.values(), states)
         side_by_side(self.spark, [partial(table.seed, rows) for table, rows in seeds])
 
     def read(self, kind: StateKind) -> DataFrame:
@@ -130,6 +155,7 @@ class FirstSeenStream(_LineJob):
         return valid_events(grade_lines(stream))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.carry_out_erasures()
         with cached(self._erased.without_users(batch)) as events:
             due = events.where(is_session_end()).withColumn("settling", self._next_settling())
             final = events.where(~is_session_end())
@@ -142,6 +168,11 @@ class FirstSeenStream(_LineJob):
                 side_by_side(self.spark, steps)
         self._settle_if_due(batch_id)
 
+    def _purges(self) -> Iterator[Callable[[], None]]:
+        yield from super()._purges()
+        for table in (self._leading, *self._states.values()):
+            yield partial(purge_runs, table, self._erased.marked_users)
+
     def _with_ends(self, kind: StateKind) -> DataFrame:
         table, settled = self._states[kind], self._settled()
         version = table.version()

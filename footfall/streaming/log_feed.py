@@ -14,6 +14,7 @@ from footfall.runtime.location import Location, temporary_folder
 from footfall.sources.landing import DONE_NOTES_FOLDER
 from footfall.sources.live_table import LiveTable
 from footfall.sources.raw_logs import RawLogs
+from footfall.streaming.ingest import LineJob
 from footfall.streaming.job import StreamJob
 
 FILES_PER_BATCH = 10_000
@@ -28,11 +29,11 @@ class LogFeed(StreamJob):
     Spark's file stream cannot see every file that the template names, and it keeps all names in one
     process. So executors list the archive, an anti-join with the ledger of files taken in leaves
     the new ones, and the stream follows notes of those. Only one batch's names are collected at a
-    time.
+    time. Every look also lets the job carry out erasures, so those do not wait for a file.
     """
 
     def __init__(
-        self, job: StreamJob, raw_logs: RawLogs, files_per_batch: int = FILES_PER_BATCH
+        self, job: LineJob, raw_logs: RawLogs, files_per_batch: int = FILES_PER_BATCH
     ) -> None:
         super().__init__(job.spark, job.root)
         self._job = job
@@ -56,6 +57,7 @@ class LogFeed(StreamJob):
                 query.processAllAvailable()
                 recent = [utc_now().date() + timedelta(days=n) for n in RECENT_DAYS]
                 if query.isActive:
+                    self._job.carry_out_erasures()
                     self._note_new_files(recent if look % LOOKS_PER_SWEEP else None)
                 if not every_seconds or query.awaitTermination(every_seconds):
                     break
