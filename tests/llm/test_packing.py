@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from footfall.errors import BadRequestError
 from footfall.llm import encoding, queries
 from footfall.llm.bin_slack import Stock
+from footfall.llm.packed_sequences import packing_report, training_inputs
 from footfall.llm.packing import Windows, pack_documents, pieces_of
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
@@ -108,6 +109,32 @@ def test_copies_of_an_awkward_length_are_cut_only_if_slack_is_not_allowed(spark)
     assert rows_of(pack(spark, rows, capacity=64, max_slack=64), "n_tokens") == [(35,)] * 64
 
 
+def test_training_inputs_keep_the_pieces_of_a_sequence_apart(spark):
+    rng = random.Random(3)
+    texts = [*ODD_TEXTS, prose(rng, 500), *(prose(rng, rng.randint(1, 20)) for _ in range(80))]
+    sequences = pack(spark, enumerate(texts), capacity=48, max_slack=48, pad_id=9)
+    expected = defaultdict(list)
+    for number, _, ids in rows_of(pieces_of(sequences), "sequence_id", "offset", "ids"):
+        segment = expected[number][-1][1] + 1 if expected[number] else 1
+        expected[number] += [(id_, segment, at) for at, id_ in enumerate(np.frombuffer(ids, "<u4"))]
+    padding = 0
+    for number, *arrays in rows_of(training_inputs(sequences)):
+        own, tokens = expected.pop(number), list(zip(*arrays, strict=True))
+        assert len(tokens) == Windows(48).padded_length(len(own))
+        assert tokens == own + [(9, 0, 0)] * (len(tokens) - len(own))
+        padding += len(tokens) - len(own)
+    assert not expected
+    assert packing_report(sequences).first().padding == padding > 0
+
+
+def test_the_report_accounts_for_padding_and_cuts(spark):
+    rows = [(1, " a" * 99), (2, " a" * 27), (2, " a" * 29)]
+    assert rows_of(packing_report(pack(spark, rows, capacity=64))) == [(3, 158, 34, 3, 1, 4)]
+    nothing = pack(spark, [])
+    assert rows_of(packing_report(nothing)) == [(0,) * 6]
+    assert rows_of(training_inputs(nothing)) == []
+
+
 def test_an_empty_table_an_empty_text_and_bad_settings(spark):
     assert rows_of(pack(spark, [])) == []
     assert rows_of(pack(spark, [(1, None)]), "n_tokens", "ids") == [(1, b"\1\0\0\0")]
