@@ -13,15 +13,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import isqrt
+from math import inf, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError
-from footfall.llm.arrays import Batches, binary_array
+from footfall.llm.arrays import Batches, binary_array, flat_bytes
 
 MAX_ENTRIES = 256
 
@@ -36,9 +36,25 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
-    def decode(self, code: bytes) -> np.ndarray:
-        """The vector that a code stands for."""
-        return self.entries[np.arange(len(code)), list(code)].ravel() / self.scale
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Codebooks:
+        """The codebooks that ``as_table`` gave."""
+        stored = table.select("scale", "shape", "entries").take(2)
+        if len(stored) != 1:
+            raise BadRequestError("a table of codebooks has exactly one row")
+        scale, shape, entries = stored[0]
+        return cls(np.array(entries, np.int64).reshape(shape), scale)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row to store beside the codes, which mean nothing without it."""
+        row = {"scale": self.scale, "shape": self.entries.shape, "entries": self.entries.ravel()}
+        return spark.createDataFrame(pa.Table.from_pylist([row]))
+
+    def decode(self, codes: bytes | np.ndarray) -> np.ndarray:
+        """The vector that a code stands for; for several codes end to end, their vectors."""
+        parts = len(self.entries)
+        indexes = np.frombuffer(codes, np.uint8).reshape(-1, parts)
+        return self.entries[np.arange(parts), indexes].ravel() / self.scale
 
 
 def train_codebooks(
@@ -81,6 +97,16 @@ def encode_vectors(vectors: DataFrame, books: Codebooks, *carried: str) -> DataF
     return coded.select("row.vec_id", "code", "error", *others)
 
 
+def decode_vectors(coded: DataFrame, books: Codebooks) -> DataFrame:
+    """For each row of ``vec_id, code``: the ``vec_id, embedding`` that its code stands for.
+
+    A null code gives a null vector. One that these codebooks cannot have made is an error.
+    """
+    rows = coded.select("vec_id", "code")
+    schema = rows.select("vec_id", F.lit(None).cast("array<double>").alias("embedding")).schema
+    return rows.mapInArrow(partial(_decode, books=books), schema)
+
+
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of the nearest entry for each row of ``parts``, and its squared distance.
 
@@ -159,6 +185,17 @@ def _encode(batches: Batches, books: Codebooks) -> Batches:
         yield pa.record_batch({"row": batch["row"], "code": codes, "error": sum(distances)})
 
 
+def _decode(batches: Batches, books: Codebooks) -> Batches:
+    parts, entries, width = books.entries.shape
+    for batch in batches:
+        codes, offsets = flat_bytes(batch["code"].fill_null(b""))
+        is_null = batch["code"].is_null()
+        if (np.diff(offsets) != np.where(is_null, 0, parts)).any() or (codes >= entries).any():
+            raise ValueError(f"a code is {parts} bytes, each below {entries}")
+        vectors = pa.ListArray.from_arrays(offsets * width, books.decode(codes), mask=is_null)
+        yield pa.record_batch({"vec_id": batch["vec_id"], "embedding": vectors})
+
+
 def _assignments(batch: pa.RecordBatch, books: Codebooks) -> Iterator[tuple[np.ndarray, ...]]:
     """For each codebook in turn: the rows' parts, their nearest entries and their distances."""
     all_parts = _cut(batch["embedding"], books.entries.shape[::2], books.scale)

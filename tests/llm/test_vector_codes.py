@@ -9,10 +9,17 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from footfall.errors import BadRequestError
 from footfall.llm import queries, queries_sql
-from footfall.llm.vector_codes import encode_vectors, nearest_entries, train_codebooks
+from footfall.llm.vector_codes import (
+    Codebooks,
+    decode_vectors,
+    encode_vectors,
+    nearest_entries,
+    train_codebooks,
+)
 from tests.builders import rows_of
 from tests.llm.corpus import stored_rows, table
 from tests.sql_comparison import assert_matches_sql
@@ -103,6 +110,37 @@ def test_a_code_gives_its_vector_back_when_every_part_has_an_entry(spark):
     assert [books.decode(row[1]).tolist() for row in coded] == [row[1] for row in rows]
 
 
+@pytest.mark.parametrize("element", ["float", "double"])
+def test_stored_codes_and_codebooks_decode_to_vectors_at_the_stated_error(spark, tmp_path, element):
+    originals = np.random.default_rng(2).integers(-999, 999, (400, 12)) / 512
+    rows = [*enumerate(originals.tolist()), (-1, [-inf] * 12), (-2, [None, *[1.0] * 11])]
+    vectors = table(spark, rows, f"vec_id long, embedding array<{element}>")
+    trained = train_codebooks(vectors, parts=4, entries=256)
+    trained.as_table(spark).write.parquet(str(tmp_path / "books"))
+    coded = encode_vectors(vectors, trained)
+
+    books = Codebooks.from_table(spark.read.parquet(str(tmp_path / "books")))
+    decoded = np.array([vector for _, vector in rows_of(decode_vectors(coded, books))])
+    errors = ((np.floor(256 * originals) - 256 * decoded) ** 2).sum(axis=1)
+    assert errors.any() and list(enumerate(errors)) == rows_of(coded, "vec_id", "error")
+
+
+def test_null_and_foreign_codes_and_codebooks_without_entries(spark):
+    def decoded(books, *codes):
+        coded = table(spark, enumerate(codes), "vec_id long, code binary")
+        return [vector for _, vector in rows_of(decode_vectors(coded.coalesce(1), books))]
+
+    books = Codebooks(np.arange(4).reshape(2, 2, 1), scale=2)
+    assert decoded(books, b"\0\1", None, b"\1\0") == [[0.0, 1.5], None, [0.5, 1.0]]
+    for foreign in (b"", b"\0\2"):
+        with pytest.raises(PythonException, match="2 bytes, each below 2"):
+            decoded(books, foreign)
+    stored = train_codebooks(table(spark, [], EMBEDDINGS)).as_table(spark)
+    assert decoded(Codebooks.from_table(stored), None) == [None]
+    with pytest.raises(BadRequestError):
+        Codebooks.from_table(stored.union(stored))
+
+
 @pytest.mark.parametrize("vectors", [[[1.0] * 16, [1.0] * 32], [[1.0] * 17], [[1e30] * 16]])
 def test_vectors_that_cannot_be_coded_are_refused(spark, vectors):
     with pytest.raises(BadRequestError):
