@@ -69,7 +69,8 @@ def find_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     that are in no run after its first period; ``n_dropped`` counts the others.
 
     A null text is empty, and has no words and no runs. Every row gets its own result, whatever its
-    id. A text must fit a task's memory, which takes up to a kilobyte a word of its longest run.
+    id. A text must fit a task's memory, and its longest repetitive stretch takes about 100 bytes a
+    word more if it is one loop, or 300 if it is irregular.
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
     return texts.mapInArrow(partial(_find, rule=rule), _SCHEMA)

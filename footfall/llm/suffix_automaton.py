@@ -8,17 +8,23 @@ its ``access``, and meets only a logarithmic number of stretches, amortized.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Hashable
 
 _NONE, _ROOT = 0, 1
 
 
+def _field() -> array:
+    """Four bytes a state, starting with the two states that an empty text has."""
+    return array("I", [_NONE, _NONE])
+
+
 class SuffixAutomaton:
-    """Grows by one word at a time. States are numbers, and their fields are parallel lists."""
+    """Grows by one word at a time. States are numbers, and their fields are parallel arrays."""
 
     def __init__(self) -> None:
-        self._moves: list[dict[Hashable, int]] = [{}, {}]
-        self._longest, self._link = [0, 0], [_NONE, _NONE]
+        self._moves = _Moves()
+        self._longest, self._link = _field(), _field()
         self._paths = _ColouredPaths()
         self._whole = _ROOT
 
@@ -28,43 +34,69 @@ class SuffixAutomaton:
         The suffix of that length last ended ``distance`` words earlier, and no longer one did.
         """
         moves, longest, link = self._moves, self._longest, self._link
-        state, new = self._whole, len(moves)
+        state, new = self._whole, len(link)
         end = longest[state] + 1
-        self._add_state({}, end, _ROOT)
-        while state and word not in moves[state]:
-            moves[state][word] = new
+        self._add_state(_NONE, end, _ROOT)
+        while state and not (target := moves.target(state, word)):
+            moves.point(state, word, new)
             state = link[state]
         if state:
-            target = moves[state][word]
             is_solid = longest[target] == longest[state] + 1
             link[new] = target if is_solid else self._split(state, word, target)
         self._whole = new
         stretches = self._paths.attach_and_recolour(new, link[new], end)
         return [(end - colour, longest[state]) for colour, state in stretches if state != _ROOT]
 
-    def _add_state(self, moves: dict[Hashable, int], longest: int, link: int) -> None:
-        self._moves.append(moves)
+    def _add_state(self, moves_like: int, longest: int, link: int) -> None:
+        self._moves.add_copy_of(moves_like)
         self._longest.append(longest)
         self._link.append(link)
         self._paths.add_node()
 
     def _split(self, state: int, word: Hashable, target: int) -> int:
         """Give the shorter strings of ``target`` a state of their own, and return that."""
-        moves, link, clone = self._moves, self._link, len(self._moves)
-        self._add_state(dict(moves[target]), self._longest[state] + 1, link[target])
+        moves, link, clone = self._moves, self._link, len(self._link)
+        self._add_state(target, self._longest[state] + 1, link[target])
         self._paths.insert_above(target, clone)
         link[target] = clone
-        while state and moves[state][word] == target:
-            moves[state][word] = clone
+        while state and moves.target(state, word) == target:
+            moves.point(state, word, clone)
             state = link[state]
         return clone
 
 
+class _Moves:
+    """Where each word leads from each state. In a loop a state has one move, and needs no table."""
+
+    def __init__(self) -> None:
+        self._first_word: list[Hashable] = [None, None]
+        self._first_target = _field()
+        self._others: list[dict[Hashable, int] | None] = [None, None]
+
+    def add_copy_of(self, state: int) -> None:
+        self._first_word.append(self._first_word[state])
+        self._first_target.append(self._first_target[state])
+        self._others.append(self._others[state] and dict(self._others[state]))
+
+    def target(self, state: int, word: Hashable) -> int:
+        if self._first_word[state] == word:
+            return self._first_target[state]
+        return others.get(word, _NONE) if (others := self._others[state]) else _NONE
+
+    def point(self, state: int, word: Hashable, target: int) -> None:
+        if not self._first_target[state] or self._first_word[state] == word:
+            self._first_word[state], self._first_target[state] = word, target
+        elif others := self._others[state]:
+            others[word] = target
+        else:
+            self._others[state] = {word: target}
+
+
 class _ColouredPaths:
     """A link-cut tree. The root of each splay tree holds its path's colour and parent."""
 
     def __init__(self) -> None:
-        self._parent, self._left, self._right, self._colour = ([_NONE, _NONE] for _ in range(4))
+        self._parent, self._left, self._right, self._colour = (_field() for _ in range(4))
 
     def add_node(self) -> None:
         self._parent.append(_NONE)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from fractions import Fraction
 from hashlib import sha256
 from itertools import groupby
@@ -72,6 +73,16 @@ def test_runs_equal_those_of_trying_every_period(repeats, rule):
     assert rule.runs_in(letters) == by_trying_every_period(letters, rule)
 
 
+def test_a_long_loop_takes_little_memory():
+    loop = list(range(1000, 1500)) * 60
+    tracemalloc.start()
+    try:
+        assert RunRule().runs_in(loop) == [(0, len(loop), 500)]
+        assert tracemalloc.get_traced_memory()[1] < 100 * len(loop)
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_worked_example(spark):
     text = "go\n no no no no no no  a b a b a b a b a stop"
     [(_, n_words, runs, n_dropped, collapsed)] = rows_of(
