@@ -10,6 +10,7 @@ Integer sums are exact, so results do not depend on how the rows are partitioned
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -110,35 +111,36 @@ def decode_vectors(coded: DataFrame, books: Codebooks) -> DataFrame:
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of the nearest entry for each row of ``parts``, and its squared distance.
 
-    All rows take their steps together, each to the side of its smaller gap. A row stops only when
-    the bound strictly exceeds its best, as an entry at the bound may still win by a lower index.
+    All rows step outward together, downward and upward in turn. A row gives up a side only when the
+    bound strictly exceeds its best, as an entry at the bound may still win by a lower index.
     """
     order = np.argsort(entries.sum(axis=1))
-    entry_sums, sums = entries.sum(axis=1)[order], parts.sum(axis=1)
-    above = np.searchsorted(entry_sums, sums)
-    below = above - 1
-    nearest, best = np.zeros(len(parts), np.int64), np.full(len(parts), _FARTHEST // parts.shape[1])
-    rows = np.arange(len(parts))
-    for _ in order:
-        gap_below = np.where(below >= 0, sums - entry_sums[below], _FARTHEST)
-        gap_above = np.where(above < len(order), entry_sums[above % len(order)] - sums, _FARTHEST)
-        goes_on = np.minimum(gap_below, gap_above) ** 2 <= parts.shape[1] * best[rows]
-        if not goes_on.any():
-            break
-        goes_down = (gap_below <= gap_above)[goes_on]
-        rows, sums, below, above = rows[goes_on], sums[goes_on], below[goes_on], above[goes_on]
-        tried = order[np.where(goes_down, below, above)]
-        distances = ((parts[rows] - entries[tried]) ** 2).sum(axis=1)
-        wins = (distances < best[rows]) | ((distances == best[rows]) & (tried < nearest[rows]))
-        nearest[rows[wins]], best[rows[wins]] = tried[wins], distances[wins]
-        below, above = below - goes_down, above + ~goes_down
+    entries, width = entries[order], parts.shape[1]
+    entry_sums, sums = entries.sum(axis=1), parts.sum(axis=1)
+    nearest, best = np.zeros(len(parts), np.int64), np.full(len(parts), _FARTHEST // width)
+    all_rows, above = np.arange(len(parts)), np.searchsorted(entry_sums, sums)
+    sides = deque([(all_rows, above - 1, -1, -1), (all_rows, above, 1, len(order))])
+    while sides:
+        rows, at, step, edge = sides.popleft()
+        gaps = sums[rows] - entry_sums.take(at, mode="clip")
+        goes_on = np.flatnonzero((at != edge) & (gaps * gaps <= width * best[rows]))
+        if len(goes_on):
+            rows, at = rows[goes_on], at[goes_on]
+            sides.append((rows, at + step, step, edge))
+            offsets = parts.take(rows, axis=0) - entries.take(at, axis=0)
+            distances = np.einsum("ij,ij->i", offsets, offsets)
+            as_near = np.flatnonzero(distances <= best[rows])
+            rows, tried, distances = rows[as_near], order[at[as_near]], distances[as_near]
+            wins = (distances < best[rows]) | (tried < nearest[rows])
+            nearest[rows[wins]], best[rows] = tried[wins], distances
     return nearest, best
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    # In Spark NaN sorts above infinity, and the test of a null component gives null.
-    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
-    return vectors.where((F.size("embedding") > 0) & is_finite)
+    # Unlike a lambda over the components, these functions are compiled. NaN sorts above infinity,
+    # an empty vector has no maximum, and a search that fails gives null if it met a null.
+    is_bounded = F.array_max("embedding") < inf
+    return vectors.where(is_bounded & ~F.array_contains("embedding", F.lit(-inf).cast("float")))
 
 
 def _checked_dimension(usable: DataFrame, parts: int, scale: int) -> int | None:
