@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from footfall.functions.records import is_component_use
 from footfall.operators.bucketing import in_period
+from footfall.operators.skew import ROWS_PER_TASK, tasks_for
 from footfall.periods import Period
 from footfall.schema import APP_STATE, DIMENSIONS, USER, StateKind
 
 # Of two sightings of a key, the one that sorts first by these columns is the earlier.
 SIGHTING_ORDER = ("utc_ts", "first_date", "local_ts", *DIMENSIONS)
 
+# Versions are only sorted and written, so a task can take more of them than of rows to aggregate.
+_VERSION_ROWS_PER_TASK = 6 * ROWS_PER_TASK
+
 
 def sightings(events: DataFrame, kind: StateKind) -> DataFrame:
     """Events as candidate rows of a first-seen table, dated by the day on which they arrived."""
@@ -86,12 +90,16 @@ def nightly_versions(
     """The state of each of these days, as ``snapshot_date``, if each day were merged in turn.
 
     However many days there are, the previous state is shuffled only once. It must hold no key
-    twice, and the events must be those of exactly these days.
+    twice, and the events must be those of exactly these days. A user's rows lie in one task, where
+    they compress well, and there are enough tasks for each to sort all its versions in memory.
     """
+    keys = sightings(events, kind).select(*kind.keys).union(previous.select(*kind.keys))
+    size = keys.agg(F.approx_count_distinct(F.xxhash64(*kind.keys))).first()[0]
+    tasks = tasks_for(events.sparkSession, size * len(days), _VERSION_ROWS_PER_TASK)
     daily = earliest(contenders(events, kind), [*kind.keys, "first_date"])
     day = F.col("snapshot_date")
     return (
-        _tenures(previous, daily, kind.keys, kind.keep_months)
+        _tenures(previous, daily, kind.keys, kind.keep_months, tasks)
         .withColumn("snapshot_date", F.explode(F.lit(list(days))))
         .where("stored OR first_date <= snapshot_date")
         .where("replaced_on IS NULL OR replaced_on > snapshot_date")
@@ -116,7 +124,11 @@ def replay_new_users(
 
 
 def _tenures(
-    state: DataFrame, daily: DataFrame, keys: Sequence[str], keep_months: int
+    state: DataFrame,
+    daily: DataFrame,
+    keys: Sequence[str],
+    keep_months: int,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every row that day-by-day merges would ever hold, and the day it is ``replaced_on``.
 
@@ -125,8 +137,17 @@ def _tenures(
     state once per day, each key's days are folded in order. The calendar bounds their number.
     """
     sighting = F.struct(*(name for name in SIGHTING_ORDER if name in daily.columns))
-    in_day_order = F.sort_array(F.collect_list(F.struct("first_date", sighting.alias("sighting"))))
-    visits = daily.groupBy(*keys).agg(in_day_order["sighting"].alias("visits"))
+    # An incomplete key names nobody, so no sighting replaces its stored row.
+    is_nameless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    stored = state.select(*keys, is_nameless.alias("nameless"), sighting.alias("start"))
+    sighted = daily.select(*keys, F.lit(False).alias("nameless"), sighting.alias("sighting"))
+    rows = stored.unionByName(sighted, allowMissingColumns=True)
+    by_user = rows.repartition(tasks, *USER) if tasks else rows.repartition(*USER)
+    visit = F.when(F.isnotnull("sighting"), F.struct("sighting.first_date", "sighting"))
+    histories = by_user.groupBy(*keys, "nameless").agg(
+        F.collect_list("start").alias("starts"),
+        F.sort_array(F.collect_list(visit))["sighting"].alias("visits"),
+    )
 
     def merge_day(held_rows: Column, seen: Column) -> Column:
         held = F.element_at(held_rows, -1)
@@ -134,11 +155,9 @@ def _tenures(
         replaces = held.isNull() | expired | (seen < held)
         return F.when(replaces, F.array_append(held_rows, seen)).otherwise(held_rows)
 
-    start = F.array("start")
     return (
-        state.select(*keys, sighting.alias("start"))
-        .join(visits, list(keys), "full")
-        .select(*keys, F.coalesce(F.aggregate("visits", start, merge_day), start).alias("held"))
+        histories.withColumn("start", F.explode_outer("starts"))
+        .select(*keys, F.aggregate("visits", F.array("start"), merge_day).alias("held"))
         .selectExpr(*keys, "held.first_date AS days", "posexplode(held) AS (turn, row)")
         .where("row IS NOT NULL")
         .selectExpr(*keys, "row.*", "turn = 0 AS stored", "get(days, turn + 1) AS replaced_on")

@@ -13,7 +13,7 @@ from footfall.operators import first_seen
 from footfall.operators.state_lines import STATE_LINE_LAYOUT, parse_state_lines, render_state_lines
 from footfall.runtime.actions import cached
 from footfall.runtime.location import Location, is_hidden
-from footfall.schema import StateKind
+from footfall.schema import USER, StateKind
 from footfall.sources.erasure_list import ErasureList
 from footfall.sources.publishing import Replacement, publish, restore_interrupted
 from footfall.sources.raw_logs import read_text_lines
@@ -111,7 +111,7 @@ def _next_versions(warehouse: Warehouse, kind: StateKind, days: Sequence[date])
     snapshots, events = warehouse.snapshots(kind), warehouse.clean_log.read_days(days)
     versions = first_seen.nightly_versions(snapshots.latest(before=days[0]), events, kind, days)
     # In this order a day's newcomers lie together, and the reports on them skip everyone else.
-    in_order = versions.sortWithinPartitions("snapshot_date", "first_date")
+    in_order = versions.sortWithinPartitions("snapshot_date", "first_date", *USER)
     return snapshots.with_versions(in_order, days)
 
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators import skew
+from footfall.operators import first_seen, skew
 from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS
 from footfall.periods import CALENDAR_GRAINS
 from footfall.plans.reporting import Scope, computed_reports
+from footfall.schema import COMPONENT_STATE
 from footfall.sources.dataset import Dataset
 from tests.builders import day, event, frame, plan_of, rows_of_each
 
@@ -64,3 +66,23 @@ def test_reports_count_busy_and_ordinary_ids_together(spark):
     with computed_reports(reports, CALENDAR_GRAINS, inputs, events_per_task=100) as results:
         assert all("Union" in plan_of(rows) for rows in results.values())
         assert rows_of_each(results) == alone
+
+
+def component_uses(spark, users, components=5):
+    """A record for each user and component."""
+    ids = {"token": f"id % {users}", "session_id": "id", "componentkey": f"id DIV {users}"}
+    ids["appkey"] = f"id % {users} % 3"
+    fields = {name: F.lit(value) for name, value in event(componentkey="c").items()}
+    fields |= {name: fields[name].cast("timestamp_ntz") for name in ("utc_ts", "local_ts")}
+    fields |= {name: F.expr(f"string({number})") for name, number in ids.items()}
+    return spark.range(users * components).withColumns(fields).drop("id")
+
+
+def test_nightly_versions_lie_by_user_in_tasks_that_grow_with_the_days(spark):
+    empty, events = frame(spark, [], COMPONENT_STATE.columns), component_uses(spark, 20_000)
+    days = [TODAY + timedelta(days=n) for n in range(400)]
+    few, many = (
+        first_seen.nightly_versions(empty, events, COMPONENT_STATE, days[:n]) for n in (2, 400)
+    )
+    assert few.select("token", F.spark_partition_id()).distinct().count() == 20_000
+    assert shuffles_by_id(many)[0][0] > 20
