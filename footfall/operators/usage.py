@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import padded, seconds_between
 from footfall.functions.records import is_component_use, is_page_view, sums
 from footfall.operators.bucketing import PERIOD_KEYS, assign_periods
+from footfall.operators.skew import tasks_for
 
 # Counts tell sessions apart by token and id; start hours and lengths go by the id alone.
 USER_SESSION = ("token", "session_id")
@@ -56,11 +57,13 @@ def activity_by_period(events: DataFrame, grains: Sequence[str], keys: Sequence[
     """One row of activity per key and period of these grains.
 
     For several grains the log is first rolled up by day. A key's days are then brought together,
-    so that all its periods are formed in place rather than shuffled once per grain.
+    so that all its periods are formed in place rather than shuffled once per grain. That repeats
+    the rows within a task, so the events are counted first and no task gets more than it can hold.
     """
     activity = as_activity(events)
     if _can_start_from_days(grains):
-        activity = roll_up(activity, ["log_date", *keys]).repartition(*keys)
+        tasks = tasks_for(events.sparkSession, events.count())
+        activity = roll_up(activity, ["log_date", *keys]).repartition(tasks, *keys)
     return roll_up(assign_periods(activity, grains), [*PERIOD_KEYS, *keys])
 
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators import first_seen, skew
+from footfall.operators import first_seen, navigation, skew
 from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS
 from footfall.periods import CALENDAR_GRAINS
 from footfall.plans.reporting import Scope, computed_reports
@@ -86,3 +86,13 @@ def test_nightly_versions_lie_by_user_in_tasks_that_grow_with_the_days(spark):
     )
     assert few.select("token", F.spark_partition_id()).distinct().count() == 20_000
     assert shuffles_by_id(many)[0][0] > 20
+
+
+def assert_tasks_are_bounded(result, rows):
+    [tasks] = [n for n, cause in shuffles_by_id(result) if cause == "REPARTITION_BY_NUM"]
+    assert rows / tasks <= skew.ROWS_PER_TASK
+
+
+def test_group_usage_takes_more_tasks_rather_than_larger_ones(spark, dataset):
+    result = navigation.group_usage(component_uses(spark, 1_000_000), dataset.component_groups())
+    assert_tasks_are_bounded(result, 5_000_000)
