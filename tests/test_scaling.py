@@ -96,3 +96,8 @@ def assert_tasks_are_bounded(result, rows):
 def test_group_usage_takes_more_tasks_rather_than_larger_ones(spark, dataset):
     result = navigation.group_usage(component_uses(spark, 1_000_000), dataset.component_groups())
     assert_tasks_are_bounded(result, 5_000_000)
+
+
+def test_start_hours_take_more_tasks_rather_than_larger_ones(spark):
+    result = REPORTS["component_sessions_by_hour"].compute(component_uses(spark, 1_000_000))
+    assert_tasks_are_bounded(result, 5_000_000)
