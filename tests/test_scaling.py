@@ -101,3 +101,9 @@ def test_group_usage_takes_more_tasks_rather_than_larger_ones(spark, dataset):
 def test_start_hours_take_more_tasks_rather_than_larger_ones(spark):
     result = REPORTS["component_sessions_by_hour"].compute(component_uses(spark, 1_000_000))
     assert_tasks_are_bounded(result, 5_000_000)
+
+
+def test_a_merge_shuffles_events_and_state_once(dataset):
+    state = dataset.first_seen(COMPONENT_STATE)
+    merged = first_seen.merge(state, dataset.events(), COMPONENT_STATE, TODAY)
+    assert plan_of(merged, "simple").count("Exchange") == 1
