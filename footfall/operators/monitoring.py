@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import delay_days
 from footfall.functions.records import is_page_view
-from footfall.schema import EVENT_COLUMNS, USER
+from footfall.operators.skew import ROWS_PER_TASK, gathered
+from footfall.schema import EVENT_COLUMNS, SESSION, USER
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:
@@ -51,16 +54,24 @@ def usage_anomalies(events: DataFrame, baseline_days: int = 28) -> DataFrame:
     )
 
 
-def resent_records(events: DataFrame) -> DataFrame:
+def resent_records(events: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """How many of each day's records an app had already sent, on that day or an earlier one.
 
     Apps resend what they believe was lost, and the reports count every copy. ``resent_views``
     says by how much that inflates the page views. Copies are counted per day before they are
     compared across days, so a record that is resent endlessly stays a handful of rows.
+
+    Copies share their session, so one shuffle by session serves both steps. It is a small one too,
+    since the records of a session repeat most of their text.
     """
-    content = [name for name in EVENT_COLUMNS if name != "log_date"]
+    # The most varied column leads, as it settles most comparisons of the sort.
+    content = ["utc_ts", *(name for name in EVENT_COLUMNS if name not in ("utc_ts", "log_date"))]
     is_first_day = F.col("log_date") == F.min("log_date").over(Window.partitionBy(*content))
-    copies = events.groupBy(*EVENT_COLUMNS).count().withColumn("is_first_day", is_first_day)
+    parts = (
+        part.groupBy(*EVENT_COLUMNS).count().withColumn("is_first_day", is_first_day)
+        for part in gathered(events, SESSION, rows_per_task)
+    )
+    copies = reduce(DataFrame.union, parts)
     resent = F.expr("count - int(is_first_day)")
     return copies.groupBy("log_date", "appkey").agg(
         F.expr("sum(count) AS records"),

@@ -8,13 +8,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators import first_seen, navigation, skew
+from footfall.operators import first_seen, monitoring, navigation, skew
 from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS
 from footfall.periods import CALENDAR_GRAINS
 from footfall.plans.reporting import Scope, computed_reports
 from footfall.schema import COMPONENT_STATE
 from footfall.sources.dataset import Dataset
-from tests.builders import day, event, frame, plan_of, rows_of_each
+from tests.builders import day, event, frame, plan_of, rows_of, rows_of_each
 
 TODAY = day("2025-01-06")
 
@@ -107,3 +107,15 @@ def test_a_merge_shuffles_events_and_state_once(dataset):
     state = dataset.first_seen(COMPONENT_STATE)
     merged = first_seen.merge(state, dataset.events(), COMPONENT_STATE, TODAY)
     assert plan_of(merged, "simple").count("Exchange") == 1
+
+
+def test_resent_records_are_found_in_one_shuffle_of_the_log(dataset):
+    assert len(shuffles_by_id(monitoring.resent_records(dataset.events()))) == 1
+
+
+def test_resent_records_of_busy_and_ordinary_sessions_add_up(spark):
+    later = TODAY + timedelta(days=1)
+    copies = {("busy", TODAY): 30, ("busy", later): 5, ("s1", TODAY): 2, ("s1", later): 1}
+    rows = [event(session_id=s, log_date=d) for (s, d), n in copies.items() for _ in range(n)]
+    result = monitoring.resent_records(frame(spark, rows), rows_per_task=10)
+    assert rows_of(result) == [(TODAY, "app", 32, 30, 0, 30), (later, "app", 6, 0, 6, 6)]
