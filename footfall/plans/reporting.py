@@ -105,10 +105,31 @@ def run_periods(
     source: ReportInput | None = None,
     dashboard: DashboardTree | None = None,
 ) -> None:
-    """``run_reports`` for several targets, of which those of one grain share their scans."""
+    """``run_reports`` for several targets. Days, weeks and months share their work on the log."""
+    source, inputs = source or warehouse, {}
     for grain, own in groupby(sorted(periods), key=attrgetter("grain")):
-        scope = partial(_period_input, source or warehouse, list(own), today)
-        publish_reports(warehouse, reports, [grain], _inputs(warehouse, reports, scope), dashboard)
+        scope = partial(_period_input, source, list(own), today)
+        inputs[grain] = _inputs(warehouse, reports, scope)
+    if len(inputs) < 2 or "hour" in inputs:
+        for grain, own in inputs.items():
+            publish_reports(warehouse, reports, [grain], own, dashboard)
+        return
+
+    days = log_days_of(periods, today)
+    events = Scope(source.events(days[0], days[-1]).where(F.col("log_date").isin(days)), periods)
+    # The days of one grain's targets can reach into periods of another that nobody asked for.
+    is_target = F.concat("grain", "period").isin([p.grain + p.label for p in periods])
+    of_log = [report for report in reports if not report.state]
+    with computed_reports(of_log, list(inputs), {None: events}) as computed:
+        results = {report: rows.where(is_target) for report, rows in computed.items()}
+        for report in filter(attrgetter("state"), reports):
+            parts = (report.compute(own[report.state].rows, [g]) for g, own in inputs.items())
+            results[report] = reduce(DataFrame.union, parts)
+        publish(*(warehouse.report_table(r).with_periods(results[r], periods) for r in results))
+    log.info("published %s by %s", ", ".join(r.name for r in reports), ", ".join(inputs))
+    if dashboard:
+        shown = [report for report in reports if report.name in REPORT_FOLDERS]
+        deliver_reports(warehouse, dashboard, periods, shown)
 
 
 def publish_reports(

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import first_seen, monitoring, navigation, skew
 from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS
-from footfall.periods import CALENDAR_GRAINS
+from footfall.periods import CALENDAR_GRAINS, Period
+from footfall.plans import reporting
 from footfall.plans.reporting import Scope, computed_reports
 from footfall.schema import COMPONENT_STATE
 from footfall.sources.dataset import Dataset
@@ -119,3 +121,23 @@ def test_resent_records_of_busy_and_ordinary_sessions_add_up(spark):
     rows = [event(session_id=s, log_date=d) for (s, d), n in copies.items() for _ in range(n)]
     result = monitoring.resent_records(frame(spark, rows), rows_per_task=10)
     assert rows_of(result) == [(TODAY, "app", 32, 30, 0, 30), (later, "app", 6, 0, 6, 6)]
+
+
+def test_a_week_and_a_month_share_their_shuffles_and_publish_nothing_else(
+    dataset, warehouse, monkeypatch
+):
+    shuffled = Mock(wraps=skew.gathered)
+    monkeypatch.setattr(reporting, "gathered", shuffled)
+    reports = [REPORTS[name] for name in ("new_users", "users_sessions", "session_frequency")]
+    periods = [Period.parse("week", "2025-01"), Period.parse("month", "2025-01")]
+    reporting.run_periods(warehouse, periods, reports=reports, source=dataset)
+    assert shuffled.call_count == 1
+    for report in reports:
+        rows = dataset.first_seen(report.state) if report.state else dataset.events()
+        expected = report.compute(rows, ["week", "month"]).where("period = '2025-01'")
+        assert rows_of(warehouse.report_table(report).read()) == rows_of(expected, *report.columns)
+
+
+@pytest.mark.parametrize("grain", CALENDAR_GRAINS)
+def test_reports_of_one_grain_do_not_shuffle_the_shared_sessions_again(dataset, grain):
+    assert_reports_stay_in_place(dataset.events(), [grain])
