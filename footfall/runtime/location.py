@@ -124,10 +124,14 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def save(
-        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        **options: str,
     ) -> None:
         """Write rows here, as a folder that must not exist yet."""
-        options = _NO_CHECKSUM_FILES if self._hadoop.fs.getUri().getScheme() == "file" else {}
+        options |= _NO_CHECKSUM_FILES if self._hadoop.fs.getUri().getScheme() == "file" else {}
         rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(self.uri)
 
     def read_text(self) -> str:

@@ -20,11 +20,11 @@ def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFr
 
 
 def save_folders(
-    target: Location, rows: DataFrame, file_format: str, partition_by: Sequence[str]
+    target: Location, rows: DataFrame, file_format: str, partition_by: Sequence[str], **options: str
 ) -> None:
     """Write a folder per partition. Creating files is a cost of its own, so all cores share it."""
     with at_least_one_task_per_core(rows.sparkSession):
-        target.save(rows, file_format, partition_by)
+        target.save(rows, file_format, partition_by, **options)
 
 
 def grouped_if_scattered(rows: DataFrame, column: str) -> DataFrame:

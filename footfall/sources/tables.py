@@ -59,7 +59,8 @@ class PartitionedTable:
         """
 
         def write(draft: Location) -> None:
-            save_folders(draft, rows.selectExpr(*self.columns), self.file_format, self.partition_by)
+            stored, options = rows.selectExpr(*self.columns), _compression(rows, self.file_format)
+            save_folders(draft, stored, self.file_format, self.partition_by, **options)
 
         return Replacement(self.root, write, [self._folder(values) for values in partitions])
 
@@ -161,7 +162,8 @@ class Snapshots:
         """Make these rows the version of a day."""
 
         def write(draft: Location) -> None:
-            (draft / _snapshot_folder(day)).save(rows.selectExpr(*self.columns), self.file_format)
+            stored, options = rows.selectExpr(*self.columns), _compression(rows, self.file_format)
+            (draft / _snapshot_folder(day)).save(stored, self.file_format, **options)
 
         return Replacement(self.root, write)
 
@@ -172,7 +174,8 @@ class Snapshots:
 
         def write(draft: Location) -> None:
             dated = rows.selectExpr(*self.columns, "snapshot_date")
-            draft.save(dated, self.file_format, ["snapshot_date"])
+            options = _compression(rows, self.file_format)
+            draft.save(dated, self.file_format, ["snapshot_date"], **options)
 
         return Replacement(self.root, write, [_snapshot_folder(day) for day in days])
 
@@ -181,6 +184,12 @@ class Snapshots:
         return self.root.children()[: -(keep_previous + 1)]
 
 
+def _compression(rows: DataFrame, file_format: str) -> dict[str, str]:
+    """Zstandard for Parquet, unless the session has chosen: Snappy cannot shorten random ids."""
+    chosen = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    return {"compression": "zstd"} if file_format == "parquet" and not chosen else {}
+
+
 def _snapshot_folder(day: date) -> str:
     return f"snapshot_date={day}"
 

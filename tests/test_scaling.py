@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from footfall.operators import first_seen, monitoring, navigation, skew
@@ -14,8 +16,10 @@ from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS
 from footfall.periods import CALENDAR_GRAINS, Period
 from footfall.plans import reporting
 from footfall.plans.reporting import Scope, computed_reports
+from footfall.plans.state import roll_forward
 from footfall.schema import COMPONENT_STATE
 from footfall.sources.dataset import Dataset
+from footfall.sources.publishing import publish
 from tests.builders import day, event, frame, plan_of, rows_of, rows_of_each
 
 TODAY = day("2025-01-06")
@@ -141,3 +145,12 @@ def test_a_week_and_a_month_share_their_shuffles_and_publish_nothing_else(
 @pytest.mark.parametrize("grain", CALENDAR_GRAINS)
 def test_reports_of_one_grain_do_not_shuffle_the_shared_sessions_again(dataset, grain):
     assert_reports_stay_in_place(dataset.events(), [grain])
+
+
+def test_the_clean_log_and_the_states_are_stored_with_zstandard(spark, warehouse):
+    days = [TODAY, TODAY + timedelta(days=1)]
+    publish(warehouse.clean_log.with_rows(component_uses(spark, 10), days))
+    roll_forward(warehouse, [COMPONENT_STATE], days)
+    for table in (warehouse.clean_log, warehouse.snapshots(COMPONENT_STATE)):
+        footers = map(parquet.read_metadata, Path(str(table.root)).rglob("*.parquet"))
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
