@@ -19,6 +19,7 @@ ROWS_PER_TASK = 250_000
 _SALT = "_salt"
 _BYTES_PER_VALUE = 16
 _SLOTS = 4096
+_BITMAP_WORDS = 2**20
 # A task with less than this share of a full load is not worth starting for an idle core.
 _LEAST_LOAD = 1 / 16
 
@@ -85,13 +86,42 @@ def join_lookup(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Measure a lookup; broadcast it if it is small enough, else use ``join_spread``."""
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in lookup.columns))
-    row_bytes = F.octet_length(text) + _BYTES_PER_VALUE * len(lookup.columns)
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
+    if _size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_spread(rows, lookup, keys, spread_by, how)
 
 
+def join_rare(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """A left ``join_lookup`` for rows of which few have a partner, on keys of the same types.
+
+    In place of a large lookup, a bitmap of its keys' hashes is broadcast, whose size is bounded.
+    Only the rows that the bitmap cannot rule out are shuffled and joined.
+    """
+    if _size_in_bytes(lookup) <= broadcast_bytes:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = lookup.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    screened = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    suspects, rest = (screened.where(c).select(*rows.columns) for c in (may_match, ~may_match))
+    joined = join_spread(suspects, lookup, keys, spread_by, "left")
+    return joined.unionByName(rest, allowMissingColumns=True)
+
+
+def _size_in_bytes(lookup: DataFrame) -> int:
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in lookup.columns))
+    row_bytes = F.octet_length(text) + _BYTES_PER_VALUE * len(lookup.columns)
+    return lookup.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import log_lines
-from footfall.operators.skew import join_lookup
+from footfall.operators.skew import join_lookup, join_rare
 from footfall.runtime.location import Location
 from footfall.schema import USER
 from footfall.sources.publishing import Replacement
@@ -46,7 +46,7 @@ class ErasureList:
         """Add whether each row that names a user is ``erased``."""
         requests = self.read().withColumn("erased", F.lit(True))
         spread_by = ["utc_ts"] if "utc_ts" in rows.columns else rows.columns
-        return join_lookup(rows, requests, USER, spread_by, "left").fillna({"erased": False})
+        return join_rare(rows, requests, USER, spread_by).fillna({"erased": False})
 
     def marked_lines(
         self, rows: DataFrame, separator: str = log_lines.SEPARATOR, appkey_field: int = 1

@@ -154,3 +154,12 @@ def test_the_clean_log_and_the_states_are_stored_with_zstandard(spark, warehouse
     for table in (warehouse.clean_log, warehouse.snapshots(COMPONENT_STATE)):
         footers = map(parquet.read_metadata, Path(str(table.root)).rglob("*.parquet"))
         assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_a_large_lookup_leaves_rows_without_a_partner_unshuffled(spark):
+    rows = spark.range(5000).selectExpr("id", "nullif(string(id % 1000), '7') AS key")
+    lookup = spark.range(200).selectExpr("nullif(string(id % 150), '3') AS key", "true AS found")
+    screened = skew.join_rare(rows, lookup, ["key"], ["id"], broadcast_bytes=100)
+    assert rows_of(screened) == rows_of(rows.join(lookup, "key", "left"))
+    passed_on = plan_of(screened, "simple").rpartition("\n   +- ")[2]
+    assert "Exchange" not in passed_on[: passed_on.index("Range (0, 5000")]
