@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError, NoInputError
+from footfall.functions.records import sums
 from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS, Report, long_form
 from footfall.periods import CALENDAR_GRAINS, Period, periods_covering, utc_now
 from footfall.plans.erasure import finish_erasures
@@ -104,8 +105,10 @@ def read_all_figures(warehouse: Warehouse) -> DataFrame:
 def compare_figures(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two readings of the figures side by side; a figure that one of them lacks is 0 there."""
     keys = [name for name in after.columns if name != "amount"]
-    both = before.withColumnRenamed("amount", "amount_before").join(after, keys, "full")
-    return both.fillna(0, ["amount_before", "amount"])
+    earlier = before.withColumnRenamed("amount", "amount_before")
+    both = earlier.unionByName(after, allowMissingColumns=True)
+    amounts = ["amount_before", "amount"]
+    return both.groupBy(*keys).agg(*sums(*amounts)).fillna(0, amounts)
 
 
 def _finish_repairs(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.errors import BadRequestError, NoInputError
 from footfall.operators.bucketing import in_periods
-from footfall.operators.cleaning import keep_last_session_end, valid_events
+from footfall.operators.cleaning import keep_last_session_end, last_session_ends, valid_events
 from footfall.operators.intraday import arrivals
 from footfall.operators.log_lines import grade_lines
 from footfall.operators.reports import SCHEDULED_REPORTS
@@ -21,7 +21,7 @@ from footfall.periods import Period, log_days_of, utc_now
 from footfall.plans.exports import deliver_reports
 from footfall.plans.reporting import Scope, computed_reports, publish_reports
 from footfall.runtime.actions import all_cached, cached, side_by_side
-from footfall.schema import STATES, StateKind
+from footfall.schema import DIMENSIONS, STATES, StateKind
 from footfall.sources.dashboard import DashboardTree
 from footfall.sources.publishing import publish
 from footfall.sources.raw_logs import RawLogs
@@ -130,11 +130,18 @@ def _inputs(
     merged_to = min(as_of for as_of, _ in states.values())
     unmerged = raw_logs.days_between(merged_to, wanted[-1], skipped=wanted)
 
-    lines = raw_logs.read({*days, *unmerged})
-    with cached(warehouse.erased.without_users(valid_events(grade_lines(lines)))) as valid:
+    parsed = valid_events(grade_lines(raw_logs.read({*days, *unmerged})))
+    # The other days only tell who is new, so their details are neither normalized nor kept.
+    is_reported = F.col("log_date").isin(log_days_of(log_hours))
+    details = {name: F.when(is_reported, F.col(name)) for name in ("session_id", *DIMENSIONS)}
+    with (
+        cached(warehouse.erased.without_users(parsed.withColumns(details))) as valid,
+        # Cached, the session ends are settled once for all passes over the events.
+        cached(last_session_ends(valid.where(is_reported))),
+    ):
         inputs = {}
         if log_hours:
-            events = keep_last_session_end(valid).where(in_periods(log_hours))
+            events = keep_last_session_end(valid.where(is_reported)).where(in_periods(log_hours))
             inputs[None] = Scope(events, log_hours)
         for kind, (_, state) in states.items():
             new = arrivals(valid, state, kind).where(in_periods(hours, date_column="first_date"))

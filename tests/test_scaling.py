@@ -15,6 +15,7 @@ from footfall.operators import first_seen, monitoring, navigation, skew
 from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS
 from footfall.periods import CALENDAR_GRAINS, Period
 from footfall.plans import reporting
+from footfall.plans.daily import compare_figures
 from footfall.plans.reporting import Scope, computed_reports
 from footfall.plans.state import roll_forward
 from footfall.schema import COMPONENT_STATE
@@ -163,3 +164,11 @@ def test_a_large_lookup_leaves_rows_without_a_partner_unshuffled(spark):
     assert rows_of(screened) == rows_of(rows.join(lookup, "key", "left"))
     passed_on = plan_of(screened, "simple").rpartition("\n   +- ")[2]
     assert "Exchange" not in passed_on[: passed_on.index("Range (0, 5000")]
+
+
+def test_two_readings_of_the_figures_are_compared_without_sorting(spark):
+    before = spark.createDataFrame([("gone", 1), ("kept", 2)], "bucket string, amount long")
+    after = spark.createDataFrame([("kept", 3), ("new", 4)], "bucket string, amount long")
+    compared = compare_figures(before, after)
+    assert rows_of(compared) == [("gone", 1, 0), ("kept", 2, 3), ("new", 0, 4)]
+    assert "Sort" not in plan_of(compared)
