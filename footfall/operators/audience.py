@@ -22,13 +22,14 @@ def user_profiles(events: DataFrame, state: DataFrame) -> DataFrame:
     """One row per user of the state or the log, described by their latest record.
 
     The three kinds of partial profile are stacked and aggregated, which is one shuffle fewer
-    than an outer join of them.
+    than an outer join of them. Picking the latest record takes a sort, so a hash aggregate first
+    reduces the log to the last time of each day and set-up.
     """
     latest = F.struct("log_date", "utc_ts", F.struct(*_PROFILE_DIMENSIONS).alias("profile"))
     days = (
-        events.groupBy(*USER, "log_date")
-        .agg(F.max(latest).alias("latest"))
-        .withColumn("first_date", F.col("log_date"))
+        events.groupBy(*USER, "log_date", *_PROFILE_DIMENSIONS)
+        .agg(F.max("utc_ts").alias("utc_ts"))
+        .select(*USER, "log_date", latest.alias("latest"), F.col("log_date").alias("first_date"))
     )
     sessions = events.select(*SESSION).distinct()
     stored = state.select(*USER, "first_date", F.struct(*_PROFILE_DIMENSIONS).alias("stored"))
@@ -39,7 +40,7 @@ def user_profiles(events: DataFrame, state: DataFrame) -> DataFrame:
         .agg(
             F.min("first_date").alias("first_date"),
             F.max("log_date").alias("last_date"),
-            F.count("log_date").alias("active_days"),
+            F.size(F.collect_set("log_date")).cast("long").alias("active_days"),
             F.count("session_id").alias("sessions"),
             F.coalesce(F.max("latest")["profile"], F.max("stored")).alias("profile"),
         )

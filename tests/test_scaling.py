@@ -11,14 +11,14 @@ import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
 
-from footfall.operators import first_seen, monitoring, navigation, skew
+from footfall.operators import audience, first_seen, monitoring, navigation, skew
 from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS
 from footfall.periods import CALENDAR_GRAINS, Period
 from footfall.plans import reporting
 from footfall.plans.daily import compare_figures
 from footfall.plans.reporting import Scope, computed_reports
 from footfall.plans.state import roll_forward
-from footfall.schema import COMPONENT_STATE
+from footfall.schema import APP_STATE, COMPONENT_STATE
 from footfall.sources.dataset import Dataset
 from footfall.sources.publishing import publish
 from tests.builders import day, event, frame, plan_of, rows_of, rows_of_each
@@ -172,3 +172,10 @@ def test_two_readings_of_the_figures_are_compared_without_sorting(spark):
     compared = compare_figures(before, after)
     assert rows_of(compared) == [("gone", 1, 0), ("kept", 2, 3), ("new", 0, 4)]
     assert "Sort" not in plan_of(compared)
+
+
+def test_profiles_reduce_the_log_before_they_sort_it(dataset):
+    profiles = audience.user_profiles(dataset.events(), dataset.first_seen(APP_STATE))
+    plan = plan_of(profiles, "simple")
+    scan_stages = [above.rpartition("Exchange")[2] for above in plan.split("FileScan")[:2]]
+    assert all("HashAggregate" in stage and "Sort" not in stage for stage in scan_stages)
