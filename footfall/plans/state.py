@@ -48,7 +48,9 @@ def merge_state(warehouse: Warehouse, kind: StateKind, events: DataFrame, day: d
     before the adopted one is refused, and so is one whose base is gone.
     """
     merged = first_seen.merge(merge_base(warehouse, kind, day), events, kind, day)
-    publish(warehouse.snapshots(kind).with_version(warehouse.erased.without_users(merged), day))
+    # Side by side, a user's rows compress well, both in the files and in the next merge's shuffle.
+    in_order = warehouse.erased.without_users(merged).sortWithinPartitions(*USER)
+    publish(warehouse.snapshots(kind).with_version(in_order, day))
 
 
 def unmerged_days(warehouse: Warehouse, kind: StateKind, day: date) -> list[date]:

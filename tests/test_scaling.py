@@ -17,7 +17,7 @@ from footfall.periods import CALENDAR_GRAINS, Period
 from footfall.plans import reporting
 from footfall.plans.daily import compare_figures
 from footfall.plans.reporting import Scope, computed_reports
-from footfall.plans.state import roll_forward
+from footfall.plans.state import merge_state, roll_forward
 from footfall.schema import APP_STATE, COMPONENT_STATE
 from footfall.sources.dataset import Dataset
 from footfall.sources.publishing import publish
@@ -179,3 +179,11 @@ def test_profiles_reduce_the_log_before_they_sort_it(dataset):
     plan = plan_of(profiles, "simple")
     scan_stages = [above.rpartition("Exchange")[2] for above in plan.split("FileScan")[:2]]
     assert all("HashAggregate" in stage and "Sort" not in stage for stage in scan_stages)
+
+
+def test_a_merged_state_keeps_each_users_rows_together(spark, warehouse):
+    merge_state(warehouse, COMPONENT_STATE, component_uses(spark, 200), TODAY)
+    files = Path(str(warehouse.snapshots(COMPONENT_STATE).root)).rglob("*.parquet")
+    tokens = [parquet.ParquetFile(file).read()["token"].to_pylist() for file in files]
+    assert all(own == sorted(own) for own in tokens)
+    assert sum(len(set(own)) for own in tokens) == 200
