@@ -184,6 +184,7 @@ def test_profiles_reduce_the_log_before_they_sort_it(dataset):
 def test_a_merged_state_keeps_each_users_rows_together(spark, warehouse):
     merge_state(warehouse, COMPONENT_STATE, component_uses(spark, 200), TODAY)
     files = Path(str(warehouse.snapshots(COMPONENT_STATE).root)).rglob("*.parquet")
-    tokens = [parquet.ParquetFile(file).read()["token"].to_pylist() for file in files]
-    assert all(own == sorted(own) for own in tokens)
-    assert sum(len(set(own)) for own in tokens) == 200
+    stored = (parquet.ParquetFile(file).read().to_pylist() for file in files)
+    users = [[(row["appkey"], row["token"]) for row in rows] for rows in stored]
+    assert all(own == sorted(own) for own in users)
+    assert sum(len(set(own)) for own in users) == 200
