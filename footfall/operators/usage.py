@@ -12,6 +12,7 @@ map side, so no app and no busy token or session is ever gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import padded, seconds_between
 from footfall.functions.records import is_component_use, is_page_view, sums
 from footfall.operators.bucketing import PERIOD_KEYS, assign_periods
-from footfall.operators.skew import tasks_for
+from footfall.operators.skew import ROWS_PER_TASK, gathered, tasks_for
 
 # Counts tell sessions apart by token and id; start hours and lengths go by the id alone.
 USER_SESSION = ("token", "session_id")
@@ -27,6 +28,9 @@ SESSION_ID = ("session_id",)
 
 MEASURES = ("first_utc", "last_utc", "first_local", "page_views", "records")
 
+# A task that only rolls up days keeps one table without repeats, so it can take this many loads.
+_DAILY_LOADS = 24
+
 
 def as_activity(events: DataFrame) -> DataFrame:
     """View each event as activity."""
@@ -53,18 +57,39 @@ def roll_up(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def activity_by_period(events: DataFrame, grains: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def activity_by_period(
+    events: DataFrame,
+    grains: Sequence[str],
+    keys: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
     """One row of activity per key and period of these grains.
 
-    For several grains the log is first rolled up by day. A key's days are then brought together,
-    so that all its periods are formed in place rather than shuffled once per grain. That repeats
-    the rows within a task, so the events are counted first and no task gets more than it can hold.
+    For several grains a key's rows are brought together, so that all its periods are formed in
+    place rather than shuffled once per grain. That repeats the rows within a task, and
+    ``rows_per_task`` bounds them with their repeats.
     """
-    activity = as_activity(events)
+    parts = [as_activity(events)]
     if _can_start_from_days(grains):
-        tasks = tasks_for(events.sparkSession, events.count())
-        activity = roll_up(activity, ["log_date", *keys]).repartition(tasks, *keys)
-    return roll_up(assign_periods(activity, grains), [*PERIOD_KEYS, *keys])
+        parts = _in_bounded_tasks(parts[0], keys, max(rows_per_task // len(grains), 1))
+    by_period = (roll_up(assign_periods(part, grains), [*PERIOD_KEYS, *keys]) for part in parts)
+    return reduce(DataFrame.union, by_period)
+
+
+def _in_bounded_tasks(
+    activity: DataFrame, keys: Sequence[str], rows_per_task: int
+) -> list[DataFrame]:
+    """``gathered`` activity, which is first rolled up by day if that halves it and fits.
+
+    The roll-up by day takes a shuffle of its own, into the session's fixed number of partitions,
+    so its tasks grow with the log. The estimate of its size steers only where rows go.
+    """
+    spark, daily = activity.sparkSession, ["log_date", *keys]
+    rows, days = activity.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*daily))).first()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if days > min(rows / 2, partitions * _DAILY_LOADS * rows_per_task):
+        return gathered(activity, keys, rows_per_task)
+    return [roll_up(activity, daily).repartition(tasks_for(spark, days, rows_per_task), *keys)]
 
 
 def presence_by_period(events: DataFrame, grains: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
 
-from footfall.operators import audience, first_seen, monitoring, navigation, skew
+from footfall.operators import audience, first_seen, monitoring, navigation, skew, usage
 from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS
 from footfall.periods import CALENDAR_GRAINS, Period
 from footfall.plans import reporting
@@ -110,6 +110,41 @@ def test_start_hours_take_more_tasks_rather_than_larger_ones(spark):
     assert_tasks_are_bounded(result, 5_000_000)
 
 
+@pytest.mark.parametrize(
+    "name", ["component_sessions_by_hour", "country_sessions_by_hour", "session_length_histogram"]
+)
+def test_short_sessions_are_shuffled_once_into_tasks_that_hold_all_grains(spark, name):
+    events = component_uses(spark, 400_000).withColumn("country", F.substring("token", 1, 1))
+    result = REPORTS[name].compute(events)
+    assert [cause for _, cause in shuffles_by_id(result)] == ["REPARTITION_BY_NUM"]
+    assert_tasks_are_bounded(result, 2_000_000 * len(CALENDAR_GRAINS))
+
+
+def test_long_sessions_are_rolled_up_by_day_only_while_the_shuffle_partitions_hold_them(spark):
+    events = component_uses(spark, 30_000).withColumn("session_id", F.col("token"))
+    roomy, tight = (
+        usage.activity_by_period(events, CALENDAR_GRAINS, usage.SESSION_ID, rows_per_task)
+        for rows_per_task in (3000, 300)
+    )
+    assert [c for _, c in shuffles_by_id(roomy)] == ["REPARTITION_BY_NUM", "ENSURE_REQUIREMENTS"]
+    assert [c for _, c in shuffles_by_id(tight)] == ["REPARTITION_BY_NUM"]
+
+
+@pytest.mark.parametrize(("copies", "is_split"), [(1, True), (4, False)])
+def test_busy_and_ordinary_sessions_get_the_periods_of_each_grain_alone(spark, copies, is_split):
+    rows = [
+        event(f"{day('2025-01-26') + timedelta(days=n % 11)} {n % 24:02}:00:00", session_id=session)
+        for n in range(90)
+        for session in ("0", f"s{n % 30}", f"t{n}", f"u{n}" if n % 30 else None)
+    ]
+    events = frame(spark, rows * copies)
+    together = usage.activity_by_period(events, CALENDAR_GRAINS, usage.SESSION_ID, 150)
+    alone = {g: usage.activity_by_period(events, [g], usage.SESSION_ID) for g in CALENDAR_GRAINS}
+    expected = [row for _, own in sorted(rows_of_each(alone).items()) for row in own]
+    assert ("Union" in plan_of(together)) == is_split
+    assert rows_of(together) == expected
+
+
 def test_a_merge_shuffles_events_and_state_once(dataset):
     state = dataset.first_seen(COMPONENT_STATE)
     merged = first_seen.merge(state, dataset.events(), COMPONENT_STATE, TODAY)
