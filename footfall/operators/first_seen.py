Hold fewer rows in each task of erase_raw_lines

Symptom: Tasks that build or purge the first-seen versions sort up to 1.5 million whole rows, or a whole input split, and spill once the tables are large enough to fill them.
Evidence: On 0.05 GB the version write held 168 MB in a task, the purge 118 MB for a sort by folder of rows that it had read folder by folder, and the row counts 42 MB for grouping by user. With full loads on one 1800 MB executor, the first two held 369 and 403 MB and 1.1 MB spilled.
Fix: A task takes 500,000 versions, counting the rows it makes them from. An erasure keeps a file open per folder instead of sorting, and counts of stored rows group by token only if users are asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3257 -> 3055 s, shuffle 3.26 -> 2.53 GB, spill 0.18 -> 0.00 GB, read 12.15 -> 11.82 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 875 -> 201 MB; at 6 GB of input CPU 11989 -> 12035 s, shuffle 29.76 -> 25.14 GB, spill 11.03 -> 0.00 GB, read 74.78 -> 72.69 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 856 -> 772 MB; with hot keys, at 1 GB of input CPU 2461 -> 2820 s, shuffle 3.27 -> 2.54 GB, spill 0.19 -> 0.00 GB, read 12.15 -> 11.82 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 875 -> 201 MB.

@@ -18,8 +18,8 @@ from footfall.schema import APP_STATE, DIMENSIONS, USER, StateKind
 # Of two sightings of a key, the one that sorts first by these columns is the earlier.
 SIGHTING_ORDER = ("utc_ts", "first_date", "local_ts", *DIMENSIONS)
 
-# Versions are only sorted and written, so a task can take more of them than of rows to aggregate.
-_VERSION_ROWS_PER_TASK = 6 * ROWS_PER_TASK
+# A task sorts its versions as whole rows, at about 250 bytes each.
+_VERSION_ROWS_PER_TASK = 2 * ROWS_PER_TASK
 
 
 def sightings(events: DataFrame, kind: StateKind) -> DataFrame:
@@ -99,7 +99,8 @@ def nightly_versions(
     """
     keys = sightings(events, kind).select(*kind.keys).union(previous.select(*kind.keys))
     size = keys.agg(F.approx_count_distinct(F.xxhash64(*kind.keys))).first()[0]
-    tasks = tasks_for(events.sparkSession, size * len(days), _VERSION_ROWS_PER_TASK)
+    # While it sorts a key's versions, a task still holds the row from which it makes them.
+    tasks = tasks_for(events.sparkSession, size * (len(days) + 1), _VERSION_ROWS_PER_TASK)
     daily = earliest(contenders(sightings(events, kind), kind), [*kind.keys, "first_date"])
     day = F.col("snapshot_date")
     return (

@@ -42,6 +42,15 @@ def at_least_one_task_per_core(spark: SparkSession) -> AbstractContextManager[No
     return unless_set(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"})
 
 
+def unsorted_writes(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """By default a task sorts all its rows by folder, even if it has read them folder by folder.
+
+    Here it keeps a file open for each of so many folders instead. Spark looks at the setting when
+    it plans a write and again when it runs it, so a write must lie wholly within such a block.
+    """
+    return unless_set(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)})
+
+
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """By default a stream keeps all of its state on the heap. RocksDB keeps only what is in use."""
     store = "spark.sql.streaming.stateStore"

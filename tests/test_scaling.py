@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from footfall.operators import audience, first_seen, monitoring, navigation, skew, usage
 from footfall.operators.reports import REPORTS, SCHEDULED_REPORTS
 from footfall.periods import CALENDAR_GRAINS, Period
-from footfall.plans import reporting
+from footfall.plans import erasure, reporting
 from footfall.plans.daily import compare_figures
 from footfall.plans.reporting import Scope, computed_reports
 from footfall.plans.state import merge_state, roll_forward
-from footfall.schema import APP_STATE, COMPONENT_STATE
+from footfall.runtime.location import Location
+from footfall.schema import APP_STATE, COMPONENT_STATE, USER
 from footfall.sources.dataset import Dataset
 from footfall.sources.publishing import publish
-from tests.builders import day, event, frame, plan_of, rows_of, rows_of_each
+from tests.builders import day, event, frame, plan_of, rows_of, rows_of_each, sighting
 
 TODAY = day("2025-01-06")
 
@@ -95,6 +96,49 @@ def test_nightly_versions_lie_by_user_in_tasks_that_grow_with_the_days(spark):
     assert shuffles_by_id(many)[0][0] > 20
 
 
+def test_a_task_sorts_at_most_half_a_million_nightly_versions(spark):
+    empty, events = frame(spark, [], COMPONENT_STATE.columns), component_uses(spark, 20_000)
+    days = [TODAY + timedelta(days=n) for n in range(400)]
+    versions = first_seen.nightly_versions(empty, events, COMPONENT_STATE, days)
+    # The number of keys is an estimate, which may be a tenth too low.
+    assert 100_000 * len(days) / shuffles_by_id(versions)[0][0] <= 550_000
+
+
+def test_an_erasure_rewrites_days_and_versions_without_sorting_them(spark, warehouse, monkeypatch):
+    def save_and_note(target, rows, *args, save=Location.save, **options):
+        if "erasure_requests" not in target.uri:
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        save(target, rows, *args, **options)
+
+    days, open_files = [TODAY + timedelta(days=n) for n in range(3)], []
+    rows = [event(f"{d} 10:00", token=token) for d in days for token in ("a", "a", "b", None)]
+    publish(warehouse.clean_log.with_rows(frame(spark, rows), days))
+    roll_forward(warehouse, [APP_STATE], days)
+    tables = (warehouse.events, lambda: warehouse.snapshots(APP_STATE).read_versions(days))
+    kept = [rows_of(read().where("token IS DISTINCT FROM 'b'")) for read in tables]
+
+    monkeypatch.setattr(Location, "save", save_and_note)
+    erasure.erase_users(warehouse, frame(spark, [event(token="b")], USER))
+    assert [rows_of(read()) for read in tables] == kept
+    assert len(open_files) == 2 and min(open_files) > len(days)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_stored_rows_are_grouped_by_user_only_if_users_are_counted(spark, warehouse):
+    rows = [event(token=token) for token in ("a", "a", "b", None, None)] + [event(appkey=None)]
+    state = frame(spark, [sighting("2025-01-06 10:00")], APP_STATE.columns)
+    publish(
+        warehouse.clean_log.with_rows(frame(spark, rows), [TODAY]),
+        warehouse.snapshots(APP_STATE).with_version(state, TODAY),
+    )
+    assert rows_of(erasure.count_stored(warehouse)) == [
+        ("app_events", TODAY, None, 1, 1),
+        ("app_events", TODAY, "app", 5, 3),
+        ("app_first_seen", TODAY, "app", 1, 1),
+    ]
+    assert "token" not in plan_of(erasure.inventory(warehouse))
+
+
 def assert_tasks_are_bounded(result, rows):
     [tasks] = [n for n, cause in shuffles_by_id(result) if cause == "REPARTITION_BY_NUM"]
     assert rows / tasks <= skew.ROWS_PER_TASK
