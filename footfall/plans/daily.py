@@ -96,10 +96,15 @@ def read_daily_figures(warehouse: Warehouse) -> DataFrame:
 
 def read_all_figures(warehouse: Warehouse) -> DataFrame:
     """``read_daily_figures`` and the weekly and monthly reports, each with its ``grain``."""
-    figures = {grain: read_long_form(warehouse, grain) for grain in ("week", "month")}
-    figures["day"] = read_daily_figures(warehouse)
-    parts = (rows.select(F.lit(grain).alias("grain"), "*") for grain, rows in figures.items())
-    return reduce(DataFrame.union, parts)
+    counts = warehouse.log_counts.read().selectExpr(
+        "'day' AS grain", "string(log_date) AS period", "appkey", "log_count"
+    )
+    parts = [long_form("log_count", counts, ["log_count"], with_grain=True)]
+    for report in SCHEDULED_REPORTS:
+        # The grains lie in one table, so they share its listing and its scan.
+        rows = warehouse.report_table(report).read().where(F.col("grain").isin(*CALENDAR_GRAINS))
+        parts.append(long_form(report.name, rows, report.metric.counts, with_grain=True))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def compare_figures(before: DataFrame, after: DataFrame) -> DataFrame:
