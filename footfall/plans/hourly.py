@@ -20,7 +20,7 @@ from footfall.operators.reports import SCHEDULED_REPORTS
 from footfall.periods import Period, log_days_of, utc_now
 from footfall.plans.exports import deliver_reports
 from footfall.plans.reporting import Scope, computed_reports, publish_reports
-from footfall.runtime.actions import all_cached, cached, side_by_side
+from footfall.runtime.actions import cached, cached_on_first_use, side_by_side
 from footfall.schema import DIMENSIONS, STATES, StateKind
 from footfall.sources.dashboard import DashboardTree
 from footfall.sources.publishing import publish
@@ -89,7 +89,8 @@ def _repair(warehouse: Warehouse, raw_logs: RawLogs, hours: list[Period], late_d
     with (
         _inputs(warehouse, raw_logs, near, hours, [late_day]) as inputs,
         computed_reports(reports, ["hour"], inputs) as results,
-        all_cached(list(results.values())),
+        # Comparing a report fills its cache, from which its stale hours are then written.
+        cached_on_first_use(list(results.values())),
     ):
         tables = {report: warehouse.report_table(report) for report in reports}
         checks = [partial(_stale, tables[r], results[r], inputs[r.state].periods) for r in reports]

@@ -43,3 +43,16 @@ def all_cached(tables: Sequence[DataFrame]) -> Iterator[None]:
     finally:
         for rows in tables:
             rows.unpersist()
+
+
+@contextmanager
+def cached_on_first_use(tables: Sequence[DataFrame]) -> Iterator[None]:
+    """``all_cached`` without its pass over the tables, for those that one action reads first."""
+    try:
+        for rows in tables:
+            with adaptively_sized_caches(rows.sparkSession):
+                rows.persist()
+        yield
+    finally:
+        for rows in tables:
+            rows.unpersist()

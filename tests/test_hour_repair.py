@@ -11,6 +11,7 @@ from footfall.plans import ingest
 from footfall.plans.hourly import backfill_hours, run_hourly
 from footfall.plans.reporting import read_long_form
 from footfall.plans.state import roll_forward
+from footfall.runtime.actions import cached_on_first_use
 from footfall.runtime.location import Location
 from footfall.schema import STATES
 from footfall.sources.dashboard import DashboardTree
@@ -92,3 +93,28 @@ def test_a_repair_is_refused_without_the_files_that_it_needs(spark, warehouse, r
     write_log(tmp_path / "only-late", LATE_DAY, map(log_line, LATE))
     with pytest.raises(NoInputError, match="2025-01-14, which are gone"):
         backfill_hours(warehouse, raw_logs_in(spark, tmp_path / "only-late"), LATE_DAY)
+
+
+def test_a_repair_makes_no_pass_over_a_report_just_to_cache_it(
+    spark, warehouse, raw_logs, monkeypatch
+):
+    frame_type, counted = type(spark.range(0)), []
+
+    def noted_count(rows, count=frame_type.count):
+        counted.append(rows.columns)
+        return count(rows)
+
+    warehouse.repaired_hours(LATE_DAY).add([HOURS[2]])
+    monkeypatch.setattr(frame_type, "count", noted_count)
+    assert backfill_hours(warehouse, raw_logs, LATE_DAY) == [HOURS[2]]
+    assert not [columns for columns in counted if "period" in columns]
+
+
+def test_caching_on_first_use_keeps_null_repeated_and_no_rows(spark):
+    odd = spark.sql("VALUES (NULL), (''), ('a'), ('a') AS keys(key)")
+    tables = [odd, odd.where("key = 'b'")]
+    expected = [rows.collect() for rows in tables]
+    with cached_on_first_use(tables):
+        assert all(rows.storageLevel.useMemory for rows in tables)
+        assert [rows.collect() for rows in tables] == expected
+    assert not any(rows.storageLevel.useMemory for rows in tables)
